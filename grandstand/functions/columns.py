@@ -1,6 +1,6 @@
 """Helpers for naming columns and for evaluating a costly expression only once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that later filters read rather than compute again.
+def settled(df: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns last; later filters read them, not compute them again.
 
     Catalyst moves a filter below a projection by pasting the projected expression into it, so a
     parse would run once per mention. It leaves the output of a generator alone.
     """
-    row = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return df.select("*", F.inline(F.array(row)))
+    others = [column(name) for name in df.columns if name not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*map(column, names)))))
 
 
 def total(name: str | Column) -> Column:

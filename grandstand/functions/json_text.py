@@ -1,14 +1,8 @@
-"""Open-ended JSON records, kept as text so that no key or value changes on the way through.
+"""Open-ended JSON records, with values kept as JSON text so that none changes on the way through.
 
-Decoding a record into a struct loses undeclared keys and the difference between absent and null;
-decoding it into a variant respells numbers. So a line is validated once and brought into *tidy
-form*, and from then on single members are read or replaced in the text. In a tidy record
-
-* each top-level key occurs once,
-* top-level commas and colons are followed by one space, and there is no other padding,
-* characters are escaped only where JSON requires it.
-
-The second rule makes ``"key": `` a mark that cannot occur inside a nested value or a string.
+Decoding a record into a struct loses undeclared keys and the difference between absent and null,
+and decoding it into a variant respells numbers. So a line is only cut into its top-level members.
+Single values are then decoded or replaced, and the members are joined into a line again.
 """
 
 import json
@@ -20,25 +14,127 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StringType
 
 from grandstand.functions.columns import let
+from grandstand.functions.text import trim
 
+# A string within text that is known to be valid.
 STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 
-# A top-level value of a tidy record: all up to the next comma and space, or the final brace.
-_VALUE = rf'(?:{STRING}|[^",}}]+|,(?! )|\}}(?!\z))++'
-
-# Strings, integers and literals exactly as RFC 8259 allows them.
-_LITERAL_TEXT = r'[^"\\\x00-\x1f]*'
-_STRICT_SCALAR = (
-    rf'(?:"{_LITERAL_TEXT}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_LITERAL_TEXT})*+"'
-    r"|-?[1-9][0-9]{0,18}|0|true|false|null)"
-)
+# Strings, integers, literals and unpadded objects of those, exactly as RFC 8259 allows them.
+_CHARACTERS = r'[^"\\\x00-\x1f]*'
+_STRICT_STRING = rf'"{_CHARACTERS}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_CHARACTERS})*+"'
+_SCALAR = rf"{_STRICT_STRING}|-?[1-9][0-9]{{0,18}}|0|true|false|null"
+_SIMPLE_VALUE = rf'{_SCALAR}|\{{(?:{_STRICT_STRING}:(?:{_SCALAR})(?:,(?=")|(?=\}})))*+\}}'
 
 # Needless escapes: surrogate pairs, and single units other than controls, quote and backslash.
 _NEEDLESS_ESCAPES = r"(?i:\\ud[89ab]..\\ud[c-f]..|\\u(?!00[01]|0022|005c|d[89a-f])....)++"
 
+# Stands between members while they are still one text. Compact JSON cannot contain it.
+_SEPARATOR = "\t"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+class RecordLayout:
+    """Where the known keys of a record are found among its *members*, an array of compact text.
+
+    The array starts with the value of each known key, or empty text where the key is absent. The
+    members with other keys follow, each as ``"key":value``.
+    """
+
+    def __init__(self, keys: Iterable[str]):
+        """Lines that have only known keys, in this order, are split several times faster."""
+        self.keys = tuple(dict.fromkeys(keys))
+        if not self.keys:
+            raise ValueError("a record layout needs at least one known key")
+
+    def match_usual(self, line: Column) -> Column:
+        """The first step of ``split``: validates and cuts up a usual line, and leaves any other."""
+        optional_members = "".join(
+            rf'(?:{re.escape(_label(key))} ?({_SIMPLE_VALUE})(?:, ?(?=")|(?=\}})))?+'
+            for key in self.keys
+        )
+        groups = _SEPARATOR.join(f"${number + 1}" for number in range(len(self.keys)))
+        return F.regexp_replace(line, rf"\A\{{{optional_members}\}}\z", groups)
+
+    def split(self, line: Column, usual: Column) -> Column:
+        """The members of a line that, once trimmed, is exactly one JSON object; else null.
+
+        ``usual`` is a column that holds ``match_usual(line)``. Of a repeated key the last value
+        stays. Characters stay escaped only where they must.
+        """
+
+        def unusual(text: Column) -> Column:
+            is_object = text.startswith("{") & text.endswith("}") & is_json(text)
+            return F.when(is_object, self._take_apart(text))
+
+        matched = usual != line
+        either = F.when(matched, usual).otherwise(let(trim(line), unusual))
+        literal = F.when(matched & ~usual.contains("\\"), usual).otherwise(let(either, _unescape))
+        return F.split(literal, _SEPARATOR)
+
+    def join(self, members: Column) -> Column:
+        """The record as one line of compact JSON."""
+        values = {key: self.value(members, key) for key in self.keys}
+        known = (F.when(v != "", F.concat(F.lit(_label(key)), v)) for key, v in values.items())
+        return F.concat(F.lit("{"), F.concat_ws(",", *known, self._others(members)), F.lit("}"))
+
+    def value(self, members: Column, key: str) -> Column:
+        """The JSON text of a known key's value; empty if the key is absent."""
+        return F.get(members, self.keys.index(key))
+
+    def with_value(self, members: Column, key: str, value: Column) -> Column:
+        """The members with a known key set to the JSON text ``value``."""
+        at = self.keys.index(key)
+        after = F.slice(members, at + 2, F.size(members))
+        return F.concat(F.slice(members, 1, at), F.array(value), after)
+
+    def key_count(self, members: Column) -> Column:
+        """The number of keys that the record has."""
+        return F.size(F.array_remove(members, ""))
+
+    def entries(self, members: Column) -> Column:
+        """An array of ``key`` and ``value`` for all members, absent known keys included."""
+
+        def entry(member: Column, at: Column) -> Column:
+            spelled_key = F.regexp_extract(member, STRING, 0)
+            other = _entry(decode(spelled_key, StringType()), _without_key(member))
+            known = _entry(F.get(F.lit(list(self.keys)), at), member)
+            return F.when(at < len(self.keys), known).otherwise(other)
+
+        return F.transform(members, entry)
+
+    def _others(self, members: Column) -> Column:
+        return F.slice(members, len(self.keys) + 1, F.size(members))
+
+    def _take_apart(self, text: Column) -> Column:
+        """Like ``match_usual``, for any valid object."""
+        body = F.substring(text, 2, F.length(text) - 2)
+        pieces = F.regexp_extract_all(body, F.lit(f'(?:{STRING}|[^",]+)++'), 0)
+        known_keys = F.lit(list(self.keys))
+
+        def arrange(keys: Column, members: Column) -> Column:
+            def last_member(key: Column) -> Column:
+                from_end = F.array_position(F.reverse(keys), key).cast("int")
+                return F.get(members, F.size(keys) - from_end)
+
+            def is_last_other(_: Column, at: Column) -> Column:
+                ruled_out = F.concat(known_keys, F.slice(keys, at + 2, F.size(keys)))
+                return ~F.array_contains(ruled_out, keys[at])
+
+            known = F.transform(known_keys, lambda key: _without_key(last_member(key)))
+            arranged = F.concat(known, F.filter(members, is_last_other))
+            return F.array_join(arranged, _SEPARATOR, null_replacement="")
+
+        def compact_members(keys: Column) -> Column:
+            whole = let(pieces, lambda p: F.when(F.size(p) > F.size(keys), _rejoin(p)).otherwise(p))
+            return F.transform(F.slice(whole, 1, F.size(keys)), _compact)
+
+        return let(
+            F.json_object_keys(text),
+            lambda keys: let(compact_members(keys), lambda members: arrange(keys, members)),
+        )
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value.
 
@@ -50,47 +146,19 @@ def is_json(text: Column) -> Column:
     return F.slice(F.from_json(sealed, "array<string>", _STRICT), 2, 2).eqNullSafe(F.array(seal))
 
 
-def tidy_record(text: Column, usual_keys: Iterable[str] = ()) -> Column:
-    """The text in tidy form if it is exactly one JSON object, else null.
-
-    Of a repeated key the last value stays. ``usual_keys`` only affects speed: a line with just
-    these keys, in this order, is accepted by one pattern match instead of being taken apart.
-    """
-    usual = ", ".join(re.escape(_label(key)) + _STRICT_SCALAR for key in usual_keys)
-    is_object = text.startswith("{") & text.endswith("}") & is_json(text)
-    spaced = F.when(text.rlike(rf"\A\{{{usual}\}}\z"), text).when(is_object, _respace(text))
-    return let(spaced, _unescape)
-
-
-def member(record: Column, key: str) -> Column:
-    """The JSON text of a tidy record's top-level value; empty if the key is absent."""
-    return F.regexp_extract(record, f"{_label_pattern(key)}({_VALUE})", 1)
-
-
-def with_member(record: Column, key: str, value: Column) -> Column:
-    """A tidy record with ``key`` set to the compact JSON text ``value``, in place or at the end."""
-    entry = F.concat(F.lit(_label(key)), value)
-    replacement = F.replace(F.replace(entry, F.lit("\\"), F.lit("\\\\")), F.lit("$"), F.lit("\\$"))
-    replaced = F.regexp_replace(record, _label_pattern(key) + _VALUE, replacement)
-    # Cutting bytes is a plain copy, while cutting text walks through every character.
-    unclosed = F.left(record.cast("binary"), F.octet_length(record) - 1).cast("string")
-    return (
-        F.when(record.rlike(_label_pattern(key)), replaced)
-        .when(record == "{}", F.concat(F.lit("{"), entry, F.lit("}")))
-        .otherwise(F.concat(unclosed, F.lit(", "), entry, F.lit("}")))
-    )
-
-
-def value_kinds(record: Column) -> Column:
-    """One character per top-level value of a tidy record, in order; see ``kind_name``."""
-    initials = F.regexp_extract_all(record, F.lit(f"{STRING}: (?=(.)){_VALUE}"), 1)
-    return F.translate(F.array_join(initials, ""), "f-123456789", "t0000000000")
-
-
-def kind_name(kind: Column) -> Column:
-    """The JSON type that a character of ``value_kinds`` stands for; null for anything else."""
-    names = {'"': "string", "0": "number", "t": "boolean", "n": "null", "[": "array", "{": "object"}
-    return F.try_element_at(F.map_from_arrays(F.lit([*names]), F.lit([*names.values()])), kind)
+def json_type(value: Column) -> Column:
+    """The type of a value's JSON text, such as ``number``; ``absent`` for empty text."""
+    names = {
+        "": "absent",
+        '"': "string",
+        "t": "boolean",
+        "f": "boolean",
+        "n": "null",
+        "[": "array",
+        "{": "object",
+    }
+    by_initial = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.coalesce(F.try_element_at(by_initial, F.substring(value, 1, 1)), F.lit("number"))
 
 
 def encode(value: Column) -> Column:
@@ -100,14 +168,14 @@ def encode(value: Column) -> Column:
 
 
 def decode(value: Column, data_type: DataType) -> Column:
-    """The result of ``member`` as the given type; null if it is absent, null or of another type.
+    """A value's JSON text as the given type; null if it is absent, null or of another type.
 
     Text is the exception: it takes a value of any other type as its compact JSON text.
     """
     if isinstance(data_type, BooleanType):
         return F.when(value.isin("true", "false"), value == "true")
     if isinstance(data_type, IntegralType):
-        return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast(data_type))
+        return value.try_cast(data_type)
     parsed = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(data_type)), 0)
     if not isinstance(data_type, StringType):
         return parsed
@@ -116,30 +184,19 @@ def decode(value: Column, data_type: DataType) -> Column:
 
 
 def _label(key: str) -> str:
-    return json.dumps(key, ensure_ascii=False) + ": "
+    return json.dumps(key, ensure_ascii=False) + ":"
 
 
-def _label_pattern(key: str) -> str:
-    # The look-behind rules out a longer key that ends in an escaped quote and this key. It comes
-    # second because a pattern that starts with plain text is found much faster.
-    label = re.escape(_label(key))
-    return f"{label}(?<=[{{ ]{label})"
+def _entry(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
 
 
-def _respace(text: Column) -> Column:
-    """A valid object with tidy spacing and without overridden top-level members."""
-    body = F.regexp_replace(text, rf"({STRING})|\s+|\A\{{|\}}\z", "$1")
-    pieces = F.regexp_extract_all(body, F.lit(f'(?:{STRING}|[^",]+)++'), 0)
+def _compact(text: Column) -> Column:
+    return F.regexp_replace(text, rf'\G((?:{STRING}|[^"\s]+)*+)\s+', "$1")
 
-    def last_per_key(keys: Column) -> Column:
-        members = let(pieces, lambda p: F.when(F.size(p) == F.size(keys), p).otherwise(_rejoin(p)))
-        return F.filter(
-            members, lambda _, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), keys[at])
-        )
 
-    members = let(F.json_object_keys(text), last_per_key)
-    spaced = F.transform(members, lambda entry: F.regexp_replace(entry, rf"\A{STRING}:", "$0 "))
-    return F.concat(F.lit("{"), F.array_join(spaced, ", "), F.lit("}"))
+def _without_key(member: Column) -> Column:
+    return F.regexp_replace(member, rf"\A{STRING}:", "")
 
 
 def _rejoin(pieces: Column) -> Column:

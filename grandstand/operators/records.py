@@ -1,4 +1,8 @@
-"""From lines of JSON or CSV to rows and back. Lines come in the column ``line_text``."""
+"""From lines of JSON or CSV to rows and back.
+
+Lines come in the column ``line_text``. An open-ended JSON record travels in ``members``, as
+described by its ``RecordLayout``, and goes out as a line of text in ``record``.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -6,64 +10,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from grandstand.functions import json_text
-from grandstand.functions.columns import column, let, with_columns_once
+from grandstand.functions.columns import column, settled
 from grandstand.functions.csv_text import csv_fields
+from grandstand.functions.json_text import RecordLayout, decode
 from grandstand.functions.text import is_blank, trim
 from grandstand.operators.counters import Tally, drop_rows
 
 
-def parse_json_lines(lines: DataFrame, usual_keys: Iterable[str] = ()) -> DataFrame:
-    """Add ``record``: the line in tidy form if, once trimmed, it is one JSON object; else null."""
-    line = F.col("line_text")
-    trimmed = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(trim(line))
-    record = let(trimmed, lambda text: json_text.tidy_record(text, usual_keys))
-    return with_columns_once(lines, {"record": record})
+def parse_json_lines(lines: DataFrame, layout: RecordLayout, name: str = "line_text") -> DataFrame:
+    """Add ``members`` where the trimmed line is exactly one JSON object; null elsewhere."""
+    matched = lines.withColumn("_usual", layout.match_usual(column(name)))
+    split = matched.withColumn("members", layout.split(column(name), F.col("_usual")))
+    return settled(split.drop("_usual"), "members")
 
 
 def is_blank_line() -> Column:
     """Whether a row of ``parse_json_lines`` holds only white space."""
-    return F.col("record").isNull() & is_blank("line_text")
+    return F.col("members").isNull() & is_blank("line_text")
 
 
 def is_invalid_line() -> Column:
     """Whether a row of ``parse_json_lines`` is neither a record nor blank."""
-    return F.col("record").isNull() & ~is_blank("line_text")
+    return F.col("members").isNull() & ~is_blank("line_text")
 
 
-def json_records(
-    lines: DataFrame, usual_keys: Iterable[str] = (), invalid: Tally = None
-) -> DataFrame:
-    """The valid lines, with ``record`` in place of ``line_text``. Blank lines aren't tallied."""
-    parsed = drop_rows(parse_json_lines(lines, usual_keys), is_invalid_line(), invalid)
-    return parsed.where(F.col("record").isNotNull()).drop("line_text")
+def valid_records(parsed: DataFrame, invalid: Tally = None) -> DataFrame:
+    """The records among the rows of ``parse_json_lines``. Blank lines aren't tallied."""
+    kept = drop_rows(parsed, is_invalid_line(), invalid) if invalid is not None else parsed
+    return kept.where(F.col("members").isNotNull()).drop("line_text")
 
 
 def read_fields(
-    records: DataFrame, schema: Iterable[StructField], keys: Mapping[str, str] | None = None
+    records: DataFrame,
+    layout: RecordLayout,
+    schema: Iterable[StructField],
+    keys: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add a typed column for each field, read from the top level of ``record``.
+    """Add a typed column for each field, decoded from ``members``.
 
     ``keys`` gives the case-sensitive JSON key of each field that isn't named like its key. A value
     of the wrong type gives null without harming the other fields, and stays in the record.
     """
-    fields, keys = list(schema), keys or {}
-    record = F.col("record")
-    spelled = {f.name: json_text.member(record, keys.get(f.name, f.name)) for f in fields}
-    decoded = {f.name: json_text.decode(column(f.name), f.dataType) for f in fields}
-    return with_columns_once(records, spelled).withColumns(decoded)
+    members, keys = F.col("members"), keys or {}
+    return records.withColumns(
+        {f.name: decode(layout.value(members, keys.get(f.name, f.name)), f.dataType) for f in schema}
+    )
 
 
 def ingest_jsonl(
     lines: DataFrame,
-    schema: Iterable[StructField],
+    schema: StructType,
     keys: Mapping[str, str] | None = None,
     invalid: Tally = None,
 ) -> DataFrame:
     """One row per valid JSON line, with the declared fields in place of ``line_text``."""
-    fields, keys = list(schema), keys or {}
-    records = json_records(lines, [keys.get(f.name, f.name) for f in fields], invalid)
-    return read_fields(records, fields, keys).drop("record")
+    layout = RecordLayout((keys or {}).get(name, name) for name in schema.names)
+    records = valid_records(parse_json_lines(lines, layout), invalid)
+    typed = read_fields(records, layout, schema, keys)
+    return typed if "members" in schema.names else typed.drop("members")
 
 
 def skip_header(lines: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def csv_width() -> Column:
 def ingest_csv(lines: DataFrame, names: Sequence[str], wrong_width: Tally = None) -> DataFrame:
     """One row per line with exactly one field per name, bound by position as untrimmed text."""
     others = [column(name) for name in lines.columns if name != "line_text"]
-    split = with_columns_once(lines, {"_fields": csv_fields(F.col("line_text"))})
+    split = settled(lines.withColumn("_fields", csv_fields(F.col("line_text"))), "_fields")
     fields = F.col("_fields")
     rows = drop_rows(split, F.size(fields) != len(names), wrong_width)
     return rows.select(*others, *(F.get(fields, at).alias(name) for at, name in enumerate(names)))

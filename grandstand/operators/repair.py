@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.columns import with_columns_once
-from grandstand.functions.json_text import STRING, tidy_record
+from grandstand.functions.columns import settled
+from grandstand.functions.json_text import STRING
 from grandstand.functions.text import trim
 
 # A value nested deeper than this ends the recovery of its object, as a cut would.
@@ -12,16 +12,17 @@ _MAX_NESTING = 12
 
 
 def recover_objects(lines: DataFrame) -> DataFrame:
-    """One row per object found in ``line_text``: ``part_no``, the tidy ``record`` and ``repair``.
+    """One row per object found in a line, with its mended ``line_text``, yet to be validated.
 
-    ``repair`` names what was wrong: ``cut_off``, ``single_quotes``, ``trailing_comma``,
-    ``in_array``, ``run_together`` or ``stray_text``. Nothing is guessed. An object that breaks off
-    keeps its complete members only, and a number at the very end may be cut and so is left out.
+    ``part_no`` numbers a line's objects, and ``repair`` names what was wrong: ``cut_off``,
+    ``single_quotes``, ``trailing_comma``, ``in_array``, ``run_together`` or ``stray_text``.
+    Nothing is guessed. An object that breaks off keeps its complete members only, and a number at
+    the very end may have lost digits and so is left out.
     """
     text, part = F.col("_text"), F.col("_part")
-    requoted = with_columns_once(lines, {"_text": _requote(trim("line_text"))})
+    requoted = lines.withColumn("_text", _requote(trim("line_text")))
     parts = requoted.withColumn("_parts", F.regexp_extract_all(text, F.lit(_object()), 0))
-    parts = parts.select("*", F.posexplode("_parts").alias("part_no", "_part"))
+    parts = settled(parts, "_parts").select("*", F.posexplode("_parts").alias("part_no", "_part"))
 
     members = F.regexp_extract(part, _object(), 1)
     ending = F.regexp_extract(part, _object(), 2)
@@ -33,11 +34,8 @@ def recover_objects(lines: DataFrame) -> DataFrame:
         .when(F.size("_parts") > 1, "run_together")
         .otherwise("stray_text")
     )
-    mended = with_columns_once(parts, {"repair": repair, "_mended": F.concat(members, F.lit("}"))})
-    records = with_columns_once(mended, {"record": tidy_record(F.col("_mended"))})
-    return records.where(F.col("record") != "{}").select(
-        *lines.columns, (F.col("part_no") + 1).alias("part_no"), "repair", "record"
-    )
+    mended = parts.withColumns({"repair": repair, "line_text": F.concat(members, F.lit("}"))})
+    return mended.select(*lines.columns, (F.col("part_no") + 1).alias("part_no"), "repair")
 
 
 def _object() -> str:

@@ -5,14 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.columns import total, with_columns_once
+from grandstand.functions.columns import settled, total
+from grandstand.functions.json_text import RecordLayout
 from grandstand.functions.text import equals_trimmed
 from grandstand.functions.times import DAY, to_seconds, valid_time
 from grandstand.operators.cleaning import exclude_value, normalize_key, standardize_id
 from grandstand.operators.counters import Tally
 from grandstand.operators.lookup import build_lookup, enrich_lookup
 from grandstand.operators.records import read_fields
-from grandstand.schemas import EVENT, EVENT_COLUMNS, EVENT_KEYS, EXCLUDED_DEVICE, LOCATION_COLUMNS
+from grandstand.schemas import (
+    EVENT,
+    EVENT_COLUMNS,
+    EVENT_KEYS,
+    EXCLUDED_DEVICE,
+    LOCATION_COLUMNS,
+    LOCATION_KEY,
+)
+
+EVENT_LAYOUT = RecordLayout([*EVENT_KEYS.values(), LOCATION_KEY])
 
 # What makes two cleaned rows the same event.
 EVENT_IDENTITY = tuple("race" if name == "race_id" else name for name in EVENT_COLUMNS)
@@ -37,7 +47,7 @@ def clean(events: DataFrame, excluded: Tally = None) -> DataFrame:
 
 def with_time(events: DataFrame) -> DataFrame:
     """Add ``event_at``: the event's time if that is valid, else null."""
-    return with_columns_once(events, {"event_at": valid_time("event_time")})
+    return settled(events.withColumn("event_at", valid_time("event_time")), "event_at")
 
 
 def timed(events: DataFrame) -> DataFrame:
@@ -59,8 +69,19 @@ def first_visits(events: DataFrame) -> DataFrame:
 
 
 def with_event_fields(records: DataFrame, *names: str) -> DataFrame:
-    """Add the named event columns, by default all eight, read from the JSON ``record``."""
-    return read_fields(records, [EVENT[name] for name in names or EVENT_COLUMNS], EVENT_KEYS)
+    """Add the named event columns, by default all eight, decoded from ``members``."""
+    fields = [EVENT[name] for name in names or EVENT_COLUMNS]
+    return read_fields(records, EVENT_LAYOUT, fields, EVENT_KEYS)
+
+
+def with_value(records: DataFrame, key: str, value: Column) -> DataFrame:
+    """Set one JSON key of each event's ``members`` to the JSON text ``value``."""
+    return records.withColumn("members", EVENT_LAYOUT.with_value(F.col("members"), key, value))
+
+
+def as_text(records: DataFrame) -> DataFrame:
+    """The events with ``record``, a line of JSON, in place of their ``members``."""
+    return records.withColumn("record", EVENT_LAYOUT.join(F.col("members"))).drop("members")
 
 
 def country_lookup(countries: DataFrame, fields: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:

@@ -21,7 +21,6 @@ from grandstand.operators.records import (
     skip_header,
 )
 from grandstand.plans.events import EVENT_IDENTITY, clean, country_lookup, with_location, with_time
-from grandstand.plans.layer_contents import key_count
 from grandstand.schemas import EVENT, EVENT_COLUMNS, EVENT_KEYS, EXCLUDED_DEVICE
 from grandstand.sources.shards import read_shards, write_shards
 from grandstand.sources.tables import read_table, read_tables
@@ -79,7 +78,8 @@ def export_events(
     output_dir = output_dir or new_folder(spark, "export")
     write_shards(encoded_events(spark, data_dir), output_dir, prefix)
     written = decode_jsonl(read_shards(spark, output_dir, prefix), EVENT, EVENT_KEYS)
-    return written.select(*EVENT_COLUMNS, key_count(), "record")
+    key_count = F.size(F.json_object_keys("record")).alias("key_count")
+    return written.select(*EVENT_COLUMNS, key_count, "record")
 
 
 def collapse_copies(events: DataFrame) -> DataFrame:

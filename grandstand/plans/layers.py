@@ -10,12 +10,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.functions.json_text import encode, with_member
+from grandstand.functions.json_text import encode
 from grandstand.functions.text import standard_id
 from grandstand.operators.cleaning import exclude_value
 from grandstand.operators.counters import BAD_CSV_WIDTH, INVALID_JSON, OTHER_DEVICE, Counter, Tally
-from grandstand.operators.records import encode_jsonl, ingest_csv, json_records, skip_header
-from grandstand.plans.events import edition_lookup, with_event_fields, with_location
+from grandstand.operators.records import (
+    encode_jsonl,
+    ingest_csv,
+    parse_json_lines,
+    skip_header,
+    valid_records,
+)
+from grandstand.plans.events import (
+    EVENT_LAYOUT,
+    as_text,
+    edition_lookup,
+    with_event_fields,
+    with_location,
+    with_value,
+)
 from grandstand.schemas import (
     COUNTRY_COLUMNS,
     COUNTRY_KEYS,
@@ -26,7 +39,7 @@ from grandstand.schemas import (
 )
 from grandstand.sources import files
 from grandstand.sources.lines import read_lines, read_numbered_lines
-from grandstand.sources.shards import read_shards, write_shards
+from grandstand.sources.shards import write_shards
 from grandstand.sources.workspace import materialize
 
 
@@ -53,8 +66,8 @@ def usual_folders(root: str, *datasets: Dataset) -> dict[Dataset, str]:
 
 
 def event_records(lines: DataFrame, invalid: Tally = None) -> DataFrame:
-    """Stage 1 for events: the valid lines as ``record``, with every key and value unchanged."""
-    return json_records(lines, EVENT_KEYS.values(), invalid)
+    """Stage 1 for events: the valid lines as ``members``, with every key and value unchanged."""
+    return valid_records(parse_json_lines(lines, EVENT_LAYOUT), invalid)
 
 
 def country_rows(lines: DataFrame, wrong_width: Tally = None) -> DataFrame:
@@ -65,12 +78,9 @@ def country_rows(lines: DataFrame, wrong_width: Tally = None) -> DataFrame:
 def clean_records(records: DataFrame, excluded: Tally = None) -> DataFrame:
     """Stage 2: drop Other devices and standardize the race ID, adding it as null if absent."""
     typed = with_event_fields(records, "race_id", "device_type")
-    return (
-        exclude_value(typed, "device_type", EXCLUDED_DEVICE, excluded)
-        .withColumn("race_id", encode(standard_id("race_id")))
-        .withColumn("record", with_member(F.col("record"), EVENT_KEYS["race_id"], F.col("race_id")))
-        .select(records.columns)
-    )
+    kept = exclude_value(typed, "device_type", EXCLUDED_DEVICE, excluded)
+    race = encode(standard_id("race_id"))
+    return with_value(kept, EVENT_KEYS["race_id"], race).select(records.columns)
 
 
 def enrich_records(records: DataFrame, countries: DataFrame) -> DataFrame:
@@ -80,17 +90,14 @@ def enrich_records(records: DataFrame, countries: DataFrame) -> DataFrame:
     """
     fields = [F.col("location")[name].alias(COUNTRY_KEYS[name]) for name in LOCATION_COLUMNS]
     lookup = edition_lookup(countries).withColumn("location_json", encode(F.struct(*fields)))
+    located = with_location(with_event_fields(records, "viewer_country"), lookup)
     location_json = F.coalesce("location_json", F.lit("null"))
-    return (
-        with_location(with_event_fields(records, "viewer_country"), lookup)
-        .withColumn("record", with_member(F.col("record"), LOCATION_KEY, location_json))
-        .select(*records.columns, "location")
-    )
+    return with_value(located, LOCATION_KEY, location_json).select(*records.columns, "location")
 
 
 def enrich_lines(lines: DataFrame, countries: DataFrame) -> DataFrame:
-    """All three stages in one pass, from event lines to ``enrich_records``. Works on streams."""
-    return enrich_records(clean_records(event_records(lines)), countries)
+    """All three stages in one pass, from lines to ``record`` and ``location``. Works on streams."""
+    return as_text(stage_records(ENRICHED_EVENTS, event_records(lines), countries))
 
 
 def run_layers(
@@ -125,38 +132,58 @@ def write_datasets(
 ) -> dict[Counter, int]:
     """Write each dataset into its folder. An input that none of them needs can be left out.
 
-    Each input is validated once and its rejects are counted on the way. A stage reads the shards
-    of the stage before it where those are written, so nothing is cached and a lost executor costs
-    only its own tasks.
+    Each input is read and validated once, and its rejects are counted on the way.
     """
+    of_events = {dataset: folder for dataset, folder in folders.items() if dataset != RAW_COUNTRIES}
     if countries_path is None and folders.keys() & {RAW_COUNTRIES, ENRICHED_EVENTS}:
         raise ValueError("the chosen datasets need country files")
-    if events_glob is None and folders.keys() - {RAW_COUNTRIES}:
+    if events_glob is None and of_events:
         raise ValueError("the chosen datasets need event files")
-    observed: dict[Counter, Observation] = {}
-
-    def tally(counter: Counter) -> Observation:
-        return observed.setdefault(counter, Observation())
-
-    def publish(dataset: Dataset, records: DataFrame) -> DataFrame:
-        if dataset not in folders:
-            return records
-        write_shards(records, folders[dataset], dataset.prefix)
-        return read_shards(spark, folders[dataset], dataset.prefix)
 
     # Listing the event files first makes a mistyped glob fail before anything is written.
-    lines = read_lines(spark, events_glob).select("line_text") if events_glob else None
-    if countries_path:
-        country_lines = read_numbered_lines(spark, countries_path)
-        countries = materialize(country_rows(country_lines, tally(BAD_CSV_WIDTH)))
-        publish(RAW_COUNTRIES, encode_jsonl(countries, COUNTRY_KEYS))
-    last_stage = max((dataset.stage for dataset in folders if dataset != RAW_COUNTRIES), default=0)
-    if last_stage >= RAW_EVENTS.stage:
-        records = publish(RAW_EVENTS, event_records(lines, tally(INVALID_JSON)))
-    if last_stage >= CLEANED_EVENTS.stage:
-        records = publish(CLEANED_EVENTS, clean_records(records, tally(OTHER_DEVICE)))
-    if last_stage >= ENRICHED_EVENTS.stage:
-        publish(ENRICHED_EVENTS, enrich_records(records, countries))
-
-    counts = dict.fromkeys((INVALID_JSON, BAD_CSV_WIDTH, OTHER_DEVICE), 0)
-    return counts | {counter: observation.get["rows"] for counter, observation in observed.items()}
+    lines = read_lines(spark, events_glob) if of_events else None
+    counts, countries = dict.fromkeys((INVALID_JSON, BAD_CSV_WIDTH, OTHER_DEVICE), 0), None
+    if countries_path is not None:
+        rejected = Observation()
+        countries = materialize(country_rows(read_numbered_lines(spark, countries_path), rejected))
+        counts[BAD_CSV_WIDTH] = rejected.get["rows"]
+    if RAW_COUNTRIES in folders:
+        records = encode_jsonl(countries, COUNTRY_KEYS)
+        write_shards(records, folders[RAW_COUNTRIES], RAW_COUNTRIES.prefix)
+    if of_events:
+        counts |= _write_event_datasets(lines, countries, of_events)
+    return counts
+
+
+def stage_records(
+    dataset: Dataset, records: DataFrame, countries: DataFrame | None, excluded: Tally = None
+) -> DataFrame:
+    """Raw ``event_records`` taken through the stages up to that of an event dataset."""
+    if dataset.stage >= CLEANED_EVENTS.stage:
+        records = clean_records(records, excluded)
+    if dataset.stage >= ENRICHED_EVENTS.stage:
+        records = enrich_records(records, countries)
+    return records
+
+
+def _write_event_datasets(
+    lines: DataFrame, countries: DataFrame | None, folders: Mapping[Dataset, str]
+) -> dict[Counter, int]:
+    # Only a rejected line's text is needed any further, to tell invalid from blank.
+    rejected_text = F.when(F.col("members").isNull(), F.col("line_text")).alias("line_text")
+    parsed = parse_json_lines(lines, EVENT_LAYOUT).select("members", rejected_text)
+    if len(folders) > 1:
+        parsed.persist()
+    try:
+        counts = {}
+        for dataset in sorted(folders, key=lambda dataset: dataset.stage):
+            # Observed in the writing tasks, whose counts Spark takes once even if they are rerun.
+            invalid, excluded = Observation(), Observation()
+            records = stage_records(dataset, valid_records(parsed, invalid), countries, excluded)
+            write_shards(as_text(records), folders[dataset], dataset.prefix)
+            counts[INVALID_JSON] = invalid.get["rows"]
+            if dataset != RAW_EVENTS:
+                counts[OTHER_DEVICE] = excluded.get["rows"]
+        return counts
+    finally:
+        parsed.unpersist()

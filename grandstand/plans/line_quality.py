@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.functions.json_text import kind_name, value_kinds
+from grandstand.functions.json_text import json_type
 from grandstand.operators.counters import BAD_CSV_WIDTH, INVALID_JSON, OTHER_DEVICE, count_rows
 from grandstand.operators.groups import fingerprint
 from grandstand.operators.joins import lookup_join
@@ -16,7 +16,13 @@ from grandstand.operators.records import (
     parse_json_lines,
     skip_header,
 )
-from grandstand.plans.events import edition_lookup, is_excluded, with_event_fields, with_location
+from grandstand.plans.events import (
+    EVENT_LAYOUT,
+    edition_lookup,
+    is_excluded,
+    with_event_fields,
+    with_location,
+)
 from grandstand.plans.layers import country_rows, event_records
 from grandstand.schemas import COUNTRY_COLUMNS, EVENT_COLUMNS, EVENT_KEYS
 from grandstand.sources.tables import read_table, read_tables
@@ -24,13 +30,13 @@ from grandstand.sources.workspace import materialize
 
 
 def judge_lines(lines: DataFrame, *fields: str) -> DataFrame:
-    """All event lines, with ``record``, ``device_type`` and ``fields`` where they are valid."""
-    return with_event_fields(parse_json_lines(lines, EVENT_KEYS.values()), "device_type", *fields)
+    """All event lines, with ``members``, ``device_type`` and ``fields`` where they are valid."""
+    return with_event_fields(parse_json_lines(lines, EVENT_LAYOUT), "device_type", *fields)
 
 
 def is_kept_line() -> Column:
     """Whether a row of ``judge_lines`` reaches the cleaned layer."""
-    return F.col("record").isNotNull() & ~is_excluded()
+    return F.col("members").isNotNull() & ~is_excluded()
 
 
 def line_counts() -> list[Column]:
@@ -62,7 +68,7 @@ def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_invalid_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of the JSON feed are neither blank nor one JSON object."""
-    lines = parse_json_lines(read_table(spark, data_dir, "fan_lines"), EVENT_KEYS.values())
+    lines = parse_json_lines(read_table(spark, data_dir, "fan_lines"), EVENT_LAYOUT)
     return count_rows(lines, {INVALID_JSON: is_invalid_line()})
 
 
@@ -96,34 +102,27 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_types(lines: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that arrives: how often, in how many files, since when.
 
-    A record without one of the declared keys counts under that key as ``absent``. Records are
-    first counted by shape, so only the few distinct shapes of a file are expanded into keys.
+    A record without one of the declared keys counts under that key as ``absent``.
     """
-    declared = list(EVENT_KEYS.values())
-    shapes = (
+    entries = F.inline(EVENT_LAYOUT.entries(F.col("members")))
+    per_file = (
         event_records(lines)
-        .groupBy(
-            "file_name",
-            F.json_object_keys("record").alias("keys"),
-            value_kinds(F.col("record")).alias("kinds"),
-        )
+        .select("file_name", "delivered_at", entries)
+        .groupBy("file_name", "key", F.substring("value", 1, 1).alias("initial"))
         .agg(F.count("*").alias("records"), F.min("delivered_at").alias("delivered_at"))
     )
-    # Absent keys come after the present ones, where there is no kind to go with them.
-    keys = F.posexplode(F.array_union("keys", F.lit(declared))).alias("at", "key_name")
-    kind = kind_name(F.substring("kinds", F.col("at") + 1, 1))
     return (
-        shapes.select("*", keys)
-        .groupBy(
-            "key_name",
-            F.coalesce(kind, F.lit("absent")).alias("json_type"),
-            F.col("key_name").isin(declared).alias("declared"),
+        per_file.groupBy(
+            F.col("key").alias("key_name"),
+            json_type(F.col("initial")).alias("json_type"),
+            F.col("key").isin(*EVENT_KEYS.values()).alias("declared"),
         )
         .agg(
             F.sum("records").alias("records"),
             F.count_distinct("file_name").alias("files"),
             F.min("delivered_at").alias("first_delivered_at"),
         )
+        .where(F.col("declared") | (F.col("json_type") != "absent"))
     )
 
 

@@ -11,7 +11,7 @@ from grandstand.functions.text import is_blank, trim
 from grandstand.operators.records import csv_width, is_invalid_line, parse_json_lines, skip_header
 from grandstand.operators.repair import recover_objects
 from grandstand.plans import layers
-from grandstand.plans.events import is_excluded, with_event_fields
+from grandstand.plans.events import EVENT_LAYOUT, as_text, is_excluded, with_event_fields
 from grandstand.schemas import COUNTRY_COLUMNS, EVENT_COLUMNS, EVENT_KEYS
 from grandstand.sources import files
 from grandstand.sources.shards import write_shards
@@ -24,7 +24,7 @@ _IDENTIFYING_KEYS = [EVENT_KEYS[name] for name in ("fan_id", "race_id", "event_t
 
 def rejected_json_lines(lines: DataFrame) -> DataFrame:
     """The invalid lines, with ``reason`` ``not_object`` (other JSON) or ``not_json``."""
-    invalid = parse_json_lines(lines, EVENT_KEYS.values()).where(is_invalid_line())
+    invalid = parse_json_lines(lines, EVENT_LAYOUT).where(is_invalid_line())
     reason = F.when(is_json(trim("line_text")), "not_object").otherwise("not_json")
     return invalid.select("file_name", "line_no", reason.alias("reason"), "line_text")
 
@@ -60,15 +60,16 @@ def quarantine_rejected_lines(
 
 
 def recover_events(rejected: DataFrame) -> DataFrame:
-    """The events within rejected JSON lines, one ``record`` per row.
+    """The events within rejected JSON lines, as raw ``event_records`` with origin and repair.
 
     An object counts as an event if it names a fan, race or time; if it was cut off, it must still
     name all three. Log lines and stumps stay in quarantine.
     """
-    named = F.size(F.array_intersect(F.json_object_keys("record"), F.lit(_IDENTIFYING_KEYS)))
+    values = [EVENT_LAYOUT.value(F.col("members"), key) for key in _IDENTIFYING_KEYS]
+    named = F.size(F.array_remove(F.array(values), ""))
     needed = F.when(F.col("repair") == "cut_off", len(_IDENTIFYING_KEYS)).otherwise(1)
-    events = recover_objects(rejected).where(named >= needed)
-    return events.select("file_name", "line_no", "part_no", "repair", "record")
+    events = layers.event_records(recover_objects(rejected)).where(named >= needed)
+    return events.select("file_name", "line_no", "part_no", "repair", "members")
 
 
 def replay_records(
@@ -82,14 +83,12 @@ def replay_records(
     ``batch_no`` must differ from that of any other addition. Replaying under the same number again
     replaces that replay.
     """
-    cleaned = layers.clean_records(records)
-    stages = {layers.RAW_EVENTS: records, layers.CLEANED_EVENTS: cleaned}
-    if countries is not None:
-        stages[layers.ENRICHED_EVENTS] = layers.enrich_records(cleaned, countries)
-    if missing := folders.keys() - stages.keys():
-        raise ValueError(f"cannot replay into {sorted(dataset.name for dataset in missing)}")
+    if countries is None and layers.ENRICHED_EVENTS in folders:
+        raise ValueError("replaying into the enriched layer needs the countries")
     for dataset, folder in folders.items():
-        write_shards(stages[dataset], folder, dataset.prefix, batch_no)
+        if dataset != layers.RAW_COUNTRIES:
+            staged = layers.stage_records(dataset, records, countries)
+            write_shards(as_text(staged), folder, dataset.prefix, batch_no)
 
 
 def repair_rejected_lines(
@@ -104,6 +103,6 @@ def repair_rejected_lines(
     recovered = save(recover_events(rejected), files.join(output_dir, f"repairs-{batch_no:05d}"))
     folders = layers.usual_folders(output_dir, layers.RAW_EVENTS, layers.CLEANED_EVENTS)
     replay_records(recovered, folders, batch_no)
-    return with_event_fields(recovered).select(
-        *recovered.drop("record").columns, *EVENT_COLUMNS, (~is_excluded()).alias("kept"), "record"
+    return as_text(with_event_fields(recovered)).select(
+        *recovered.drop("members").columns, *EVENT_COLUMNS, (~is_excluded()).alias("kept"), "record"
     )

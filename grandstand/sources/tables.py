@@ -9,7 +9,7 @@ BYTES_PER_BATCH = 64 * 2**30
 
 # Lines compress about tenfold and are costly to parse. A single file of this size is seconds of
 # work, yet too small for Spark to give it more than a few tasks.
-_WORTH_SPREADING = range(2**18, 2**24)
+_WORTH_SPREADING = range(2**20, 2**24)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from grandstand.functions.times import day_of
 from grandstand.plans import layers
 from grandstand.plans.countries import LOCATION_TYPE
-from grandstand.plans.events import location_columns, with_event_fields
+from grandstand.plans.events import as_text, location_columns, with_event_fields
 from grandstand.plans.line_quality import is_kept_line, judge_lines, line_counts
-from grandstand.schemas import EVENT_COLUMNS
+from grandstand.schemas import EVENT, EVENT_COLUMNS
 from grandstand.sources.shards import write_shards
 from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import read_table, stream_table
@@ -20,8 +20,9 @@ from grandstand.streaming.running import start, start_updates, table_path
 def start_enriched_table(
     lines: DataFrame, countries: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each enriched ``record``, with its ``location`` and origin, to a Parquet folder."""
-    writer = layers.enrich_lines(lines, countries).writeStream.format("parquet")
+    """Append each enriched event to a Parquet folder: origin, typed columns and whole ``record``."""
+    records = layers.stage_records(layers.ENRICHED_EVENTS, layers.event_records(lines), countries)
+    writer = as_text(with_event_fields(records)).writeStream.format("parquet")
     return start(lines.sparkSession, writer.option("path", table_path(folder)), folder, interval)
 
 
@@ -49,8 +50,8 @@ def stream_enriched_events(
     countries = layers.country_rows(read_table(spark, data_dir, "country_lines"))
     lines = stream_table(spark, data_dir, "fan_lines")
     start_enriched_table(lines, countries, folder).awaitTermination()
-    schema = f"file_name string, line_no long, record string, location {LOCATION_TYPE}"
-    events = with_event_fields(spark.read.schema(schema).parquet(table_path(folder)))
+    schema = f"file_name string, line_no long, {EVENT.toDDL()}, location {LOCATION_TYPE}"
+    events = spark.read.schema(schema).parquet(table_path(folder))
     return events.select("file_name", "line_no", *EVENT_COLUMNS, *location_columns())
 
 
