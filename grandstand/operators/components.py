@@ -11,8 +11,9 @@ from grandstand.sources.workspace import materialize
 def sharing_links(memberships: DataFrame) -> DataFrame:
     """Edges that connect any two members who share items of at least two different scopes.
 
-    ``memberships`` are distinct rows of ``member``, ``item`` and the item's ``scope``. The edges,
-    as ``node`` and ``neighbour``, span the same groups as all such links but are far fewer.
+    ``memberships`` are distinct rows of ``member``, ``item`` and the item's ``scope``; they are
+    read twice. The edges, as ``node`` and ``neighbour``, span the same groups as all such links but
+    are far fewer.
 
     The members of an item are not paired with each other. Each is compared with the item's least
     member only, and if all are linked to that one, the item can connect nothing further. Only the

@@ -30,14 +30,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     decay = damping**_STEPS_PER_PASS
 
     while sums["change"] * decay > tolerance * (1 - decay):
-        # The even share is held fixed within a pass, which spares each step a global sum.
+        # The even share is held fixed within a pass, which spares each step a global sum, and
+        # serves as the unit, so that all passes run the same compiled code.
         even = (1 - damping + damping * sums["sunk"] / sums["mass"]) / sums["nodes"]
         start = scores.select("node", "sink", (F.col("score") / sums["mass"]).alias("before"))
-        step = start.select(F.col("node").alias("source"), F.col("before").alias("score"))
-        inflow = (even + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+        step = start.select(F.col("node").alias("source"), (F.col("before") / even).alias("score"))
+        inflow = 1 + damping * F.sum(F.col("share") * F.col("score"))
         for _ in range(_STEPS_PER_PASS):
             step = follow(step).groupBy("target").agg(inflow).toDF("source", "score")
-        scores, sums = _store(start.join(step.toDF("node", "score"), "node"))
+        ended = step.select(F.col("source").alias("node"), (F.col("score") * even).alias("score"))
+        scores, sums = _store(start.join(ended, "node"))
     return scores.select("node", (F.col("score") / (sums["mass"] or 1)).alias("score"))
 
 

@@ -67,7 +67,7 @@ def group_linked_accounts(events: DataFrame) -> DataFrame:
         F.to_json(F.struct("race_id", *_MIRRORED)).alias("item"),
         F.col("race_id").alias("scope"),
     )
-    groups = connected_components(sharing_links(views.distinct()))
+    groups = connected_components(sharing_links(materialize(views.distinct())))
     return with_group_summary(groups, "component", "node").select(
         F.col("node").alias("fan_id"),
         F.col("component").alias("group_id"),

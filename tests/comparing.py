@@ -1,12 +1,42 @@
-"""Comparing a job's result with what DuckDB computes from the same tables."""
+"""Getting at what a job returned, wrote or planned, and comparing it with what was expected."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grandstand.schemas import TABLES
+from tests import plain
+from tests.samples import frame
+
+
+def evaluate(spark, function, texts) -> list:
+    """What a column function gives for each text, in order."""
+    rows = frame(spark, enumerate(texts), "number int, text string")
+    return [row[1] for row in sorted(rows.select("number", function(F.col("text"))).collect())]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def shard_lines(folder, prefix: str) -> list[str]:
+    """The lines of a dataset's shards, read without Spark."""
+    shards = sorted(Path(folder).glob(f"{prefix}-*.jsonl"))
+    return [line.decode() for shard in shards for line in shard.read_bytes().splitlines()]
+
+
+def assert_holds(folder, prefix: str, records: list[dict]) -> None:
+    """A dataset's shards hold exactly these records."""
+    written = map(plain.record, shard_lines(folder, prefix))
+    assert plain.in_order(written) == plain.in_order(records)
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
