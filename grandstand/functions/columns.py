@@ -1,4 +1,4 @@
-"""Helpers for naming columns and for evaluating a costly expression only once."""
+"""Helpers for naming columns, computing a costly expression once, and summing over no rows."""
 
 from collections.abc import Callable
 
@@ -28,6 +28,11 @@ def settled(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*others, F.inline(F.array(F.struct(*map(column, names)))))
 
 
+def with_null_row(df: DataFrame) -> DataFrame:
+    """The rows plus one of nulls, so that a report keeps its fixed rows on empty input."""
+    return df.unionByName(df.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+
+
 def total(name: str | Column) -> Column:
     """The sum of a column, 0 where there is nothing to add."""
     return F.coalesce(F.sum(name), F.lit(0))

@@ -7,7 +7,7 @@ Single values are then decoded or replaced, and the members are joined into a li
 
 import json
 import re
-from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,16 +34,18 @@ _SEPARATOR = "\t"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+@dataclass(frozen=True)
 class RecordLayout:
     """Where the known keys of a record are found among its *members*, an array of compact text.
 
     The array starts with the value of each known key, or empty text where the key is absent. The
-    members with other keys follow, each as ``"key":value``.
+    members with other keys follow, each as ``"key":value``. Lines that have only known keys, in the
+    order given here, are split several times faster than others.
     """
 
-    def __init__(self, keys: Iterable[str]):
-        """Lines that have only known keys, in this order, are split several times faster."""
-        self.keys = tuple(dict.fromkeys(keys))
+    keys: tuple[str, ...]
+
+    def __post_init__(self):
         if not self.keys:
             raise ValueError("a record layout needs at least one known key")
 

@@ -1,4 +1,4 @@
-"""Window functions for groups that may be far too large for one task.
+"""Windows and summaries for groups that may be far too large for one task.
 
 A plain window sends a whole group to one task. These operators cut each group into pieces, work
 within the pieces, and pass only a summary of each piece between them.
@@ -79,16 +79,16 @@ def with_group_summary(df: DataFrame, key: str, member: str) -> DataFrame:
 def with_share(df: DataFrame, key: str, member: str, amount: str) -> DataFrame:
     """Add ``share``: the row's ``amount`` divided by that of its whole group. Null is a key too.
 
-    Groups are cut by a hash of ``member``. One row of each piece takes the piece's sum to a meeting
-    of the group's pieces and brings the total back, so ``df`` is computed only once.
+    Groups are cut by a hash of ``member``. Only the first rows of a group's pieces meet, to add up
+    the pieces' sums and carry the total back. Unlike a join to totals, this computes ``df`` once.
     """
     piece = Window.partitionBy(key, "_piece")
-    is_envoy = F.row_number().over(piece.orderBy(member)) == 1
+    is_first = F.row_number().over(piece.orderBy(member)) == 1
     summed = _with_hash_piece(df, member).withColumns(
-        {"_sum": F.sum(amount).over(piece), "_meeting": F.when(~is_envoy, F.col("_piece"))}
+        {"_sum": F.sum(amount).over(piece), "_stays_in": F.when(~is_first, F.col("_piece"))}
     )
-    overall = F.sum("_sum").over(Window.partitionBy(key, "_meeting"))
-    informed = summed.withColumn("_overall", F.when(F.col("_meeting").isNull(), overall))
+    overall = F.sum("_sum").over(Window.partitionBy(key, "_stays_in"))
+    informed = summed.withColumn("_overall", F.when(F.col("_stays_in").isNull(), overall))
     share = F.col(amount) / F.max("_overall").over(piece)
     return informed.select(*df.columns, share.alias("share"))
 
@@ -105,6 +105,16 @@ def top_per_group(
     return df.withColumn("place", place).where(F.col("place") <= count)
 
 
+def frequent_values(df: DataFrame, value: Column, one_in: int) -> list:
+    """At most ``one_in`` values, among them all that more than one in ``one_in`` rows have.
+
+    Takes one pass and no shuffle of rows. Tasks are merged to one per core first, so the number of
+    summaries to combine does not grow with the data.
+    """
+    values = df.select(value.alias("value")).coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    return values.freqItems(["value"], 1 / one_in).first()[0]
+
+
 def commonest(value: str, frequency: str) -> Column:
     """Aggregate: the non-null value with the greatest frequency, ties going to the least value."""
     ranked = F.struct((-F.col(frequency)).alias("rarity"), F.col(value).alias("value"))

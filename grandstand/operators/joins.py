@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column, total
+from grandstand.operators.groups import frequent_values
 
 BROADCAST_SETTING = "spark.grandstand.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
+_MAX_HOT_KEYS = 10_000
 
 # A stream cannot be searched for its hot keys, so all of its keys are split this many ways.
 _STREAM_SALTS = 16
@@ -57,8 +59,7 @@ class Salted:
         else:
             salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             key = F.xxhash64(*(column(name).cast(rows.schema[name].dataType) for name in on))
-            frequent = rows.select(key.alias("key")).freqItems(["key"], max(1 / salts, 1e-4))
-            hot = key.isin(frequent.first()[0])
+            hot = key.isin(frequent_values(rows, key, min(salts, _MAX_HOT_KEYS)))
         # Salting by partition parts identical rows too, and a rerun task salts the same way.
         salt = F.when(hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
         self._rows = rows.withColumn("_salt", salt)

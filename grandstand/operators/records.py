@@ -5,6 +5,7 @@ described by its ``RecordLayout``, and goes out as a line of text in ``record``.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,14 @@ from pyspark.sql.types import StructField, StructType
 from grandstand.functions.columns import column, settled
 from grandstand.functions.csv_text import csv_fields
 from grandstand.functions.json_text import RecordLayout, decode
-from grandstand.functions.text import is_blank, trim
+from grandstand.functions.text import is_blank
 from grandstand.operators.counters import Tally, drop_rows
 
 
 def parse_json_lines(lines: DataFrame, layout: RecordLayout, name: str = "line_text") -> DataFrame:
     """Add ``members`` where the trimmed line is exactly one JSON object; null elsewhere."""
-    matched = lines.withColumn("_usual", layout.match_usual(column(name)))
-    split = matched.withColumn("members", layout.split(column(name), F.col("_usual")))
+    usual, members = _splitting_steps(layout, name)
+    split = lines.withColumn("_usual", usual).withColumn("members", members)
     return settled(split.drop("_usual"), "members")
 
 
@@ -64,7 +65,7 @@ def ingest_jsonl(
     invalid: Tally = None,
 ) -> DataFrame:
     """One row per valid JSON line, with the declared fields in place of ``line_text``."""
-    layout = RecordLayout((keys or {}).get(name, name) for name in schema.names)
+    layout = RecordLayout(tuple(dict.fromkeys((keys or {}).get(n, n) for n in schema.names)))
     records = valid_records(parse_json_lines(lines, layout), invalid)
     typed = read_fields(records, layout, schema, keys)
     return typed if "members" in schema.names else typed.drop("members")
@@ -108,3 +109,9 @@ def decode_jsonl(
     stored = StructType([StructField(key, field.dataType) for key, field in fields.items()])
     parsed = records.select(F.from_json("record", stored).alias("row"), "record")
     return parsed.select(*(F.col("row")[key].alias(f.name) for key, f in fields.items()), "record")
+
+
+@lru_cache
+def _splitting_steps(layout: RecordLayout, name: str) -> tuple[Column, Column]:
+    """Cached because building these takes a thousand calls to the JVM. They belong to no session."""
+    return layout.match_usual(column(name)), layout.split(column(name), F.col("_usual"))

@@ -1,20 +1,23 @@
 """Maintaining the country lookup: its conflicts and gaps, new editions, and its history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grandstand.functions.text import match_key
-from grandstand.operators.counters import BAD_CSV_WIDTH, Tally
+from grandstand.operators.counters import BAD_CSV_WIDTH
 from grandstand.operators.joins import lookup_join
 from grandstand.operators.spelling import nearest_names
 from grandstand.plans.events import clean, country_lookup, edition_lookup, known
 from grandstand.plans.layers import country_rows
-from grandstand.schemas import LOCATION_COLUMNS
+from grandstand.plans.line_quality import wrong_width_counter
+from grandstand.schemas import COUNTRY_COLUMNS, LOCATION_COLUMNS, LOCATION_TYPE
 from grandstand.sources.stored import SnapshotTable
 from grandstand.sources.tables import read_table, read_tables
 from grandstand.sources.workspace import materialize, new_folder
 
-LOCATION_TYPE = f"struct<{', '.join(f'{name}: string' for name in LOCATION_COLUMNS)}>"
+_LOG = logging.getLogger(__name__)
 
 # The location fields that describe a country rather than name it.
 _FACTS = [name for name in LOCATION_COLUMNS if name != "country"]
@@ -91,10 +94,12 @@ def lookup_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, schema)
 
 
-def merge_edition(table: SnapshotTable, lines: DataFrame, wrong_width: Tally = None) -> None:
-    """Upsert the numbered CSV lines of a country edition into ``lookup_table``."""
-    edition = edition_lookup(country_rows(lines, wrong_width))
-    table.replace(merge_lookups(table.read().drop("outcome"), edition))
+def merge_edition(table: SnapshotTable, lines: DataFrame) -> int:
+    """Upsert an edition's numbered CSV lines into ``lookup_table``; return how many were dropped."""
+    table.replace(merge_lookups(table.read().drop("outcome"), edition_lookup(country_rows(lines))))
+    dropped = wrong_width_counter(lines, len(COUNTRY_COLUMNS)).first().value
+    _LOG.info("dropped rows: %s=%d", BAD_CSV_WIDTH, dropped)
+    return dropped
 
 
 def merge_country_edition(
@@ -105,7 +110,7 @@ def merge_country_edition(
     table = lookup_table(spark, output_dir or new_folder(spark, "lookup"))
     if not table.commits():
         table.replace(country_lookup(countries).withColumn("outcome", F.lit("inserted")))
-    merge_edition(table, lines, BAD_CSV_WIDTH)
+    merge_edition(table, lines)
     return table.read().select("country_key", "outcome", "location.*")
 
 
@@ -150,6 +155,6 @@ def country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_versions(*read_tables(spark, data_dir, "countries", "country_revisions"))
 
 
-def _timeline():
+def _timeline() -> WindowSpec:
     # One row per revision of one country: the size has nothing to do with the number of events.
     return Window.partitionBy("country_key").orderBy(F.asc_nulls_first("valid_from"))

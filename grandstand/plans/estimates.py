@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.text import trim
 from grandstand.functions.times import week_of
+from grandstand.operators.groups import frequent_values
 from grandstand.plans.events import clean, country_lookup, known, timed, totals, with_location
 from grandstand.sources.tables import read_table, read_tables
 from grandstand.sources.workspace import new_folder, save
@@ -86,7 +87,7 @@ def heavy_fans(events: DataFrame, one_in: int = 500) -> DataFrame:
     """
     fan = F.col("fan_id")
     named = events.where(known("fan_id"))
-    candidates = named.freqItems(["fan_id"], 1 / (2 * one_in)).first()[0]
+    candidates = frequent_values(named, fan, 2 * one_in)
     counts = named.groupBy(F.when(fan.isin(candidates), fan).alias("fan_id")).agg(
         F.count("*").alias("approx_events")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.functions.columns import total
+from grandstand.functions.columns import total, with_null_row
 from grandstand.functions.text import is_blank, plain_id, standard_id
 from grandstand.functions.times import DAY, HOUR, day_of, to_seconds
 from grandstand.operators.groups import commonest
@@ -16,12 +16,13 @@ from grandstand.sources.workspace import new_folder
 
 def profile_fields(events: DataFrame) -> DataFrame:
     """Per event field, as text: nulls, blanks, distinct values, the longest and the commonest."""
-    as_text = events.select(*(F.col(name).cast("string") for name in EVENT_COLUMNS))
-    values = as_text.unpivot([], list(EVENT_COLUMNS), "field_name", "value")
-    counts = values.groupBy("field_name", "value").agg(F.count("*").alias("rows"))
-    # One row without a count per field keeps the fields of an empty table in the result.
-    fields = F.explode(F.lit(list(EVENT_COLUMNS))).alias("field_name")
-    counts = counts.unionByName(events.sparkSession.range(0, 1, 1, 1).select(fields), True)
+    texts = [F.col(name).cast("string") for name in EVENT_COLUMNS]
+    counts = (
+        with_null_row(events.select(F.lit(1).alias("rows"), *texts))
+        .unpivot("rows", list(EVENT_COLUMNS), "field_name", "value")
+        .groupBy("field_name", "value")
+        .agg(F.count("rows").alias("rows"))
+    )
     value, rows = F.col("value"), F.col("rows")
     return counts.groupBy("field_name").agg(
         total(F.when(value.isNull(), rows)).alias("null_rows"),

@@ -22,7 +22,7 @@ from grandstand.schemas import (
     LOCATION_KEY,
 )
 
-EVENT_LAYOUT = RecordLayout([*EVENT_KEYS.values(), LOCATION_KEY])
+EVENT_LAYOUT = RecordLayout((*EVENT_KEYS.values(), LOCATION_KEY))
 
 # What makes two cleaned rows the same event.
 EVENT_IDENTITY = tuple("race" if name == "race_id" else name for name in EVENT_COLUMNS)

@@ -4,6 +4,7 @@ Events stay open-ended records throughout. A stage rewrites one key and leaves t
 not, as it came. No stage shuffles events while the country lookup is small enough to broadcast.
 """
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -42,6 +43,8 @@ from grandstand.sources.lines import read_lines, read_numbered_lines
 from grandstand.sources.shards import write_shards
 from grandstand.sources.workspace import materialize
 
+_LOG = logging.getLogger(__name__)
+
 
 class Dataset(NamedTuple):
     """One output of the layer job."""
@@ -152,6 +155,7 @@ def write_datasets(
         write_shards(records, folders[RAW_COUNTRIES], RAW_COUNTRIES.prefix)
     if of_events:
         counts |= _write_event_datasets(lines, countries, of_events)
+    _LOG.info("dropped rows: %s", ", ".join(f"{counter}={n}" for counter, n in counts.items()))
     return counts
 
 

@@ -10,8 +10,8 @@ from grandstand.functions.columns import total
 from grandstand.functions.times import day_of, midnight, week_of
 from grandstand.operators.joins import lookup_join
 from grandstand.plans import layers
-from grandstand.plans.countries import LOCATION_TYPE
 from grandstand.plans.events import clean, country_lookup, known, timed, with_location, with_time
+from grandstand.schemas import LOCATION_TYPE
 from grandstand.sources import files
 from grandstand.sources.lines import list_files, read_lines
 from grandstand.sources.shards import write_shards

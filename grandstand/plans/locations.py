@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from grandstand.operators.groups import commonest
 from grandstand.operators.joins import lookup_join
-from grandstand.plans.countries import (
-    LOCATION_TYPE,
-    country_statements,
-    merge_lookups,
-    with_valid_to,
-)
+from grandstand.plans.countries import country_statements, merge_lookups, with_valid_to
 from grandstand.plans.events import (
     clean,
     country_lookup,
@@ -21,7 +16,7 @@ from grandstand.plans.events import (
     with_time,
 )
 from grandstand.plans.layers import country_rows
-from grandstand.schemas import EVENT, EVENT_COLUMNS
+from grandstand.schemas import EVENT, EVENT_COLUMNS, LOCATION_TYPE
 from grandstand.sources.stored import SnapshotTable
 from grandstand.sources.tables import read_tables
 from grandstand.sources.workspace import materialize, new_folder

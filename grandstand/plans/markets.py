@@ -9,6 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grandstand.functions.columns import with_null_row
 from grandstand.functions.text import match_key, to_number, trim
 from grandstand.functions.times import DAY, week_of
 from grandstand.operators.groups import top_per_group, with_share
@@ -35,17 +36,17 @@ def engagement_by_place(events: DataFrame, countries: DataFrame) -> DataFrame:
 
     ``fans`` are distinct within each row, so they don't add up across rows.
     """
-    sums = totals("events", "seconds", "predictions", "merch_clicks")
+    measures = ("seconds", "predictions", "merch_clicks")
+    sums = totals("events", *measures)
     located = with_location(clean(events), country_lookup(countries, ["continent", "country"]))
     per_fan = located.groupBy("location.continent", "location.country", "fan_id").agg(*engagement())
-    # A row of nulls makes sure that there is a total even if there are no events.
-    padded = per_fan.unionByName(events.sparkSession.range(0, 1, 1, 1).select(), True)
     grain = F.get(F.lit(["country", "continent", "total"]), F.bit_count(F.grouping_id()))
     return (
-        padded.rollup("continent", "country")
+        with_null_row(per_fan)
+        .rollup("continent", "country")
         .agg(grain.alias("grain"), F.count_distinct("fan_id").alias("fans"), *sums)
         .where((F.col("events") > 0) | (F.col("grain") == "total"))
-        .select(*"grain continent country events fans seconds predictions merch_clicks".split())
+        .select("grain", "continent", "country", "events", "fans", *measures)
     )
 
 
@@ -205,10 +206,7 @@ def indicator_correlations(events: DataFrame, countries: DataFrame) -> DataFrame
         *totals("events", "predictions", "merch_clicks")
     )
     figures = country_lookup(countries, INDICATORS).select("country_key", "location.*")
-    # A row of nulls keeps every pairing in the result even if no country has events.
-    observed = audiences.join(figures, "country_key").unionByName(
-        events.sparkSession.range(0, 1, 1, 1).select(), True
-    )
+    observed = with_null_row(audiences.join(figures, "country_key"))
     clicks = {"prediction_rate": "predictions", "merch_rate": "merch_clicks"}
     pairings = [
         F.struct(

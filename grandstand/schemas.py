@@ -55,6 +55,7 @@ COUNTRY = StructType([StructField(name, StringType()) for name in COUNTRY_COLUMN
 # The country columns that an enriched event carries, and the JSON key they are nested under.
 LOCATION_COLUMNS = ("country", "capital", "continent", "main_language", "currency")
 LOCATION_KEY = "LocationData"
+LOCATION_TYPE = StructType([COUNTRY[name] for name in LOCATION_COLUMNS]).simpleString()
 
 # The device category that cleaning drops.
 EXCLUDED_DEVICE = "Other"

@@ -42,11 +42,18 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(self / name)
 
+    def exists(self, name: str = "") -> bool:
+        """Whether this folder, or something in it, exists."""
+        return self._system.exists(self._at(name))
+
     def names(self, inside: str = "") -> list[str]:
         """The sorted names in this folder, or in a subfolder, apart from hidden ones."""
-        if not self._system.exists(self._at(inside)):
+        if not self.exists(inside):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._at(inside)))
+        # Fetched from the JVM as one text, since a layer can have a million shards.
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._at(inside)))
+        listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self, name: str) -> int | None:
@@ -60,12 +67,13 @@ class Folder:
 
     def move(self, targets: Mapping[str, str]) -> None:
         """Give each file its target name, in one step per file; a file of that name is replaced."""
+        for parent in {name.rpartition("/")[0] for name in targets.values()}:
+            self._system.mkdirs(self._at(parent))
         with ThreadPoolExecutor(_MOVE_THREADS) as pool:
             list(pool.map(self._move, targets, targets.values()))
 
     def _move(self, name: str, target_name: str) -> None:
         source, target = self._at(name), self._at(target_name)
-        self._system.mkdirs(target.getParent())
         if not self._local and self._system.exists(target):
             rename = getattr(self._hadoop, "Options$Rename")
             options = self.spark.sparkContext._gateway.new_array(rename, 1)

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.functions.times import day_of
 from grandstand.plans import layers
-from grandstand.plans.countries import LOCATION_TYPE
 from grandstand.plans.events import as_text, location_columns, with_event_fields
 from grandstand.plans.line_quality import is_kept_line, judge_lines, line_counts
-from grandstand.schemas import EVENT, EVENT_COLUMNS
+from grandstand.schemas import EVENT, EVENT_COLUMNS, LOCATION_TYPE
 from grandstand.sources.shards import write_shards
 from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import read_table, stream_table

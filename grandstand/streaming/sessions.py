@@ -1,5 +1,8 @@
 """Each fan's visits: runs of events at most an hour apart."""
 
+from heapq import nlargest
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,12 +16,15 @@ from grandstand.streaming.running import start_updates, table_path
 
 MAX_GAP = HOUR
 
+# A batch's days are covered by this many ranges, so that wrong clocks don't span all history.
+_DAY_RANGES = 16
+
 
 def session_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per session, including those that may still go on."""
+    """One row per session, including those that may still go on, with the days that it spans."""
     schema = """
         fan_id string, session_start timestamp_ntz, last_event_at timestamp_ntz, events long,
-        merch_clicks long
+        merch_clicks long, first_day date, last_day date
     """
     return KeyedTable(spark, table_path(folder), schema, ["fan_id", "session_start"])
 
@@ -27,14 +33,15 @@ def start_sessions(events: DataFrame, folder: str, interval: str | None = None)
     """Keep ``session_table`` current. A late event can lengthen a session or join two.
 
     Spark's session windows either drop late events or restate every session in each batch, so each
-    batch is merged into the stored sessions of its own fans instead.
+    batch is merged into the stored sessions of its own fans and days instead.
     """
     table = session_table(events.sparkSession, folder)
 
     def merge(batch: DataFrame, batch_no: int) -> bool:
         fragments = _fragments(batch).withColumn("is_new", F.lit(True))
         if table.commits():
-            stored = table.read(lambda rows: rows.join(fragments, "fan_id", "left_semi"))
+            fans, near = batch.select("fan_id").distinct(), _near_days_of(batch)
+            stored = table.read(lambda rows: rows.where(near).join(fans, "fan_id", "left_semi"))
             fragments = fragments.unionByName(stored.withColumn("is_new", F.lit(False)))
         return table.update(_changed_sessions(fragments), batch_no)
 
@@ -47,7 +54,7 @@ def stream_fan_sessions(spark: SparkSession, data_dir: str, folder: str | None =
     """Bring ``session_table`` up to date with the typed feed and return it."""
     folder = folder or new_folder(spark, "session-stream")
     start_sessions(stream_table(spark, data_dir, "fan_events"), folder).awaitTermination()
-    return session_table(spark, folder).read()
+    return session_table(spark, folder).read().drop("first_day", "last_day")
 
 
 def _fragments(views: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def _changed_sessions(fragments: DataFrame) -> DataFrame:
     reach = F.max("last_event_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("session_start")
     sessions = (
-        fragments.withColumn("after_gap", _seconds_between(reach, start) > MAX_GAP)
+        fragments.withColumn("after_gap", to_seconds(start) - to_seconds(reach) > MAX_GAP)
         .withColumn("session_no", F.count_if("after_gap").over(in_order))
         .groupBy("fan_id", "session_no")
         .agg(
@@ -86,8 +93,22 @@ def _changed_sessions(fragments: DataFrame) -> DataFrame:
         sessions.where("changed")
         .withColumn("session_start", starts)
         .withColumn("removed", start != F.col("new_start"))
+        .withColumns({"first_day": day_of(start), "last_day": day_of("last_event_at")})
+        # Lets later batches skip the Parquet pages of days that they have no events for.
+        .sortWithinPartitions("first_day")
     )
 
 
-def _seconds_between(earlier: Column, later: Column) -> Column:
-    return to_seconds(later) - to_seconds(earlier)
+def _near_days_of(views: DataFrame) -> Column:
+    """A filter that passes at least the sessions within a day of any of these views.
+
+    A session only ever grows, so if an old version of it passes this filter, its latest does too.
+    """
+    days = sorted(views.select(F.collect_set(day_of("event_at"))).first()[0])
+    widest_gaps = nlargest(_DAY_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
+    bounds = sorted([*days[:1], *chain(*widest_gaps), *days[-1:]])
+    near = F.lit(False)
+    for since, until in zip(bounds[::2], bounds[1::2]):
+        reaches = F.col("last_day") >= F.date_sub(F.lit(since), 1)
+        near |= reaches & (F.col("first_day") <= F.date_add(F.lit(until), 1))
+    return near

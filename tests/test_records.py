@@ -19,7 +19,7 @@ from tests import plain, samples
 from tests.comparing import assert_same_rows, evaluate, plan_of, shard_lines
 from tests.samples import frame
 
-LAYOUT = RecordLayout(["a", "b", "ñ.c"])
+LAYOUT = RecordLayout(("a", "b", "ñ.c"))
 
 
 def lines(spark, texts):
@@ -112,7 +112,7 @@ def test_a_filter_on_a_field_does_not_repeat_the_parse(spark, awkward_dir):
 
 def test_a_layout_needs_a_key():
     with pytest.raises(ValueError):
-        RecordLayout([])
+        RecordLayout(())
 
 
 def test_every_short_csv_line_splits_as_in_python(spark):

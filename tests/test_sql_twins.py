@@ -31,25 +31,21 @@ def each(jobs):
 JOBS = twinned_jobs(plans) + twinned_jobs(streaming)
 
 
+@pytest.fixture
+def sample_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @each(JOBS)
-def test_on_sample_tables(spark, data_root, job):
-    data_dir = str(data_root / "sf0.001")
+def test_same_rows_from_a_scalable_plan(spark, request, job, tables):
+    data_dir = request.getfixturevalue(tables)
     result = job(spark, data_dir)
     plan = plan_of(result)
     assert not [node for node in UNSCALABLE if node in plan]
     assert_matches_sql(result, twin_sql(job), data_dir)
 
 
-@each(JOBS)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), twin_sql(job), awkward_dir)
-
-
-@each(JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), twin_sql(job), empty_dir)
-
-
 @each(
     [
         locations.located_events,
