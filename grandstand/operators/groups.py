@@ -111,7 +111,8 @@ def frequent_values(df: DataFrame, value: Column, one_in: int) -> list:
     Takes one pass and no shuffle of rows. Tasks are merged to one per core first, so the number of
     summaries to combine does not grow with the data.
     """
-    values = df.select(value.alias("value")).coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    values = df.select(value.alias("value")).coalesce(cores)
     return values.freqItems(["value"], 1 / one_in).first()[0]
 
 

@@ -52,10 +52,11 @@ def read_fields(
     ``keys`` gives the case-sensitive JSON key of each field that isn't named like its key. A value
     of the wrong type gives null without harming the other fields, and stays in the record.
     """
-    members, keys = F.col("members"), keys or {}
-    return records.withColumns(
-        {f.name: decode(layout.value(members, keys.get(f.name, f.name)), f.dataType) for f in schema}
-    )
+
+    def decoded(field: StructField) -> Column:
+        return decode(layout.value(F.col("members"), _key(field, keys)), field.dataType)
+
+    return records.withColumns({field.name: decoded(field) for field in schema})
 
 
 def ingest_jsonl(
@@ -65,7 +66,7 @@ def ingest_jsonl(
     invalid: Tally = None,
 ) -> DataFrame:
     """One row per valid JSON line, with the declared fields in place of ``line_text``."""
-    layout = RecordLayout(tuple(dict.fromkeys((keys or {}).get(n, n) for n in schema.names)))
+    layout = RecordLayout(tuple(dict.fromkeys(_key(field, keys) for field in schema)))
     records = valid_records(parse_json_lines(lines, layout), invalid)
     typed = read_fields(records, layout, schema, keys)
     return typed if "members" in schema.names else typed.drop("members")
@@ -105,13 +106,17 @@ def decode_jsonl(
     records: DataFrame, schema: Iterable[StructField], keys: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The inverse of ``encode_jsonl``: the columns of ``schema``, followed by ``record``."""
-    fields = {(keys or {}).get(field.name, field.name): field for field in schema}
+    fields = {_key(field, keys): field for field in schema}
     stored = StructType([StructField(key, field.dataType) for key, field in fields.items()])
     parsed = records.select(F.from_json("record", stored).alias("row"), "record")
     return parsed.select(*(F.col("row")[key].alias(f.name) for key, f in fields.items()), "record")
 
 
+def _key(field: StructField, keys: Mapping[str, str] | None) -> str:
+    return (keys or {}).get(field.name, field.name)
+
+
 @lru_cache
 def _splitting_steps(layout: RecordLayout, name: str) -> tuple[Column, Column]:
-    """Cached because building these takes a thousand calls to the JVM. They belong to no session."""
+    """Cached since building them takes a thousand calls to the JVM. They belong to no session."""
     return layout.match_usual(column(name)), layout.split(column(name), F.col("_usual"))

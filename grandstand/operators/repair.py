@@ -1,9 +1,10 @@
-"""Recovering JSON objects from lines that are not valid as a whole."""
+"""Recovering JSON objects and CSV rows from lines that ingest rejects."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import settled
+from grandstand.functions.csv_text import csv_fields
 from grandstand.functions.json_text import STRING
 from grandstand.functions.text import trim
 
@@ -38,6 +39,39 @@ def recover_objects(lines: DataFrame) -> DataFrame:
     return mended.select(*lines.columns, (F.col("part_no") + 1).alias("part_no"), "repair")
 
 
+def recover_rows(lines: DataFrame, width: int) -> DataFrame:
+    """The rejected, numbered CSV lines that give ``width`` ``fields`` after one ``repair``.
+
+    That is ``semicolons`` used as separators, a ``trailing_comma``, or a ``line_break`` within a
+    quoted field; the row then goes on in the next line and is listed under its first.
+    """
+    line, following, own = F.col("line_text"), F.col("_following"), F.col("_fields")
+    next_lines = lines.select("file_name", F.col("line_no") - 1, "line_text")
+    position = ["file_name", "line_no"]
+    paired = lines.join(next_lines.toDF(*position, "_following"), position, "left")
+
+    def swapped(text: Column) -> Column:
+        return F.translate(text, ",;", ";,")
+
+    def continued(rest: Column) -> Column:
+        in_quotes = F.size(csv_fields(F.concat(line, F.lit(",")))) == F.size(own)
+        return F.when(in_quotes, csv_fields(F.concat(line, F.lit("\n"), rest)))
+
+    readings = [
+        ("semicolons", F.transform(csv_fields(swapped(line)), swapped)),
+        ("trailing_comma", csv_fields(F.regexp_replace(line, r",\z", ""))),
+        ("line_break", continued(following)),
+        # Some senders also leave out the closing quote.
+        ("line_break", continued(F.regexp_replace(following, r'\A([^",]*),', '$1",'))),
+    ]
+    fitting = (
+        F.when(F.size(row) == width, F.struct(F.lit(name).alias("repair"), row.alias("fields")))
+        for name, row in readings
+    )
+    read = paired.withColumn("_fields", csv_fields(line)).withColumn("_row", F.coalesce(*fitting))
+    return settled(read, "_row").where(F.col("_row").isNotNull()).select(*position, "_row.*")
+
+
 def _object() -> str:
     """Matches an opening brace with its complete members (group 1) and the ending (group 2)."""
     nested = "(?!)"

@@ -95,7 +95,7 @@ def lookup_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def merge_edition(table: SnapshotTable, lines: DataFrame) -> int:
-    """Upsert an edition's numbered CSV lines into ``lookup_table``; return how many were dropped."""
+    """Upsert an edition's CSV lines into ``lookup_table``; return how many were dropped."""
     table.replace(merge_lookups(table.read().drop("outcome"), edition_lookup(country_rows(lines))))
     dropped = wrong_width_counter(lines, len(COUNTRY_COLUMNS)).first().value
     _LOG.info("dropped rows: %s=%d", BAD_CSV_WIDTH, dropped)

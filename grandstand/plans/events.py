@@ -56,7 +56,7 @@ def timed(events: DataFrame) -> DataFrame:
 
 
 def view_intervals(events: DataFrame) -> DataFrame:
-    """The cleaned, timed views of a race that last a second to a day, with ``start`` and ``end``."""
+    """Cleaned, timed views of a race that last a second to a day, with ``start`` and ``end``."""
     plausible = events.where(known("race_id") & F.col("seconds_watched").between(1, DAY))
     started = timed(clean(plausible)).withColumn("start", to_seconds("event_at"))
     return started.withColumn("end", F.col("start") + F.col("seconds_watched"))
@@ -90,7 +90,7 @@ def country_lookup(countries: DataFrame, fields: Sequence[str] = LOCATION_COLUMN
 
 
 def edition_lookup(country_rows: DataFrame) -> DataFrame:
-    """``country_key`` and nested ``location`` from CSV rows; the last line of the last file wins."""
+    """``country_key`` and nested ``location`` from CSV rows; the last file's last line wins."""
     order = ["file_name", "line_no"]
     return build_lookup(country_rows, "country", LOCATION_COLUMNS, order, "country_key", "location")
 

@@ -29,18 +29,18 @@ from grandstand.sources.tables import read_table, read_tables
 from grandstand.sources.workspace import materialize
 
 
-def judge_lines(lines: DataFrame, *fields: str) -> DataFrame:
+def inspect_lines(lines: DataFrame, *fields: str) -> DataFrame:
     """All event lines, with ``members``, ``device_type`` and ``fields`` where they are valid."""
     return with_event_fields(parse_json_lines(lines, EVENT_LAYOUT), "device_type", *fields)
 
 
 def is_kept_line() -> Column:
-    """Whether a row of ``judge_lines`` reaches the cleaned layer."""
+    """Whether a row of ``inspect_lines`` reaches the cleaned layer."""
     return F.col("members").isNotNull() & ~is_excluded()
 
 
 def line_counts() -> list[Column]:
-    """Aggregates over ``judge_lines``: all lines, and those dropped for each reason."""
+    """Aggregates over ``inspect_lines``: all lines, and those dropped for each reason."""
     return [
         F.count("*").alias("total_lines"),
         F.count_if(is_blank_line()).alias("blank_lines"),
@@ -57,7 +57,7 @@ def wrong_width_counter(lines: DataFrame, width: int) -> DataFrame:
 def layer_counters(event_lines: DataFrame, country_lines: DataFrame) -> DataFrame:
     """The layer job's three counters as a table, without writing any layer."""
     dropped = {INVALID_JSON: is_invalid_line(), OTHER_DEVICE: is_excluded()}
-    of_events = count_rows(judge_lines(event_lines), dropped)
+    of_events = count_rows(inspect_lines(event_lines), dropped)
     return of_events.unionByName(wrong_width_counter(country_lines, len(COUNTRY_COLUMNS)))
 
 
@@ -85,7 +85,7 @@ def count_excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_files(event_lines: DataFrame, country_lines: DataFrame) -> DataFrame:
     """Per event file, where its lines end up. The five outcomes add up to ``total_lines``."""
     lookup = edition_lookup(country_rows(country_lines))
-    located = with_location(judge_lines(event_lines, "viewer_country"), lookup)
+    located = with_location(inspect_lines(event_lines, "viewer_country"), lookup)
     matched = F.col("location").isNotNull()
     return located.groupBy("file_name").agg(
         *line_counts(),

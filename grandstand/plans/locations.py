@@ -21,7 +21,7 @@ from grandstand.sources.stored import SnapshotTable
 from grandstand.sources.tables import read_tables
 from grandstand.sources.workspace import materialize, new_folder
 
-COUNTRY_BUCKETS = 32
+COUNTRY_BUCKETS = 128
 
 _VIEW = ("fan_id", "race_id", "event_time", "viewer_country")
 
@@ -106,7 +106,7 @@ def relocate(table: SnapshotTable, changes: DataFrame) -> DataFrame:
     affected = F.col("country_bucket").isin(buckets)
     news = changes.select("country_key", F.col("location").alias("new"))
     joined = lookup_join(table.read().where(affected), news, ["country_key"])
-    table.replace(joined.withColumn("location", F.coalesce("new", "location")))
+    table.revise(joined.withColumn("location", F.coalesce("new", "location")))
     details = changes.drop("location")
     return lookup_join(table.read().where(affected), details, ["country_key"], "inner")
 

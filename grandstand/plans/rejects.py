@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from grandstand.functions.json_text import is_json
 from grandstand.functions.text import is_blank, trim
 from grandstand.operators.records import csv_width, is_invalid_line, parse_json_lines, skip_header
-from grandstand.operators.repair import recover_objects
+from grandstand.operators.repair import recover_objects, recover_rows
 from grandstand.plans import layers
 from grandstand.plans.events import EVENT_LAYOUT, as_text, is_excluded, with_event_fields
 from grandstand.schemas import COUNTRY_COLUMNS, EVENT_COLUMNS, EVENT_KEYS
 from grandstand.sources import files
 from grandstand.sources.shards import write_shards
 from grandstand.sources.tables import read_table
-from grandstand.sources.workspace import new_folder, save
+from grandstand.sources.workspace import materialize, new_folder, save
 
 # The keys that say which view a record is about.
 _IDENTIFYING_KEYS = [EVENT_KEYS[name] for name in ("fan_id", "race_id", "event_time")]
@@ -106,3 +106,11 @@ def repair_rejected_lines(
     return as_text(with_event_fields(recovered)).select(
         *recovered.drop("members").columns, *EVENT_COLUMNS, (~is_excluded()).alias("kept"), "record"
     )
+
+
+def repair_rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the CSV feed's rejects still hold, as text, with origin and ``repair``."""
+    width = len(EVENT_COLUMNS)
+    rejected = rejected_csv_lines(read_table(spark, data_dir, "fan_csv_lines"), width)
+    columns = (F.get("fields", at).alias(name) for at, name in enumerate(EVENT_COLUMNS))
+    return recover_rows(materialize(rejected), width).select("*", *columns).drop("fields")

@@ -1,6 +1,7 @@
 WITH views AS (
     SELECT race, event_at, event_at + to_seconds(seconds_watched) AS end_at
-    FROM kept WHERE race IS NOT NULL AND event_at IS NOT NULL AND seconds_watched BETWEEN 1 AND 86400
+    FROM kept
+    WHERE race IS NOT NULL AND event_at IS NOT NULL AND seconds_watched BETWEEN 1 AND 86400
 ),
 levels AS (
     SELECT race, instant, change, sum(change) OVER (PARTITION BY race ORDER BY instant) AS playing

@@ -105,4 +105,26 @@ typed_events AS (
 kept AS (SELECT * FROM typed_events WHERE NOT excluded),
 located AS (
     SELECT *, row_no IS NOT NULL AS matched FROM kept LEFT JOIN lookup USING (country_key)
+),
+
+missed AS (
+    SELECT country_key, count(*) AS events, count(DISTINCT fan_id) AS fans
+    FROM located WHERE NOT matched
+    GROUP BY ALL
+),
+-- DuckDB counts edits in bytes, so each pair is first respelled with one byte per code point.
+distances AS (
+    SELECT missed.country_key, lookup.country_key AS nearest_key,
+           array_to_string(list_distinct(split(missed.country_key || nearest_key, '')), '') AS used,
+           array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS bytes,
+           levenshtein(
+               translate(missed.country_key, used, bytes), translate(nearest_key, used, bytes)
+           )::INTEGER AS distance
+    FROM missed, lookup
+    WHERE missed.country_key <> '' AND lookup.country_key <> ''
+      AND abs(length(missed.country_key) - length(lookup.country_key)) <= 2
+),
+nearest_keys AS (
+    SELECT country_key, nearest_key, distance FROM distances WHERE distance <= 2
+    QUALIFY row_number() OVER (PARTITION BY country_key ORDER BY distance, nearest_key) = 1
 )

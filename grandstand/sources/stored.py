@@ -34,12 +34,14 @@ class _Table:
 
     def _commit(self, rows: DataFrame, number: int, kind: str = "rows") -> None:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
-        if self.partition:
-            # Gathers each small partition into one file and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", self.partition)
         rows.write.parquet(self.folder / f"_data/{name}", partitionBy=self.partition)
         self.folder.touch(f"_commits/{name}")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Brings each small partition into one task, and splits a hot one over many."""
+        rows = rows.to(self.schema)
+        return rows.hint("rebalance", self.partition) if self.partition else rows
+
     def _scan(self, names: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         paths = [files.literal(self.folder / name) for name in names]
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
@@ -52,7 +54,7 @@ class AppendTable(_Table):
         """Add a load, or finish adding it after a stop. Returns whether ``rows`` were computed."""
         is_new = number not in self.commits()
         if is_new:
-            self._commit(rows.to(self.schema), number)
+            self._commit(self._gathered(rows), number)
         self.folder.move(dict(self._moves(self.commits()[number], "")))
         return is_new
 
@@ -79,6 +81,10 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in. They may come from ``read``."""
+        self._commit(self._gathered(rows), self.next_number())
+
+    def revise(self, rows: DataFrame) -> None:
+        """``replace`` without a shuffle, for rows that are still laid out as they were read."""
         self._commit(rows.to(self.schema), self.next_number())
 
     def read(self) -> DataFrame:

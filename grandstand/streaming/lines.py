@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grandstand.functions.times import day_of
 from grandstand.plans import layers
 from grandstand.plans.events import as_text, location_columns, with_event_fields
-from grandstand.plans.line_quality import is_kept_line, judge_lines, line_counts
+from grandstand.plans.line_quality import inspect_lines, is_kept_line, line_counts
 from grandstand.schemas import EVENT, EVENT_COLUMNS, LOCATION_TYPE
 from grandstand.sources.shards import write_shards
 from grandstand.sources.stored import KeyedTable
@@ -19,7 +19,7 @@ from grandstand.streaming.running import start, start_updates, table_path
 def start_enriched_table(
     lines: DataFrame, countries: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each enriched event to a Parquet folder: origin, typed columns and whole ``record``."""
+    """Append each enriched event to a Parquet folder: origin, typed columns and ``record``."""
     records = layers.stage_records(layers.ENRICHED_EVENTS, layers.event_records(lines), countries)
     writer = as_text(with_event_fields(records)).writeStream.format("parquet")
     return start(lines.sparkSession, writer.option("path", table_path(folder)), folder, interval)
@@ -66,7 +66,7 @@ def counter_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_counters(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``counter_table`` current."""
     counters = (
-        judge_lines(lines)
+        inspect_lines(lines)
         .groupBy(day_of("delivered_at").alias("delivery_date"))
         .agg(*line_counts(), F.count_if(is_kept_line()).alias("kept"))
         .withColumn("invalid_share", F.col("invalid_lines") / F.col("total_lines"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.functions.times import HOUR, slot, to_seconds
+from grandstand.functions.times import HOUR, day_of, slot, to_seconds
 from grandstand.plans.events import clean, known, timed, totals
 from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import stream_table
@@ -42,7 +42,8 @@ def start_sessions(events: DataFrame, folder: str, interval: str | None = None)
         if table.commits():
             fans, near = batch.select("fan_id").distinct(), _near_days_of(batch)
             stored = table.read(lambda rows: rows.where(near).join(fans, "fan_id", "left_semi"))
-            fragments = fragments.unionByName(stored.withColumn("is_new", F.lit(False)))
+            old = stored.withColumn("is_new", F.lit(False)).select(fragments.columns)
+            fragments = fragments.union(old)
         return table.update(_changed_sessions(fragments), batch_no)
 
     views = timed(clean(events.where(known("fan_id"))))

@@ -45,8 +45,9 @@ def record(line: str) -> dict | None:
     def refuse(constant):
         raise ValueError(constant)
 
+    decoder = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=refuse)
     try:
-        value = json.loads(line.strip(), parse_int=Number, parse_float=Number, parse_constant=refuse)
+        value = decoder.decode(line.strip())
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

@@ -32,6 +32,7 @@ SECONDS = [1, 59, 60, 600, 600, 1800, 3599, 3600, 3601, 86_400, 86_401, 0, -5, 2
 ODD_TIMES = [
     *["2026-02-30 10:00:00", "2026-03-08 24:00:00", "2026-03-08 10:00:60", "0000-01-01 00:00:00"],
     *["2026-3-8 1:00:00", "2026-03-08T01:00:00", "2026-03-08 01:00:00\n", "1772449584", "", None],
+    *["04/03/2026 20:14", "03/03/2026 20:14", "31/02/2026 10:00", "2026-03-04T20:32:33Z", "9" * 10],
     *["1969-12-31 23:59:59", "1970-01-01 00:00:00", "1500-06-01 12:00:00", "9999-01-01 00:00:00"],
 ]
 # Evenings before a clock change, a new week, and the cut-offs of the loads and models.
@@ -157,7 +158,8 @@ def _events(chance: random.Random, count: int) -> list[tuple]:
         if rows and chance.random() < 0.2:
             # A repeat, a correction, or the same view from another account.
             differing = chance.choice([(), (8,), (8,), (5, 8), (6, 7), (3, 4), (5,), (0,)])
-            row = [row[at] if at in differing else old for at, old in enumerate(chance.choice(rows))]
+            earlier = chance.choice(rows)
+            row = [row[at] if at in differing else old for at, old in enumerate(earlier)]
         rows.append(tuple(row))
     return rows
 

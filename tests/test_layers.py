@@ -58,7 +58,7 @@ def test_choosing_no_stage_writes_all_four_datasets(written):
         assert "é" in text and "\\u00e9" not in text
 
 
-@pytest.mark.parametrize("flags", [flags for flags in product([False, True], repeat=3) if any(flags)])
+@pytest.mark.parametrize("flags", list(filter(any, product([False, True], repeat=3))))
 def test_a_choice_of_stages_writes_just_its_own_datasets(spark, inputs, tmp_path, flags):
     raw, cleaned, enriched = flags
     counters = run(spark, inputs, tmp_path, raw=raw, cleaned=cleaned, enriched=enriched)
@@ -86,7 +86,7 @@ def test_a_stopped_run_is_put_right_by_the_next(spark, inputs, tmp_path, monkeyp
     assert_complete(layers.usual_folders(str(tmp_path)))
 
 
-def test_a_lookup_too_large_to_broadcast_gives_the_same_layer(spark, inputs, tmp_path, no_broadcasts):
+def test_a_lookup_too_large_to_broadcast_works_the_same(spark, inputs, tmp_path, no_broadcasts):
     assert run(spark, inputs, tmp_path, enriched=True) == COUNTERS
     assert_complete(layers.usual_folders(str(tmp_path), layers.ENRICHED_EVENTS))
 

@@ -84,4 +84,5 @@ def test_corrected_events_equal_a_fresh_enrichment(spark, awkward_dir, tmp_path)
     edition = edition_lookup(layers.country_rows(lines))
     fresh = with_location(clean(events), countries.merge_lookups(country_lookup(stored), edition))
     corrected = locations.located_table(spark, str(tmp_path)).read()
-    assert_same_rows(*(df.select(*EVENT_COLUMNS, "location").collect() for df in (corrected, fresh)))
+    columns = [*EVENT_COLUMNS, "location"]
+    assert_same_rows(corrected.select(columns).collect(), fresh.select(columns).collect())

@@ -172,7 +172,8 @@ def recommended(spark, data_dir):
 
 def test_recommendations_beat_the_most_watched_races(spark, sample_dir):
     lists, remaining, held_out = recommended(spark, sample_dir)
-    chart = [race for race, _ in Counter(r for own in remaining.values() for r in own).most_common()]
+    audiences = Counter(race for own in remaining.values() for race in own)
+    chart = [race for race, _ in audiences.most_common()]
     found = sum(race in {row.race for row in lists[fan]} for fan, race in held_out.items())
     by_popularity = sum(
         race in [other for other in chart if other not in remaining[fan]][:5]

@@ -63,7 +63,8 @@ def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, setting):
 
 
 def test_a_lookup_replaces_a_record_and_is_null_as_a_whole_on_a_miss(spark):
-    table = frame(spark, [(1, "Chile", "a"), (2, "CHILE", None)], "n int, `a.name` string, v string")
+    versions = [(1, "Chile", "a"), (2, "CHILE", None)]
+    table = frame(spark, versions, "n int, `a.name` string, v string")
     lookup = build_lookup(table, "a.name", ["a.name", "v"], ["n"])
     rows = frame(spark, [(" chile", "old"), ("Chilé", "old")], "place string, value string")
     enriched = enrich_lookup(rows, "place", lookup)
@@ -74,11 +75,13 @@ def test_a_lookup_replaces_a_record_and_is_null_as_a_whole_on_a_miss(spark):
 def test_ordered_operators_see_across_pieces(spark, piece_length):
     chance = random.Random(piece_length)
     rows = [(chance.choice(KEYS), at, chance.randrange(1, 9)) for at in range(-100, 100)]
-    df, piece = frame(spark, rows, "key string, at int, n long"), F.floor(F.col("at") / piece_length)
+    df = frame(spark, rows, "key string, at int, n long")
+    piece = F.floor(F.col("at") / piece_length)
     previous, running = [], []
     for members in grouped((row[0], row) for row in rows).values():
         sums = list(accumulate(n for _, _, n in members))
-        previous += [(*row, before) for row, before in zip(members, [None, *(m[1] for m in members)])]
+        shifted = [None, *(at for _, at, _ in members)]
+        previous += [(*row, before) for row, before in zip(members, shifted)]
         running += [(*row, so_far, sums[-1]) for row, so_far in zip(members, sums)]
     lagged = groups.with_previous(df, ["key"], ["at"], piece, "before")
     assert_same_rows(lagged.withColumn("before", F.col("before.at")).collect(), previous)
@@ -134,7 +137,7 @@ def test_nearest_names_against_comparing_all_pairs(spark, max_edits):
     tables = (frame(spark, zip(values), "name string") for values in (names, known))
     assert_same_rows(
         nearest_names(*tables, "name", max_edits).collect(),
-        [(name, other, distance) for name, (distance, other) in best.items() if distance <= max_edits],
+        [(name, other, n) for name, (n, other) in best.items() if n <= max_edits],
     )
 
 

@@ -11,6 +11,7 @@ from grandstand.plans.events import as_text
 from grandstand.plans.twins import twin_sql
 from grandstand.schemas import EVENT_KEYS, TABLES
 from grandstand.sources.tables import read_table
+from grandstand.sources.workspace import materialize
 from tests import plain, samples
 from tests.comparing import assert_holds, assert_matches_sql, assert_same_rows, shard_lines
 
@@ -58,7 +59,7 @@ def test_a_replay_adds_to_the_layers_once(spark, awkward_dir, tmp_path):
     folders = layers.usual_folders(str(tmp_path))
     countries = layers.country_rows(read_table(spark, awkward_dir, "country_lines"))
     texts = [json.dumps(FIRST | {"ViewerLocationCountry": "nova"}), json.dumps(SECOND)]
-    records = recovered(spark, ["".join(texts)]).cache()
+    records = materialize(recovered(spark, ["".join(texts)]))
     for batch_no in (1, 2, 2):
         rejects.replay_records(records, folders, batch_no, countries)
     country_lines = samples.awkward_tables()["country_lines"]
@@ -81,6 +82,19 @@ def test_the_repair_job_reports_what_it_replayed(spark, data_root, tmp_path):
     assert len({(row.file_name, row.line_no) for row in rows}) > 0.85 * with_an_event
 
 
+def test_csv_rows_are_recovered_only_where_they_fit(spark, tmp_path):
+    texts = ["header", 'a;"b;";c,d;e;f;g;h;i', "a,b,c,d,e,f,g,,", "a,b,c,d,e,f,g,h,i", "a,b,c"]
+    texts += ["d,e,f,g,h,i", 'a,b,"c', 'd, e",f,g,h,i,j', 'a,"b', "c,d,e,f,g,h,i", 'a,"b', ""]
+    lines = samples.numbered("f", texts, samples.EVENINGS[0])
+    data_dir = samples.write_tables(tmp_path, fan_csv_lines=lines)
+    assert sorted(rejects.repair_rejected_csv_lines(spark, data_dir).collect()) == [
+        ("f", 2, "semicolons", "a", "b;", "c,d", *"efghi"),
+        ("f", 3, "trailing_comma", *"abcdefg", ""),
+        ("f", 7, "line_break", "a", "b", "c\nd, e", *"fghij"),
+        ("f", 9, "line_break", "a", "b\nc", *"defghi"),
+    ]
+
+
 def test_each_event_lands_in_exactly_one_of_the_validated_tables(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "fan_events")
     event_quality.separate_invalid_events(events, str(tmp_path / "out"))

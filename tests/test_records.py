@@ -46,7 +46,8 @@ def random_object(chance, depth=0):
         if kind == 0:
             return random_object(chance, level + 1)
         if kind == 1:
-            return "[" + ",".join(pad() + value(level + 1) for _ in range(chance.randrange(3))) + "]"
+            items = (pad() + value(level + 1) for _ in range(chance.randrange(3)))
+            return "[" + ",".join(items) + "]"
         return chance.choice(scalars)
 
     chosen = keys[:3] if chance.random() < 0.4 else chance.choices(keys, k=chance.randrange(5))
@@ -54,10 +55,10 @@ def random_object(chance, depth=0):
 
 
 def test_only_one_standard_object_is_a_record(spark):
-    invalid = ['{"a":1', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1,}']
+    invalid = ['{"a":1', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]']
     invalid += ['{"a":1}],[{}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":1/**/}', "{,}"]
     invalid += ['{"a":"\t"}', '{"a":"\\x"}', '{"a":{"b":1,}}', '[{"a":1}]', "17", "null", "", " "]
-    invalid += ['\ufeff{"a":1}', '{"a":\xa01}', '{"a":1"b":2}', "1\t2\t3"]
+    invalid += ['\ufeff{"a":1}', '{"a":\xa01}', '{"a":1"b":2}', "1\t2\t3", '{"a":1,}']
     assert rewritten(spark, invalid) == [None] * len(invalid)
 
 
@@ -94,13 +95,13 @@ def test_declared_types_take_only_their_own_values(spark):
     examples = {
         '{"T": "a\\"b", "n.of": -5, "flag": true, "tags": [1.5]}': ('a"b', -5, True, [1.5]),
         '{"T": 1772449584.50, "n.of": 5.0, "flag": "true"}': ("1772449584.50", None, None, None),
-        '{"T": {"a": [1, 2]}, "n.of": "5", "flag": 1, "tags": 2}': ('{"a":[1,2]}', None, None, None),
+        '{"T": {"a": [1]}, "n.of": "5", "flag": 1, "tags": 2}': ('{"a":[1]}', None, None, None),
         '{"T": "null", "n.of": 9223372036854775808, "flag": false}': ("null", None, False, None),
         '{"T": "", "n.of": 1, "n.of": 1e3, "tags": null}': ("", None, None, None),
         '{"T": null, "t": "x", "inner": {"flag": true}}': (None, None, None, None),
     }
-    invalid = Observation()
-    typed = records.ingest_jsonl(lines(spark, [*examples, " ", "{"]), schema, {"text": "T"}, invalid)
+    invalid, source = Observation(), lines(spark, [*examples, " ", "{"])
+    typed = records.ingest_jsonl(source, schema, {"text": "T"}, invalid)
     assert [tuple(row)[1:] for row in sorted(typed.collect())] == list(examples.values())
     assert invalid.get == {"rows": 1}
 
@@ -140,4 +141,4 @@ def test_exported_shards_decode_to_the_table(spark, awkward_dir, tmp_path):
     assert_same_rows((json.loads(line).values() for line in written), table)
     assert_same_rows((row[:9] for row in returned), ((*row, 8) for row in table))
     assert sorted(row.record for row in returned) == sorted(written)
-    assert any("Cañón" in line for line in written) and any("\U0001d405" in line for line in written)
+    assert {"ñ", "\U0001d405"} <= set("".join(written))

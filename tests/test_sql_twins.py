@@ -20,7 +20,8 @@ def twinned_jobs(package):
     functions = {}
     for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
         functions |= vars(importlib.import_module(module.name))
-    names = {file.name.removesuffix(".sql") for file in (resources.files(package) / "sql").iterdir()}
+    twins = (resources.files(package) / "sql").iterdir()
+    names = {twin.name.removesuffix(".sql") for twin in twins}
     return [functions[name] for name in sorted(names - {"shared_views"})]
 
 
