@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import total
+from grandstand.operators.skew import shuffle_tasks
 
 
 def with_previous(
@@ -105,17 +106,6 @@ def top_per_group(
     return df.withColumn("place", place).where(F.col("place") <= count)
 
 
-def frequent_values(df: DataFrame, value: Column, one_in: int) -> list:
-    """At most ``one_in`` values, among them all that more than one in ``one_in`` rows have.
-
-    Takes one pass and no shuffle of rows. Tasks are merged to one per core first, so the number of
-    summaries to combine does not grow with the data.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    values = df.select(value.alias("value")).coalesce(cores)
-    return values.freqItems(["value"], 1 / one_in).first()[0]
-
-
 def commonest(value: str, frequency: str) -> Column:
     """Aggregate: the non-null value with the greatest frequency, ties going to the least value."""
     ranked = F.struct((-F.col(frequency)).alias("rarity"), F.col(value).alias("value"))
@@ -129,5 +119,5 @@ def fingerprint(value: str) -> Column:
 
 
 def _with_hash_piece(df: DataFrame, member: str) -> DataFrame:
-    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = shuffle_tasks(df.sparkSession)
     return df.withColumn("_piece", F.pmod(F.xxhash64(member), F.lit(pieces)))

@@ -6,15 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column, total
-from grandstand.operators.groups import frequent_values
+from grandstand.operators.skew import Salt, salt_for
 
 BROADCAST_SETTING = "spark.grandstand.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
-_MAX_HOT_KEYS = 10_000
-
-# A stream cannot be searched for its hot keys, so all of its keys are split this many ways.
-_STREAM_SALTS = 16
 
 
 def is_small(table: DataFrame) -> bool:
@@ -43,35 +39,24 @@ def lookup_join(
     """
     if is_small(table):
         return _join(rows, F.broadcast(table), on, how, condition)
-    return Salted(rows, on).join(table, how, condition)
+    return salted_join(rows, table, on, salt_for(rows, on), how, condition)
 
 
-class Salted:
-    """Rows prepared for shuffle joins that spread each of their hot keys over all tasks.
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    salt: Salt,
+    how: str = "left",
+    condition: Column | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over all tasks.
 
-    A key is hot if it has more rows than one task's share. One pass over the rows with a summary of
-    fixed size finds them all, and only their matches are copied for each salt.
+    Only the rows of ``table`` with a hot key are copied, once for each salt.
     """
-
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        if rows.isStreaming:
-            salts, hot = _STREAM_SALTS, F.lit(True)
-        else:
-            salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            key = F.xxhash64(*(column(name).cast(rows.schema[name].dataType) for name in on))
-            hot = key.isin(frequent_values(rows, key, min(salts, _MAX_HOT_KEYS)))
-        # Salting by partition parts identical rows too, and a rerun task salts the same way.
-        salt = F.when(hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-        self._rows = rows.withColumn("_salt", salt)
-        self._every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-        self._on = [*on, "_salt"]
-
-    def join(
-        self, table: DataFrame, how: str = "left", condition: Column | None = None
-    ) -> DataFrame:
-        """The same result as ``lookup_join``."""
-        copied = table.withColumn("_salt", self._every_salt)
-        return _join(self._rows, copied, self._on, how, condition).drop("_salt")
+    salted = rows.withColumn("_salt", salt.of_row)
+    copied = table.withColumn("_salt", F.explode(salt.all_of_key))
+    return _join(salted, copied, [*on, "_salt"], how, condition).drop("_salt")
 
 
 def _join(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import total
-from grandstand.operators.joins import Salted, is_small
+from grandstand.operators.joins import is_small, salted_join
+from grandstand.operators.skew import salt_for
 from grandstand.sources.workspace import materialize
 
 # Steps that run as one Spark query, between two stored copies of the scores.
@@ -56,8 +57,8 @@ def _shares(links: DataFrame) -> DataFrame:
 def _follower(shares: DataFrame) -> Callable[[DataFrame], DataFrame]:
     if is_small(shares):
         return lambda scores: scores.join(F.broadcast(shares), "source")
-    salted = Salted(shares, ["source"])
-    return lambda scores: salted.join(scores, "inner")
+    salt = salt_for(shares, ["source"])
+    return lambda scores: salted_join(shares, scores, ["source"], salt, "inner")
 
 
 def _store(scores: DataFrame) -> tuple[DataFrame, dict[str, float]]:

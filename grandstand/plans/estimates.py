@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.text import trim
 from grandstand.functions.times import week_of
-from grandstand.operators.groups import frequent_values
+from grandstand.operators.skew import frequent_values
 from grandstand.plans.events import clean, country_lookup, known, timed, totals, with_location
 from grandstand.sources.tables import read_table, read_tables
 from grandstand.sources.workspace import new_folder, save

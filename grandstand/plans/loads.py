@@ -130,13 +130,10 @@ def upsert_views(table: SnapshotTable, events: DataFrame) -> None:
     reports = timed(clean(events.where(known("fan_id", "race_id"))))
     reports = reports.withColumn("event_week", week_of("event_at")).select(table.schema.names)
     weeks = reports.select(F.collect_set(F.unix_date("event_week"))).first()[0]
-    stored = table.read().where(F.unix_date("event_week").isin(weeks))
-    table.replace(
-        stored.unionByName(reports)
-        .groupBy("event_week", *VIEW_KEY)
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
-        .select("event_week", *VIEW_KEY, "winner.*")
-    )
+    rivals = table.read().where(F.unix_date("event_week").isin(weeks)).unionByName(reports)
+    key = ["event_week", *VIEW_KEY]
+    winners = rivals.groupBy(key).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
+    table.replace(winners.select(*key, "winner.*"))
 
 
 def upsert_event_corrections(

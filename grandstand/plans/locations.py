@@ -17,12 +17,10 @@ from grandstand.plans.events import (
 )
 from grandstand.plans.layers import country_rows
 from grandstand.schemas import EVENT, EVENT_COLUMNS, LOCATION_TYPE
-from grandstand.sources.stored import SnapshotTable
+from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import read_tables
 from grandstand.sources.workspace import materialize, new_folder
 
-COUNTRY_BUCKETS = 128
-
 _VIEW = ("fan_id", "race_id", "event_time", "viewer_country")
 
 
@@ -85,30 +83,22 @@ def backfill_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_by_habit(*read_tables(spark, data_dir, "fan_events", "countries"))
 
 
-def located_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """Located events, divided by a hash of the country so that a correction rewrites only some."""
-    schema = f"{EVENT.toDDL()}, country_key string, location {LOCATION_TYPE}, country_bucket int"
-    return SnapshotTable(spark, path, schema, "country_bucket")
+def located_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Located events, keyed by country so that a correction writes only the events it concerns."""
+    schema = f"{EVENT.toDDL()}, country_key string, location {LOCATION_TYPE}"
+    return KeyedTable(spark, path, schema, ["country_key"])
 
 
-def store_located(table: SnapshotTable, events: DataFrame, lookup: DataFrame) -> None:
+def store_located(table: KeyedTable, events: DataFrame, lookup: DataFrame) -> None:
     """Fill ``located_table`` with the cleaned events and their locations."""
-    keyed = _with_bucket(clean(events).select(*EVENT_COLUMNS, "country_key"))
-    table.replace(lookup_join(keyed, lookup, ["country_key"]))
-
+    table.update(lookup_join(clean(events), lookup, ["country_key"]), table.next_number())
 
-def relocate(table: SnapshotTable, changes: DataFrame) -> DataFrame:
-    """Give stored events the new ``location`` of each changed ``country_key``.
 
-    Returns the corrected events, joined to any further columns of ``changes``.
-    """
-    buckets = _with_bucket(changes).select(F.collect_set("country_bucket")).first()[0]
-    affected = F.col("country_bucket").isin(buckets)
-    news = changes.select("country_key", F.col("location").alias("new"))
-    joined = lookup_join(table.read().where(affected), news, ["country_key"])
-    table.revise(joined.withColumn("location", F.coalesce("new", "location")))
-    details = changes.drop("location")
-    return lookup_join(table.read().where(affected), details, ["country_key"], "inner")
+def relocate(table: KeyedTable, changes: DataFrame) -> DataFrame:
+    """Give stored events the new ``location`` of each changed ``country_key``, and return them."""
+    number, news = table.next_number(), changes.select("country_key", "location")
+    table.update(lookup_join(table.read().drop("location"), news, ["country_key"], "inner"), number)
+    return table.read_update(number)
 
 
 def reenrich_changed_countries(
@@ -124,9 +114,6 @@ def reenrich_changed_countries(
         store_located(table, events, old)
     merged = merge_lookups(old, edition_lookup(country_rows(lines)))
     changes = materialize(merged.where(F.col("outcome").isin("inserted", "updated")))
-    was_matched = (F.col("outcome") == "updated").alias("was_matched")
-    return relocate(table, changes).select(*_VIEW, was_matched, "location.*")
-
-
-def _with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("country_bucket", F.pmod(F.hash("country_key"), F.lit(COUNTRY_BUCKETS)))
+    before = changes.select("country_key", (F.col("outcome") == "updated").alias("was_matched"))
+    corrected = lookup_join(relocate(table, changes), before, ["country_key"])
+    return corrected.select(*_VIEW, "was_matched", "location.*")

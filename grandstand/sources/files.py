@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -22,6 +22,14 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The length in bytes of some files, named as by ``DataFrame.inputFiles``."""
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    new_path, new_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    paths = (new_path(new_uri(uri)) for uri in uris)
+    return sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths)
+
+
 class Folder:
     """A folder, which need not exist yet. Names are relative to it and may hold slashes."""
 

@@ -7,15 +7,20 @@ one writer at a time.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grandstand.operators.joins import lookup_join
 from grandstand.sources import files
 
+# Input of up to this size takes so few tasks that each can write a file for every partition.
+_DIRECT_WRITE_BYTES = 256 * 2**20
+_DIRECT_WRITE_FILES = 512
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
@@ -34,13 +39,17 @@ class _Table:
 
     def _commit(self, rows: DataFrame, number: int, kind: str = "rows") -> None:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
+        if self.partition and not self._has_small_input(rows):
+            # Brings each small partition into one file, and splits a hot one over many tasks.
+            rows = rows.hint("rebalance", self.partition)
         rows.write.parquet(self.folder / f"_data/{name}", partitionBy=self.partition)
         self.folder.touch(f"_commits/{name}")
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Brings each small partition into one task, and splits a hot one over many."""
-        rows = rows.to(self.schema)
-        return rows.hint("rebalance", self.partition) if self.partition else rows
+    def _has_small_input(self, rows: DataFrame) -> bool:
+        paths = rows.inputFiles()
+        if not 0 < len(paths) <= _DIRECT_WRITE_FILES:
+            return False
+        return files.total_size(self.spark, paths) <= _DIRECT_WRITE_BYTES
 
     def _scan(self, names: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         paths = [files.literal(self.folder / name) for name in names]
@@ -54,7 +63,7 @@ class AppendTable(_Table):
         """Add a load, or finish adding it after a stop. Returns whether ``rows`` were computed."""
         is_new = number not in self.commits()
         if is_new:
-            self._commit(self._gathered(rows), number)
+            self._commit(rows.to(self.schema), number)
         self.folder.move(dict(self._moves(self.commits()[number], "")))
         return is_new
 
@@ -81,10 +90,6 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in. They may come from ``read``."""
-        self._commit(self._gathered(rows), self.next_number())
-
-    def revise(self, rows: DataFrame) -> None:
-        """``replace`` without a shuffle, for rows that are still laid out as they were read."""
         self._commit(rows.to(self.schema), self.next_number())
 
     def read(self) -> DataFrame:
@@ -101,10 +106,10 @@ class SnapshotTable(_Table):
 
 
 class KeyedTable(_Table):
-    """A table updated row by row, for changes that are small and scattered over all of it.
+    """A table updated key by key, for changes that are small and scattered over all of it.
 
-    An update stores only the changed rows, and reading takes the latest row of each key. After
-    ``max_changes`` updates the next one stores the whole table, which bounds the cost of a read.
+    An update stores only the rows of its own keys, and reading leaves out their earlier rows. After
+    ``max_changes`` updates the table is stored whole again, which bounds the cost of a read.
     """
 
     def __init__(
@@ -116,7 +121,7 @@ class KeyedTable(_Table):
         self._stored = StructType([*self.schema]).add("removed", "boolean").add("update_no", "long")
 
     def update(self, changes: DataFrame, number: int) -> bool:
-        """Apply one row per key: upsert it, or drop the key if it has a true column ``removed``.
+        """Make ``changes`` the only rows of their keys. A ``removed`` row just clears its key.
 
         Numbers must rise from one update to the next. Returns whether this number was new.
         """
@@ -124,28 +129,35 @@ class KeyedTable(_Table):
             return False
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
-        changes = changes.withColumn("update_no", F.lit(number)).to(self._stored)
-        live = self._live_commits()
-        if len(live) > self.max_changes:
-            merged = self._latest(self._scan(live, self._stored).unionByName(changes))
-            self._commit(merged.where(~F.col("removed")), number, "whole")
-        else:
-            self._commit(changes, number)
+        self._commit(changes.withColumn("update_no", F.lit(number)).to(self._stored), number)
+        if len(self._live_commits()) > self.max_changes + 1:
+            # Takes the place of the commit just made, whose name sorts before it.
+            self._commit(self._current(F.lit(True)), number, "whole")
         return True
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks the wanted keys before their versions are merged."""
-        live = self._live_commits()
-        rows = self._scan(live, self._stored)
-        rows = narrow(rows) if narrow else rows
-        rows = self._latest(rows) if len(live) > 1 else rows
-        return rows.where(~F.col("removed")).select(self.schema.names)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those of them that meet a condition, which goes to the scan."""
+        return self._current(F.lit(True) if where is None else where).select(self.schema.names)
+
+    def read_update(self, number: int) -> DataFrame:
+        """The rows that one update stored."""
+        rows = self._scan([self.commits()[number]], self._stored)
+        return rows.where((F.col("update_no") == number) & ~F.col("removed")).to(self.schema)
 
     def _live_commits(self) -> list[str]:
         commits = list(self.commits().values())
         start = max((at for at, name in enumerate(commits) if "-whole-" in name), default=0)
         return commits[start:]
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("update_no")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    def _current(self, where: Column) -> DataFrame:
+        live = self._live_commits()
+        rows = self._scan(live, self._stored).where(where & ~F.col("removed"))
+        if len(live) < 2:
+            return rows
+        # As a struct, the key matches even where parts of it are null.
+        key = F.struct(*self.key).alias("_key")
+        updates = self._scan(live[1:], self._stored).groupBy(key)
+        newest = updates.agg(F.max("update_no").alias("_newest"))
+        outdated = F.col("update_no") < F.col("_newest")
+        current = lookup_join(rows.select("*", key), newest, ["_key"], "left_anti", outdated)
+        return current.drop("_key")

@@ -40,8 +40,8 @@ def start_sessions(events: DataFrame, folder: str, interval: str | None = None)
     def merge(batch: DataFrame, batch_no: int) -> bool:
         fragments = _fragments(batch).withColumn("is_new", F.lit(True))
         if table.commits():
-            fans, near = batch.select("fan_id").distinct(), _near_days_of(batch)
-            stored = table.read(lambda rows: rows.where(near).join(fans, "fan_id", "left_semi"))
+            fans = batch.select("fan_id").distinct()
+            stored = table.read(_near_days_of(batch)).join(fans, "fan_id", "left_semi")
             old = stored.withColumn("is_new", F.lit(False)).select(fragments.columns)
             fragments = fragments.union(old)
         return table.update(_changed_sessions(fragments), batch_no)
@@ -101,10 +101,7 @@ def _changed_sessions(fragments: DataFrame) -> DataFrame:
 
 
 def _near_days_of(views: DataFrame) -> Column:
-    """A filter that passes at least the sessions within a day of any of these views.
-
-    A session only ever grows, so if an old version of it passes this filter, its latest does too.
-    """
+    """A filter that passes at least the sessions within a day of any of these views."""
     days = sorted(views.select(F.collect_set(day_of("event_at"))).first()[0])
     widest_gaps = nlargest(_DAY_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
     bounds = sorted([*days[:1], *chain(*widest_gaps), *days[-1:]])

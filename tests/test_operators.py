@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from grandstand.operators import groups
 from grandstand.operators.components import connected_components, sharing_links
 from grandstand.operators.intervals import coverage, peak_overlap
-from grandstand.operators.joins import BROADCAST_SETTING, Salted, lookup_join
+from grandstand.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
 from grandstand.operators.lookup import build_lookup, enrich_lookup
 from grandstand.operators.overlap import most_alike
 from grandstand.operators.pagerank import pagerank
+from grandstand.operators.skew import salt_for
 from grandstand.operators.spelling import nearest_names
 from tests.comparing import assert_same_rows, plan_of
 from tests.samples import frame
@@ -42,7 +43,8 @@ def test_salting_does_not_change_a_join(spark, how):
     rows = frame(spark, [(key, n % 3) for n, key in enumerate(KEYS * 20)], "key string, n int")
     table = frame(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, value int")
     expected = rows.join(table, "key", how).collect()
-    assert_same_rows(Salted(rows, ["key"]).join(table, how).collect(), expected)
+    salt = salt_for(rows, ["key"])
+    assert_same_rows(salted_join(rows, table, ["key"], salt, how).collect(), expected)
     assert_same_rows(lookup_join(rows, table, ["key"], how).collect(), expected)
 
 
