@@ -69,7 +69,8 @@ class RecordLayout:
             is_object = text.startswith("{") & text.endswith("}") & is_json(text)
             return F.when(is_object, self._take_apart(text))
 
-        matched = usual != line
+        # A match removes the keys. Merely differing is no sign: invalid UTF-8 gets replaced too.
+        matched = F.octet_length(usual) < F.octet_length(line)
         either = F.when(matched, usual).otherwise(let(trim(line), unusual))
         literal = F.when(matched & ~usual.contains("\\"), usual).otherwise(let(either, _unescape))
         return F.split(literal, _SEPARATOR)

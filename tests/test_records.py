@@ -15,6 +15,7 @@ from grandstand.functions.json_text import RecordLayout
 from grandstand.operators import records
 from grandstand.plans import feeds
 from grandstand.schemas import EVENT_KEYS
+from grandstand.sources.lines import read_lines
 from tests import plain, samples
 from tests.comparing import assert_same_rows, evaluate, plan_of, shard_lines
 from tests.samples import frame
@@ -90,6 +91,12 @@ def test_huge_and_deep_records_come_through_whole(spark):
     assert [json.loads(text) for text in rewritten(spark, texts)] == list(map(json.loads, texts))
 
 
+def test_a_line_cut_within_a_character_is_invalid(spark, tmp_path):
+    (tmp_path / "cut.json").write_bytes(b'{"a": "Ca\xc3\n{"a": "Ca\xf1on"}\n')
+    typed = records.ingest_jsonl(read_lines(spark, str(tmp_path)), StructType.fromDDL("a string"))
+    assert typed.collect() == [("cut.json", "Ca\ufffdon")]
+
+
 def test_declared_types_take_only_their_own_values(spark):
     schema = StructType.fromDDL("text string, `n.of` long, flag boolean, tags array<double>")
     examples = {
