@@ -19,11 +19,14 @@ from grandstand.functions.text import trim
 # A string within text that is known to be valid.
 STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 
-# Strings, integers, literals and unpadded objects of those, exactly as RFC 8259 allows them.
+# Scalars, and unpadded objects and arrays of scalars, exactly as RFC 8259 allows them.
 _CHARACTERS = r'[^"\\\x00-\x1f]*'
 _STRICT_STRING = rf'"{_CHARACTERS}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_CHARACTERS})*+"'
-_SCALAR = rf"{_STRICT_STRING}|-?[1-9][0-9]{{0,18}}|0|true|false|null"
-_SIMPLE_VALUE = rf'{_SCALAR}|\{{(?:{_STRICT_STRING}:(?:{_SCALAR})(?:,(?=")|(?=\}})))*+\}}'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?+(?:[eE][-+]?[0-9]+)?+"
+_SCALAR = f"{_STRICT_STRING}|true|false|null|{_NUMBER}"
+_FLAT_OBJECT = rf'\{{(?:{_STRICT_STRING}:(?:{_SCALAR})(?:,(?=")|(?=\}})))*+\}}'
+_FLAT_ARRAY = rf"\[(?:(?:{_SCALAR})(?:,(?!\])|(?=\])))*+\]"
+_SIMPLE_VALUE = f"{_SCALAR}|{_FLAT_OBJECT}|{_FLAT_ARRAY}"
 
 # Needless escapes: surrogate pairs, and single units other than controls, quote and backslash.
 _NEEDLESS_ESCAPES = r"(?i:\\ud[89ab]..\\ud[c-f]..|\\u(?!00[01]|0022|005c|d[89a-f])....)++"
@@ -38,9 +41,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 class RecordLayout:
     """Where the known keys of a record are found among its *members*, an array of compact text.
 
-    The array starts with the value of each known key, or empty text where the key is absent. The
-    members with other keys follow, each as ``"key":value``. Lines that have only known keys, in the
-    order given here, are split several times faster than others.
+    The array starts with the value of each known key. The members with other keys follow, each as
+    ``"key":value``. Empty text stands for an absent member. A *usual* line has its known keys in
+    the order given here and at most one other after them; it is split ten times faster than others.
     """
 
     keys: tuple[str, ...]
@@ -51,12 +54,13 @@ class RecordLayout:
 
     def match_usual(self, line: Column) -> Column:
         """The first step of ``split``: validates and cuts up a usual line, and leaves any other."""
-        optional_members = "".join(
-            rf'(?:{re.escape(_label(key))} ?({_SIMPLE_VALUE})(?:, ?(?=")|(?=\}})))?+'
-            for key in self.keys
-        )
-        groups = _SEPARATOR.join(f"${number + 1}" for number in range(len(self.keys)))
-        return F.regexp_replace(line, rf"\A\{{{optional_members}\}}\z", groups)
+        labels = [re.escape(_label(key)) for key in self.keys]
+        value = f" ?({_SIMPLE_VALUE})"
+        known = "".join(rf'(?:{label}{value}(?:, ?(?=")|(?=\}})))?+' for label in labels)
+        other = f'(?:(?=")(?!{"|".join(labels)})("{_CHARACTERS}":){value})?+'
+        *slots, other_value = (f"${group}" for group in range(1, len(labels) + 3))
+        members = _SEPARATOR.join(slots) + other_value
+        return F.regexp_replace(line, rf"\A\{{{known}{other}\}}\z", members)
 
     def split(self, line: Column, usual: Column) -> Column:
         """The members of a line that, once trimmed, is exactly one JSON object; else null.
@@ -95,19 +99,20 @@ class RecordLayout:
         """The number of keys that the record has."""
         return F.size(F.array_remove(members, ""))
 
-    def entries(self, members: Column) -> Column:
-        """An array of ``key`` and ``value`` for all members, absent known keys included."""
-
-        def entry(member: Column, at: Column) -> Column:
-            spelled_key = F.regexp_extract(member, STRING, 0)
-            other = _entry(decode(spelled_key, StringType()), _without_key(member))
-            known = _entry(F.get(F.lit(list(self.keys)), at), member)
-            return F.when(at < len(self.keys), known).otherwise(other)
+    def head(self, member: Column, at: Column) -> Column:
+        """The member at a position, up to its value's first character, which tells the type."""
+        with_key = F.regexp_extract(member, f"{STRING}:.", 0)
+        return F.when(at < len(self.keys), F.substring(member, 1, 1)).otherwise(with_key)
 
-        return F.transform(members, entry)
+    def entry(self, member: Column, at: Column) -> tuple[Column, Column]:
+        """The key of the member at a position, and the JSON text of its value."""
+        is_known = at < len(self.keys)
+        other_key = decode(F.regexp_extract(member, STRING, 0), StringType())
+        key = F.when(is_known, F.get(F.lit(list(self.keys)), at)).otherwise(other_key)
+        return key, F.when(is_known, member).otherwise(_without_key(member))
 
     def _others(self, members: Column) -> Column:
-        return F.slice(members, len(self.keys) + 1, F.size(members))
+        return F.array_remove(F.slice(members, len(self.keys) + 1, F.size(members)), "")
 
     def _take_apart(self, text: Column) -> Column:
         """Like ``match_usual``, for any valid object."""
@@ -190,10 +195,6 @@ def _label(key: str) -> str:
     return json.dumps(key, ensure_ascii=False) + ":"
 
 
-def _entry(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))
-
-
 def _compact(text: Column) -> Column:
     return F.regexp_replace(text, rf'\G((?:{STRING}|[^"\s]+)*+)\s+', "$1")
 

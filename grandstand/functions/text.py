@@ -13,9 +13,9 @@ WHITE_SPACE = (
 )
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
-# The first run of ASCII letters and the first run of digits after it. The pattern is anchored and
-# never backtracks, so a long value without digits is refused in linear time.
-_LETTERS_THEN_DIGITS = r"(?s)\A[^A-Za-z]*+([A-Za-z]++)\P{Nd}*+(\p{Nd}++).*"
+# A whole text, with its first run of ASCII letters and the first run of digits after it if it has
+# both. The pattern never backtracks, so a long value without digits takes linear time.
+_LETTERS_THEN_DIGITS = r"(?s)\A(?:[^A-Za-z]*+([A-Za-z]++)\P{Nd}*+(\p{Nd}++).*|.*)"
 
 
 def trim(text: str | Column) -> Column:
@@ -49,9 +49,8 @@ def standard_id(text: str | Column) -> Column:
 
     ``Coastal Dash 07`` gives ``coastal07`` and ``Night_Show`` gives ``nightshow``.
     """
-    text = column(text)
-    letters_and_digits = F.lower(F.regexp_replace(text, _LETTERS_THEN_DIGITS, "$1$2"))
-    return F.when(text.rlike(_LETTERS_THEN_DIGITS), letters_and_digits).otherwise(plain_id(text))
+    letters_and_digits = F.lower(F.regexp_replace(column(text), _LETTERS_THEN_DIGITS, "$1$2"))
+    return F.coalesce(F.nullif(letters_and_digits, F.lit("")), plain_id(text))
 
 
 def to_integer(text: str | Column) -> Column:

@@ -23,16 +23,21 @@ OTHER_DEVICE = Counter("filter", "device_other")
 Tally = Observation | Counter | None
 
 
-def drop_rows(df: DataFrame, unwanted: Column, dropped: Tally = None) -> DataFrame:
-    """Remove the rows where ``unwanted``, which must not be null, is true.
+def tally_rows(df: DataFrame, condition: Column, tally: Tally) -> DataFrame:
+    """The same rows, counting on the way those where ``condition`` is true.
 
-    When the result is computed, their number is reported as the metric ``rows``: to ``dropped``
-    if that is an ``Observation``, or to Spark's query listeners under the name of a ``Counter``.
+    When the result is computed, their number is reported as the metric ``rows``: to ``tally`` if
+    that is an ``Observation``, or to Spark's query listeners under the name of a ``Counter``.
     """
-    if dropped is not None:
-        target = str(dropped) if isinstance(dropped, Counter) else dropped
-        df = df.observe(target, F.count_if(unwanted).alias("rows"))
-    return df.where(~unwanted)
+    if tally is None:
+        return df
+    target = str(tally) if isinstance(tally, Counter) else tally
+    return df.observe(target, F.count_if(condition).alias("rows"))
+
+
+def drop_rows(df: DataFrame, unwanted: Column, dropped: Tally = None) -> DataFrame:
+    """Remove the rows where ``unwanted``, which must not be null, is true, and tally them."""
+    return tally_rows(df, unwanted, dropped).where(~unwanted)
 
 
 def count_rows(df: DataFrame, conditions: dict[Counter, Column]) -> DataFrame:

@@ -1,11 +1,12 @@
 """The layer job: from event and country files to raw, cleaned and enriched JSON Lines.
 
 Events stay open-ended records throughout. A stage rewrites one key and leaves the rest, declared or
-not, as it came. No stage shuffles events while the country lookup is small enough to broadcast.
+not, as it came. All event layers are written in one pass, which neither caches events nor, while
+the country lookup is small enough to broadcast, shuffles them.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,8 +14,14 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.json_text import encode
 from grandstand.functions.text import standard_id
-from grandstand.operators.cleaning import exclude_value
-from grandstand.operators.counters import BAD_CSV_WIDTH, INVALID_JSON, OTHER_DEVICE, Counter, Tally
+from grandstand.operators.counters import (
+    BAD_CSV_WIDTH,
+    INVALID_JSON,
+    OTHER_DEVICE,
+    Counter,
+    Tally,
+    tally_rows,
+)
 from grandstand.operators.records import (
     encode_jsonl,
     ingest_csv,
@@ -26,6 +33,7 @@ from grandstand.plans.events import (
     EVENT_LAYOUT,
     as_text,
     edition_lookup,
+    is_excluded,
     with_event_fields,
     with_location,
     with_value,
@@ -40,7 +48,7 @@ from grandstand.schemas import (
 )
 from grandstand.sources import files
 from grandstand.sources.lines import read_lines, read_numbered_lines
-from grandstand.sources.shards import write_shards
+from grandstand.sources.shards import write_shards, write_side_by_side
 from grandstand.sources.workspace import materialize
 
 _LOG = logging.getLogger(__name__)
@@ -78,12 +86,9 @@ def country_rows(lines: DataFrame, wrong_width: Tally = None) -> DataFrame:
     return ingest_csv(skip_header(lines), COUNTRY_COLUMNS, wrong_width)
 
 
-def clean_records(records: DataFrame, excluded: Tally = None) -> DataFrame:
+def clean_records(records: DataFrame) -> DataFrame:
     """Stage 2: drop Other devices and standardize the race ID, adding it as null if absent."""
-    typed = with_event_fields(records, "race_id", "device_type")
-    kept = exclude_value(typed, "device_type", EXCLUDED_DEVICE, excluded)
-    race = encode(standard_id("race_id"))
-    return with_value(kept, EVENT_KEYS["race_id"], race).select(records.columns)
+    return _standardized(records).where("kept").select(records.columns)
 
 
 def enrich_records(records: DataFrame, countries: DataFrame) -> DataFrame:
@@ -159,35 +164,44 @@ def write_datasets(
     return counts
 
 
-def stage_records(
-    dataset: Dataset, records: DataFrame, countries: DataFrame | None, excluded: Tally = None
-) -> DataFrame:
+def stage_records(dataset: Dataset, records: DataFrame, countries: DataFrame | None) -> DataFrame:
     """Raw ``event_records`` taken through the stages up to that of an event dataset."""
     if dataset.stage >= CLEANED_EVENTS.stage:
-        records = clean_records(records, excluded)
+        records = clean_records(records)
     if dataset.stage >= ENRICHED_EVENTS.stage:
         records = enrich_records(records, countries)
     return records
 
 
+def _standardized(records: DataFrame) -> DataFrame:
+    """The records with standard race IDs, and with whether cleaning ``kept`` each."""
+    judged = with_event_fields(records, "race_id", "device_type").withColumn("kept", ~is_excluded())
+    race = encode(standard_id("race_id"))
+    return with_value(judged, EVENT_KEYS["race_id"], race).select(*records.columns, "kept")
+
+
 def _write_event_datasets(
     lines: DataFrame, countries: DataFrame | None, folders: Mapping[Dataset, str]
 ) -> dict[Counter, int]:
-    # Only a rejected line's text is needed any further, to tell invalid from blank.
-    rejected_text = F.when(F.col("members").isNull(), F.col("line_text")).alias("line_text")
-    parsed = parse_json_lines(lines, EVENT_LAYOUT).select("members", rejected_text)
-    if len(folders) > 1:
-        parsed.persist()
-    try:
-        counts = {}
-        for dataset in sorted(folders, key=lambda dataset: dataset.stage):
-            # Observed in the writing tasks, whose counts Spark takes once even if they are rerun.
-            invalid, excluded = Observation(), Observation()
-            records = stage_records(dataset, valid_records(parsed, invalid), countries, excluded)
-            write_shards(as_text(records), folders[dataset], dataset.prefix)
-            counts[INVALID_JSON] = invalid.get["rows"]
-            if dataset != RAW_EVENTS:
-                counts[OTHER_DEVICE] = excluded.get["rows"]
-        return counts
-    finally:
-        parsed.unpersist()
+    # Observed in the writing tasks, whose counts Spark takes once even if they are rerun.
+    tallies = {INVALID_JSON: Observation()}
+    if folders.keys() != {RAW_EVENTS}:
+        tallies[OTHER_DEVICE] = Observation()
+    records = event_records(lines, tallies[INVALID_JSON])
+    texts = _layer_texts(records, countries, folders, tallies.get(OTHER_DEVICE))
+    write_side_by_side(texts, {dataset.prefix: folder for dataset, folder in folders.items()})
+    return {counter: tally.get["rows"] for counter, tally in tallies.items()}
+
+
+def _layer_texts(
+    records: DataFrame, countries: DataFrame | None, datasets: Collection[Dataset], excluded: Tally
+) -> DataFrame:
+    """Each record's line in each dataset, under its prefix; null where cleaning drops it."""
+    text, kept = EVENT_LAYOUT.join(F.col("members")), F.col("kept")
+    raw = records.withColumn(RAW_EVENTS.prefix, text)
+    judged = tally_rows(_standardized(raw), ~kept, excluded)
+    texts = judged.withColumn(CLEANED_EVENTS.prefix, F.when(kept, text))
+    if ENRICHED_EVENTS in datasets:
+        enriched = enrich_records(texts, countries)
+        texts = enriched.withColumn(ENRICHED_EVENTS.prefix, F.when(kept, text))
+    return texts.select([dataset.prefix for dataset in datasets])

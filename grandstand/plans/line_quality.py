@@ -104,19 +104,18 @@ def key_types(lines: DataFrame) -> DataFrame:
 
     A record without one of the declared keys counts under that key as ``absent``.
     """
-    entries = F.inline(EVENT_LAYOUT.entries(F.col("members")))
+    at = F.col("at")
     per_file = (
         event_records(lines)
-        .select("file_name", "delivered_at", entries)
-        .groupBy("file_name", "key", F.substring("value", 1, 1).alias("initial"))
+        .select("file_name", "delivered_at", F.posexplode("members").alias("at", "member"))
+        .groupBy("file_name", at, EVENT_LAYOUT.head(F.col("member"), at).alias("head"))
         .agg(F.count("*").alias("records"), F.min("delivered_at").alias("delivered_at"))
     )
+    key, initial = EVENT_LAYOUT.entry(F.col("head"), at)
     return (
-        per_file.groupBy(
-            F.col("key").alias("key_name"),
-            json_type(F.col("initial")).alias("json_type"),
-            F.col("key").isin(*EVENT_KEYS.values()).alias("declared"),
-        )
+        per_file.withColumns({"key_name": key, "json_type": json_type(initial)})
+        .withColumn("declared", F.col("key_name").isin(*EVENT_KEYS.values()))
+        .groupBy("key_name", "json_type", "declared")
         .agg(
             F.sum("records").alias("records"),
             F.count_distinct("file_name").alias("files"),

@@ -40,7 +40,8 @@ class Folder:
         self._new_path = self._hadoop.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         system = self._new_path(self.path).getFileSystem(self._conf)
-        self._local = system.getUri().getScheme() == "file"
+        self.file_system = system.getUri().toString()
+        self._local = self.file_system.startswith("file:")
         # The raw local file system leaves no checksum files beside what it moves or writes.
         self._system = system.getRawFileSystem() if self._local else system
 
@@ -73,15 +74,19 @@ class Folder:
         """Create an empty file that must not exist yet."""
         self._system.create(self._at(name), False).close()
 
-    def move(self, targets: Mapping[str, str]) -> None:
-        """Give each file its target name, in one step per file; a file of that name is replaced."""
+    def move(self, targets: Mapping[str, str], origin: "Folder | None" = None) -> None:
+        """Give each file its target name, in one step per file; a file of that name is replaced.
+
+        The files are in this folder, or in an ``origin`` on the same ``file_system``.
+        """
         for parent in {name.rpartition("/")[0] for name in targets.values()}:
             self._system.mkdirs(self._at(parent))
+        paths = [(origin or self) / name for name in targets]
         with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-            list(pool.map(self._move, targets, targets.values()))
+            list(pool.map(self._move, paths, targets.values()))
 
-    def _move(self, name: str, target_name: str) -> None:
-        source, target = self._at(name), self._at(target_name)
+    def _move(self, path: str, target_name: str) -> None:
+        source, target = self._new_path(path), self._at(target_name)
         if not self._local and self._system.exists(target):
             rename = getattr(self._hadoop, "Options$Rename")
             options = self.spark.sparkContext._gateway.new_array(rename, 1)
@@ -89,7 +94,7 @@ class Folder:
             context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf)
             context.rename(source, target, options)
         elif not self._system.rename(source, target):
-            raise OSError(f"could not move {self / name} to {self / target_name}")
+            raise OSError(f"could not move {path} to {self / target_name}")
 
     @contextmanager
     def temporary(self) -> Iterator[str]:

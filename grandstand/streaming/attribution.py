@@ -4,83 +4,99 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.functions.times import HOUR, from_seconds, slot, to_seconds
+from grandstand.functions.times import HOUR, day_of, slot, to_seconds
 from grandstand.plans.events import clean, known, timed
 from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import stream_table
 from grandstand.sources.workspace import new_folder
+from grandstand.streaming.history import stored_near
 from grandstand.streaming.running import start_updates, table_path
 
 MAX_LAG = HOUR
 
-_CELL = ("fan_id", "race", "slot")
+_VIEWER = ("fan_id", "race")
 
 
-def attribution_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per shop click that comes at most an hour after a prediction click."""
+def click_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Each second in which a fan clicked in a race, and whether they ``shopped`` in it.
+
+    ``prediction_at`` is their latest prediction click in the hour up to and including that second.
+    """
     schema = """
-        fan_id string, race string, merch_at timestamp_ntz, prediction_at timestamp_ntz,
-        lag_seconds long
+        fan_id string, race string, event_at timestamp_ntz, shopped boolean,
+        prediction_at timestamp_ntz, event_date date
     """
-    return KeyedTable(spark, table_path(folder), schema, ["fan_id", "race", "merch_at"])
+    return KeyedTable(spark, table_path(folder), schema, [*_VIEWER, "event_at"])
+
+
+def attributions(table: KeyedTable) -> DataFrame:
+    """The shop clicks of ``click_table`` that follow a prediction click, and by how long."""
+    return table.read(F.col("shopped") & known("prediction_at")).select(
+        *_VIEWER,
+        F.col("event_at").alias("merch_at"),
+        "prediction_at",
+        (to_seconds("event_at") - to_seconds("prediction_at")).alias("lag_seconds"),
+    )
 
 
 def start_attribution(
     events: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``attribution_table`` current, whichever of two clicks arrives first and however late.
+    """Keep ``click_table`` current, whichever of two clicks arrives first and however late.
 
-    Joining the two kinds would pair every shop click with every prediction of its hour. Instead
-    the state holds, per fan, race and clock hour, the seconds with a shop click and those with a
-    prediction in that hour or the one before. A batch redoes only the hours that it adds to.
+    Joining the two kinds would pair every shop click with every prediction of its hour. Instead a
+    batch is put in time order with the stored clicks of its own fans, races and days.
     """
-    shopped, predicted = F.col("merchandising_clicked"), F.col("prediction_clicked")
-    second, own_slot = F.col("second"), slot("second", MAX_LAG)
-    slots = F.when(predicted, F.array(own_slot, own_slot + 1)).otherwise(F.array(own_slot))
-    cells = (
-        timed(clean(events.where(known("fan_id", "race_id") & (shopped | predicted))))
-        .withColumn("second", to_seconds("event_at"))
-        .withColumn("slot", F.explode(slots))
-        .groupBy(*_CELL)
-        .agg(
-            F.collect_set(F.when(shopped & (F.col("slot") == own_slot), second)).alias("shops"),
-            F.collect_set(F.when(predicted, second)).alias("predictions"),
-        )
-        .where((F.size("shops") > 0) & (F.size("predictions") > 0))
-    )
-    table = attribution_table(events.sparkSession, folder)
+    table = click_table(events.sparkSession, folder)
 
-    def store(changed: DataFrame, batch_no: int) -> bool:
-        return table.update(_attribute(changed), batch_no)
+    def merge(batch: DataFrame, batch_no: int) -> bool:
+        clicks = batch.withColumn("is_new", F.lit(True))
+        if table.commits():
+            stored = stored_near(table, batch, _VIEWER, "event_date", "event_date")
+            clicks = clicks.union(stored.select(*batch.columns, F.lit(False)))
+        return table.update(_changed_clicks(clicks), batch_no)
 
-    return start_updates(cells, store, folder, interval)
+    shopped, predicted = F.col("merchandising_clicked"), F.col("prediction_clicked")
+    clicked = events.where(known("fan_id", "race_id") & (shopped | predicted))
+    arriving = timed(clean(clicked)).select(
+        *_VIEWER,
+        "event_at",
+        shopped.eqNullSafe(True).alias("shopped"),
+        F.when(predicted, F.col("event_at")).alias("prediction_at"),
+    )
+    return start_updates(arriving, merge, folder, interval)
 
 
 def stream_click_attribution(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Bring ``attribution_table`` up to date with the typed feed and return it."""
+    """Bring ``click_table`` up to date with the typed feed and return its ``attributions``."""
     folder = folder or new_folder(spark, "attribution-stream")
-    start_attribution(stream_table(spark, data_dir, "fan_events"), folder).awaitTermination()
-    return attribution_table(spark, folder).read()
+    events = stream_table(spark, data_dir, "fan_events", bytes_per_batch=None)
+    start_attribution(events, folder).awaitTermination()
+    return attributions(click_table(spark, folder))
 
 
-def _attribute(cells: DataFrame) -> DataFrame:
-    kinds = F.posexplode(F.array("predictions", "shops")).alias("is_shop", "seconds")
-    clicks = cells.select(*_CELL, kinds).select(
-        *_CELL, F.col("is_shop").cast("boolean"), F.explode("seconds").alias("second")
+def _changed_clicks(clicks: DataFrame) -> DataFrame:
+    """The seconds with a new click, and those that a new prediction is now the latest for.
+
+    A fan's clicks are ordered one clock hour at a time, together with the predictions of the hour
+    before, so that no window holds more than a row for each second of two hours.
+    """
+    seconds = clicks.groupBy(*_VIEWER, "event_at").agg(
+        *(F.max(name).alias(name) for name in ("shopped", "prediction_at", "is_new"))
     )
-    second, is_shop = F.col("second"), F.col("is_shop")
-    # The frame ends with all rows of the same second, so a prediction in that second counts.
-    latest = F.max(F.when(~is_shop, second)).over(Window.partitionBy(*_CELL).orderBy("second"))
+    own_hour = slot(to_seconds("event_at"), MAX_LAG)
+    predicted = F.col("prediction_at") == F.col("event_at")
+    ahead = F.explode(F.when(predicted, F.lit([0, 1])).otherwise(F.lit([0])))
+    in_order = Window.partitionBy(*_VIEWER, own_hour + F.col("ahead")).orderBy("event_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    credited = F.when(to_seconds("event_at") - to_seconds("latest") <= MAX_LAG, F.col("latest"))
+    changed = F.col("is_new") | ~credited.eqNullSafe(F.col("prediction_at"))
     return (
-        clicks.withColumn("lag_seconds", second - latest)
-        .where(is_shop & (F.col("lag_seconds") <= MAX_LAG))
-        .select(
-            "fan_id",
-            "race",
-            from_seconds(second).alias("merch_at"),
-            from_seconds(second - F.col("lag_seconds")).alias("prediction_at"),
-            "lag_seconds",
-        )
+        seconds.withColumn("ahead", ahead)
+        .withColumn("latest", F.max("prediction_at").over(so_far))
+        .where((F.col("ahead") == 0) & changed)
+        .withColumns({"prediction_at": credited, "event_date": day_of("event_at")})
+        .sortWithinPartitions("event_date")
     )

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from grandstand.session import preferring
 from grandstand.sources import files
 
 _STATE_SETTINGS = {
@@ -34,15 +35,9 @@ def start(
     """Start a job, or resume it. State settings that the session has made itself are respected."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", files.join(folder, "checkpoint"))
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     # A query copies the session's settings as it starts, so they can be taken back right after.
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+    with preferring(spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def start_updates(

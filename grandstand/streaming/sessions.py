@@ -1,9 +1,6 @@
 """Each fan's visits: runs of events at most an hour apart."""
 
-from heapq import nlargest
-from itertools import chain, pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,13 +9,11 @@ from grandstand.plans.events import clean, known, timed, totals
 from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import stream_table
 from grandstand.sources.workspace import new_folder
+from grandstand.streaming.history import stored_near
 from grandstand.streaming.running import start_updates, table_path
 
 MAX_GAP = HOUR
 
-# A batch's days are covered by this many ranges, so that wrong clocks don't span all history.
-_DAY_RANGES = 16
-
 
 def session_table(spark: SparkSession, folder: str) -> KeyedTable:
     """One row per session, including those that may still go on, with the days that it spans."""
@@ -40,8 +35,7 @@ def start_sessions(events: DataFrame, folder: str, interval: str | None = None)
     def merge(batch: DataFrame, batch_no: int) -> bool:
         fragments = _fragments(batch).withColumn("is_new", F.lit(True))
         if table.commits():
-            fans = batch.select("fan_id").distinct()
-            stored = table.read(_near_days_of(batch)).join(fans, "fan_id", "left_semi")
+            stored = stored_near(table, batch, ["fan_id"], "first_day", "last_day")
             old = stored.withColumn("is_new", F.lit(False)).select(fragments.columns)
             fragments = fragments.union(old)
         return table.update(_changed_sessions(fragments), batch_no)
@@ -54,7 +48,8 @@ def start_sessions(events: DataFrame, folder: str, interval: str | None = None)
 def stream_fan_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring ``session_table`` up to date with the typed feed and return it."""
     folder = folder or new_folder(spark, "session-stream")
-    start_sessions(stream_table(spark, data_dir, "fan_events"), folder).awaitTermination()
+    events = stream_table(spark, data_dir, "fan_events", bytes_per_batch=None)
+    start_sessions(events, folder).awaitTermination()
     return session_table(spark, folder).read().drop("first_day", "last_day")
 
 
@@ -98,15 +93,3 @@ def _changed_sessions(fragments: DataFrame) -> DataFrame:
         # Lets later batches skip the Parquet pages of days that they have no events for.
         .sortWithinPartitions("first_day")
     )
-
-
-def _near_days_of(views: DataFrame) -> Column:
-    """A filter that passes at least the sessions within a day of any of these views."""
-    days = sorted(views.select(F.collect_set(day_of("event_at"))).first()[0])
-    widest_gaps = nlargest(_DAY_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
-    bounds = sorted([*days[:1], *chain(*widest_gaps), *days[-1:]])
-    near = F.lit(False)
-    for since, until in zip(bounds[::2], bounds[1::2]):
-        reaches = F.col("last_day") >= F.date_sub(F.lit(since), 1)
-        near |= reaches & (F.col("first_day") <= F.date_add(F.lit(until), 1))
-    return near

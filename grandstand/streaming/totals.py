@@ -1,7 +1,7 @@
-"""Running aggregates of the typed feed: distinct events, race windows and each fan's state.
+"""Running aggregates of the typed feed: race windows and each fan's state.
 
 Each is a streaming aggregation, so a batch is combined within its tasks before it is shuffled and
-a hot race, fan or event costs no more than any other.
+a hot race or fan costs no more than any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,55 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from grandstand.functions.columns import total
 from grandstand.functions.times import to_seconds
 from grandstand.operators.joins import lookup_join
-from grandstand.plans.events import (
-    EVENT_IDENTITY,
-    clean,
-    country_lookup,
-    engagement,
-    known,
-    timed,
-    with_time,
-)
-from grandstand.sources.stored import AppendTable, KeyedTable
+from grandstand.plans.events import clean, country_lookup, engagement, known, timed, with_time
+from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import read_table, stream_table
 from grandstand.sources.workspace import new_folder
 from grandstand.streaming.running import start_updates, table_path
 
 
-def distinct_event_table(spark: SparkSession, folder: str) -> AppendTable:
-    """Each cleaned event once, however often and however late it was delivered again."""
-    schema = """
-        fan_id string, race string, event_time string, viewer_country string, device_type string,
-        seconds_watched long, prediction_clicked boolean, merchandising_clicked boolean
-    """
-    return AppendTable(spark, table_path(folder), schema)
-
-
-def start_dedupe(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append to ``distinct_event_table`` the events that no earlier batch held.
-
-    ``dropDuplicates`` would send every copy of an event to one task. Instead the state remembers
-    the times of the first and the latest batch that held it; an event is new while those agree.
-    """
-    seen = (
-        clean(events)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*EVENT_IDENTITY)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    table = distinct_event_table(events.sparkSession, folder)
-    return start_updates(seen.where("is_new"), table.append, folder, interval)
-
-
-def stream_dedupe_events(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
-    """Bring ``distinct_event_table`` up to date with the typed feed and return it."""
-    folder = folder or new_folder(spark, "dedupe-stream")
-    start_dedupe(stream_table(spark, data_dir, "fan_events"), folder).awaitTermination()
-    return distinct_event_table(spark, folder).read()
-
-
 def window_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Engagement per race in windows of 15 minutes that begin every 5."""
     schema = """

@@ -71,10 +71,10 @@ def test_a_choice_of_stages_writes_just_its_own_datasets(spark, inputs, tmp_path
 def test_a_stopped_run_is_put_right_by_the_next(spark, inputs, tmp_path, monkeypatch, setting):
     move = files.Folder.move
 
-    def stop_within_the_enriched_layer(folder, targets):
+    def stop_within_the_enriched_layer(folder, targets, origin):
         if "enriquecido" not in folder.path:
-            return move(folder, targets)
-        move(folder, dict(list(targets.items())[1::2]))
+            return move(folder, targets, origin)
+        move(folder, dict(list(targets.items())[1::2]), origin)
         raise InterruptedError
 
     # Small splits make the stopped run leave more shards than the next one writes.

@@ -60,6 +60,7 @@ def test_only_one_standard_object_is_a_record(spark):
     invalid += ['{"a":1}],[{}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":1/**/}', "{,}"]
     invalid += ['{"a":"\t"}', '{"a":"\\x"}', '{"a":{"b":1,}}', '[{"a":1}]', "17", "null", "", " "]
     invalid += ['\ufeff{"a":1}', '{"a":\xa01}', '{"a":1"b":2}', "1\t2\t3", '{"a":1,}']
+    invalid += ['{"a":1.}', '{"a":-}', '{"a":1e}', '{"a":[1,]}', '{"a":[,]}', '{"a":1,"x":2,}']
     assert rewritten(spark, invalid) == [None] * len(invalid)
 
 

@@ -9,14 +9,14 @@ from pyspark.errors import StreamingQueryException
 from grandstand.plans.twins import twin_sql
 from grandstand.sources import files
 from grandstand.sources.tables import stream_table
-from grandstand.streaming import attribution, lines, sessions, totals
+from grandstand.streaming import attribution, dedupe, lines, sessions, totals
 from tests import samples
 from tests.comparing import assert_matches_sql
 
 FEEDS = {
     lines.stream_enriched_events: "fan_lines",
     lines.stream_quality_counters: "fan_lines",
-    totals.stream_dedupe_events: "fan_events",
+    dedupe.stream_dedupe_events: "fan_events",
     totals.stream_race_windows: "fan_events",
     totals.stream_fan_state: "fan_events",
     sessions.stream_fan_sessions: "fan_events",
