@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grandstand.operators.difference import differing_records
 from grandstand.plans import layers
 from grandstand.plans.loads import FileLoader
 from grandstand.session import build_session
-from grandstand.sources.lines import read_numbered_lines, stream_lines
+from grandstand.sources.lines import read_lines, read_numbered_lines, stream_lines
 from grandstand.sources.workspace import materialize
 from grandstand.streaming.lines import start_enriched_layer
 
@@ -56,6 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", help="such as '1 minute'; by default, catch up and end")
     watch.set_defaults(command=_watch)
 
+    compare = commands.add_parser("compare", help="check that two outputs hold the same records")
+    compare.add_argument("old", help="glob of JSON Lines files")
+    compare.add_argument("new", help="glob of JSON Lines files")
+    compare.add_argument("--result-dir", help="save the differences here instead of showing some")
+    compare.set_defaults(command=_compare)
+
     run = commands.add_parser("run", help="run a job or report on a folder of Parquet tables")
     run.add_argument("job", type=_job, help="such as plans.races.click_funnel")
     run.add_argument("--data-dir", required=True)
@@ -92,13 +99,24 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    old, new = read_lines(spark, options.old), read_lines(spark, options.new)
+    differences = materialize(differing_records(old, new))
+    _deliver(differences, options.result_dir)
+    if count := differences.count():
+        raise SystemExit(f"{count} records differ")
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     folders = [options.data_dir, options.work_dir] if options.work_dir else [options.data_dir]
-    result = options.job(spark, *folders)
-    if options.result_dir:
-        result.write.parquet(options.result_dir)
+    _deliver(options.job(spark, *folders), options.result_dir)
+
+
+def _deliver(result: DataFrame, result_dir: str | None) -> None:
+    if result_dir:
+        result.write.parquet(result_dir)
     else:
-        result.show()
+        result.show(truncate=False)
 
 
 def _countries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,13 +1,13 @@
-"""The quality of event values before cleaning: profile, rule checks, ID collisions, lateness."""
+"""The quality of event values: profile, rule checks, ID collisions, lateness and corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import total, with_null_row
 from grandstand.functions.text import is_blank, plain_id, standard_id
 from grandstand.functions.times import DAY, HOUR, day_of, to_seconds
 from grandstand.operators.groups import commonest
-from grandstand.plans.events import known, with_time
+from grandstand.plans.events import REPORT_ORDER, VIEW_KEY, known, view_reports, with_time
 from grandstand.schemas import EVENT_COLUMNS
 from grandstand.sources import files
 from grandstand.sources.tables import read_table
@@ -113,3 +113,40 @@ def daily_lateness(events: DataFrame) -> DataFrame:
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """``daily_lateness`` of the typed feed."""
     return daily_lateness(read_table(spark, data_dir, "fan_events"))
+
+
+def restatements(events: DataFrame) -> DataFrame:
+    """Per race, how far its figures move between the first and the final report of each view.
+
+    A view is corrected if those two differ in seconds or flags. The changes are net sums, with null
+    as 0 or no click. ``settled_at`` is when the final report of the last corrected view arrived.
+    """
+    measures = {
+        "seconds_watched": "seconds_change",
+        "prediction_clicked": "predictions_change",
+        "merchandising_clicked": "merch_clicks_change",
+    }
+    report = F.struct(*(name for name in REPORT_ORDER if name in ("delivered_at", *measures)))
+    first, final = F.col("first"), F.col("final")
+    corrected = first.dropFields("delivered_at") != final.dropFields("delivered_at")
+
+    def change(name: str) -> Column:
+        return total(final[name].cast("long")) - total(first[name].cast("long"))
+
+    return (
+        view_reports(events)
+        .groupBy(*VIEW_KEY)
+        .agg(F.min(report).alias("first"), F.max(report).alias("final"))
+        .groupBy("race")
+        .agg(
+            F.count("*").alias("views"),
+            F.count_if(corrected).alias("corrected_views"),
+            *(change(name).alias(output) for name, output in measures.items()),
+            F.max(F.when(corrected, final["delivered_at"])).alias("settled_at"),
+        )
+    )
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``restatements`` of the typed feed: how much a report made on race day would be off."""
+    return restatements(read_table(spark, data_dir, "fan_events"))

@@ -27,6 +27,19 @@ EVENT_LAYOUT = RecordLayout((*EVENT_KEYS.values(), LOCATION_KEY))
 # What makes two cleaned rows the same event.
 EVENT_IDENTITY = tuple("race" if name == "race_id" else name for name in EVENT_COLUMNS)
 
+# What makes two cleaned rows reports of the same view.
+VIEW_KEY = ("fan_id", "race", "event_at")
+
+# A report corrects those of its view that are less in this order, with null lowest.
+REPORT_ORDER = (
+    "delivered_at",
+    "seconds_watched",
+    "merchandising_clicked",
+    "prediction_clicked",
+    "device_type",
+    "viewer_country",
+)
+
 
 def is_excluded() -> Column:
     """Whether an event comes from the device category that cleaning drops."""
@@ -62,10 +75,14 @@ def view_intervals(events: DataFrame) -> DataFrame:
     return started.withColumn("end", F.col("start") + F.col("seconds_watched"))
 
 
+def view_reports(events: DataFrame) -> DataFrame:
+    """The cleaned events that say which view they are about: a fan, a race and a valid time."""
+    return timed(clean(events.where(known("fan_id", "race_id"))))
+
+
 def first_visits(events: DataFrame) -> DataFrame:
     """One row per fan and race among the cleaned, timed events, with its earliest time."""
-    views = timed(clean(events.where(known("fan_id", "race_id"))))
-    return views.groupBy("fan_id", "race").agg(F.min("event_at").alias("first_at"))
+    return view_reports(events).groupBy("fan_id", "race").agg(F.min("event_at").alias("first_at"))
 
 
 def with_event_fields(records: DataFrame, *names: str) -> DataFrame:

@@ -20,12 +20,23 @@ from grandstand.operators.records import (
     ingest_jsonl,
     skip_header,
 )
-from grandstand.plans.events import EVENT_IDENTITY, clean, country_lookup, with_location, with_time
+from grandstand.plans.events import (
+    EVENT_IDENTITY,
+    clean,
+    country_lookup,
+    known,
+    totals,
+    with_location,
+    with_time,
+)
 from grandstand.schemas import EVENT, EVENT_COLUMNS, EVENT_KEYS, EXCLUDED_DEVICE
 from grandstand.sources.shards import read_shards, write_shards
 from grandstand.sources.tables import read_table, read_tables
 from grandstand.sources.workspace import new_folder, save
 
+# Each feed with the table that it comes in.
+FEEDS = {"json": "fan_lines", "csv": "fan_csv_lines", "typed": "fan_events"}
+
 
 def json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid JSON lines as typed events that remember their file and line."""
@@ -110,17 +121,21 @@ def typed_csv_events(lines: DataFrame) -> DataFrame:
     return rows.withColumns(typed)
 
 
+def all_events(json_lines: DataFrame, csv_lines: DataFrame, events: DataFrame) -> DataFrame:
+    """The cleaned events of all three feeds, each marked with its ``feed``."""
+    tables = ingest_jsonl(json_lines, EVENT, EVENT_KEYS), typed_csv_events(csv_lines), events
+    marked = (
+        table.select(F.lit(feed).alias("feed"), *EVENT_COLUMNS)
+        for feed, table in zip(FEEDS, tables)
+    )
+    return clean(reduce(DataFrame.unionByName, marked))
+
+
 def combine_feeds(
     json_lines: DataFrame, csv_lines: DataFrame, events: DataFrame, countries: DataFrame
 ) -> DataFrame:
-    """All three feeds as one cleaned and located table, each row marked with its ``feed``."""
-    feeds = {
-        "json": ingest_jsonl(json_lines, EVENT, EVENT_KEYS),
-        "csv": typed_csv_events(csv_lines),
-        "typed": events,
-    }
-    marked = (df.select(F.lit(name).alias("feed"), *EVENT_COLUMNS) for name, df in feeds.items())
-    cleaned = with_time(clean(reduce(DataFrame.unionByName, marked)))
+    """``all_events`` as one table with valid times, countries and continents."""
+    cleaned = with_time(all_events(json_lines, csv_lines, events))
     return with_location(cleaned, country_lookup(countries, ["country", "continent"])).select(
         "feed",
         "fan_id",
@@ -136,5 +151,30 @@ def combine_feeds(
 
 def unify_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``combine_feeds`` as a new Parquet table and return it."""
-    tables = read_tables(spark, data_dir, "fan_lines", "fan_csv_lines", "fan_events", "countries")
+    tables = read_tables(spark, data_dir, *FEEDS.values(), "countries")
     return save(combine_feeds(*tables), output_dir or new_folder(spark, "unified"))
+
+
+def compare_feeds(events: DataFrame) -> DataFrame:
+    """Per race in ``all_events``: the events of each feed, and the feeds that sent none.
+
+    ``fans`` are distinct across feeds. ``shared_fans`` appear in more than one, and so would be
+    counted twice by adding up the feeds' own audiences.
+    """
+    counts = [f"{feed}_events" for feed in FEEDS]
+    per_fan = events.groupBy("race", "fan_id").agg(
+        *(F.count_if(F.col("feed") == feed).alias(name) for feed, name in zip(FEEDS, counts))
+    )
+    in_several = sum(map(F.sign, counts)) > 1
+    silent = (F.when(F.col(name) == 0, feed) for feed, name in zip(FEEDS, counts))
+    races = per_fan.groupBy("race").agg(
+        *totals(*counts),
+        F.count("fan_id").alias("fans"),
+        F.count_if(known("fan_id") & in_several).alias("shared_fans"),
+    )
+    return races.withColumn("missing_feeds", F.concat_ws(",", *silent))
+
+
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``compare_feeds`` for the three feeds, to find deliveries that never came."""
+    return compare_feeds(all_events(*read_tables(spark, data_dir, *FEEDS.values())))

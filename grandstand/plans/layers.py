@@ -42,7 +42,6 @@ from grandstand.schemas import (
     COUNTRY_COLUMNS,
     COUNTRY_KEYS,
     EVENT_KEYS,
-    EXCLUDED_DEVICE,
     LOCATION_COLUMNS,
     LOCATION_KEY,
 )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.json_text import json_type
+from grandstand.functions.text import is_blank
 from grandstand.operators.counters import BAD_CSV_WIDTH, INVALID_JSON, OTHER_DEVICE, count_rows
-from grandstand.operators.groups import fingerprint
+from grandstand.operators.groups import fingerprint, with_group_summary, with_share
 from grandstand.operators.joins import lookup_join
 from grandstand.operators.records import (
     csv_width,
@@ -159,6 +160,33 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copied_files(read_table(spark, data_dir, "fan_lines"))
 
 
+def trace_repeated_lines(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The files that have ``min_share`` or more of their non-blank lines from one earlier file.
+
+    Unlike ``find_copied_files`` this catches a copy that was cut short or added to. A line belongs
+    to the file that delivered it first, ties going to the least name, so no two files are compared.
+    """
+    occurrences = (
+        lines.where(~is_blank("line_text"))
+        .groupBy(F.unhex(F.sha2("line_text", 256)).alias("digest"), "file_name")
+        .agg(F.count("*").alias("lines"), F.min("delivered_at").alias("delivered_at"))
+        .withColumn("delivery", F.struct("delivered_at", "file_name"))
+    )
+    origins = (
+        with_group_summary(occurrences, "digest", "delivery")
+        .groupBy("file_name", F.col("least.file_name").alias("earlier_file"))
+        .agg(F.sum("lines").alias("repeated_lines"))
+    )
+    return with_share(origins, "file_name", "earlier_file", "repeated_lines").where(
+        (F.col("earlier_file") != F.col("file_name")) & (F.col("share") >= min_share)
+    )
+
+
+def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trace_repeated_lines`` in the JSON feed: files that were sent again, whole or in part."""
+    return trace_repeated_lines(read_table(spark, data_dir, "fan_lines"))
+
+
 def _files_unlike_original(lines: DataFrame, claims: DataFrame) -> DataFrame:
     either = F.explode(F.array("file_name", "original_file")).alias("file_name")
     involved = claims.select(either, "original_file").distinct()

@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.columns import total
 from grandstand.functions.times import day_of, midnight, week_of
+from grandstand.operators.groups import top_per_group
 from grandstand.operators.joins import lookup_join
 from grandstand.plans import layers
-from grandstand.plans.events import clean, country_lookup, known, timed, with_location, with_time
+from grandstand.plans.events import (
+    REPORT_ORDER,
+    VIEW_KEY,
+    clean,
+    country_lookup,
+    known,
+    view_reports,
+    with_location,
+    with_time,
+)
 from grandstand.schemas import LOCATION_TYPE
 from grandstand.sources import files
 from grandstand.sources.lines import list_files, read_lines
@@ -19,18 +29,6 @@ from grandstand.sources.stored import AppendTable, SnapshotTable
 from grandstand.sources.tables import read_table, read_tables
 from grandstand.sources.workspace import new_folder
 
-VIEW_KEY = ("fan_id", "race", "event_at")
-
-# Which report of a view wins: the greatest in this order, with null lowest.
-_PRECEDENCE = (
-    "delivered_at",
-    "seconds_watched",
-    "merchandising_clicked",
-    "prediction_clicked",
-    "device_type",
-    "viewer_country",
-)
-
 _VIEW_COLUMNS = """
     fan_id string, race string, event_at timestamp_ntz, viewer_country string, device_type string,
     seconds_watched long, prediction_clicked boolean, merchandising_clicked boolean,
@@ -127,13 +125,12 @@ def upsert_views(table: SnapshotTable, events: DataFrame) -> None:
     The winner among reports depends on their values alone, so batches can come in any order and
     any number of times.
     """
-    reports = timed(clean(events.where(known("fan_id", "race_id"))))
-    reports = reports.withColumn("event_week", week_of("event_at")).select(table.schema.names)
-    weeks = reports.select(F.collect_set(F.unix_date("event_week"))).first()[0]
-    rivals = table.read().where(F.unix_date("event_week").isin(weeks)).unionByName(reports)
-    key = ["event_week", *VIEW_KEY]
-    winners = rivals.groupBy(key).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
-    table.replace(winners.select(*key, "winner.*"))
+    rivals = view_reports(events).withColumn("event_week", week_of("event_at")).to(table.schema)
+    if table.commits():
+        weeks = rivals.select(F.collect_set(F.unix_date("event_week"))).first()[0]
+        rivals = rivals.unionByName(table.read().where(F.unix_date("event_week").isin(weeks)))
+    precedence = [F.desc_nulls_last(name) for name in REPORT_ORDER]
+    table.replace(top_per_group(rivals, ["event_week", *VIEW_KEY], precedence, 1))
 
 
 def upsert_event_corrections(

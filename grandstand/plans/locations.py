@@ -55,6 +55,25 @@ def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_as_of(*tables)
 
 
+def usual_countries(events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The matched ``country_key`` on most cleaned events of each fan who also has unmatched ones.
+
+    Ties go to the least key. Fans whose names all match need no guess and are left out.
+    """
+    counts = clean(events.where(known("fan_id"))).groupBy("fan_id", "country_key").count()
+    return (
+        lookup_join(counts, lookup, ["country_key"])
+        .withColumn("matched_key", F.when(known("location"), F.col("country_key")))
+        .groupBy("fan_id")
+        .agg(
+            commonest("matched_key", "count").alias("country_key"),
+            F.bool_or(~known("location")).alias("misses"),
+        )
+        .where(F.col("misses") & known("country_key"))
+        .drop("misses")
+    )
+
+
 def locate_by_habit(events: DataFrame, countries: DataFrame) -> DataFrame:
     """Each cleaned event with its own country or, if that misses, its fan's usual one.
 
@@ -64,14 +83,9 @@ def locate_by_habit(events: DataFrame, countries: DataFrame) -> DataFrame:
     lookup = country_lookup(countries, ["country", "continent"])
     located = lookup_join(clean(events).select(*_VIEW, "country_key"), lookup, ["country_key"])
     reported, missed = located.where(known("location")), located.where(~known("location"))
-    usual = materialize(
-        reported.where(known("fan_id"))
-        .groupBy("fan_id", F.struct("country_key", "location").alias("place"))
-        .count()
-        .groupBy("fan_id")
-        .agg(commonest("place", "count")["location"].alias("location"))
-    )
-    inferred = lookup_join(missed.select(*_VIEW), usual, ["fan_id"])
+    usual = materialize(usual_countries(events, lookup))
+    guessed = lookup_join(missed.select(*_VIEW), usual, ["fan_id"])
+    inferred = lookup_join(guessed, lookup, ["country_key"])
     origin = F.when(known("location"), "inferred").otherwise("none")
     return reported.select(*_VIEW, F.lit("reported").alias("origin"), "location.*").unionByName(
         inferred.select(*_VIEW, origin.alias("origin"), "location.*")

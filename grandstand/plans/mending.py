@@ -14,6 +14,7 @@ from grandstand.operators.groups import commonest
 from grandstand.operators.joins import lookup_join
 from grandstand.plans.countries import missed_names
 from grandstand.plans.events import clean, country_lookup, known, with_time
+from grandstand.plans.locations import usual_countries
 from grandstand.sources.tables import read_table, read_tables
 from grandstand.sources.workspace import materialize
 
@@ -79,6 +80,37 @@ def enrich_misspelled_countries(spark: SparkSession, data_dir: str) -> DataFrame
     return locate_misspelled(*read_tables(spark, data_dir, "fan_events", "countries"))
 
 
+def aliases_by_habit(
+    events: DataFrame, countries: DataFrame, min_fans: int = 2, min_agreement: float = 0.5
+) -> DataFrame:
+    """The names that miss the lookup, each with the ``likely_key`` that its fans otherwise report.
+
+    This resolves codes and translations, which no spelling check can. Each of the ``fans`` who use
+    a name and have a usual country gets one vote, and ``agreement`` is the winner's share of those.
+    """
+    lookup = country_lookup(countries, ["country"])
+    named = clean(events).where(known("fan_id") & (F.col("country_key") != ""))
+    missed = lookup_join(named, lookup, ["country_key"], "left_anti")
+    usual = materialize(usual_countries(events, lookup)).toDF("fan_id", "usual_key")
+    return (
+        lookup_join(missed.select("fan_id", "country_key").distinct(), usual, ["fan_id"], "inner")
+        .groupBy("country_key", "usual_key")
+        .count()
+        .groupBy("country_key")
+        .agg(
+            commonest("usual_key", "count").alias("likely_key"),
+            F.sum("count").alias("fans"),
+            (F.max("count") / F.sum("count")).alias("agreement"),
+        )
+        .where((F.col("fans") >= min_fans) & (F.col("agreement") > min_agreement))
+    )
+
+
+def learn_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``aliases_by_habit`` of the typed feed."""
+    return aliases_by_habit(*read_tables(spark, data_dir, "fan_events", "countries"))
+
+
 def variant_ids(events: DataFrame) -> DataFrame:
     """The fan IDs that differ only in case or white space from a commoner ``usual_fan_id``.
 

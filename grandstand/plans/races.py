@@ -8,7 +8,7 @@ from grandstand.functions.text import standard_id, trim
 from grandstand.functions.times import HOUR, from_seconds, slot, to_seconds
 from grandstand.operators.groups import with_previous, with_running_total, with_share
 from grandstand.operators.intervals import peak_overlap
-from grandstand.plans.events import clean, is_excluded, known, timed, totals, view_intervals
+from grandstand.plans.events import clean, is_excluded, known, totals, view_intervals, view_reports
 from grandstand.sources.tables import read_table
 
 PERCENTILES = (25, 50, 90, 99)
@@ -117,7 +117,7 @@ def funnels(events: DataFrame) -> DataFrame:
     """
     event_at = F.col("event_at")
     fans = (
-        timed(clean(events.where(known("race_id", "fan_id"))))
+        view_reports(events)
         .groupBy("race", "fan_id")
         .agg(
             F.min(F.when(F.col("prediction_clicked"), event_at)).alias("first_prediction"),
@@ -142,7 +142,7 @@ def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_moves(events: DataFrame) -> DataFrame:
     """How often a fan's next view of the same race is on which device, the same one included."""
     views = (
-        timed(clean(events.where(known("race_id", "fan_id"))))
+        view_reports(events)
         .withColumns({"second": to_seconds("event_at"), "device": trim("device_type")})
         .where(F.col("device") != "")
         .select("fan_id", "race", "second", "device")

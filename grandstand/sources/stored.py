@@ -17,10 +17,6 @@ from pyspark.sql.types import StructType
 from grandstand.operators.joins import lookup_join
 from grandstand.sources import files
 
-# Input of up to this size takes so few tasks that each can write a file for every partition.
-_DIRECT_WRITE_BYTES = 256 * 2**20
-_DIRECT_WRITE_FILES = 512
-
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
@@ -39,18 +35,12 @@ class _Table:
 
     def _commit(self, rows: DataFrame, number: int, kind: str = "rows") -> None:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
-        if self.partition and not self._has_small_input(rows):
+        if self.partition:
             # Brings each small partition into one file, and splits a hot one over many tasks.
             rows = rows.hint("rebalance", self.partition)
         rows.write.parquet(self.folder / f"_data/{name}", partitionBy=self.partition)
         self.folder.touch(f"_commits/{name}")
 
-    def _has_small_input(self, rows: DataFrame) -> bool:
-        paths = rows.inputFiles()
-        if not 0 < len(paths) <= _DIRECT_WRITE_FILES:
-            return False
-        return files.total_size(self.spark, paths) <= _DIRECT_WRITE_BYTES
-
     def _scan(self, names: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         paths = [files.literal(self.folder / name) for name in names]
         return self.spark.read.schema(schema).options(**options).parquet(*paths)

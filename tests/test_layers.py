@@ -160,3 +160,15 @@ def test_the_command_line_runs_a_report(spark, awkward_dir, tmp_path):
     assert "conversion_rate" in spark.read.parquet(result).columns
     with pytest.raises(SystemExit):
         cli.main(["run", "plans.races.nothing", "--data-dir", awkward_dir])
+
+
+def test_the_command_line_compares_a_layer_with_other_output(spark, written, tmp_path):
+    dataset = layers.CLEANED_EVENTS
+    records = [json.loads(line) for line in shard_lines(written[dataset], dataset.prefix)]
+    ours, theirs = f"{written[dataset]}/*.jsonl", tmp_path / "theirs.jsonl"
+    lines = [json.dumps(record, sort_keys=True) for record in reversed(records)]
+    theirs.write_text("\n".join(lines))
+    cli.main(["compare", ours, str(theirs)])
+    theirs.write_text("\n".join(lines[1:]))
+    with pytest.raises(SystemExit, match="1 records differ"):
+        cli.main(["compare", ours, str(theirs)])

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from grandstand.functions.csv_text import csv_fields
 from grandstand.functions.json_text import RecordLayout
 from grandstand.operators import records
+from grandstand.operators.difference import differing_records
 from grandstand.plans import feeds
 from grandstand.schemas import EVENT_KEYS
 from grandstand.sources.lines import read_lines
@@ -124,6 +125,21 @@ def test_a_layout_needs_a_key():
         RecordLayout(())
 
 
+def test_records_differ_by_content_and_number_only(spark):
+    old = ['{"a": 1.50, "b": {"y": "\\u00e9", "x": null}}', "{}", "{}", '{"a":null}', '{"a":[1,2]}']
+    new = ['{"b":{"x":null,"y":"é"},"a":1.5}', "{}", "{} junk", '{"a":[2,1]}']
+    assert_same_rows(
+        differing_records(lines(spark, old), lines(spark, new)).collect(),
+        [
+            ("{}", 2, 1),
+            ("{} junk", 0, 1),
+            ('{"a":null}', 1, 0),
+            ('{"a":[1,2]}', 1, 0),
+            ('{"a":[2,1]}', 0, 1),
+        ],
+    )
+
+
 def test_every_short_csv_line_splits_as_in_python(spark):
     texts = ["".join(letters) for n in range(8) for letters in product('a,"\\', repeat=n)]
     texts += [' "a,b", c ', '"é\u2028,"\x85,']
