@@ -1,12 +1,12 @@
 """The command line: ``python -m grandstand COMMAND``, or the same through ``spark-submit``."""
 
 import argparse
-import importlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grandstand import catalogue
 from grandstand.operators.difference import differing_records
 from grandstand.plans import layers
 from grandstand.plans.loads import FileLoader
@@ -20,7 +20,10 @@ _DEFAULT_FOLDERS = layers.usual_folders("output")
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.command is _run_job and options.work_dir and not catalogue.takes_folder(options.job):
+        parser.error(f"{options.job.__name__} keeps nothing, so it takes no --work-dir")
     options.command(build_session(options.master), options)
 
 
@@ -63,8 +66,14 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--result-dir", help="save the differences here instead of showing some")
     compare.set_defaults(command=_compare)
 
-    run = commands.add_parser("run", help="run a job or report on a folder of Parquet tables")
-    run.add_argument("job", type=_job, help="such as plans.races.click_funnel")
+    jobs = (f"  {name}\n    {catalogue.summary(job)}" for name, job in catalogue.all_jobs().items())
+    run = commands.add_parser(
+        "run",
+        help="run a job or report on a folder of Parquet tables",
+        epilog="\n".join(["jobs:", *jobs]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    run.add_argument("job", type=_job, help="one of those below, with or without its module")
     run.add_argument("--data-dir", required=True)
     run.add_argument("--work-dir", help="for a job that keeps tables or models: where it does")
     run.add_argument("--result-dir", help="save the result here as Parquet instead of showing it")
@@ -123,9 +132,8 @@ def _countries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return materialize(layers.country_rows(read_numbered_lines(spark, options.countries)))
 
 
-def _job(name: str) -> Callable[..., DataFrame]:
-    module, _, function = name.rpartition(".")
-    try:
-        return getattr(importlib.import_module(f"grandstand.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no job {name!r}") from error
+def _job(name: str) -> catalogue.Job:
+    for full_name, job in catalogue.all_jobs().items():
+        if name in (full_name, job.__name__):
+            return job
+    raise argparse.ArgumentTypeError(f"there is no job {name!r}")

@@ -71,7 +71,7 @@ def fan_churn_model(
     train_at: date = date(2026, 4, 27),
     score_at: date = date(2026, 5, 25),
 ) -> DataFrame:
-    """Learn from the fans active at one cut-off and score those active at a later one."""
+    """Each active fan's chance of staying away for four weeks, learned at an earlier cut-off."""
     if (score_at - train_at).days < PERIOD_DAYS:
         raise ValueError("the outcomes learned from must be known by the scoring cut-off")
     activity = materialize(daily_activity(read_table(spark, data_dir, "fan_events")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grandstand.operators.groups import top_per_group, with_running_total
 from grandstand.operators.joins import lookup_join
 from grandstand.operators.overlap import most_alike
+from grandstand.operators.skew import is_hot, shuffle_tasks
 from grandstand.plans.events import first_visits
 from grandstand.sources.tables import read_table
 from grandstand.sources.workspace import materialize
@@ -31,37 +32,47 @@ def recommend(watched: DataFrame, count: int = 5, neighbours: int = 10) -> DataF
     """
     watched = materialize(watched.select("race", "fan_id"))
     alike = most_alike(watched.toDF("name", "member"), neighbours)
-    alike = alike.select("name", "other", "similarity").toDF("race", "other", "score")
-    votes = lookup_join(watched, materialize(alike), ["race"], "inner")
-    candidates = (
-        votes.select("fan_id", F.col("other").alias("race"), "score")
-        .unionByName(_popular_races(watched, count))
-        .unionByName(watched.withColumn("score", F.lit(float("-inf"))))
-        .groupBy("fan_id", "race")
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score") > 0)
+    alike = materialize(alike.select("name", "other", "similarity").toDF("race", "other", "score"))
+    chart = materialize(_chart(watched))
+    # Once a fan's races are in one task, their votes, ten times as many, need no shuffle. Only the
+    # fans with too many races for that are left spread out.
+    hot = is_hot(watched, ["fan_id"])
+    gathered = watched.where(~hot).repartition(shuffle_tasks(watched.sparkSession), "fan_id")
+    return _best_races(gathered, alike, chart, count).unionByName(
+        _best_races(watched.where(hot), alike, chart, count)
     )
-    best = top_per_group(candidates, ["fan_id"], [F.desc("score"), F.asc("race")], count)
-    return best.select("fan_id", "place", "race", "score")
 
 
 def race_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five races for each fan of the typed feed, learned without the pairs of ``hold_out``.
+    """Five race replays to suggest to each fan, learned from who watched what.
 
-    How many of those pairs the lists find is the measure of their quality.
+    The pairs of ``hold_out`` are not learned from; how many the lists find measures their quality.
     """
     visits = materialize(first_visits(read_table(spark, data_dir, "fan_events")))
     return recommend(visits.join(hold_out(visits), ["fan_id", "race"], "left_anti"))
 
 
-def _popular_races(watched: DataFrame, count: int) -> DataFrame:
-    """For each fan, so many of the most watched races that ``count`` must be new to them."""
+def _chart(watched: DataFrame) -> DataFrame:
+    """Each ``race`` with its ``rank`` by number of fans, from 1."""
     audiences = watched.groupBy("race").agg((-F.count("*")).alias("rarity"), F.lit(1).alias("one"))
     ordered = audiences.withColumn("order", F.struct("rarity", "race"))
     ranked = with_running_total(ordered, [], "order", F.col("rarity"), "one")
-    chart = materialize(ranked.select("race", F.col("running").alias("rank")))
+    return ranked.select("race", F.col("running").alias("rank"))
+
+
+def _best_races(watched: DataFrame, alike: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    votes = lookup_join(watched, alike, ["race"], "inner")
+    # So many of the most watched races that ``count`` of them must be new to the fan.
     ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
     wanted = watched.groupBy("fan_id").count().select("fan_id", ranks)
-    return lookup_join(wanted, chart, ["rank"], "inner").select(
-        "fan_id", "race", (_POPULARITY_SCORE / F.col("rank")).alias("score")
+    popular = lookup_join(wanted, chart, ["rank"], "inner")
+    candidates = (
+        votes.select("fan_id", F.col("other").alias("race"), "score")
+        .union(popular.select("fan_id", "race", _POPULARITY_SCORE / F.col("rank")))
+        .union(watched.select("fan_id", "race", F.lit(float("-inf"))))
+        .groupBy("fan_id", "race")
+        .agg(F.sum("score").alias("score"))
+        .where(F.col("score") > 0)
     )
+    best = top_per_group(candidates, ["fan_id"], [F.desc("score"), F.asc("race")], count)
+    return best.select("fan_id", "place", "race", "score")

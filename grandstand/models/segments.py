@@ -50,5 +50,5 @@ def segment_fans(events: DataFrame, segments: int = 4) -> DataFrame:
 
 
 def fan_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``segment_fans`` of the typed feed into four segments."""
+    """Four clusters of fans by how long they watch and what they click, to address each its way."""
     return segment_fans(read_table(spark, data_dir, "fan_events"))

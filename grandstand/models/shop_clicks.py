@@ -52,7 +52,7 @@ def merch_click_model(
     model_dir: str | None = None,
     cutoff: date = date(2026, 5, 25),
 ) -> DataFrame:
-    """Learn from the typed feed before the cut-off and score its views from then on."""
+    """The chance of a shop click for each view from the cut-off on, learned from earlier ones."""
     events, countries = read_tables(spark, data_dir, "fan_events", "countries")
     views = describe_views(timed(clean(events.where(known("merchandising_clicked")))), countries)
     earlier = F.col("event_at") < midnight(cutoff)

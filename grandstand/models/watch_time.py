@@ -33,7 +33,7 @@ def watch_time_model(
     model_dir: str | None = None,
     cutoff: date = date(2026, 5, 25),
 ) -> DataFrame:
-    """Learn from the typed feed before the cut-off and score its views from then on."""
+    """The expected length of each view from the cut-off on, learned from earlier ones."""
     events = read_table(spark, data_dir, "fan_events")
     views = timed(clean(events.where(F.col("seconds_watched").between(SHORTEST, LONGEST))))
     earlier = F.col("event_at") < midnight(cutoff)

@@ -38,14 +38,19 @@ def frequent_values(df: DataFrame, value: Column, one_in: int) -> list:
     return values.freqItems(["value"], 1 / one_in).first()[0]
 
 
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for few keys, among them all with over one task's share of rows."""
+    key = F.xxhash64(*(column(name).cast(rows.schema[name].dataType) for name in keys))
+    one_in = min(shuffle_tasks(rows.sparkSession), _MAX_HOT_KEYS)
+    return key.isin(frequent_values(rows, key, one_in))
+
+
 def salt_for(rows: DataFrame, keys: Sequence[str]) -> Salt:
     """The salt for each key that has more than one task's share of ``rows``."""
     if rows.isStreaming:
         salts, hot = _STREAM_SALTS, F.lit(True)
     else:
-        salts = shuffle_tasks(rows.sparkSession)
-        key = F.xxhash64(*(column(name).cast(rows.schema[name].dataType) for name in keys))
-        hot = key.isin(frequent_values(rows, key, min(salts, _MAX_HOT_KEYS)))
+        salts, hot = shuffle_tasks(rows.sparkSession), is_hot(rows, keys)
     # Salting by the task that holds a row parts identical rows too, and is the same on a rerun.
     of_row = F.when(hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
     return Salt(of_row, F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))

@@ -43,7 +43,7 @@ def missed_names(events: DataFrame, countries: DataFrame, max_edits: int = 2) ->
 
 
 def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``missed_names`` of the typed feed."""
+    """Country names that miss the lookup, with audience and nearest name, to pick what to fix."""
     return missed_names(*read_tables(spark, data_dir, "fan_events", "countries"))
 
 
@@ -66,7 +66,7 @@ def conflicting_keys(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def country_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``conflicting_keys`` of the stored country table."""
+    """Countries whose repeated rows disagree, and how many events depend on the winning row."""
     return conflicting_keys(*read_tables(spark, data_dir, "fan_events", "countries"))
 
 
@@ -105,7 +105,10 @@ def merge_edition(table: SnapshotTable, lines: DataFrame) -> int:
 def merge_country_edition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the CSV edition into the stored lookup, which starts as the country table."""
+    """Upsert a new CSV edition into the stored lookup, and return what became of each country.
+
+    The stored lookup starts as the country table.
+    """
     countries, lines = read_tables(spark, data_dir, "countries", "country_lines")
     table = lookup_table(spark, output_dir or new_folder(spark, "lookup"))
     if not table.commits():
@@ -151,7 +154,7 @@ def country_versions(countries: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``country_versions`` of the country table and its revisions."""
+    """Every version of each country with its period, to see what was true at any time."""
     return country_versions(*read_tables(spark, data_dir, "countries", "country_revisions"))
 
 

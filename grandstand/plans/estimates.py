@@ -52,7 +52,7 @@ def unique_fans(sketches: DataFrame) -> DataFrame:
 def approx_unique_fans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store ``weekly_fan_sketches`` of the typed feed and answer ``unique_fans`` from them."""
+    """Unique fans by continent and week, from stored sketches that merge into longer periods."""
     sketches = weekly_fan_sketches(*read_tables(spark, data_dir, "fan_events", "countries"))
     return unique_fans(save(sketches, output_dir or new_folder(spark, "fan-sketches")))
 
@@ -75,7 +75,7 @@ def length_quantiles(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def approx_watch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``length_quantiles`` of the typed feed."""
+    """Typical and long view lengths per continent and device, without sorting the views."""
     return length_quantiles(*read_tables(spark, data_dir, "fan_events", "countries"))
 
 
@@ -100,5 +100,5 @@ def heavy_fans(events: DataFrame, one_in: int = 500) -> DataFrame:
 
 
 def approx_heavy_fans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``heavy_fans`` of the typed feed: shared or automated accounts."""
+    """Accounts with an outsized share of all events, which are likely shared or automated."""
     return heavy_fans(read_table(spark, data_dir, "fan_events"))

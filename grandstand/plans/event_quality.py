@@ -35,7 +35,7 @@ def profile_fields(events: DataFrame) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``profile_fields`` of the typed feed."""
+    """Nulls, blanks and spread of each event field, as a first look at a feed before cleaning."""
     return profile_fields(read_table(spark, data_dir, "fan_events"))
 
 
@@ -64,7 +64,7 @@ def separate_invalid_events(events: DataFrame, output_dir: str) -> tuple[DataFra
 
 
 def validate_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply ``separate_invalid_events`` to the typed feed and return the failing rows."""
+    """Write sound and faulty events to separate tables; return the faulty with their faults."""
     events = read_table(spark, data_dir, "fan_events")
     return separate_invalid_events(events, output_dir or new_folder(spark, "validated"))[1]
 
@@ -88,7 +88,7 @@ def merged_race_names(events: DataFrame) -> DataFrame:
 
 
 def race_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merged_race_names`` in the typed feed."""
+    """Race names that the lossy ID rule merges, and so may mix two races in every report."""
     return merged_race_names(read_table(spark, data_dir, "fan_events"))
 
 
@@ -111,7 +111,7 @@ def daily_lateness(events: DataFrame) -> DataFrame:
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``daily_lateness`` of the typed feed."""
+    """How late each day's deliveries are, to decide how long reports must stay open."""
     return daily_lateness(read_table(spark, data_dir, "fan_events"))
 
 
@@ -148,5 +148,5 @@ def restatements(events: DataFrame) -> DataFrame:
 
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``restatements`` of the typed feed: how much a report made on race day would be off."""
+    """How far later corrections move the figures of each race, and when these settle."""
     return restatements(read_table(spark, data_dir, "fan_events"))

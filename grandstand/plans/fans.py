@@ -39,7 +39,7 @@ def profile_fans(events: DataFrame) -> DataFrame:
 
 
 def fan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``profile_fans`` of the typed feed."""
+    """Each fan's activity, clicks and usual device in one row, for support and marketing."""
     return profile_fans(read_table(spark, data_dir, "fan_events"))
 
 
@@ -52,7 +52,7 @@ def covered_time(events: DataFrame) -> DataFrame:
 
 
 def net_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``covered_time`` of the typed feed."""
+    """Watch time per fan and race that repeated reports and second screens do not inflate."""
     return covered_time(read_table(spark, data_dir, "fan_events"))
 
 
@@ -75,7 +75,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``weekly_retention`` of the typed feed."""
+    """How many of each week's new fans come back in each later week."""
     return weekly_retention(read_table(spark, data_dir, "fan_events"))
 
 
@@ -108,5 +108,5 @@ def active_fans(events: DataFrame) -> DataFrame:
 
 
 def rolling_active_fans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``active_fans`` of the typed feed."""
+    """Exact daily, weekly and four-weekly active fans, to follow the growth of the audience."""
     return active_fans(read_table(spark, data_dir, "fan_events"))

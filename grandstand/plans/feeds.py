@@ -106,7 +106,7 @@ def collapse_copies(events: DataFrame) -> DataFrame:
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``collapse_copies`` of the typed feed."""
+    """Each cleaned event once, so that a delivery that was repeated is not counted twice."""
     return collapse_copies(read_table(spark, data_dir, "fan_events"))
 
 
@@ -150,7 +150,7 @@ def combine_feeds(
 
 
 def unify_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``combine_feeds`` as a new Parquet table and return it."""
+    """Write the JSON, CSV and typed feeds as one cleaned and located table, and return it."""
     tables = read_tables(spark, data_dir, *FEEDS.values(), "countries")
     return save(combine_feeds(*tables), output_dir or new_folder(spark, "unified"))
 
@@ -176,5 +176,5 @@ def compare_feeds(events: DataFrame) -> DataFrame:
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``compare_feeds`` for the three feeds, to find deliveries that never came."""
+    """What each feed reports of each race, to find deliveries that never came."""
     return compare_feeds(all_events(*read_tables(spark, data_dir, *FEEDS.values())))

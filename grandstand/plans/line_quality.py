@@ -63,7 +63,7 @@ def layer_counters(event_lines: DataFrame, country_lines: DataFrame) -> DataFram
 
 
 def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``layer_counters`` of the JSON feed and the country files."""
+    """How many JSON lines, country rows and Other devices the layer job would drop."""
     return layer_counters(*read_tables(spark, data_dir, "fan_lines", "country_lines"))
 
 
@@ -96,7 +96,7 @@ def reconcile_files(event_lines: DataFrame, country_lines: DataFrame) -> DataFra
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``reconcile_files`` for the JSON feed."""
+    """What becomes of the lines of each event file, to show that none goes missing."""
     return reconcile_files(*read_tables(spark, data_dir, "fan_lines", "country_lines"))
 
 
@@ -127,7 +127,7 @@ def key_types(lines: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``key_types`` of the JSON feed."""
+    """The keys and value types that really arrive and since when, to notice changed senders."""
     return key_types(read_table(spark, data_dir, "fan_lines"))
 
 
@@ -156,7 +156,7 @@ def find_copied_files(lines: DataFrame) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``find_copied_files`` in the JSON feed."""
+    """Event files that came again under another name and would be counted twice."""
     return find_copied_files(read_table(spark, data_dir, "fan_lines"))
 
 
@@ -183,7 +183,7 @@ def trace_repeated_lines(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
 
 
 def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``trace_repeated_lines`` in the JSON feed: files that were sent again, whole or in part."""
+    """Event files that mostly repeat an earlier one, though perhaps cut short or added to."""
     return trace_repeated_lines(read_table(spark, data_dir, "fan_lines"))
 
 

@@ -95,9 +95,10 @@ def incremental_file_load(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (date(2026, 4, 27),),
 ) -> DataFrame:
-    """Load the JSON feed's files as they stood at each cut-off, then all; return the ledger.
+    """Add only new files to the enriched layer, load by load, and return the ledger of them.
 
-    A last load confirms that nothing is left.
+    A load sees the files as they stood at each cut-off, the next sees all, and a last one confirms
+    that nothing is left.
     """
     lines, country_lines = read_tables(spark, data_dir, "fan_lines", "country_lines")
     output_dir = output_dir or new_folder(spark, "layers")
@@ -139,7 +140,10 @@ def upsert_event_corrections(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (date(2026, 4, 21),),
 ) -> DataFrame:
-    """Upsert the typed feed, one batch per delivery period, and return the final table."""
+    """Keep the latest report of each view as corrections arrive, and return the table.
+
+    The cut-offs divide the deliveries into batches.
+    """
     table = view_table(spark, output_dir or new_folder(spark, "views"))
     for batch in _delivery_periods(read_table(spark, data_dir, "fan_events"), cutoffs):
         upsert_views(table, batch)
@@ -165,9 +169,9 @@ def publish_daily_partitions(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (date(2026, 4, 21),),
 ) -> DataFrame:
-    """Publish the typed feed, one load per delivery period, and return totals per event date.
+    """Publish enriched events by date, folding late rows into their dates; return daily totals.
 
-    ``added_events`` counts the rows that came after the first load.
+    The cut-offs divide the deliveries into loads. ``added_events`` came after the first load.
     """
     events, countries = read_tables(spark, data_dir, "fan_events", "countries")
     table = daily_table(spark, output_dir or new_folder(spark, "daily"))

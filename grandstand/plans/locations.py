@@ -50,7 +50,7 @@ def locate_as_of(events: DataFrame, countries: DataFrame, revisions: DataFrame)
 
 
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``locate_as_of`` for the typed feed."""
+    """Each event with the location in force at its time, so that revisions leave the past alone."""
     tables = read_tables(spark, data_dir, "fan_events", "countries", "country_revisions")
     return locate_as_of(*tables)
 
@@ -93,7 +93,7 @@ def locate_by_habit(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def backfill_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``locate_by_habit`` for the typed feed."""
+    """Each event with its country, taking the fan's usual one where the name misses the lookup."""
     return locate_by_habit(*read_tables(spark, data_dir, "fan_events", "countries"))
 
 
@@ -118,7 +118,10 @@ def relocate(table: KeyedTable, changes: DataFrame) -> DataFrame:
 def reenrich_changed_countries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the typed feed with its old locations, apply the CSV edition, return what changed."""
+    """Correct the stored events whose location a new country edition changes, and return them.
+
+    An empty table is first filled with the typed feed and its old locations.
+    """
     events, countries, lines = read_tables(
         spark, data_dir, "fan_events", "countries", "country_lines"
     )

@@ -51,7 +51,7 @@ def engagement_by_place(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def geo_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``engagement_by_place`` of the typed feed."""
+    """Fans, watch time and clicks per country, with continent subtotals and a grand total."""
     return engagement_by_place(*read_tables(spark, data_dir, *_INPUTS))
 
 
@@ -78,7 +78,7 @@ def device_shares(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def device_mix_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``device_shares`` of the typed feed."""
+    """Device shares per continent, to see where dropping Other devices hides the most viewers."""
     return device_shares(*read_tables(spark, data_dir, *_INPUTS))
 
 
@@ -96,7 +96,7 @@ def leading_countries(events: DataFrame, countries: DataFrame, count: int = 3) -
 
 
 def top_countries_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three ``leading_countries`` of each race in the typed feed."""
+    """The three countries with the most fans of each race, to aim its promotion."""
     return leading_countries(*read_tables(spark, data_dir, *_INPUTS))
 
 
@@ -118,7 +118,7 @@ def leading_fans(events: DataFrame, countries: DataFrame, count: int = 10) -> Da
 
 
 def top_fans_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten ``leading_fans`` of each country in the typed feed."""
+    """The ten fans who watch longest in each country, for loyalty rewards."""
     return leading_fans(*read_tables(spark, data_dir, *_INPUTS))
 
 
@@ -138,7 +138,7 @@ def market_reach(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def audience_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``market_reach`` of the typed feed."""
+    """Each country's fans against its population and wealth, to find markets with room to grow."""
     return market_reach(*read_tables(spark, data_dir, *_INPUTS))
 
 
@@ -165,7 +165,7 @@ def audience_by_language(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def language_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``audience_by_language`` of the typed feed."""
+    """The audience of each official language, to choose the languages of commentary."""
     return audience_by_language(*read_tables(spark, data_dir, *_INPUTS))
 
 
@@ -192,7 +192,7 @@ def weekly_shop_interest(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def weekly_merchandising_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``weekly_shop_interest`` of the typed feed."""
+    """Shop interest week by week per local currency, to choose the currencies of the shop."""
     return weekly_shop_interest(*read_tables(spark, data_dir, *_INPUTS))
 
 
@@ -230,7 +230,7 @@ def indicator_correlations(events: DataFrame, countries: DataFrame) -> DataFrame
 
 
 def demographic_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``indicator_correlations`` of the typed feed."""
+    """How the click rates of countries go with their wealth, size, age and urban share."""
     return indicator_correlations(*read_tables(spark, data_dir, *_INPUTS))
 
 

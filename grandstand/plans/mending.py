@@ -37,7 +37,7 @@ def reread_times(events: DataFrame) -> DataFrame:
     Of all readings, the latest that isn't after the event's delivery is taken, which also settles
     whether day or month comes first. ``layout`` names it. Both are null if there is none.
     """
-    text = trim("event_time")
+    text = F.col("text")
     readings = {
         layout: F.when(text.rlike(pattern), valid_time(F.regexp_replace(text, pattern, rewrite)))
         for layout, (pattern, rewrite) in _TIME_LAYOUTS.items()
@@ -45,7 +45,8 @@ def reread_times(events: DataFrame) -> DataFrame:
     since_1970 = F.when(text.rlike(r"\A[0-9]{10}\z"), to_integer(text)).cast("interval second")
     readings["epoch"] = midnight(date(1970, 1, 1)) + since_1970
 
-    def candidate(layout: str, time: Column) -> Column:
+    def candidate(layout: str) -> Column:
+        time = F.col(layout)
         delay = (F.col("delivered_at") - time).alias("delay")
         reading = F.struct(delay, F.lit(layout).alias("layout"), time.alias("event_at"))
         return F.when(time <= F.col("delivered_at"), reading)
@@ -53,13 +54,15 @@ def reread_times(events: DataFrame) -> DataFrame:
     return (
         with_time(events.where(known("event_time")))
         .where(~known("event_at"))
-        .withColumn("best", F.least(*map(candidate, readings, readings.values())))
+        .withColumn("text", trim("event_time"))
+        .withColumns(readings)
+        .withColumn("best", F.least(*map(candidate, readings)))
         .select("fan_id", "race_id", "event_time", "delivered_at", "best.layout", "best.event_at")
     )
 
 
 def recover_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``reread_times`` of the typed feed."""
+    """Times written in other layouts, read anew, for events that timed reports leave out."""
     return reread_times(read_table(spark, data_dir, "fan_events"))
 
 
@@ -76,7 +79,7 @@ def locate_misspelled(events: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def enrich_misspelled_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``locate_misspelled`` for the typed feed."""
+    """Locations for the events whose country name is only a typo or an accent off."""
     return locate_misspelled(*read_tables(spark, data_dir, "fan_events", "countries"))
 
 
@@ -107,7 +110,7 @@ def aliases_by_habit(
 
 
 def learn_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``aliases_by_habit`` of the typed feed."""
+    """The countries that codes and other unknown names stand for, going by who uses them."""
     return aliases_by_habit(*read_tables(spark, data_dir, "fan_events", "countries"))
 
 
@@ -133,5 +136,5 @@ def variant_ids(events: DataFrame) -> DataFrame:
 
 
 def fan_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``variant_ids`` in the typed feed."""
+    """Fan IDs that are a commoner one in other case or spacing, and so inflate audiences."""
     return variant_ids(read_table(spark, data_dir, "fan_events"))

@@ -28,7 +28,7 @@ def alike_races(events: DataFrame, count: int = 5) -> DataFrame:
 
 
 def race_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five ``alike_races`` of each race in the typed feed, for cross-promotion."""
+    """For each race, the five races with the most similar audience, for cross-promotion."""
     return alike_races(read_table(spark, data_dir, "fan_events"))
 
 
@@ -48,7 +48,7 @@ def rank_gateway_races(events: DataFrame) -> DataFrame:
 
 
 def gateway_race_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``rank_gateway_races`` of the typed feed."""
+    """Races scored by the later audience they lead to, to find those that win fans over."""
     return rank_gateway_races(read_table(spark, data_dir, "fan_events"))
 
 
@@ -76,5 +76,5 @@ def group_linked_accounts(events: DataFrame) -> DataFrame:
 
 
 def linked_fan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``group_linked_accounts`` of the typed feed: accounts that inflate audience figures."""
+    """Groups of accounts that keep reporting the very same views, and so inflate audiences."""
     return group_linked_accounts(read_table(spark, data_dir, "fan_events"))

@@ -43,7 +43,7 @@ def summarize_races(events: DataFrame) -> DataFrame:
 
 
 def race_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``summarize_races`` of the typed feed."""
+    """The scorecard of each race: fans, watch time, clicks, and events lost to cleaning."""
     return summarize_races(read_table(spark, data_dir, "fan_events"))
 
 
@@ -63,7 +63,7 @@ def length_percentiles(events: DataFrame) -> DataFrame:
 
 
 def watch_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``length_percentiles`` of the typed feed."""
+    """Exact percentiles of view length per race, which absurd lengths cannot drag like a mean."""
     return length_percentiles(read_table(spark, data_dir, "fan_events"))
 
 
@@ -91,7 +91,7 @@ def dropoff_curves(events: DataFrame) -> DataFrame:
 
 
 def audience_dropoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``dropoff_curves`` of the typed feed."""
+    """The share of each race's fans who last 10, 20, ... 120 minutes, to see when they leave."""
     return dropoff_curves(read_table(spark, data_dir, "fan_events"))
 
 
@@ -106,7 +106,7 @@ def audience_peaks(events: DataFrame) -> DataFrame:
 
 
 def peak_concurrent_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``audience_peaks`` of the typed feed."""
+    """The most views playing at once in each race, and when, to plan streaming capacity."""
     return audience_peaks(read_table(spark, data_dir, "fan_events"))
 
 
@@ -135,7 +135,7 @@ def funnels(events: DataFrame) -> DataFrame:
 
 
 def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``funnels`` of the typed feed."""
+    """How many fans of each race go from watching to predicting and on to the shop."""
     return funnels(read_table(spark, data_dir, "fan_events"))
 
 
@@ -160,5 +160,5 @@ def device_moves(events: DataFrame) -> DataFrame:
 
 
 def device_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``device_moves`` in the typed feed."""
+    """How fans move between devices during a race, to see which hand-overs matter."""
     return device_moves(read_table(spark, data_dir, "fan_events"))

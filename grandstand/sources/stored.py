@@ -19,11 +19,20 @@ from grandstand.sources import files
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str | None = None,
+        order: str | None = None,
+    ):
+        """Filters on the column ``partition`` skip folders, and on ``order`` Parquet pages."""
         self.spark = spark
         self.folder = files.Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
+        self.order = order
 
     def commits(self) -> dict[int, str]:
         """The number and subfolder of each finished write, in ascending order."""
@@ -38,6 +47,8 @@ class _Table:
         if self.partition:
             # Brings each small partition into one file, and splits a hot one over many tasks.
             rows = rows.hint("rebalance", self.partition)
+        if self.order:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition, self.order]))
         rows.write.parquet(self.folder / f"_data/{name}", partitionBy=self.partition)
         self.folder.touch(f"_commits/{name}")
 
@@ -103,9 +114,15 @@ class KeyedTable(_Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        order: str | None = None,
+        max_changes: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, order=order)
         self.key = list(key)
         self.max_changes = max_changes
         self._stored = StructType([*self.schema]).add("removed", "boolean").add("update_no", "long")

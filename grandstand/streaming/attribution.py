@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.functions.times import HOUR, day_of, slot, to_seconds
-from grandstand.plans.events import clean, known, timed
+from grandstand.plans.events import known, view_reports
 from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import stream_table
 from grandstand.sources.workspace import new_folder
@@ -26,7 +26,7 @@ def click_table(spark: SparkSession, folder: str) -> KeyedTable:
         fan_id string, race string, event_at timestamp_ntz, shopped boolean,
         prediction_at timestamp_ntz, event_date date
     """
-    return KeyedTable(spark, table_path(folder), schema, [*_VIEWER, "event_at"])
+    return KeyedTable(spark, table_path(folder), schema, [*_VIEWER, "event_at"], order="event_date")
 
 
 def attributions(table: KeyedTable) -> DataFrame:
@@ -57,8 +57,7 @@ def start_attribution(
         return table.update(_changed_clicks(clicks), batch_no)
 
     shopped, predicted = F.col("merchandising_clicked"), F.col("prediction_clicked")
-    clicked = events.where(known("fan_id", "race_id") & (shopped | predicted))
-    arriving = timed(clean(clicked)).select(
+    arriving = view_reports(events.where(shopped | predicted)).select(
         *_VIEWER,
         "event_at",
         shopped.eqNullSafe(True).alias("shopped"),
@@ -70,7 +69,7 @@ def start_attribution(
 def stream_click_attribution(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Bring ``click_table`` up to date with the typed feed and return its ``attributions``."""
+    """Catch up with the feed and return the shop clicks that follow a prediction within an hour."""
     folder = folder or new_folder(spark, "attribution-stream")
     events = stream_table(spark, data_dir, "fan_events", bytes_per_batch=None)
     start_attribution(events, folder).awaitTermination()
@@ -98,5 +97,4 @@ def _changed_clicks(clicks: DataFrame) -> DataFrame:
         .withColumn("latest", F.max("prediction_at").over(so_far))
         .where((F.col("ahead") == 0) & changed)
         .withColumns({"prediction_at": credited, "event_date": day_of("event_at")})
-        .sortWithinPartitions("event_date")
     )

@@ -21,7 +21,7 @@ def distinct_event_table(spark: SparkSession, folder: str) -> AppendTable:
         seconds_watched long, prediction_clicked boolean, merchandising_clicked boolean,
         event_date date
     """
-    return AppendTable(spark, table_path(folder), schema)
+    return AppendTable(spark, table_path(folder), schema, order="event_date")
 
 
 def start_dedupe(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -39,7 +39,7 @@ def start_dedupe(events: DataFrame, folder: str, interval: str | None = None) ->
             same_days = reaches_days(with_time(batch), "event_date", "event_date")
             new = _unseen(new, table.read().where(same_days | ~known("event_date")))
         dated = with_time(new).select(*EVENT_IDENTITY, day_of("event_at").alias("event_date"))
-        return table.append(dated.sortWithinPartitions("event_date"), batch_no)
+        return table.append(dated, batch_no)
 
     return start_updates(clean(events).select(*EVENT_IDENTITY), append_new, folder, interval)
 
@@ -47,7 +47,7 @@ def start_dedupe(events: DataFrame, folder: str, interval: str | None = None) ->
 def stream_dedupe_events(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Bring ``distinct_event_table`` up to date with the typed feed and return its events."""
+    """Catch up with the feed and return each cleaned event once, however late its copies came."""
     folder = folder or new_folder(spark, "dedupe-stream")
     events = stream_table(spark, data_dir, "fan_events", bytes_per_batch=None)
     start_dedupe(events, folder).awaitTermination()

@@ -44,7 +44,7 @@ def start_enriched_layer(
 def stream_enriched_events(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Bring the enriched table up to date with the JSON feed and return it as typed events."""
+    """Catch up with the JSON feed and return its cleaned and located events."""
     folder = folder or new_folder(spark, "enriched-stream")
     countries = layers.country_rows(read_table(spark, data_dir, "country_lines"))
     lines = stream_table(spark, data_dir, "fan_lines")
@@ -78,7 +78,7 @@ def start_counters(lines: DataFrame, folder: str, interval: str | None = None) -
 def stream_quality_counters(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Bring ``counter_table`` up to date with the JSON feed and return it."""
+    """Catch up with the JSON feed and return its rejects per day, to spot a failing sender."""
     folder = folder or new_folder(spark, "counter-stream")
     start_counters(stream_table(spark, data_dir, "fan_lines"), folder).awaitTermination()
     return counter_table(spark, folder).read()

@@ -5,7 +5,8 @@ With an ``interval`` such as ``"1 minute"`` it runs until stopped; without one i
 has arrived and ends, which suits a scheduler.
 
 No job sets a watermark. Events come up to weeks late and from clocks that are years off, and none
-may be dropped, so state is kept in RocksDB, where it is not limited by the heap.
+may be dropped. Running totals are therefore kept in RocksDB, where the heap doesn't limit them, and
+jobs that must remember single events look them up in their own table; see ``history``.
 """
 
 from collections.abc import Callable

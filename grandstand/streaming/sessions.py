@@ -21,7 +21,8 @@ def session_table(spark: SparkSession, folder: str) -> KeyedTable:
         fan_id string, session_start timestamp_ntz, last_event_at timestamp_ntz, events long,
         merch_clicks long, first_day date, last_day date
     """
-    return KeyedTable(spark, table_path(folder), schema, ["fan_id", "session_start"])
+    key = ["fan_id", "session_start"]
+    return KeyedTable(spark, table_path(folder), schema, key, order="first_day")
 
 
 def start_sessions(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -46,7 +47,7 @@ def start_sessions(events: DataFrame, folder: str, interval: str | None = None)
 
 
 def stream_fan_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Bring ``session_table`` up to date with the typed feed and return it."""
+    """Catch up with the feed and return each fan's visits, which a pause of over an hour ends."""
     folder = folder or new_folder(spark, "session-stream")
     events = stream_table(spark, data_dir, "fan_events", bytes_per_batch=None)
     start_sessions(events, folder).awaitTermination()
@@ -90,6 +91,4 @@ def _changed_sessions(fragments: DataFrame) -> DataFrame:
         .withColumn("session_start", starts)
         .withColumn("removed", start != F.col("new_start"))
         .withColumns({"first_day": day_of(start), "last_day": day_of("last_event_at")})
-        # Lets later batches skip the Parquet pages of days that they have no events for.
-        .sortWithinPartitions("first_day")
     )

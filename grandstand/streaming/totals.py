@@ -40,7 +40,7 @@ def start_windows(events: DataFrame, folder: str, interval: str | None = None) -
 
 
 def stream_race_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Bring ``window_table`` up to date with the typed feed and return it."""
+    """Catch up with the feed and return engagement in sliding windows, for a live dashboard."""
     folder = folder or new_folder(spark, "window-stream")
     start_windows(stream_table(spark, data_dir, "fan_events"), folder).awaitTermination()
     return window_table(spark, folder).read()
@@ -80,7 +80,7 @@ def start_fan_state(
 
 
 def stream_fan_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Bring ``fan_table`` up to date with the typed feed and return it."""
+    """Catch up with the feed and return each fan's totals and last country, to personalize."""
     folder = folder or new_folder(spark, "fan-stream")
     events = stream_table(spark, data_dir, "fan_events")
     start_fan_state(events, read_table(spark, data_dir, "countries"), folder).awaitTermination()

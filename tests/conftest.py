@@ -29,7 +29,8 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
     }
-    return build_session("local[4]", settings)
+    # As on a cluster, a task that fails is tried again.
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from grandstand import cli
@@ -86,6 +87,24 @@ def test_a_stopped_run_is_put_right_by_the_next(spark, inputs, tmp_path, monkeyp
     assert_complete(layers.usual_folders(str(tmp_path)))
 
 
+def test_tasks_that_fail_midway_are_written_and_counted_once(spark, inputs, tmp_path, monkeypatch):
+    failures = tmp_path / "failures"
+
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            failures.touch()
+            raise ConnectionError
+
+    def read_unreliably(*arguments):
+        lines = read_lines(*arguments)
+        return lines.mapInArrow(fail_at_first, lines.schema)
+
+    monkeypatch.setattr(layers, "read_lines", read_unreliably)
+    assert run(spark, inputs, tmp_path) == COUNTERS and failures.exists()
+    assert_complete(layers.usual_folders(str(tmp_path)))
+
+
 def test_a_lookup_too_large_to_broadcast_works_the_same(spark, inputs, tmp_path, no_broadcasts):
     assert run(spark, inputs, tmp_path, enriched=True) == COUNTERS
     assert_complete(layers.usual_folders(str(tmp_path), layers.ENRICHED_EVENTS))

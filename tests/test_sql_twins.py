@@ -1,13 +1,11 @@
 """Every job that has a SQL twin returns the same rows as the twin."""
 
-import importlib
-import pkgutil
 from importlib import resources
 
 import pytest
 
-from grandstand import plans, streaming
-from grandstand.plans import countries, line_quality, loads, locations, networks
+from grandstand import catalogue, plans, streaming
+from grandstand.plans import countries, line_quality, loads, locations, mending, networks
 from grandstand.plans.twins import twin_sql
 from grandstand.streaming import totals
 from tests.comparing import assert_matches_sql, plan_of
@@ -17,9 +15,7 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPa
 
 
 def twinned_jobs(package):
-    functions = {}
-    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        functions |= vars(importlib.import_module(module.name))
+    functions = {job.__name__: job for job in catalogue.all_jobs().values()}
     twins = (resources.files(package) / "sql").iterdir()
     names = {twin.name.removesuffix(".sql") for twin in twins}
     return [functions[name] for name in sorted(names - {"shared_views"})]
@@ -55,6 +51,7 @@ def test_same_rows_from_a_scalable_plan(spark, request, job, tables):
         countries.unmatched_countries,
         line_quality.resent_files,
         loads.incremental_file_load,
+        mending.learn_country_aliases,
         networks.race_audience_overlap,
         totals.stream_fan_state,
     ]

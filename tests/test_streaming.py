@@ -22,6 +22,11 @@ FEEDS = {
     sessions.stream_fan_sessions: "fan_events",
     attribution.stream_click_attribution: "fan_events",
 }
+COMPARING_WITH_HISTORY = [
+    dedupe.stream_dedupe_events,
+    sessions.stream_fan_sessions,
+    attribution.stream_click_attribution,
+]
 
 
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
@@ -51,6 +56,19 @@ def test_shuffled_arrivals_with_a_stop_in_between(spark, tmp_path, monkeypatch,
     assert_matches_sql(deliver_and_run(2), twin_sql(job), str(tmp_path))
 
 
+@pytest.mark.parametrize("job", COMPARING_WITH_HISTORY, ids=lambda job: job.__name__)
+def test_days_arriving_backwards_in_batches_too_large_to_broadcast(
+    spark, tmp_path, no_broadcasts, job
+):
+    rows = samples.awkward_tables()["fan_events"]
+    before_midnight = [row for row in rows if " 23:" in (row[2] or "")]
+    others = [row for row in rows if row not in before_midnight]
+    for number, batch in enumerate([others, before_midnight, rows[::5]]):
+        samples.write_rows(tmp_path / f"fan_events.parquet/{number}.parquet", "fan_events", batch)
+        result = job(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_matches_sql(result, twin_sql(job), str(tmp_path))
+
+
 def test_a_late_event_joins_two_sessions_of_a_running_stream(spark, tmp_path):
     def deliver(name, *clock_times):
         events = [samples.event(event_time=f"2026-03-02 {time}") for time in clock_times]
