@@ -125,12 +125,15 @@ class RecordLayout:
                 from_end = F.array_position(F.reverse(keys), key).cast("int")
                 return F.get(members, F.size(keys) - from_end)
 
-            def is_last_other(_: Column, at: Column) -> Column:
-                ruled_out = F.concat(known_keys, F.slice(keys, at + 2, F.size(keys)))
-                return ~F.array_contains(ruled_out, keys[at])
+            def others(all_differ: Column) -> Column:
+                def stays(_: Column, at: Column) -> Column:
+                    comes_again = F.array_contains(F.slice(keys, at + 2, F.size(keys)), keys[at])
+                    return ~F.array_contains(known_keys, keys[at]) & (all_differ | ~comes_again)
+
+                return F.filter(members, stays)
 
             known = F.transform(known_keys, lambda key: _without_key(last_member(key)))
-            arranged = F.concat(known, F.filter(members, is_last_other))
+            arranged = F.concat(known, let(F.size(F.array_distinct(keys)) == F.size(keys), others))
             return F.array_join(arranged, _SEPARATOR, null_replacement="")
 
         def compact_members(keys: Column) -> Column:

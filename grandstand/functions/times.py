@@ -19,6 +19,11 @@ def valid_time(text: str | Column) -> Column:
     return F.when(text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
+def written_before(text: str | Column, day: date) -> Column:
+    """Whether a valid time is before a day, judged by its text so that the scan can apply it."""
+    return column(text) < day.isoformat()
+
+
 def midnight(day: date) -> Column:
     """The first instant of a day."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.text import trim
-from grandstand.functions.times import HOUR, midnight
+from grandstand.functions.times import HOUR, written_before
 from grandstand.models.personalized import PersonalizedModel, traits
 from grandstand.plans.events import clean, country_lookup, known, timed, with_location
 from grandstand.schemas import EVENT_COLUMNS
@@ -55,6 +55,6 @@ def merch_click_model(
     """The chance of a shop click for each view from the cut-off on, learned from earlier ones."""
     events, countries = read_tables(spark, data_dir, "fan_events", "countries")
     views = describe_views(timed(clean(events.where(known("merchandising_clicked")))), countries)
-    earlier = F.col("event_at") < midnight(cutoff)
+    earlier = written_before("event_time", cutoff)
     model = train(views.where(earlier), model_dir or new_folder(spark, "shop-click-model"))
     return predict(model, views.where(~earlier)).select(*EVENT_COLUMNS, "click_probability")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.text import trim
-from grandstand.functions.times import HOUR, midnight
+from grandstand.functions.times import HOUR, written_before
 from grandstand.models.personalized import PersonalizedModel, traits
 from grandstand.plans.events import clean, timed
 from grandstand.sources.tables import read_table
@@ -36,7 +36,7 @@ def watch_time_model(
     """The expected length of each view from the cut-off on, learned from earlier ones."""
     events = read_table(spark, data_dir, "fan_events")
     views = timed(clean(events.where(F.col("seconds_watched").between(SHORTEST, LONGEST))))
-    earlier = F.col("event_at") < midnight(cutoff)
+    earlier = written_before("event_time", cutoff)
     model = train(views.where(earlier), model_dir or new_folder(spark, "watch-time-model"))
     return predict(model, views.where(~earlier)).select(
         "fan_id", "race_id", "event_time", "device_type", "seconds_watched", "predicted_seconds"

@@ -11,7 +11,7 @@ from grandstand.models.personalized import PersonalizedModel
 from grandstand.plans.twins import with_shared_views
 from grandstand.schemas import TABLES
 from tests import samples
-from tests.comparing import assert_same_rows, duckdb_over
+from tests.comparing import assert_same_rows, duckdb_over, plan_of
 
 CUTOFF = "DATE '2026-05-25'"
 
@@ -70,6 +70,7 @@ def test_scored_shop_flags_influence_no_score(spark, awkward_dir, other_future_d
 
 def test_watch_time_is_predicted_better_than_by_the_mean(spark, sample_dir, tmp_path):
     scored = watch_time.watch_time_model(spark, sample_dir, str(tmp_path))
+    assert "GreaterThanOrEqual(event_time,2026-05-25)" in plan_of(scored)
     rows = scored.collect()
     ((mean, count),) = exact(
         sample_dir,
