@@ -99,6 +99,7 @@ def _write_layers(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_new_files(spark: SparkSession, options: argparse.Namespace) -> None:
     loader = FileLoader(_countries(spark, options), options.enriched_dir, options.ledger_dir)
     loader.load_files(options.events)
+    print(json.dumps(loader.last_load().first().asDict()))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -21,10 +21,12 @@ def sharing_links(memberships: DataFrame) -> DataFrame:
     """
     member, least = F.col("member"), F.col("least")
     shared = materialize(with_group_summary(memberships, "item", "member").where(F.col("size") > 1))
-    compared = shared.where(member != least).groupBy("member", "least").agg(_spans_scopes())
+    followers = shared.where(member != least)
+    compared = materialize(followers.groupBy(member, least).agg(_spans_scopes()))
     links = compared.where("linked").select(member.alias("node"), least.alias("neighbour"))
 
-    unlinked = shared.join(compared.where(~F.col("linked")), ["member", "least"], "left_semi")
+    strangers = compared.where(~F.col("linked"))
+    unlinked = lookup_join(followers, strangers, ["member", "least"], "left_semi")
     open_items = materialize(unlinked.select("item", "size").distinct())
     # Two members have been compared on an item unless a third one is its least.
     if open_items.where(F.col("size") > 2).isEmpty():

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.operators.groups import fingerprint, top_per_group
-from grandstand.operators.joins import lookup_join
+from grandstand.operators.joins import is_small, lookup_join
 from grandstand.sources.workspace import materialize
 
 
@@ -83,4 +83,7 @@ def _wide_overlaps(narrow: DataFrame, wide: DataFrame, sizes: DataFrame, count:
 
 def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     others = sets.toDF(*("other" if name == "name" else f"other_{name}" for name in sets.columns))
-    return lookup_join(lookup_join(pairs, sets, ["name"]), others, ["other"])
+    if is_small(sets):
+        return pairs.join(F.broadcast(sets), "name").join(F.broadcast(others), "other")
+    # Stored, or each search for hot keys would count the overlaps again.
+    return lookup_join(lookup_join(materialize(pairs), sets, ["name"]), others, ["other"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import total
-from grandstand.operators.joins import is_small, salted_join
+from grandstand.operators.joins import is_small, lookup_join, salted_join
 from grandstand.operators.skew import salt_for
 from grandstand.sources.workspace import materialize
 
@@ -51,7 +51,7 @@ def _shares(links: DataFrame) -> DataFrame:
     share = F.col("weight") / F.col("outgoing")
     nodes = links.select(F.explode(F.array("source", "target")).alias("source")).dropna().distinct()
     loops = nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)})
-    return loops.union(real.join(outgoing, "source").select("source", "target", share))
+    return loops.union(lookup_join(real, outgoing, ["source"]).select("source", "target", share))
 
 
 def _follower(shares: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grandstand.functions.columns import total, with_null_row
 from grandstand.functions.text import is_blank, plain_id, standard_id
 from grandstand.functions.times import DAY, HOUR, day_of, to_seconds
-from grandstand.operators.groups import commonest
+from grandstand.operators.groups import commonest, with_share
 from grandstand.plans.events import REPORT_ORDER, VIEW_KEY, known, view_reports, with_time
 from grandstand.schemas import EVENT_COLUMNS
 from grandstand.sources import files
@@ -81,10 +81,7 @@ def merged_race_names(events: DataFrame) -> DataFrame:
         .groupBy(standard_id("race_id").alias("race"), plain_id("race_id").alias("plain_form"))
         .agg(F.count("*").alias("spellings"), F.sum("count").alias("events"))
     )
-    races = forms.groupBy("race").agg(F.count("*").alias("forms"), F.sum("events").alias("all"))
-    return forms.join(races.where(F.col("forms") > 1), "race").select(
-        *forms.columns, (F.col("events") / F.col("all")).alias("share")
-    )
+    return with_share(forms, "race", "plain_form", "events").where(F.col("share") < 1)
 
 
 def race_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

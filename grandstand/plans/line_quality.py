@@ -137,21 +137,18 @@ def find_copied_files(lines: DataFrame) -> DataFrame:
     Fingerprints narrow the search to one row per file. Only files that share one are then compared
     line by line; any that fail are grouped again among themselves, so the result is exact.
     """
-    suspects = lines.groupBy("file_name").agg(
-        fingerprint("line_text").alias("fingerprint"),
-        F.count("*").alias("total_lines"),
-        F.max("delivered_at").alias("delivered_at"),
-    )
-    first = F.min(F.struct("delivered_at", "file_name"))["file_name"].alias("original_file")
-    alike, confirmed = ["fingerprint", "total_lines"], []
+    content = F.struct(fingerprint("line_text").alias("hash"), F.count("*").alias("total_lines"))
+    delivery = F.struct(F.max("delivered_at").alias("at"), "file_name")
+    suspects = lines.groupBy("file_name").agg(content.alias("content"), delivery.alias("delivery"))
+    original, confirmed = F.col("least.file_name"), []
     while True:
-        claims = suspects.join(suspects.groupBy(alike).agg(first), alike)
-        claims = materialize(claims.where(F.col("file_name") != F.col("original_file")))
+        later = with_group_summary(suspects, "content", "delivery").where("delivery != least")
+        claims = materialize(later.select(*suspects.columns, original.alias("original_file")))
         refuted = materialize(_files_unlike_original(lines, claims))
         confirmed.append(claims.join(refuted, "file_name", "left_anti"))
         if refuted.isEmpty():
             copies = reduce(DataFrame.unionByName, confirmed)
-            return copies.select("file_name", "original_file", "total_lines")
+            return copies.select("file_name", "original_file", "content.total_lines")
         suspects = claims.join(refuted, "file_name", "left_semi").drop("original_file")
 
 

@@ -17,6 +17,7 @@ from grandstand.plans.events import (
     clean,
     country_lookup,
     known,
+    totals,
     view_reports,
     with_location,
     with_time,
@@ -61,6 +62,12 @@ class FileLoader:
         """Load the lines whose ``file_name`` isn't in the ledger."""
         self._load(self._not_loaded(lines))
 
+    def last_load(self) -> DataFrame:
+        """One row that says how many files, lines and records the last load took."""
+        entries = self.ledger.read().where(F.col("load_no") == self.ledger.next_number() - 1)
+        sums = totals("total_lines", "records", "matched")
+        return entries.agg(F.count("*").alias("files"), *sums)
+
     def _not_loaded(self, rows: DataFrame) -> DataFrame:
         if not self.ledger.commits():
             return rows

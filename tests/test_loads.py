@@ -37,6 +37,9 @@ def test_a_stopped_file_load_doubles_nothing(spark, awkward_dir, tmp_path, monke
     assert_holds(layer, layers.ENRICHED_EVENTS.prefix, expected)
     assert first_load.items() < stamps(layer, "*").items()
     assert sum(row.records for row in loader.ledger.read().collect()) == len(expected)
+    assert 0 < loader.last_load().first().records < len(expected)
+    loader.load_lines(lines)
+    assert loader.last_load().collect() == [(0, 0, 0, 0)]
 
 
 def test_upserts_can_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
