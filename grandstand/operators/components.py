@@ -1,10 +1,12 @@
 """Grouping members that share items, directly or through other members."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.operators.groups import with_group_summary
-from grandstand.operators.joins import lookup_join
+from grandstand.operators.joins import is_small, lookup_join
 from grandstand.sources.workspace import materialize
 
 
@@ -40,22 +42,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (SoCC 2014). They never add to the number of edges, and the number of
-    passes grows with the logarithm of a chain's length.
+    passes grows with the logarithm of a chain's length. While there are many edges, the components
+    that are already stars are set aside, so that one long chain doesn't keep them all in play.
     """
-    node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
-
-    def downward(df: DataFrame, one: Column, other: Column) -> DataFrame:
-        ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
-        return df.where(one != other).select(*ends).distinct()
-
-    edges = materialize(downward(edges, node, neighbour))
-    while not _only_stars(edges):
-        around = with_group_summary(_both_ways(edges), "node", "neighbour")
-        large = downward(around.where(neighbour > node), neighbour, F.least(least, node))
-        below = with_group_summary(large, "node", "neighbour")
-        moved = F.when(neighbour == least, node).otherwise(neighbour)
-        edges = materialize(downward(below, moved, least))
-    return _both_ways(edges).select("node", F.least(node, neighbour).alias("component")).distinct()
+    node, neighbour = F.col("node"), F.col("neighbour")
+    edges, stars = materialize(_downward(edges, node, neighbour)), []
+    few = is_small(edges)
+    while not _inner_nodes(edges).isEmpty():
+        if not few:
+            finished, edges = _split_off_stars(edges)
+            stars.append(finished)
+            few = is_small(edges)
+        edges = materialize(_towards_stars(edges, few))
+    members = _both_ways(reduce(DataFrame.unionByName, stars, edges))
+    return members.select("node", F.least(node, neighbour).alias("component")).distinct()
 
 
 def _spans_scopes() -> Column:
@@ -102,9 +102,37 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), backwards)))
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other."""
+def _downward(df: DataFrame, one: Column, other: Column) -> DataFrame:
+    """The distinct edges between two columns, each from its greater end."""
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
+    return df.where(one != other).select(*ends).distinct()
+
+
+def _towards_stars(edges: DataFrame, few: bool) -> DataFrame:
+    """A large-star and a small-star step. Among ``few`` edges, no node is too busy for a window."""
+    node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
+
+    def with_least(df: DataFrame) -> DataFrame:
+        if few:
+            return df.withColumn("least", F.min(neighbour).over(Window.partitionBy(node)))
+        return with_group_summary(df, "node", "neighbour")
+
+    around = with_least(_both_ways(edges))
+    below = with_least(_downward(around.where(neighbour > node), neighbour, F.least(least, node)))
+    return _downward(below, F.when(neighbour == least, node).otherwise(neighbour), least)
+
+
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with a lesser neighbour and another one. A component without any is a star."""
     around = _both_ways(edges).groupBy("node").agg(
         F.min("neighbour").alias("least"), F.count("*").alias("degree")
     )
-    return around.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    return around.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).select("node")
+
+
+def _split_off_stars(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The downward edges of the components that are stars, and those of all others."""
+    from_inner = lookup_join(edges, materialize(_inner_nodes(edges)), ["node"], "left_semi")
+    involved = materialize(_both_ways(from_inner).select("neighbour").distinct())
+    stars = lookup_join(edges, involved, ["neighbour"], "left_anti")
+    return stars, materialize(lookup_join(edges, involved, ["neighbour"], "left_semi"))

@@ -105,6 +105,13 @@ def test_tasks_that_fail_midway_are_written_and_counted_once(spark, inputs, tmp_
     assert_complete(layers.usual_folders(str(tmp_path)))
 
 
+def test_layers_on_two_file_systems_count_each_reject_once(spark, inputs, tmp_path, setting):
+    folders = f"{tmp_path}/raw", "viewfs://other/out/tratado", "viewfs://other/out/enriquecido"
+    with setting("fs.viewfs.mounttable.other.link./out", tmp_path.as_uri()):
+        assert layers.run_layers(spark, *inputs, *folders) == COUNTERS
+    assert_complete(layers.usual_folders(str(tmp_path)))
+
+
 def test_a_lookup_too_large_to_broadcast_works_the_same(spark, inputs, tmp_path, no_broadcasts):
     assert run(spark, inputs, tmp_path, enriched=True) == COUNTERS
     assert_complete(layers.usual_folders(str(tmp_path), layers.ENRICHED_EVENTS))

@@ -163,10 +163,13 @@ def test_most_alike_is_exact_whichever_members_count_as_wide(spark, max_narrow):
     assert_same_rows(result.collect(), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
-    chain = random.Random(5).sample(range(200), 200)
+# The edges count as few from the start, once the pair and the hub are set aside, or never.
+@pytest.mark.parametrize("length, few_bytes", [(200, 10**6), (200, 19_000), (12, -1)])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, setting, length, few_bytes):
+    chain = random.Random(5).sample(range(length), length)
     edges = [*zip(chain, chain[1:]), *((350, leaf) for leaf in range(300, 350)), (400, 401)]
-    result = connected_components(frame(spark, edges * 2, "node int, neighbour int"))
+    with setting(BROADCAST_SETTING, few_bytes):
+        result = connected_components(frame(spark, edges * 2, "node int, neighbour int"))
     assert_same_rows(result.collect(), components(edges).items())
 
 
