@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.operators.groups import with_group_summary
-from grandstand.operators.joins import is_small, lookup_join
+from grandstand.operators.joins import lookup_join
 from grandstand.sources.workspace import materialize
 
 
@@ -42,18 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (SoCC 2014). They never add to the number of edges, and the number of
-    passes grows with the logarithm of a chain's length. While there are many edges, the components
-    that are already stars are set aside, so that one long chain doesn't keep them all in play.
+    passes grows with the logarithm of a chain's length. Components that are already stars are set
+    aside, so that one long chain doesn't keep them all in play.
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     edges, stars = materialize(_downward(edges, node, neighbour)), []
-    few = is_small(edges)
-    while not _inner_nodes(edges).isEmpty():
-        if not few:
-            finished, edges = _split_off_stars(edges)
-            stars.append(finished)
-            few = is_small(edges)
-        edges = materialize(_towards_stars(edges, few))
+    while not (inner := materialize(_inner_nodes(edges))).isEmpty():
+        hooks = materialize(_hooks(edges, inner))
+        stars.append(lookup_join(edges, hooks, ["neighbour"], "left_anti"))
+        large_stars = lookup_join(edges, hooks, ["neighbour"], "inner").select("node", "least")
+        edges = materialize(_small_stars(large_stars.toDF("node", "neighbour")))
     members = _both_ways(reduce(DataFrame.unionByName, stars, edges))
     return members.select("node", F.least(node, neighbour).alias("component")).distinct()
 
@@ -108,31 +106,24 @@ def _downward(df: DataFrame, one: Column, other: Column) -> DataFrame:
     return df.where(one != other).select(*ends).distinct()
 
 
-def _towards_stars(edges: DataFrame, few: bool) -> DataFrame:
-    """A large-star and a small-star step. Among ``few`` edges, no node is too busy for a window."""
-    node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
-
-    def with_least(df: DataFrame) -> DataFrame:
-        if few:
-            return df.withColumn("least", F.min(neighbour).over(Window.partitionBy(node)))
-        return with_group_summary(df, "node", "neighbour")
-
-    around = with_least(_both_ways(edges))
-    below = with_least(_downward(around.where(neighbour > node), neighbour, F.least(least, node)))
-    return _downward(below, F.when(neighbour == least, node).otherwise(neighbour), least)
-
-
 def _inner_nodes(edges: DataFrame) -> DataFrame:
-    """The nodes with a lesser neighbour and another one. A component without any is a star."""
+    """Nodes with a lesser neighbour, their ``least``, and another one. A star has none."""
     around = _both_ways(edges).groupBy("node").agg(
         F.min("neighbour").alias("least"), F.count("*").alias("degree")
     )
-    return around.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).select("node")
+    return around.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).drop("degree")
+
+
+def _hooks(edges: DataFrame, inner: DataFrame) -> DataFrame:
+    """The ``least`` node at or next to each lower end of an edge whose component is no star."""
+    below_inner = lookup_join(edges, inner, ["node"], "left_semi")
+    ends = below_inner.select("neighbour", F.col("neighbour").alias("least")).union(inner)
+    return ends.groupBy("neighbour").agg(F.min("least").alias("least"))
 
 
-def _split_off_stars(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The downward edges of the components that are stars, and those of all others."""
-    from_inner = lookup_join(edges, materialize(_inner_nodes(edges)), ["node"], "left_semi")
-    involved = materialize(_both_ways(from_inner).select("neighbour").distinct())
-    stars = lookup_join(edges, involved, ["neighbour"], "left_anti")
-    return stars, materialize(lookup_join(edges, involved, ["neighbour"], "left_semi"))
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Tie each node and its lesser neighbours to the least of them."""
+    neighbour, least = F.col("neighbour"), F.col("least")
+    lowest = materialize(edges.groupBy("node").agg(F.min(neighbour).alias("least")))
+    moved = F.when(neighbour == least, F.col("node")).otherwise(neighbour)
+    return _downward(lookup_join(edges, lowest, ["node"], "inner"), moved, least)

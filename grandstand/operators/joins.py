@@ -14,8 +14,14 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table, measured row by row, is within ``spark.grandstand.broadcastBytes``."""
+    """Whether a table, measured row by row, is within ``spark.grandstand.broadcastBytes``.
+
+    A table that is computed from more than that in files counts as large without being run.
+    Materialize a small summary of large data to have it measured.
+    """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    if _scanned_bytes(table) > limit:
+        return False
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     return table.select(total(row_bytes)).first()[0] <= limit
 
@@ -35,7 +41,7 @@ def lookup_join(
     """Join by broadcast if ``table`` is small, which leaves ``rows`` in place; else with salt.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` narrows down the
-    matches of a key. ``table`` is computed twice, so materialize it if it is costly.
+    matches of a key. Materialize ``table`` if it is computed from large data; see ``is_small``.
     """
     if is_small(table):
         return _join(rows, F.broadcast(table), on, how, condition)
@@ -59,6 +65,14 @@ def salted_join(
     return _join(salted, copied, [*on, "_salt"], how, condition).drop("_salt")
 
 
+def _scanned_bytes(table: DataFrame) -> int:
+    """The size of the files that a table is computed from, going by the plan's statistics."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    scans = (source for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(scan.relation().sizeInBytes() for scan in scans)
+
+
 def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Finding the keys that are too frequent for one task, and spreading their rows over many."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column
 
-# The largest summary that Spark's frequent-items search allows.
+# Keeps the list of hot keys, which becomes part of a plan, short on the largest clusters.
 _MAX_HOT_KEYS = 10_000
 
+# With this many counters to a share, rare values alone seldom add up to one.
+_COUNTERS_PER_SHARE = 32
+
 # A stream cannot be searched for its hot keys, so all of its keys are split this many ways.
 _STREAM_SALTS = 16
 
@@ -27,30 +31,34 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def frequent_values(df: DataFrame, value: Column, one_in: int) -> list:
-    """At most ``one_in`` values, among them all that more than one in ``one_in`` rows have.
+def may_be_frequent(df: DataFrame, value: Column, one_in: int) -> Column:
+    """A condition that holds for every value with at least one in ``one_in`` rows, and few others.
 
-    Takes one pass and no shuffle of rows. Tasks are merged to one per core first, so the number of
-    summaries to combine does not grow with the data.
+    Values are hashed to a fixed number of counters, as in one row of a count-min sketch. That takes
+    one pass at the scan's own parallelism, and only counters are shuffled and collected.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    values = df.select(value.alias("value")).coalesce(max(cores, shuffle_tasks(df.sparkSession)))
-    return values.freqItems(["value"], 1 / one_in).first()[0]
+    counter = F.pmod(F.xxhash64(value), F.lit(max(one_in, 128) * _COUNTERS_PER_SHARE))
+    counts = df.groupBy(counter.alias("counter")).count()
+    summary = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("count").alias("all"))
+    full = F.filter("counts", lambda counted: counted["count"] * one_in >= F.col("all"))
+    return counter.isin(sorted(summary.select(full["counter"]).first()[0]))
 
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for few keys, among them all with over one task's share of rows."""
-    key = F.xxhash64(*(column(name).cast(rows.schema[name].dataType) for name in keys))
-    one_in = min(shuffle_tasks(rows.sparkSession), _MAX_HOT_KEYS)
-    return key.isin(frequent_values(rows, key, one_in))
+    """A condition that holds for few keys, among them all with one task's share of the rows."""
+    key = F.struct(*(column(name).cast(rows.schema[name].dataType) for name in keys))
+    return may_be_frequent(rows, key, min(shuffle_tasks(rows.sparkSession), _MAX_HOT_KEYS))
 
 
 def salt_for(rows: DataFrame, keys: Sequence[str]) -> Salt:
-    """The salt for each key that has more than one task's share of ``rows``."""
+    """The salt for each key that has at least one task's share of ``rows``."""
     if rows.isStreaming:
         salts, hot = _STREAM_SALTS, F.lit(True)
     else:
         salts, hot = shuffle_tasks(rows.sparkSession), is_hot(rows, keys)
-    # Salting by the task that holds a row parts identical rows too, and is the same on a rerun.
-    of_row = F.when(hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-    return Salt(of_row, F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    # Content parts the rows of one task, and the task parts identical rows. Neither depends on the
+    # order of the rows, so a task that is run again sends each row to the same place.
+    content = [column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    spread = F.pmod(F.hash(*content).cast("long") + F.spark_partition_id(), F.lit(salts))
+    every = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    return Salt(F.when(hot, spread.cast("int")).otherwise(0), every)

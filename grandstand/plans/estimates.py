@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.functions.columns import total
 from grandstand.functions.text import trim
 from grandstand.functions.times import week_of
-from grandstand.operators.skew import frequent_values
+from grandstand.operators.skew import may_be_frequent
 from grandstand.plans.events import clean, country_lookup, known, timed, totals, with_location
 from grandstand.sources.tables import read_table, read_tables
-from grandstand.sources.workspace import new_folder, save
+from grandstand.sources.workspace import materialize, new_folder, save
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -82,21 +83,16 @@ def approx_watch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_fans(events: DataFrame, one_in: int = 500) -> DataFrame:
     """The accounts that send more than one in ``one_in`` of all events that name a fan.
 
-    A frequent-items summary of ``2 * one_in`` counters cannot miss any of them. A second pass
-    counts just those candidates, so neither pass shuffles the IDs and the counts are exact.
+    A fixed number of hashed counters cannot miss any of them. A second pass counts just the IDs
+    that fell on full counters, so few IDs are shuffled and the counts are exact.
     """
     fan = F.col("fan_id")
     named = events.where(known("fan_id"))
-    candidates = frequent_values(named, fan, 2 * one_in)
-    counts = named.groupBy(F.when(fan.isin(candidates), fan).alias("fan_id")).agg(
-        F.count("*").alias("approx_events")
-    )
-    summary = counts.agg(
-        F.collect_list(F.struct("*")).alias("counts"), F.sum("approx_events").alias("total_events")
-    )
-    return summary.select(F.inline("counts"), "total_events").where(
-        known("fan_id") & (F.col("approx_events") * one_in > F.col("total_events"))
-    )
+    candidate = F.when(may_be_frequent(named, fan, one_in), fan).alias("fan_id")
+    counts = materialize(named.groupBy(candidate).agg(F.count("*").alias("approx_events")))
+    overall = F.lit(counts.select(total("approx_events")).first()[0]).cast("long")
+    heavy = counts.where(known("fan_id") & (F.col("approx_events") * one_in > overall))
+    return heavy.withColumn("total_events", overall)
 
 
 def approx_heavy_fans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,11 +57,6 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, name: str) -> int | None:
-        """The length of a file in bytes; None for a folder."""
-        status = self._system.getFileStatus(self._at(name))
-        return status.getLen() if status.isFile() else None
-
     def touch(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
         self._system.create(self._at(name), False).close()

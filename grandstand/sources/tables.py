@@ -7,15 +7,11 @@ from grandstand.sources import files
 
 BYTES_PER_BATCH = 64 * 2**30
 
-# Lines compress about tenfold and are costly to parse. A single file of this size is seconds of
-# work, yet too small for Spark to give it more than a few tasks.
-_WORTH_SPREADING = range(2**20, 2**24)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
     path = files.literal(files.join(data_dir, f"{name}.parquet"))
-    return _spread_few_lines(spark.read.schema(TABLES[name]).parquet(path), data_dir, name)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,13 +31,4 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _spread_few_lines(reader.parquet(glob), data_dir, name)
-
-
-def _spread_few_lines(table: DataFrame, data_dir: str, name: str) -> DataFrame:
-    if "line_text" not in TABLES[name].names:
-        return table
-    spark = table.sparkSession
-    if (files.Folder(spark, data_dir).size(f"{name}.parquet") or 0) not in _WORTH_SPREADING:
-        return table
-    return table.repartition(min(spark.sparkContext.defaultParallelism, 64), "line_no")
+    return reader.parquet(glob)
