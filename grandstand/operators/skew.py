@@ -46,7 +46,8 @@ def may_be_frequent(df: DataFrame, value: Column, one_in: int) -> Column:
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that holds for few keys, among them all with one task's share of the rows."""
-    key = F.struct(*(column(name).cast(rows.schema[name].dataType) for name in keys))
+    schema = rows.schema.toNullable()
+    key = F.struct(*(column(name).cast(schema[name].dataType) for name in keys))
     return may_be_frequent(rows, key, min(shuffle_tasks(rows.sparkSession), _MAX_HOT_KEYS))
 
 

@@ -80,3 +80,12 @@ def layers(event_lines: list[tuple], country_lines: list[tuple]) -> dict[str, li
 def in_order(records) -> list[dict]:
     """Records sorted so that two lists can be compared regardless of line and key order."""
     return sorted(records, key=lambda value: repr(sorted(value.items())))
+
+
+def components(edges) -> dict:
+    """The least node of each node's connected component."""
+    least = {node: node for edge in edges for node in edge}
+    while any(least[a] != least[b] for a, b in edges):
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    return least

@@ -18,6 +18,7 @@ from grandstand.operators.pagerank import pagerank
 from grandstand.operators.skew import salt_for
 from grandstand.operators.spelling import nearest_names
 from tests.comparing import assert_same_rows, plan_of
+from tests.plain import components
 from tests.samples import frame
 
 KEYS = ["hot"] * 4 + ["a", "b", "", None]
@@ -30,14 +31,6 @@ def grouped(pairs):
     return values
 
 
-def components(edges):
-    least = {node: node for edge in edges for node in edge}
-    while any(least[a] != least[b] for a, b in edges):
-        for a, b in edges:
-            least[a] = least[b] = min(least[a], least[b])
-    return least
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
     rows = frame(spark, [(key, n % 3) for n, key in enumerate(KEYS * 20)], "key string, n int")
