@@ -41,6 +41,8 @@ _TOKEN = "[A-Za-z0-9+/_-]"
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 _ALPHABET = "".join(_CLASSES)
 _CODES = 128
+# What rules and blanked-out values are drawn with.
+_FILLERS = "-_+/xX0"
 
 # The share of each prediction that goes by character class alone, so that the letter pairs of an
 # unfamiliar language don't look random.
@@ -83,8 +85,8 @@ def bootstrap_samples(
 ) -> DataFrame:
     """Labelled samples for a corpus that has none, from about ``max_documents`` of its texts.
 
-    Ordinary samples are the corpus's own words, alone and joined the way identifiers and paths are.
-    Random ones are digests of those words in the encodings that keys come in.
+    Ordinary samples are the corpus's own words, joined the way identifiers and paths are, and
+    fillers. Random ones are digests of those words in the encodings that keys come in.
     """
     one_in = max(1, -(-docs.count() // max_documents))
     texts = docs.select(column(text).alias("text"))
@@ -102,6 +104,9 @@ def bootstrap_samples(
         F.concat_ws("_", first, F.concat(second, F.pmod(F.hash(pair), F.lit(100)).cast("string"))),
         F.concat_ws("-", first, F.pmod(F.hash(pair), F.lit(10_000)).cast("string"), second),
         *(F.concat_ws(joint, first, second) for joint in "_-/"),
+        F.repeat(
+            F.substring(F.lit(_FILLERS), F.pmod(F.hash(pair), F.lit(len(_FILLERS))) + 1, 1), 8
+        ),
     ]
     random = [
         digest,
