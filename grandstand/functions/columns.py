@@ -1,10 +1,13 @@
-"""Helpers for naming columns, computing a costly expression once, and summing over no rows."""
+"""Helpers for naming columns, computing a costly expression once, scanning arrays and summing."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Appending to an array copies it. Scanning in pieces keeps that from becoming quadratic.
+_SCAN_ITEMS = 128
+
 
 def column(name: str | Column) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -18,6 +21,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def preceding(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each integer of an array, all before it folded by an associative ``step``, from 0."""
+
+    def scan(items: Column, start: Column) -> Column:
+        def extend(done: Column, item: Column) -> Column:
+            return F.concat(done, F.array(step(F.element_at(done, -1), item)))
+
+        return F.slice(F.aggregate(items, F.array(start), extend), 1, F.size(items))
+
+    def cut(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_ITEMS))
+        return F.transform(starts, lambda start: F.slice(items, start, _SCAN_ITEMS))
+
+    def scan_pieces(pieces: Column) -> Column:
+        totals = F.transform(pieces, lambda piece: F.aggregate(piece, F.lit(0), step))
+        return F.flatten(F.zip_with(pieces, scan(totals, F.lit(0)), scan))
+
+    return let(let(values, cut), scan_pieces)
+
+
+def offsets(lengths: Column) -> Column:
+    """Where each piece starts when pieces of these lengths are laid end to end."""
+    return preceding(lengths, lambda before, length: before + length)
+
+
 def settled(df: DataFrame, *names: str) -> DataFrame:
     """The same rows, with the named columns last; later filters read them, not compute them again.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StringType
 
-from grandstand.functions.columns import let
+from grandstand.functions.columns import let, offsets
 from grandstand.functions.text import trim
 
 # A string within text that is known to be valid.
@@ -34,8 +34,6 @@ _NEEDLESS_ESCAPES = r"(?i:\\ud[89ab]..\\ud[c-f]..|\\u(?!00[01]|0022|005c|d[89a-f
 # Stands between members while they are still one text. Compact JSON cannot contain it.
 _SEPARATOR = "\t"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 @dataclass(frozen=True)
 class RecordLayout:
@@ -116,45 +114,63 @@ class RecordLayout:
 
     def _take_apart(self, text: Column) -> Column:
         """Like ``match_usual``, for any valid object."""
-        body = F.substring(text, 2, F.length(text) - 2)
-        pieces = F.regexp_extract_all(body, F.lit(f'(?:{STRING}|[^",]+)++'), 0)
         known_keys = F.lit(list(self.keys))
 
-        def arrange(keys: Column, members: Column) -> Column:
-            def last_member(key: Column) -> Column:
-                from_end = F.array_position(F.reverse(keys), key).cast("int")
-                return F.get(members, F.size(keys) - from_end)
+        def keyed(member: Column, at: Column) -> Column:
+            key = let(F.regexp_extract(member, STRING, 0), lambda key: decode(key, StringType()))
+            return F.struct(key.alias("key"), F.struct(at, member.alias("text")).alias("member"))
 
-            def others(all_differ: Column) -> Column:
-                def stays(_: Column, at: Column) -> Column:
-                    comes_again = F.array_contains(F.slice(keys, at + 2, F.size(keys)), keys[at])
-                    return ~F.array_contains(known_keys, keys[at]) & (all_differ | ~comes_again)
+        def arrange(by_key: Column) -> Column:
+            def value_of(key: Column) -> Column:
+                own = F.filter(by_key, lambda entry: entry["key"] == key)
+                return _without_key(F.try_element_at(own, F.lit(-1))["member"]["text"])
 
-                return F.filter(members, stays)
+            def stays(entry: Column, at: Column) -> Column:
+                is_last = ~entry["key"].eqNullSafe(F.get(by_key, at + 1)["key"])
+                return is_last & ~F.array_contains(known_keys, entry["key"])
 
-            known = F.transform(known_keys, lambda key: _without_key(last_member(key)))
-            arranged = F.concat(known, let(F.size(F.array_distinct(keys)) == F.size(keys), others))
+            others = F.sort_array(F.filter(by_key, stays)["member"])["text"]
+            arranged = F.concat(F.transform(known_keys, value_of), others)
             return F.array_join(arranged, _SEPARATOR, null_replacement="")
 
-        def compact_members(keys: Column) -> Column:
-            whole = let(pieces, lambda p: F.when(F.size(p) > F.size(keys), _rejoin(p)).otherwise(p))
-            return F.transform(F.slice(whole, 1, F.size(keys)), _compact)
-
-        return let(
-            F.json_object_keys(text),
-            lambda keys: let(compact_members(keys), lambda members: arrange(keys, members)),
-        )
+        members = _top_level_parts(_compact(F.substring(text, 2, F.length(text) - 2)))
+        return let(F.sort_array(F.transform(members, keyed)), arrange)
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one standard JSON value.
+    """Whether the text is exactly one standard JSON value, of any length and depth.
 
-    Spark stops reading after the first value and so accepts trailing junk. The text is therefore
-    parsed as the first element of an array whose second must turn out to be the text's own hash.
+    Spark's own parser accepts trailing junk and refuses long numbers, long keys and deep nesting.
+    Here the text is boiled down to its shape, with ``0`` for a scalar and ``":`` for a key. A
+    pattern checks what follows what, and a stack that each comma and bracket suits its container.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.slice(F.from_json(sealed, "array<string>", _STRICT), 2, 2).eqNullSafe(F.array(seal))
+    tokens = rf"\A(?:{_STRICT_STRING}|[^\x22]++)*+\z"
+    shape = F.regexp_replace(text, STRING, '"')
+    for pattern, replacement in [
+        (f"true|false|null|{_NUMBER}", "0"),
+        (r"[ \t\n\r]+", ""),
+        (r'"(?!:)|\{\}|\[\]', "0"),
+    ]:
+        shape = F.regexp_replace(shape, pattern, replacement)
+    item = r'(?:\{":|\[)*+0[}\]]*+'
+
+    def is_sound(shape: Column) -> Column:
+        # A comma closes its container and opens it again.
+        reopened = F.replace(F.replace(shape, F.lit(',"'), F.lit("}{")), F.lit(","), F.lit("]["))
+        brackets = F.regexp_replace(reopened, r'\{"?:0\}|\[0\]|[":0]', "")
+        return shape.rlike(rf'\A{item}(?:,(?:":)?+{item})*+\z') & _is_balanced(brackets)
+
+    return F.coalesce(text.rlike(tokens) & let(shape, is_sound), F.lit(False))
+
+
+def depths(pieces: Column) -> Column:
+    """How many brackets are open before each piece of a JSON text; no string may span pieces."""
+
+    def opened(piece: Column) -> Column:
+        brackets = F.regexp_replace(piece, rf'{STRING}|[^"{{}}\[\]]++', "")
+        return let(brackets, lambda b: F.length(b) - 2 * F.length(F.translate(b, "{[", "")))
+
+    return offsets(F.transform(pieces, opened))
 
 
 def json_type(value: Column) -> Column:
@@ -206,28 +222,29 @@ def _without_key(member: Column) -> Column:
     return F.regexp_replace(member, rf"\A{STRING}:", "")
 
 
-def _rejoin(pieces: Column) -> Column:
-    """Comma-separated pieces joined into members: a member ends where its brackets balance."""
+def _top_level_parts(body: Column) -> Column:
+    """The inside of a valid object, cut at the commas that no string or bracket encloses."""
 
-    def advance(state: Column, piece: Column) -> Column:
-        bare = F.regexp_replace(piece, STRING, "")
-        opened = F.regexp_count(bare, F.lit(r"[{\[]")) - F.regexp_count(bare, F.lit(r"[}\]]"))
-        starts = F.when(state.depth == 0, F.array_append(state.starts, state.at))
-        return F.struct(
-            (state.depth + opened).alias("depth"),
-            (state.at + 1).alias("at"),
-            F.coalesce(starts, state.starts).alias("starts"),
-        )
+    def rejoined(pieces: Column) -> Column:
+        joints = F.transform(depths(pieces), lambda d: F.when(d == 0, _SEPARATOR).otherwise(","))
+        marked = F.array_join(F.zip_with(joints, pieces, lambda a, b: F.concat(a, b)), "")
+        return F.array_remove(F.split(marked, _SEPARATOR), "")
+
+    def parts(body: Column) -> Column:
+        pieces = F.regexp_extract_all(body, F.lit(f'(?:{STRING}|[^",]+)++'), 0)
+        return F.when(
+            body.contains("{") | body.contains("["), let(pieces, rejoined)
+        ).otherwise(pieces)
+
+    return let(body, parts)
 
-    def cut(state: Column) -> Column:
-        def joined(start: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(state.starts, number + 1), state.at)
-            return F.array_join(F.slice(pieces, start, end - start), ",")
 
-        return F.transform(state.starts, joined)
+def _is_balanced(brackets: Column) -> Column:
+    def push_or_pop(stack: Column, bracket: Column) -> Column:
+        closes = F.concat(F.left(stack, F.lit(1)), bracket).isin("{}", "[]")
+        return F.when(closes, F.substr(stack, F.lit(2))).otherwise(F.concat(bracket, stack))
 
-    initial = F.expr("struct(0 AS depth, 1 AS at, CAST(array() AS array<int>) AS starts)")
-    return F.aggregate(pieces, initial, advance, cut)
+    return F.aggregate(F.split(brackets, ""), F.lit(""), push_or_pop) == ""
 
 
 def _unescape(text: Column) -> Column:

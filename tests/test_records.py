@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grandstand.functions.csv_text import csv_fields
-from grandstand.functions.json_text import RecordLayout
+from grandstand.functions.json_text import RecordLayout, is_json
 from grandstand.operators import records
 from grandstand.operators.difference import differing_records
 from grandstand.plans import feeds
@@ -65,6 +65,29 @@ def test_only_one_standard_object_is_a_record(spark):
     assert rewritten(spark, invalid) == [None] * len(invalid)
 
 
+def test_every_short_text_is_json_exactly_if_python_says_so(spark):
+    def is_plain_json(text):
+        return bool(plain.record(f'{{"v":{text}}}') and plain.record(f'{{"v":[{text}]}}'))
+
+    parts = ["{", "}", "[", "]", ",", '"k":', "1"]
+    texts = ["".join(chosen) for size in range(7) for chosen in product(parts, repeat=size)]
+    texts += [
+        '{"k":1,1}', '[1,"k":1]', '{"k":[1,{"k":1},[]],"k":{}}', '{"k":[1},1]', "1 1", '"k""k"'
+    ]
+    assert evaluate(spark, is_json, texts) == list(map(is_plain_json, texts))
+
+
+def test_long_numbers_long_keys_and_deep_values_are_valid_in_any_key_order(spark):
+    members = [f'"x":{"9" * 2_000}', f'"{"k" * 60_000}":1', f'"x":{"[" * 3_000}1,2{"]" * 3_000}']
+    texts = [text for m in members for text in (f'{{"a":1,{m}}}', f'{{{m}, "a":1}}')]
+    assert rewritten(spark, texts) == [f'{{"a":1,{m}}}' for m in members for _ in range(2)]
+
+
+def test_a_repeat_among_very_many_keys(spark):
+    many = ",".join(f'"k{number}":[{number}]' for number in range(50_000))
+    assert rewritten(spark, [f'{{"k7":0,{many}}}']) == [f"{{{many}}}"]
+
+
 def test_records_keep_their_values_and_lose_needless_escapes(spark):
     examples = {
         "\xa0{ } ": "{}",
