@@ -4,12 +4,17 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 # A move is a remote call, and a copy on object stores, so many are kept in flight.
 _MOVE_THREADS = 16
+_MOVES_PER_TASK = 32
+
+# The Hadoop schemes that Arrow can reach as well, and its names for them.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
 def join(folder: str, *names: str) -> str:
@@ -22,6 +27,30 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    name = path.rpartition("/")[2]
+    hidden = name.startswith(".") or name.startswith("_") and "=" not in name
+    return hidden or name.endswith("._COPYING_")
+
+
+def matching(spark: SparkSession, glob: str) -> tuple[bool, list[str]]:
+    """Whether a glob matches anything that Spark would read, and the hidden files it matches."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system = hadoop.Path(glob).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    statuses = system.globStatus(hadoop.Path(glob))
+    paths = _paths(spark, statuses) if statuses else []
+    hidden = [path for at, path in enumerate(paths) if is_hidden(path) and statuses[at].isFile()]
+    return not all(map(is_hidden, paths)), hidden
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    # Fetched from the JVM as one text, since a layer can have a million shards.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return listing.split("\0") if listing else []
+
+
 class Folder:
     """A folder, which need not exist yet. Names are relative to it and may hold slashes."""
 
@@ -43,6 +72,11 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(self / name)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, however its path was spelled."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether this folder, or something in it, exists."""
         return self._system.exists(self._at(name))
@@ -51,10 +85,8 @@ class Folder:
         """The sorted names in this folder, or in a subfolder, apart from hidden ones."""
         if not self.exists(inside):
             return []
-        # Fetched from the JVM as one text, since a layer can have a million shards.
-        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._at(inside)))
-        listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        paths = _paths(self.spark, self._system.listStatus(self._at(inside)))
+        names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def touch(self, name: str) -> None:
@@ -72,6 +104,34 @@ class Folder:
         with ThreadPoolExecutor(_MOVE_THREADS) as pool:
             list(pool.map(self._move, paths, targets.values()))
 
+    def move_in_tasks(self, targets: Mapping[str, str], origin: "Folder") -> None:
+        """Like ``move`` for the files directly in ``origin``, but spread over the executors.
+
+        Tasks have no Hadoop client and go through Arrow's. Whatever they cannot move with it, for
+        want of a scheme, a library or credentials, is left for ``move``.
+        """
+        source, target = origin._arrow_uri(), self._arrow_uri()
+
+        def move_some(pairs: Iterator[tuple[str, str]]) -> None:
+            with suppress(ImportError, OSError, ValueError):
+                from pyarrow.fs import FileSystem
+
+                (system, here), (_, there) = map(FileSystem.from_uri, (source, target))
+                for name, new_name in pairs:
+                    system.move(join(here, name), join(there, new_name))
+
+        if source and targets:
+            self._system.mkdirs(self._at(""))
+            tasks = -(-len(targets) // _MOVES_PER_TASK)
+            self.spark.sparkContext.parallelize(
+                list(targets.items()), tasks
+            ).foreachPartition(move_some)
+        self.move({name: targets[name] for name in origin.names() if name in targets}, origin)
+
+    def _arrow_uri(self) -> str | None:
+        scheme, _, rest = self.uri.partition(":")
+        return f"{_ARROW_SCHEMES[scheme]}:{quote(rest, '/:')}" if scheme in _ARROW_SCHEMES else None
+
     def _move(self, path: str, target_name: str) -> None:
         source, target = self._new_path(path), self._at(target_name)
         if not self._local and self._system.exists(target):

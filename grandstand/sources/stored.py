@@ -7,8 +7,9 @@ one writer at a time.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from pyspark.sql.types import StructType
 
 from grandstand.operators.joins import lookup_join
 from grandstand.sources import files
+from grandstand.sources.workspace import materialize
+
+# The values of a partition column as text, to read only their folders; None to read all.
+Partitions = Iterable[str | None] | None
 
 
 class _Table:
@@ -43,15 +48,26 @@ class _Table:
         return max(self.commits(), default=0) + 1
 
     def _commit(self, rows: DataFrame, number: int, kind: str = "rows") -> None:
-        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
         if self.partition:
             # Brings each small partition into one file, and splits a hot one over many tasks.
             rows = rows.hint("rebalance", self.partition)
         if self.order:
             rows = rows.sortWithinPartitions(*filter(None, [self.partition, self.order]))
+        self._write(rows, number, kind)
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / f"_data/{name}", partitionBy=self.partition)
         self.folder.touch(f"_commits/{name}")
 
+    def _chosen(self, folders: Iterable[str], partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return list(folders)
+        names = {
+            f"{self.partition}={value or '__HIVE_DEFAULT_PARTITION__'}" for value in partitions
+        }
+        return [name for name in folders if name in names]
+
     def _scan(self, names: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         paths = [files.literal(self.folder / name) for name in names]
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
@@ -73,9 +89,13 @@ class AppendTable(_Table):
         for staged in list(self.commits().values())[-1:]:
             self.folder.move(dict(self._moves(staged, "")))
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan([""] if self.folder.names() else [], self.schema).to(self.schema)
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """All rows, or those of some partitions, in which case no other folder is listed."""
+        names = self._chosen(self.folder.names(), partitions)
+        if not names:
+            return self._scan([], self.schema)
+        roots = [""] if partitions is None else names
+        return self._scan(roots, self.schema, basePath=self.folder.path).to(self.schema)
 
     def _moves(self, staged: str, target: str) -> Iterator[tuple[str, str]]:
         present = set(self.folder.names(target))
@@ -87,30 +107,41 @@ class AppendTable(_Table):
 
 
 class SnapshotTable(_Table):
-    """A table updated by restating whole partitions, or all of it if it has none."""
+    """A table that each write restates as a whole."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions they fall in. They may come from ``read``."""
-        self._commit(rows.to(self.schema), self.next_number())
+    def replace(self, rows: DataFrame) -> int:
+        """Store a new version, which may come from ``read``, and return its number."""
+        number = self.next_number()
+        self._write(rows.to(self.schema), number, "rows")
+        return number
 
-    def read(self) -> DataFrame:
-        """The latest content of every partition. A filter on the partition column skips folders."""
-        commits = list(self.commits().values())
-        if not self.partition:
-            return self._scan(commits[-1:], self.schema)
-        latest = {part: commit for commit in commits for part in self.folder.names(commit)}
-        current = defaultdict(list)
-        for part, commit in latest.items():
-            current[commit].append(f"{commit}/{part}")
-        scans = [self._scan(p, self.schema, basePath=self.folder / c) for c, p in current.items()]
-        return reduce(DataFrame.unionByName, scans or [self._scan([], self.schema)]).to(self.schema)
+    def read(self, number: int | None = None) -> DataFrame:
+        """The latest version, or the one of this number."""
+        commits = self.commits()
+        names = [commits[number]] if number else list(commits.values())[-1:]
+        return self._scan(names, self.schema).to(self.schema)
+
+
+def save_version(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Store the rows as the latest version of a ``SnapshotTable``, and return a scan of them."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partition)
+    return table.read(table.replace(rows))
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``save_version`` stored last."""
+    folder = files.Folder(spark, path)
+    return spark.read.parquet(
+        *(files.literal(folder / f"_data/{name}") for name in folder.names("_commits")[-1:])
+    )
 
 
 class KeyedTable(_Table):
-    """A table updated key by key, for changes that are small and scattered over all of it.
+    """A table updated key by key, for changes that are small against all of it.
 
-    An update stores only the rows of its own keys, and reading leaves out their earlier rows. After
-    ``max_changes`` updates the table is stored whole again, which bounds the cost of a read.
+    An update stores only the rows of its own keys, and reading leaves out their earlier rows. A
+    partition, which must follow from the key, is stored whole again after ``max_changes`` updates
+    of its own. That bounds the cost of a read and leaves quiet partitions alone.
     """
 
     def __init__(
@@ -121,11 +152,15 @@ class KeyedTable(_Table):
         key: Sequence[str],
         order: str | None = None,
         max_changes: int = 16,
+        partition: str | None = None,
     ):
-        super().__init__(spark, path, schema, order=order)
+        # Folders go by a copy of the column, so those of many commits can be read in one scan.
+        super().__init__(spark, path, schema, partition and "part", order)
         self.key = list(key)
         self.max_changes = max_changes
+        self._part = {"part": F.col(partition)} if partition else {}
         self._stored = StructType([*self.schema]).add("removed", "boolean").add("update_no", "long")
+        self._folders_of = cache(self.folder.names) if partition else lambda commit: [""]
 
     def update(self, changes: DataFrame, number: int) -> bool:
         """Make ``changes`` the only rows of their keys. A ``removed`` row just clears its key.
@@ -136,35 +171,43 @@ class KeyedTable(_Table):
             return False
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
-        self._commit(changes.withColumn("update_no", F.lit(number)).to(self._stored), number)
-        if len(self._live_commits()) > self.max_changes + 1:
-            # Takes the place of the commit just made, whose name sorts before it.
-            self._commit(self._current(F.lit(True)), number, "whole")
+        rows = changes.withColumn("update_no", F.lit(number)).to(self._stored)
+        self._commit(rows.withColumns(self._part), number)
+        live = self._live()
+        if due := [names for names in live.values() if len(names) > self.max_changes + 1]:
+            self._commit(self._current(due, F.lit(True)).withColumns(self._part), number, "whole")
         return True
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, or those of them that meet a condition, which goes to the scan."""
-        return self._current(F.lit(True) if where is None else where).select(self.schema.names)
+    def read(self, where: Column | None = None, partitions: Partitions = None) -> DataFrame:
+        """The current rows, or those in some partitions or under a condition for the scan."""
+        live = self._live()
+        chosen = [live[name] for name in self._chosen(live, partitions)]
+        rows = self._current(chosen, F.lit(True) if where is None else where)
+        return rows.select(self.schema.names)
 
     def read_update(self, number: int) -> DataFrame:
         """The rows that one update stored."""
-        rows = self._scan([self.commits()[number]], self._stored)
-        return rows.where((F.col("update_no") == number) & ~F.col("removed")).to(self.schema)
-
-    def _live_commits(self) -> list[str]:
-        commits = list(self.commits().values())
-        start = max((at for at, name in enumerate(commits) if "-whole-" in name), default=0)
-        return commits[start:]
-
-    def _current(self, where: Column) -> DataFrame:
-        live = self._live_commits()
-        rows = self._scan(live, self._stored).where(where & ~F.col("removed"))
-        if len(live) < 2:
+        name = next(n for n in self.folder.names("_commits") if n.startswith(f"{number:012d}-rows"))
+        return self._scan([f"_data/{name}"], self._stored).where(~F.col("removed")).to(self.schema)
+
+    def _live(self) -> dict[str, list[str]]:
+        """For each partition, its folders from the one where it was last stored whole."""
+        live = defaultdict(list)
+        for commit in self.folder.names("_commits"):
+            for name in self._folders_of(f"_data/{commit}"):
+                if "-whole-" in commit:
+                    live[name].clear()
+                live[name].append(f"_data/{commit}/{name}")
+        return live
+
+    def _current(self, partitions: list[list[str]], where: Column) -> DataFrame:
+        rows = self._scan(list(chain(*partitions)), self._stored).where(where & ~F.col("removed"))
+        if not (updates := [name for names in partitions for name in names[1:]]):
             return rows
         # As a struct, the key matches even where parts of it are null.
         key = F.struct(*self.key).alias("_key")
-        updates = self._scan(live[1:], self._stored).groupBy(key)
-        newest = updates.agg(F.max("update_no").alias("_newest"))
+        updated = self._scan(updates, self._stored).groupBy(key)
+        newest = materialize(updated.agg(F.max("update_no").alias("_newest")))
         outdated = F.col("update_no") < F.col("_newest")
         current = lookup_join(rows.select("*", key), newest, ["_key"], "left_anti", outdated)
         return current.drop("_key")

@@ -20,15 +20,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream that picks up each file added to it.
-
-    Without ``bytes_per_batch``, each batch takes all that has arrived.
-    """
+    """An input table as a stream that picks up each file added to it, in bounded batches."""
     # A file stream wants a folder or a glob; the braces make a glob that fits a single file too.
     glob = files.join(files.literal(str(data_dir)), f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(TABLES[name])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(glob)

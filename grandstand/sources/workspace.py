@@ -4,12 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_SCRATCH: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +44,22 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(files.literal(path))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, until: ExitStack | None = None) -> DataFrame:
     """Compute a result once and cut its lineage, in a way that survives the loss of executors.
 
-    The rows go to the shared folder until the application ends. Unlike a checkpoint, a Parquet
-    table tells the optimizer its true size and can be read column by column.
+    The rows stay in the shared folder ``until`` a stack is closed, by default until the enclosing
+    ``scratch`` block or else the application ends. Unlike a checkpoint, a Parquet table tells the
+    optimizer its true size and can be read column by column.
     """
     folder = files.Folder(df.sparkSession, shared_folder(df.sparkSession))
-    return save(df, files.join(folder / folder.until_exit(), "rows"))
+    until = until or _SCRATCH.get()
+    name = until.enter_context(folder.temporary()) if until else folder.until_exit()
+    return save(df, files.join(folder / name, "rows"))
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """A block at whose end the tables that it has materialized are removed again."""
+    with ExitStack() as tables:
+        tables.callback(_SCRATCH.reset, _SCRATCH.set(tables))
+        yield

@@ -9,7 +9,8 @@ from grandstand.plans import layers
 from grandstand.plans.events import as_text, location_columns, with_event_fields
 from grandstand.plans.line_quality import inspect_lines, is_kept_line, line_counts
 from grandstand.schemas import EVENT, EVENT_COLUMNS, LOCATION_TYPE
-from grandstand.sources.shards import write_shards
+from grandstand.sources import files
+from grandstand.sources.shards import Batch, Writer, write_shards
 from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import read_table, stream_table
 from grandstand.sources.workspace import new_folder
@@ -33,9 +34,11 @@ def start_enriched_layer(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Add each batch to the enriched layer, as JSON Lines shards like those of the layer job."""
+    owner = files.Folder(lines.sparkSession, folder).uri
 
     def add_shards(records: DataFrame, batch_no: int) -> None:
-        write_shards(records, enriched_dir, layers.ENRICHED_EVENTS.prefix, batch_no)
+        batch = Batch(Writer.STREAM, batch_no, owner)
+        write_shards(records, enriched_dir, layers.ENRICHED_EVENTS.prefix, batch)
 
     writer = layers.enrich_lines(lines, countries).writeStream.foreachBatch(add_shards)
     return start(lines.sparkSession, writer, folder, interval)

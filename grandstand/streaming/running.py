@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from grandstand.session import preferring
 from grandstand.sources import files
+from grandstand.sources.workspace import scratch
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,7 +54,9 @@ def start_updates(
     """
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
-        if not store(batch, batch_no):
+        with scratch():
+            is_new = store(batch, batch_no)
+        if not is_new:
             # Spark saves a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 

@@ -9,6 +9,7 @@ import pytest
 from grandstand.operators.joins import BROADCAST_SETTING
 from grandstand.session import build_session
 from tests import samples
+from tests.comparing import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -73,3 +76,17 @@ def no_broadcasts(setting):
     """Makes every table count as too large to broadcast."""
     with setting(BROADCAST_SETTING, -1), setting("spark.sql.autoBroadcastJoinThreshold", -1):
         yield
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Collects the plan of every DataFrame that gets written, intermediate ones included."""
+    kind, plans = type(spark.range(0)), []
+    writer_of = kind.write.fget
+
+    def recording(df):
+        plans.append(plan_of(df))
+        return writer_of(df)
+
+    monkeypatch.setattr(kind, "write", property(recording))
+    return plans

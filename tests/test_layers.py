@@ -69,8 +69,10 @@ def test_a_choice_of_stages_writes_just_its_own_datasets(spark, inputs, tmp_path
     assert counters == COUNTERS | ({} if cleaned or enriched else {OTHER_DEVICE: 0})
 
 
-def test_a_stopped_run_is_put_right_by_the_next(spark, inputs, tmp_path, monkeypatch, setting):
-    move = files.Folder.move
+def test_a_stopped_run_is_put_right_by_the_next(
+    spark, inputs, written, tmp_path, monkeypatch, setting
+):
+    move = files.Folder.move_in_tasks
 
     def stop_within_the_enriched_layer(folder, targets, origin):
         if "enriquecido" not in folder.path:
@@ -80,11 +82,15 @@ def test_a_stopped_run_is_put_right_by_the_next(spark, inputs, tmp_path, monkeyp
 
     # Small splits make the stopped run leave more shards than the next one writes.
     with monkeypatch.context() as patch, setting("spark.sql.files.maxPartitionBytes", 8_000):
-        patch.setattr(files.Folder, "move", stop_within_the_enriched_layer)
+        patch.setattr(files.Folder, "move_in_tasks", stop_within_the_enriched_layer)
         with pytest.raises(InterruptedError):
             run(spark, inputs, tmp_path)
     assert run(spark, inputs, tmp_path) == COUNTERS
     assert_complete(layers.usual_folders(str(tmp_path)))
+    # Surplus shards of the stopped run are emptied, since a run removes only what it has made.
+    for dataset, folder in layers.usual_folders(str(tmp_path)).items():
+        filled = {path.name for path in Path(folder).iterdir() if path.stat().st_size}
+        assert filled == {path.name for path in Path(written[dataset]).iterdir()}
 
 
 def test_tasks_that_fail_midway_are_written_and_counted_once(spark, inputs, tmp_path, monkeypatch):

@@ -35,10 +35,10 @@ def sample_dir(data_root):
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @each(JOBS)
-def test_same_rows_from_a_scalable_plan(spark, request, job, tables):
+def test_same_rows_from_a_scalable_plan(spark, request, written_plans, job, tables):
     data_dir = request.getfixturevalue(tables)
     result = job(spark, data_dir)
-    plan = plan_of(result)
+    plan = "".join([*written_plans, plan_of(result)])
     assert not [node for node in UNSCALABLE if node in plan]
     assert_matches_sql(result, twin_sql(job), data_dir)
 
