@@ -3,18 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.columns import settled
+from grandstand.functions.columns import let, settled
 from grandstand.functions.csv_text import csv_fields
-from grandstand.functions.json_text import STRING
+from grandstand.functions.json_text import STRING, depths
 from grandstand.functions.text import trim
 
-# A value nested deeper than this ends the recovery of its object, as a cut would.
-_MAX_NESTING = 12
+# Matches an object of ``_marked`` text: its complete members (group 1) and its ending (group 2).
+_VALUE = rf"(?:{STRING}|[{{\[][^\n]*+\n|true|false|null|[-+.0-9eE]++(?=\s*[,}}]))"
+_ENTRY = rf"\s*{STRING}\s*:\s*{_VALUE}"
+_OBJECT = rf"\n\n(\{{(?:{_ENTRY}(?:\s*,{_ENTRY})*+)?+)(\s*+,?\s*+\}})?"
+
+# A line whose first object is the value of a key, or lies within two arrays, has lost its head.
+_STARTS_INSIDE = r'\A[^{]*(?:"\s*+:[\s\[]*+|\[\s*+\[\s*+|\}\s*+,\s*+)\{'
 
 
 def recover_objects(lines: DataFrame) -> DataFrame:
     """One row per object found in a line, with its mended ``line_text``, yet to be validated.
 
+    Only top-level objects and the direct elements of a top-level array count, at whatever depth
+    their own values end. What lies inside a broken object is never taken for another one.
+
     ``part_no`` numbers a line's objects, and ``repair`` names what was wrong: ``cut_off``,
     ``single_quotes``, ``trailing_comma``, ``in_array``, ``run_together`` or ``stray_text``.
     Nothing is guessed. An object that breaks off keeps its complete members only, and a number at
@@ -22,11 +30,11 @@ def recover_objects(lines: DataFrame) -> DataFrame:
     """
     text, part = F.col("_text"), F.col("_part")
     requoted = lines.withColumn("_text", _requote(trim("line_text")))
-    parts = requoted.withColumn("_parts", F.regexp_extract_all(text, F.lit(_object()), 0))
+    parts = requoted.withColumn("_parts", F.regexp_extract_all(_marked(text), F.lit(_OBJECT), 0))
     parts = settled(parts, "_parts").select("*", F.posexplode("_parts").alias("part_no", "_part"))
 
-    members = F.regexp_extract(part, _object(), 1)
-    ending = F.regexp_extract(part, _object(), 2)
+    members = F.regexp_extract(part, _OBJECT, 1)
+    ending = F.regexp_extract(part, _OBJECT, 2)
     repair = (
         F.when(ending == "", "cut_off")
         .when(text != trim("line_text"), "single_quotes")
@@ -72,14 +80,21 @@ def recover_rows(lines: DataFrame, width: int) -> DataFrame:
     return settled(read, "_row").where(F.col("_row").isNotNull()).select(*position, "_row.*")
 
 
-def _object() -> str:
-    """Matches an opening brace with its complete members (group 1) and the ending (group 2)."""
-    nested = "(?!)"
-    for _ in range(_MAX_NESTING):
-        nested = rf'[{{\[](?:{STRING}|[^"{{}}\[\]]++|{nested})*+[}}\]]'
-    value = rf"(?:{STRING}|{nested}|true|false|null|[-+.0-9eE]++(?=\s*[,}}]))"
-    entry = rf"\s*{STRING}\s*:\s*{value}"
-    return rf"(\{{(?:{entry}(?:\s*,{entry})*+)?+)(?:(\s*,?\s*\}})|\s*,?)"
+def _marked(text: Column) -> Column:
+    """The text from its first brace on, with line feeds that show a pattern where nesting ends.
+
+    Two go before each top-level object, and one after each of its nested values.
+    """
+    start = F.regexp_extract(F.translate(text, "\n", "\r"), r"(?s)\{.*", 0)
+    usable = F.when(text.rlike(_STARTS_INSIDE), "").otherwise(start)
+    pieces = F.regexp_extract_all(usable, F.lit(rf'(?s)(?:{STRING}|[^"{{}}\[\]]++)++|[^"]|.+'), 0)
+
+    def mark(piece: Column, depth: Column) -> Column:
+        opening = F.when((piece == "{") & (depth == 0), "\n\n")
+        closing = F.when(piece.isin("}", "]") & (depth == 2), "\n")
+        return F.concat_ws("", opening, piece, closing)
+
+    return F.array_join(let(pieces, lambda pieces: F.zip_with(pieces, depths(pieces), mark)), "")
 
 
 def _requote(text: Column) -> Column:

@@ -8,8 +8,9 @@ from grandstand.functions.text import trim
 from grandstand.functions.times import week_of
 from grandstand.operators.skew import may_be_frequent
 from grandstand.plans.events import clean, country_lookup, known, timed, totals, with_location
+from grandstand.sources.stored import save_version
 from grandstand.sources.tables import read_table, read_tables
-from grandstand.sources.workspace import materialize, new_folder, save
+from grandstand.sources.workspace import materialize, new_folder
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -55,7 +56,7 @@ def approx_unique_fans(
 ) -> DataFrame:
     """Unique fans by continent and week, from stored sketches that merge into longer periods."""
     sketches = weekly_fan_sketches(*read_tables(spark, data_dir, "fan_events", "countries"))
-    return unique_fans(save(sketches, output_dir or new_folder(spark, "fan-sketches")))
+    return unique_fans(save_version(sketches, output_dir or new_folder(spark, "fan-sketches")))
 
 
 def length_quantiles(events: DataFrame, countries: DataFrame) -> DataFrame:

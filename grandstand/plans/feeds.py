@@ -31,8 +31,9 @@ from grandstand.plans.events import (
 )
 from grandstand.schemas import EVENT, EVENT_COLUMNS, EVENT_KEYS, EXCLUDED_DEVICE
 from grandstand.sources.shards import read_shards, write_shards
+from grandstand.sources.stored import save_version
 from grandstand.sources.tables import read_table, read_tables
-from grandstand.sources.workspace import new_folder, save
+from grandstand.sources.workspace import new_folder
 
 # Each feed with the table that it comes in.
 FEEDS = {"json": "fan_lines", "csv": "fan_csv_lines", "typed": "fan_events"}
@@ -152,7 +153,7 @@ def combine_feeds(
 def unify_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the JSON, CSV and typed feeds as one cleaned and located table, and return it."""
     tables = read_tables(spark, data_dir, *FEEDS.values(), "countries")
-    return save(combine_feeds(*tables), output_dir or new_folder(spark, "unified"))
+    return save_version(combine_feeds(*tables), output_dir or new_folder(spark, "unified"))
 
 
 def compare_feeds(events: DataFrame) -> DataFrame:

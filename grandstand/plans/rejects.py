@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.json_text import is_json
@@ -14,9 +14,10 @@ from grandstand.plans import layers
 from grandstand.plans.events import EVENT_LAYOUT, as_text, is_excluded, with_event_fields
 from grandstand.schemas import COUNTRY_COLUMNS, EVENT_COLUMNS, EVENT_KEYS
 from grandstand.sources import files
-from grandstand.sources.shards import write_shards
+from grandstand.sources.shards import Batch, Writer, write_shards
+from grandstand.sources.stored import save_version
 from grandstand.sources.tables import read_table
-from grandstand.sources.workspace import materialize, new_folder, save
+from grandstand.sources.workspace import materialize, new_folder
 
 # The keys that say which view a record is about.
 _IDENTIFYING_KEYS = [EVENT_KEYS[name] for name in ("fan_id", "race_id", "event_time")]
@@ -56,7 +57,7 @@ def quarantine_rejected_lines(
         rejected("country_lines", len(COUNTRY_COLUMNS)),
     ]
     output_dir = output_dir or new_folder(spark, "quarantine")
-    return save(reduce(DataFrame.unionByName, sources), output_dir)
+    return save_version(reduce(DataFrame.unionByName, sources), output_dir)
 
 
 def recover_events(rejected: DataFrame) -> DataFrame:
@@ -78,17 +79,19 @@ def replay_records(
     batch_no: int,
     countries: DataFrame | None = None,
 ) -> None:
-    """Add records to the event layers in ``folders``; the enriched one needs ``country_rows``.
+    """Add ``recover_events`` to the layers in ``folders``; the enriched one needs ``country_rows``.
 
-    ``batch_no`` must differ from that of any other addition. Replaying under the same number again
-    replaces that replay.
+    An event that was cut off before its device goes to the raw layer only, since that device may
+    have been one that cleaning drops. Replaying under a ``batch_no`` again replaces that replay,
+    and never what a load or a stream has added.
     """
     if countries is None and layers.ENRICHED_EVENTS in folders:
         raise ValueError("replaying into the enriched layer needs the countries")
     for dataset, folder in folders.items():
         if dataset != layers.RAW_COUNTRIES:
-            staged = layers.stage_records(dataset, records, countries)
-            write_shards(as_text(staged), folder, dataset.prefix, batch_no)
+            usable = records if dataset == layers.RAW_EVENTS else records.where(~_lost_device())
+            staged = layers.stage_records(dataset, usable, countries)
+            write_shards(as_text(staged), folder, dataset.prefix, Batch(Writer.REPLAY, batch_no))
 
 
 def repair_rejected_lines(
@@ -100,12 +103,13 @@ def repair_rejected_lines(
     """
     output_dir = output_dir or new_folder(spark, "layers")
     rejected = rejected_json_lines(read_table(spark, data_dir, "fan_lines"))
-    recovered = save(recover_events(rejected), files.join(output_dir, f"repairs-{batch_no:05d}"))
+    repairs_dir = files.join(output_dir, f"repairs-{batch_no:05d}")
+    recovered = save_version(recover_events(rejected), repairs_dir)
     folders = layers.usual_folders(output_dir, layers.RAW_EVENTS, layers.CLEANED_EVENTS)
     replay_records(recovered, folders, batch_no)
-    return as_text(with_event_fields(recovered)).select(
-        *recovered.drop("members").columns, *EVENT_COLUMNS, (~is_excluded()).alias("kept"), "record"
-    )
+    judged = with_event_fields(recovered).withColumn("kept", ~is_excluded() & ~_lost_device())
+    origin = recovered.drop("members").columns
+    return as_text(judged).select(*origin, *EVENT_COLUMNS, "kept", "record")
 
 
 def repair_rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +118,8 @@ def repair_rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = rejected_csv_lines(read_table(spark, data_dir, "fan_csv_lines"), width)
     columns = (F.get("fields", at).alias(name) for at, name in enumerate(EVENT_COLUMNS))
     return recover_rows(materialize(rejected), width).select("*", *columns).drop("fields")
+
+
+def _lost_device() -> Column:
+    device = EVENT_LAYOUT.value(F.col("members"), EVENT_KEYS["device_type"])
+    return (F.col("repair") == "cut_off") & (device == "")

@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from grandstand.plans import event_quality, layers, line_quality, rejects
+from grandstand.plans import estimates, event_quality, feeds, layers, line_quality, loads, rejects
 from grandstand.plans.events import as_text
 from grandstand.plans.twins import twin_sql
 from grandstand.schemas import EVENT_KEYS, TABLES
+from grandstand.sources.stored import read_version
 from grandstand.sources.tables import read_table
 from grandstand.sources.workspace import materialize
 from tests import plain, samples
@@ -55,6 +56,55 @@ def test_a_cut_anywhere_never_yields_a_wrong_value(spark):
         assert all(SECOND[key] == value for key, value in json.loads(row.record).items())
 
 
+def test_a_damaged_record_of_any_depth_is_recovered_whole(spark):
+    event = {"Deep": json.loads('[{"a":' * 100 + "1" + "}]" * 100)} | SECOND
+    [row] = as_text(recovered(spark, [json.dumps(event) + " ack"])).collect()
+    assert (row.repair, json.loads(row.record)) == ("stray_text", event)
+
+
+def test_nested_objects_of_a_cut_record_are_not_events(spark):
+    line = json.dumps(FIRST | {"Stalls": [{"Timestamp": name} for name in "abc"]})
+    halves = [line[:length] for length in range(1, len(line))] + [line[line.index('"Stalls') :]]
+    rows = as_text(recovered(spark, halves)).collect()
+    assert rows and all(row.part_no == 1 and "FanID" in row.record for row in rows)
+
+
+def test_no_cut_lets_an_other_device_into_the_cleaned_layer(spark, tmp_path):
+    line, folders = json.dumps(SECOND), layers.usual_folders(str(tmp_path), *layers.DATASETS[:3])
+    records = materialize(recovered(spark, [line[:length] for length in range(1, len(line))]))
+    rejects.replay_records(records, folders, 1)
+    assert len(shard_lines(tmp_path / "raw", layers.RAW_EVENTS.prefix)) == records.count() > 0
+    assert shard_lines(tmp_path / "tratado", layers.CLEANED_EVENTS.prefix) == []
+
+
+def test_a_replay_keeps_every_loaded_record(spark, awkward_dir, tmp_path):
+    dataset, layer = layers.ENRICHED_EVENTS, str(tmp_path / "layer")
+    countries = layers.country_rows(read_table(spark, awkward_dir, "country_lines"))
+    lines = read_table(spark, awkward_dir, "fan_lines")
+    loads.FileLoader(countries, layer, f"{tmp_path}/ledger").load_lines(lines)
+    loaded = shard_lines(layer, dataset.prefix)
+    rejects.replay_records(
+        recovered(spark, [json.dumps(FIRST) + "!"]), {dataset: layer}, 1, countries
+    )
+    with pytest.raises(FileExistsError):
+        loads.FileLoader(countries, layer, f"{tmp_path}/another").load_lines(lines.limit(1))
+    assert shard_lines(layer, dataset.prefix)[:-1] == loaded
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        rejects.quarantine_rejected_lines,
+        rejects.repair_rejected_lines,
+        event_quality.validate_events,
+        feeds.unify_feeds,
+        estimates.approx_unique_fans,
+    ],
+)
+def test_a_job_can_run_twice_into_one_folder(spark, awkward_dir, tmp_path, job):
+    assert_same_rows(*(job(spark, awkward_dir, str(tmp_path)).collect() for _ in range(2)))
+
+
 def test_a_replay_adds_to_the_layers_once(spark, awkward_dir, tmp_path):
     folders = layers.usual_folders(str(tmp_path))
     countries = layers.country_rows(read_table(spark, awkward_dir, "country_lines"))
@@ -98,8 +148,9 @@ def test_csv_rows_are_recovered_only_where_they_fit(spark, tmp_path):
 def test_each_event_lands_in_exactly_one_of_the_validated_tables(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "fan_events")
     event_quality.separate_invalid_events(events, str(tmp_path / "out"))
+    stored = read_version(spark, str(tmp_path / "out"))
     passed, failed = (
-        spark.read.parquet(str(tmp_path / "out" / f"verdict={verdict}")).collect()
+        stored.where(F.col("verdict") == verdict).drop("verdict").collect()
         for verdict in ("passed", "failed")
     )
     assert_same_rows((row[:-1] for row in passed + failed), events.collect())
