@@ -107,6 +107,14 @@ def enrich_lines(lines: DataFrame, countries: DataFrame) -> DataFrame:
     return as_text(stage_records(ENRICHED_EVENTS, event_records(lines), countries))
 
 
+def trace_lines(lines: DataFrame, countries: DataFrame) -> DataFrame:
+    """Like ``enrich_lines``, but a line that gives no record stays, with nulls in both columns."""
+    enriched = enrich_records(_standardized(parse_json_lines(lines, EVENT_LAYOUT)), countries)
+    gives = F.col("members").isNotNull() & F.col("kept")
+    record = F.when(gives, EVENT_LAYOUT.join(F.col("members"))).alias("record")
+    return enriched.select("file_name", record, F.when(gives, F.col("location")).alias("location"))
+
+
 def run_layers(
     spark: SparkSession,
     events_glob: str,

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from grandstand.plans.events import (
 )
 from grandstand.schemas import LOCATION_TYPE
 from grandstand.sources import files
-from grandstand.sources.lines import list_files, read_lines
-from grandstand.sources.shards import write_shards
-from grandstand.sources.stored import AppendTable, SnapshotTable
+from grandstand.sources.lines import list_files, read_listed
+from grandstand.sources.shards import Batch, Writer, read_shards, write_side_by_side
+from grandstand.sources.stored import AppendTable, KeyedTable
 from grandstand.sources.tables import read_table, read_tables
-from grandstand.sources.workspace import new_folder
+from grandstand.sources.workspace import materialize, new_folder, scratch
+
+FILES_PER_LOAD = 100_000
 
 _VIEW_COLUMNS = """
     fan_id string, race string, event_at timestamp_ntz, viewer_country string, device_type string,
@@ -51,12 +54,17 @@ class FileLoader:
         self.enriched_dir = enriched_dir
         self.ledger = AppendTable(countries.sparkSession, ledger_dir, schema)
 
-    def load_files(self, glob: str) -> None:
-        """Load the matching files that aren't in the ledger, without opening the others."""
+    def load_files(self, glob: str, files_per_load: int = FILES_PER_LOAD) -> None:
+        """Load the matching files that aren't in the ledger, without opening the others.
+
+        A backlog goes in several loads, each of which saves its progress.
+        """
         spark = self.countries.sparkSession
-        # Spark keeps a list of all matching paths anyway; this is the new part of that list.
-        paths = self._not_loaded(list_files(spark, glob)).select("path").toLocalIterator()
-        self._load(read_lines(spark, [files.literal(row.path) for row in paths]))
+        waiting = materialize(self._not_loaded(list_files(spark, glob)))
+        paths = (row.path for row in waiting.toLocalIterator())
+        self._load(read_listed(spark, list(islice(paths, files_per_load))))
+        while more := list(islice(paths, files_per_load)):
+            self._load(read_listed(spark, more))
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load the lines whose ``file_name`` isn't in the ledger."""
@@ -79,21 +87,19 @@ class FileLoader:
         if lines.isEmpty():
             self.ledger.append(self.ledger.read().where(F.lit(False)), load_no)
             return
-        enriched = (
-            layers.enrich_lines(lines, self.countries)
-            .select("file_name", "record", known("location").alias("matched"))
-            .persist()
+        # Each line leaves a short receipt beside its record, so the input is read only once.
+        prefix, spark = layers.ENRICHED_EVENTS.prefix, lines.sparkSession
+        outcome = known("record").cast("int") + known("location").cast("int")
+        receipt = F.concat(outcome.cast("string"), F.url_encode("file_name")).alias("receipts")
+        rows = layers.trace_lines(lines, self.countries).select(
+            F.col("record").alias(prefix), receipt
         )
-        try:
-            write_shards(enriched, self.enriched_dir, layers.ENRICHED_EVENTS.prefix, load_no)
-            sizes = lines.groupBy("file_name").agg(F.count("*").alias("total_lines"))
-            yields = enriched.groupBy("file_name").agg(
-                F.count("*").alias("records"), F.count_if("matched").alias("matched")
-            )
-            entries = sizes.join(yields, "file_name", "left").fillna(0)
+        layer = files.Folder(spark, self.enriched_dir)
+        with layer.temporary() as aside:
+            folders = {prefix: layer.path, "receipts": layer / f"{aside}/receipts"}
+            write_side_by_side(rows, folders, Batch(Writer.LOAD, load_no, self.ledger.folder.uri))
+            entries = _ledger_entries(read_shards(spark, folders["receipts"], "receipts"))
             self.ledger.append(entries.withColumn("load_no", F.lit(load_no)), load_no)
-        finally:
-            enriched.unpersist()
 
 
 def incremental_file_load(
@@ -116,29 +122,36 @@ def incremental_file_load(
     )
     for cutoff in cutoffs:
         later = lines.where(F.col("delivered_at") >= midnight(cutoff)).select("file_name")
-        loader.load_lines(lookup_join(lines, later.distinct(), ["file_name"], "left_anti"))
+        unseen = materialize(later.distinct())
+        loader.load_lines(lookup_join(lines, unseen, ["file_name"], "left_anti"))
     loader.load_lines(lines)
     loader.load_lines(lines)
     return loader.ledger.read()
 
 
-def view_table(spark: SparkSession, path: str) -> SnapshotTable:
+def view_table(spark: SparkSession, path: str) -> KeyedTable:
     """The latest report of each view, divided by the week in which the view happened."""
-    return SnapshotTable(spark, path, f"{_VIEW_COLUMNS}, event_week date", "event_week")
+    schema = f"{_VIEW_COLUMNS}, event_week date"
+    return KeyedTable(spark, path, schema, VIEW_KEY, partition="event_week")
 
 
-def upsert_views(table: SnapshotTable, events: DataFrame) -> None:
-    """Merge reports into ``view_table``, rewriting only the weeks that they concern.
+def upsert_views(table: KeyedTable, events: DataFrame) -> None:
+    """Merge reports into ``view_table``, writing only the views that they concern.
 
     The winner among reports depends on their values alone, so batches can come in any order and
     any number of times.
     """
     rivals = view_reports(events).withColumn("event_week", week_of("event_at")).to(table.schema)
-    if table.commits():
-        weeks = rivals.select(F.collect_set(F.unix_date("event_week"))).first()[0]
-        rivals = rivals.unionByName(table.read().where(F.unix_date("event_week").isin(weeks)))
-    precedence = [F.desc_nulls_last(name) for name in REPORT_ORDER]
-    table.replace(top_per_group(rivals, ["event_week", *VIEW_KEY], precedence, 1))
+    with scratch():
+        if table.commits():
+            rivals = materialize(rivals)
+            weeks = rivals.select(F.collect_set("event_week").cast("array<string>")).first()[0]
+            stored = table.read(partitions=weeks)
+            rivals = rivals.union(
+                lookup_join(stored, rivals.select(*VIEW_KEY), VIEW_KEY, "left_semi")
+            )
+        precedence = [F.desc_nulls_last(name) for name in REPORT_ORDER]
+        table.update(top_per_group(rivals, VIEW_KEY, precedence, 1), table.next_number())
 
 
 def upsert_event_corrections(
@@ -196,6 +209,17 @@ def publish_daily_partitions(
     )
 
 
+def _ledger_entries(receipts: DataFrame) -> DataFrame:
+    """A receipt is a file name after a digit: 0 for no record, 1 for one, 2 for a located one."""
+    outcome, lines = F.left("record", F.lit(1)), F.col("count")
+    file_name = F.url_decode(F.substr("record", F.lit(2))).alias("file_name")
+    return receipts.groupBy("record").count().groupBy(file_name).agg(
+        total(lines).alias("total_lines"),
+        total(F.when(outcome >= "1", lines)).alias("records"),
+        total(F.when(outcome == "2", lines)).alias("matched"),
+    )
+
+
 def _delivery_periods(events: DataFrame, cutoffs: Sequence[date]) -> Iterator[DataFrame]:
     for cutoff in sorted(cutoffs):
         before = F.col("delivered_at") < midnight(cutoff)

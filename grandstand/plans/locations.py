@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from grandstand.operators.groups import commonest
 from grandstand.operators.joins import lookup_join
-from grandstand.plans.countries import country_statements, merge_lookups, with_valid_to
+from grandstand.plans.countries import (
+    country_statements,
+    lookup_table,
+    merge_lookups,
+    with_valid_to,
+)
 from grandstand.plans.events import (
     clean,
     country_lookup,
@@ -17,12 +22,15 @@ from grandstand.plans.events import (
 )
 from grandstand.plans.layers import country_rows
 from grandstand.schemas import EVENT, EVENT_COLUMNS, LOCATION_TYPE
-from grandstand.sources.stored import KeyedTable
+from grandstand.sources.stored import KeyedTable, SnapshotTable
 from grandstand.sources.tables import read_tables
 from grandstand.sources.workspace import materialize, new_folder
 
 _VIEW = ("fan_id", "race_id", "event_time", "viewer_country")
 
+# The longest list of keys that is worth handing to a scan as a filter.
+_MAX_PUSHED_KEYS = 1_000
+
 
 def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed event, unchanged, with the location that its country name matches."""
@@ -100,19 +108,30 @@ def backfill_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def located_table(spark: SparkSession, path: str) -> KeyedTable:
     """Located events, keyed by country so that a correction writes only the events it concerns."""
     schema = f"{EVENT.toDDL()}, country_key string, location {LOCATION_TYPE}"
-    return KeyedTable(spark, path, schema, ["country_key"])
+    return KeyedTable(spark, path, schema, ["country_key"], order="country_key")
 
 
 def store_located(table: KeyedTable, events: DataFrame, lookup: DataFrame) -> None:
     """Fill ``located_table`` with the cleaned events and their locations."""
-    table.update(lookup_join(clean(events), lookup, ["country_key"]), table.next_number())
+    lookups = _applied_lookups(table)
+    number = lookups.replace(lookup.withColumn("outcome", F.lit("inserted")))
+    table.update(lookup_join(clean(events), lookup, ["country_key"]), number)
+
 
+def relocate(table: KeyedTable, edition: DataFrame) -> DataFrame:
+    """Merge an edition into the lookup last applied, and correct the events that this changes.
 
-def relocate(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    """Give stored events the new ``location`` of each changed ``country_key``, and return them."""
-    number, news = table.next_number(), changes.select("country_key", "location")
-    table.update(lookup_join(table.read().drop("location"), news, ["country_key"], "inner"), number)
-    return table.read_update(number)
+    Returns them with their new ``location`` and whether they had one before, as ``was_matched``.
+    """
+    lookups, key = _applied_lookups(table), F.col("country_key")
+    applied = lookups.read(max(table.commits())).drop("outcome")
+    number = lookups.replace(merge_lookups(applied, edition))
+    changes = lookups.read(number).where(F.col("outcome").isin("inserted", "updated"))
+    keys = [row[0] for row in changes.select(key).take(_MAX_PUSHED_KEYS + 1)]
+    stored = table.read(key.isin(keys) if len(keys) <= _MAX_PUSHED_KEYS else None)
+    table.update(lookup_join(stored.drop("location"), changes, ["country_key"], "inner"), number)
+    before = changes.select(key, (F.col("outcome") == "updated").alias("was_matched"))
+    return lookup_join(table.read_update(number), before, ["country_key"])
 
 
 def reenrich_changed_countries(
@@ -120,17 +139,18 @@ def reenrich_changed_countries(
 ) -> DataFrame:
     """Correct the stored events whose location a new country edition changes, and return them.
 
-    An empty table is first filled with the typed feed and its old locations.
+    An empty table is first filled with the typed feed and the locations of the country table.
     """
     events, countries, lines = read_tables(
         spark, data_dir, "fan_events", "countries", "country_lines"
     )
     table = located_table(spark, output_dir or new_folder(spark, "located"))
-    old = country_lookup(countries)
     if not table.commits():
-        store_located(table, events, old)
-    merged = merge_lookups(old, edition_lookup(country_rows(lines)))
-    changes = materialize(merged.where(F.col("outcome").isin("inserted", "updated")))
-    before = changes.select("country_key", (F.col("outcome") == "updated").alias("was_matched"))
-    corrected = lookup_join(relocate(table, changes), before, ["country_key"])
+        store_located(table, events, country_lookup(countries))
+    corrected = relocate(table, edition_lookup(country_rows(lines)))
     return corrected.select(*_VIEW, "was_matched", "location.*")
+
+
+def _applied_lookups(table: KeyedTable) -> SnapshotTable:
+    """Each lookup is stored first, and is in force once the events have an update of its number."""
+    return lookup_table(table.spark, table.folder / "_lookup")

@@ -26,7 +26,7 @@ def test_a_stopped_file_load_doubles_nothing(spark, awkward_dir, tmp_path, monke
     layer = tmp_path / "layer"
     loader = loads.FileLoader(layers.country_rows(country_lines), str(layer), f"{tmp_path}/ledger")
     loader.load_lines(lines.where("file_name < 'views-1'"))
-    first_load = stamps(layer, "*")
+    first_load = stamps(layer, "*.jsonl")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(loader.ledger, "append", stop)
         loader.load_lines(lines.where("file_name < 'views-4'").repartition(5))
@@ -42,6 +42,20 @@ def test_a_stopped_file_load_doubles_nothing(spark, awkward_dir, tmp_path, monke
     assert loader.last_load().collect() == [(0, 0, 0, 0)]
 
 
+def test_a_backlog_of_files_goes_in_several_loads_of_one_pass_each(
+    spark, awkward_dir, tmp_path, written_plans
+):
+    rows = [row for name in ("_a", "b", "c\n+d") for row in samples.numbered(name, ["{}", "junk"])]
+    countries = layers.country_rows(read_table(spark, awkward_dir, "country_lines"))
+    loader = loads.FileLoader(countries, f"{tmp_path}/layer", f"{tmp_path}/ledger")
+    loader.load_files(samples.write_files(tmp_path / "arrivals", rows), files_per_load=2)
+    entries = sorted(loader.ledger.read().collect())
+    assert [(row.file_name, *row[2:]) for row in entries] == [(n, 2, 1, 1) for n, *_ in rows[::2]]
+    assert sorted(row.load_no for row in entries) == [1, 1, 2]
+    assert sum("regexp_replace" in plan for plan in written_plans) == 2
+    assert not [plan for plan in written_plans if "InMemoryRelation" in plan]
+
+
 def test_upserts_can_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "fan_events")
     table = loads.view_table(spark, str(tmp_path))
@@ -50,10 +64,11 @@ def test_upserts_can_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     expected = twin_sql(loads.upsert_event_corrections)
     assert_matches_sql(table.read().drop("event_week"), expected, awkward_dir)
 
-    before = set(table.read().inputFiles())
+    before = set(map(str, tmp_path.rglob("part-*")))
     loads.upsert_views(table, samples.frame(spark, [samples.event()], TABLES["fan_events"]))
-    changed = before ^ set(table.read().inputFiles())
-    assert changed and all("event_week=2026-03-02" in path for path in changed)
+    changed = before ^ set(map(str, tmp_path.rglob("part-*")))
+    assert changed and all("=2026-03-02" in path for path in changed)
+    assert table.read_update(table.next_number() - 1).count() == 1
 
 
 def test_late_rows_touch_only_their_own_dates(spark, awkward_dir, tmp_path):
@@ -89,3 +104,26 @@ def test_corrected_events_equal_a_fresh_enrichment(spark, awkward_dir, tmp_path)
     corrected = locations.located_table(spark, str(tmp_path)).read()
     columns = [*EVENT_COLUMNS, "location"]
     assert_same_rows(corrected.select(columns).collect(), fresh.select(columns).collect())
+
+
+def test_each_edition_is_compared_with_the_one_applied_last(spark, tmp_path, written_plans):
+    def apply(name, *edition):
+        data_dir = samples.write_tables(
+            tmp_path / name,
+            fan_events=[samples.event(viewer_country=place) for place in ("Arland", "Nova", "Ex")],
+            countries=[(1, *samples.country("Arland", money="Old")), (2, *samples.country("Ex"))],
+            country_lines=samples.numbered("f", ["header", *map(samples.csv_line, edition)]),
+        )
+        rows = locations.reenrich_changed_countries(spark, data_dir, f"{tmp_path}/table").collect()
+        stored = locations.located_table(spark, f"{tmp_path}/table").read()
+        currencies = dict(stored.select("viewer_country", "location.currency").collect())
+        assert stored.count() == 3
+        return {row.viewer_country: row.was_matched for row in rows}, currencies
+
+    new, old = (samples.country("Arland", money=money) for money in ("New", "Old"))
+    nova, others = samples.country("Nova", money="N"), {"Nova": "N", "Ex": "Ara"}
+    assert apply("1", new, nova) == ({"Arland": True, "Nova": False}, {"Arland": "New"} | others)
+    assert apply("2", old, nova) == ({"Arland": True}, {"Arland": "Old"} | others)
+    assert "EqualTo(country_key,arland)" in "".join(written_plans)
+    assert apply("3", new) == ({"Arland": True}, {"Arland": "New"} | others)
+    assert apply("4", new) == ({}, {"Arland": "New"} | others)
