@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grandstand.functions.times import HOUR, day_of, slot, to_seconds
 from grandstand.plans.events import known, view_reports
 from grandstand.sources.stored import KeyedTable
-from grandstand.sources.tables import stream_table
+from grandstand.sources.tables import BYTES_PER_BATCH, stream_table
 from grandstand.sources.workspace import new_folder
 from grandstand.streaming.history import stored_near
 from grandstand.streaming.running import start_updates, table_path
@@ -26,7 +26,8 @@ def click_table(spark: SparkSession, folder: str) -> KeyedTable:
         fan_id string, race string, event_at timestamp_ntz, shopped boolean,
         prediction_at timestamp_ntz, event_date date
     """
-    return KeyedTable(spark, table_path(folder), schema, [*_VIEWER, "event_at"], order="event_date")
+    key = [*_VIEWER, "event_at"]
+    return KeyedTable(spark, table_path(folder), schema, key, partition="event_date")
 
 
 def attributions(table: KeyedTable) -> DataFrame:
@@ -52,7 +53,7 @@ def start_attribution(
     def merge(batch: DataFrame, batch_no: int) -> bool:
         clicks = batch.withColumn("is_new", F.lit(True))
         if table.commits():
-            stored = stored_near(table, batch, _VIEWER, "event_date", "event_date")
+            stored = stored_near(table, batch, _VIEWER)
             clicks = clicks.union(stored.select(*batch.columns, F.lit(False)))
         return table.update(_changed_clicks(clicks), batch_no)
 
@@ -67,11 +68,14 @@ def start_attribution(
 
 
 def stream_click_attribution(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Catch up with the feed and return the shop clicks that follow a prediction within an hour."""
     folder = folder or new_folder(spark, "attribution-stream")
-    events = stream_table(spark, data_dir, "fan_events", bytes_per_batch=None)
+    events = stream_table(spark, data_dir, "fan_events", bytes_per_batch)
     start_attribution(events, folder).awaitTermination()
     return attributions(click_table(spark, folder))
 

@@ -6,22 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.functions.times import day_of
 from grandstand.operators.joins import is_small
-from grandstand.plans.events import EVENT_IDENTITY, clean, known, with_time
+from grandstand.plans.events import EVENT_IDENTITY, clean, with_time
 from grandstand.sources.stored import AppendTable
-from grandstand.sources.tables import stream_table
-from grandstand.sources.workspace import new_folder
-from grandstand.streaming.history import reaches_days
+from grandstand.sources.tables import BYTES_PER_BATCH, stream_table
+from grandstand.sources.workspace import materialize, new_folder
 from grandstand.streaming.running import start_updates, table_path
 
+_UNTIMED_FOLDERS = 32
+
 
 def distinct_event_table(spark: SparkSession, folder: str) -> AppendTable:
-    """The distinct events so far, each with its date if it has a valid time."""
+    """The distinct events so far, ``filed_under`` their date or, lacking one, a hash."""
     schema = """
         fan_id string, race string, event_time string, viewer_country string, device_type string,
         seconds_watched long, prediction_clicked boolean, merchandising_clicked boolean,
-        event_date date
+        filed_under string
     """
-    return AppendTable(spark, table_path(folder), schema, order="event_date")
+    return AppendTable(spark, table_path(folder), schema, "filed_under")
 
 
 def start_dedupe(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -29,34 +30,42 @@ def start_dedupe(events: DataFrame, folder: str, interval: str | None = None) ->
 
     ``dropDuplicates`` would send all copies of an event to one task, and keep every event a second
     time on the executors' disks. Instead copies are combined within their tasks, and a batch is
-    compared with the days of the table that it has events for.
+    compared with the folders of the table that it has events for.
     """
     table = distinct_event_table(events.sparkSession, folder)
 
     def append_new(batch: DataFrame, batch_no: int) -> bool:
-        new = batch.distinct()
+        new = _filed(batch.distinct())
         if table.commits():
-            same_days = reaches_days(with_time(batch), "event_date", "event_date")
-            new = _unseen(new, table.read().where(same_days | ~known("event_date")))
-        dated = with_time(new).select(*EVENT_IDENTITY, day_of("event_at").alias("event_date"))
-        return table.append(dated, batch_no)
+            new = materialize(new)
+            new = _unseen(new, table.read(new.select(F.collect_set("filed_under")).first()[0]))
+        return table.append(new, batch_no)
 
     return start_updates(clean(events).select(*EVENT_IDENTITY), append_new, folder, interval)
 
 
 def stream_dedupe_events(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Catch up with the feed and return each cleaned event once, however late its copies came."""
     folder = folder or new_folder(spark, "dedupe-stream")
-    events = stream_table(spark, data_dir, "fan_events", bytes_per_batch=None)
+    events = stream_table(spark, data_dir, "fan_events", bytes_per_batch)
     start_dedupe(events, folder).awaitTermination()
-    return distinct_event_table(spark, folder).read().drop("event_date")
+    return distinct_event_table(spark, folder).read().drop("filed_under")
+
+
+def _filed(events: DataFrame) -> DataFrame:
+    number = F.pmod(F.xxhash64(*EVENT_IDENTITY), F.lit(_UNTIMED_FOLDERS))
+    name = F.coalesce(day_of("event_at").cast("string"), F.format_string("untimed-%02d", number))
+    return with_time(events).select(*EVENT_IDENTITY, name.alias("filed_under"))
 
 
 def _unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
     # As a struct, an event matches even where its fields are null.
-    arrived, seen = (df.select(F.struct(*EVENT_IDENTITY).alias("event")) for df in (events, stored))
+    arrived, seen = (df.select(F.struct(*events.columns).alias("event")) for df in (events, stored))
     if is_small(arrived):
         # Spares a small batch the shuffle of all stored events of its days.
         seen = seen.join(F.broadcast(arrived), "event", "left_semi")

@@ -1,43 +1,28 @@
-"""Finding the stored rows that a batch can affect, without reading a table's whole history.
-
-Tables are written in order of day, so a filter on days lets Parquet skip the files and pages of all
-others. That scan costs the same for a small batch as for a large one, so the jobs that rely on it
-take all that has arrived in each batch.
-"""
+"""Finding the stored rows that a batch can affect, without listing a table's whole history."""
 
 from collections.abc import Sequence
-from heapq import nlargest
-from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import day_of
 from grandstand.operators.joins import lookup_join
 from grandstand.sources.stored import KeyedTable
-
-# A batch's days are covered by this many ranges, so that wrong clocks don't span all history.
-_DAY_RANGES = 16
-
-
-def reaches_days(batch: DataFrame, first_day: str, last_day: str, margin: int = 0) -> Column:
-    """A filter that passes at least the rows within ``margin`` days of any ``event_at`` of a batch.
-
-    ``first_day`` and ``last_day`` name the columns with the days that a stored row spans.
-    """
-    days = sorted(batch.select(F.collect_set(day_of("event_at"))).first()[0])
-    widest_gaps = nlargest(_DAY_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
-    bounds = sorted([*days[:1], *chain(*widest_gaps), *days[-1:]])
-    near = F.lit(False)
-    for since, until in zip(bounds[::2], bounds[1::2]):
-        reaches = F.col(last_day) >= F.date_sub(F.lit(since), margin)
-        near |= reaches & (F.col(first_day) <= F.date_add(F.lit(until), margin))
-    return near
+from grandstand.sources.workspace import materialize
 
 
 def stored_near(
-    table: KeyedTable, batch: DataFrame, keys: Sequence[str], first_day: str, last_day: str
+    table: KeyedTable, batch: DataFrame, keys: Sequence[str], days_back: int = 1
 ) -> DataFrame:
-    """At least the stored rows that share their ``keys`` with an event at most a day away."""
-    stored = table.read(reaches_days(batch, first_day, last_day, margin=1))
-    return lookup_join(stored, batch.select(*keys).distinct(), keys, "left_semi")
+    """The stored rows with the ``keys`` of an event, from the folders around the batch's days.
+
+    ``table`` is partitioned by date. Read are the ``days_back`` before each ``event_at``, its own
+    day and the next, and the rows without a date.
+    """
+    day = day_of("event_at")
+    around = F.array(*(F.date_add(day, shift) for shift in range(-days_back, 2)))
+    days = batch.select(
+        F.explode(around).alias("day")
+    ).distinct().select(F.col("day").cast("string"))
+    stored = table.read(partitions=[None, *(row.day for row in days.collect())])
+    return lookup_join(stored, materialize(batch.select(*keys).distinct()), keys, "left_semi")

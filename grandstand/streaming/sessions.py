@@ -1,13 +1,13 @@
 """Each fan's visits: runs of events at most an hour apart."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.functions.times import HOUR, day_of, slot, to_seconds
 from grandstand.plans.events import clean, known, timed, totals
 from grandstand.sources.stored import KeyedTable
-from grandstand.sources.tables import stream_table
+from grandstand.sources.tables import BYTES_PER_BATCH, stream_table
 from grandstand.sources.workspace import new_folder
 from grandstand.streaming.history import stored_near
 from grandstand.streaming.running import start_updates, table_path
@@ -16,13 +16,17 @@ MAX_GAP = HOUR
 
 
 def session_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per session, including those that may still go on, with the days that it spans."""
+    """One row per session, including those that may still go on.
+
+    A session is ``filed_under`` the day it starts, or under null if it outlasts the next day. So
+    all that reach a given day are in a few known folders.
+    """
     schema = """
         fan_id string, session_start timestamp_ntz, last_event_at timestamp_ntz, events long,
-        merch_clicks long, first_day date, last_day date
+        merch_clicks long, filed_under date
     """
-    key = ["fan_id", "session_start"]
-    return KeyedTable(spark, table_path(folder), schema, key, order="first_day")
+    key = ["fan_id", "session_start", "filed_under"]
+    return KeyedTable(spark, table_path(folder), schema, key, partition="filed_under")
 
 
 def start_sessions(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -36,7 +40,7 @@ def start_sessions(events: DataFrame, folder: str, interval: str | None = None)
     def merge(batch: DataFrame, batch_no: int) -> bool:
         fragments = _fragments(batch).withColumn("is_new", F.lit(True))
         if table.commits():
-            stored = stored_near(table, batch, ["fan_id"], "first_day", "last_day")
+            stored = stored_near(table, batch, ["fan_id"], days_back=2)
             old = stored.withColumn("is_new", F.lit(False)).select(fragments.columns)
             fragments = fragments.union(old)
         return table.update(_changed_sessions(fragments), batch_no)
@@ -46,12 +50,17 @@ def start_sessions(events: DataFrame, folder: str, interval: str | None = None)
     return start_updates(needed, merge, folder, interval)
 
 
-def stream_fan_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_fan_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
     """Catch up with the feed and return each fan's visits, which a pause of over an hour ends."""
     folder = folder or new_folder(spark, "session-stream")
-    events = stream_table(spark, data_dir, "fan_events", bytes_per_batch=None)
+    events = stream_table(spark, data_dir, "fan_events", bytes_per_batch)
     start_sessions(events, folder).awaitTermination()
-    return session_table(spark, folder).read().drop("first_day", "last_day")
+    return session_table(spark, folder).read().drop("filed_under")
 
 
 def _fragments(views: DataFrame) -> DataFrame:
@@ -81,14 +90,16 @@ def _changed_sessions(fragments: DataFrame) -> DataFrame:
             F.min(start).alias("new_start"),
             F.max("last_event_at").alias("last_event_at"),
             *totals("events", "merch_clicks"),
-            F.collect_list(F.when(~F.col("is_new"), start)).alias("old_starts"),
+            F.collect_list(F.when(~F.col("is_new"), _filing(start))).alias("old_filings"),
             F.bool_or("is_new").alias("changed"),
         )
     )
-    starts = F.explode(F.array_union("old_starts", F.array("new_start")))
-    return (
-        sessions.where("changed")
-        .withColumn("session_start", starts)
-        .withColumn("removed", start != F.col("new_start"))
-        .withColumns({"first_day": day_of(start), "last_day": day_of("last_event_at")})
-    )
+    new = _filing(F.col("new_start"))
+    filings = F.explode(F.array_union("old_filings", F.array(new)))
+    changed = sessions.where("changed").withColumn("filing", filings)
+    return changed.select("*", "filing.*", (F.col("filing") != new).alias("removed"))
+
+
+def _filing(start: Column) -> Column:
+    day = F.when(F.datediff(day_of("last_event_at"), day_of(start)) <= 1, day_of(start))
+    return F.struct(start.alias("session_start"), day.alias("filed_under"))

@@ -1,13 +1,14 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and stops."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from grandstand.plans.twins import twin_sql
 from grandstand.sources import files
+from grandstand.sources.stored import KeyedTable
 from grandstand.sources.tables import stream_table
 from grandstand.streaming import attribution, dedupe, lines, sessions, totals
 from tests import samples
@@ -92,3 +93,39 @@ def test_a_late_event_joins_two_sessions_of_a_running_stream(spark, tmp_path):
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("job", COMPARING_WITH_HISTORY, ids=lambda job: job.__name__)
+def test_a_backlog_goes_in_batches_that_read_only_nearby_days(spark, tmp_path, job):
+    def deliver(name, start, hours):
+        times = (start + timedelta(hours=hour) for hour in range(hours))
+        clicks = {"prediction_clicked": True, "merchandising_clicked": True}
+        events = [samples.event(event_time=str(time), **clicks) for time in times]
+        samples.write_rows(tmp_path / f"fan_events.parquet/{name}.parquet", "fan_events", events)
+
+    deliver("far", datetime(2026, 1, 1), 2)
+    deliver("week-long", datetime(2026, 3, 2), 24 * 7)
+    job(spark, str(tmp_path), str(tmp_path / "job"), bytes_per_batch=1)
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == 2
+
+    # While the next batch runs, reading the far day would fail.
+    far = {path: path.read_bytes() for path in tmp_path.glob("job/**/*=2026-01-01/part-*")}
+    for path in far:
+        path.write_bytes(b"unreadable")
+    deliver("late", datetime(2026, 3, 7, 5, 30), 1)
+    job(spark, str(tmp_path), str(tmp_path / "job"))
+    for path, content in far.items():
+        path.write_bytes(content)
+    result = job(spark, str(tmp_path), str(tmp_path / "job"))
+    assert far
+    assert_matches_sql(result, twin_sql(job), str(tmp_path))
+
+
+def test_only_the_days_that_keep_changing_are_stored_whole_again(spark, tmp_path):
+    columns, quiet, busy = "day date, n int", date(2026, 3, 2), date(2026, 3, 9)
+    table = KeyedTable(spark, str(tmp_path), columns, ["day"], max_changes=1, partition="day")
+    for number, days in enumerate([[quiet, busy, None], [busy], [busy]]):
+        table.update(samples.frame(spark, [(day, number) for day in days], columns), number)
+    assert [path.name for path in tmp_path.glob("_data/*-whole-*/part=*")] == [f"part={busy}"]
+    assert dict(table.read().collect()) == {quiet: 0, busy: 2, None: 0}
+    assert dict(table.read(partitions=[None, str(busy)]).collect()) == {busy: 2, None: 0}
