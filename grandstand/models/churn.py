@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import total
 from grandstand.functions.times import day_of
+from grandstand.models.fitting import fit_regression
 from grandstand.plans.events import clean, known, timed
 from grandstand.sources.tables import read_table
 from grandstand.sources.workspace import materialize
@@ -53,10 +54,11 @@ def active_fans(activity: DataFrame, cutoff: date) -> DataFrame:
 def train(fans: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """A logistic regression on ``active_fans``; None if there are none to learn from."""
     examples = materialize(fans.select("features", F.col("churned").cast("double").alias("label")))
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-3, tol=1e-3, maxIter=10, predictionCol="churn_probability"
+    if examples.isEmpty():
+        return None
+    return fit_regression(
+        examples, family="binomial", regParam=1e-3, tol=1e-3, predictionCol="churn_probability"
     )
-    return None if examples.isEmpty() else regression.fit(examples)
 
 
 def predict(model: GeneralizedLinearRegressionModel | None, fans: DataFrame) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.models.fitting import fit_regression
 from grandstand.operators.joins import lookup_join
 from grandstand.sources import files
 from grandstand.sources.workspace import materialize, save
 
-# The commonest this many traits get a coefficient; rarer ones count as unseen.
-_TRAITS_WITH_COEFFICIENT = 512
+# The traits with the most examples are fitted jointly, at a cost that grows with this squared.
+_JOINTLY_FITTED = 512
 _RIDGE_PENALTY = 1e-3
 
 
@@ -27,11 +27,13 @@ def traits(**values: Column) -> Column:
 class PersonalizedModel:
     """Scores rows of ``fan_id`` and ``traits``.
 
-    The leanings are a table rather than coefficients, so there can be any number of fans. Unseen
-    fans and traits add nothing to a score.
+    Every trait and fan that was seen has a say. The commonest traits have coefficients in the
+    ``shared`` regression. The ``effects`` of all others and the fans' ``leanings`` are tables, so
+    there can be any number of them. Unseen fans and traits add nothing to a score.
     """
 
     shared: PipelineModel
+    effects: DataFrame
     leanings: DataFrame
 
     @classmethod
@@ -41,7 +43,7 @@ class PersonalizedModel:
         """Learn the column ``label`` and save the model in the new folder ``path``.
 
         ``family`` is ``gaussian`` or ``binomial``. ``prior`` is the prediction without examples.
-        ``shrinkage`` is the evidence at which a fan's leaning is half trusted.
+        ``shrinkage`` is the evidence at which an effect or a leaning is half trusted.
         """
         sums = [F.sum("label").alias("label"), F.sum("weight").alias("weight")]
         weighted = examples.select("fan_id", "traits", "label", F.lit(1.0).alias("weight"))
@@ -50,42 +52,68 @@ class PersonalizedModel:
         guess = examples.sparkSession.range(0, 1, 1, 1).select(
             traits(prior=F.lit(True)), F.lit(prior).alias("label"), F.lit(1.0).alias("weight")
         )
-        cells = per_fan.drop("fan_id").unionByName(guess).groupBy("traits").agg(*sums)
-        cells = materialize(cells.withColumn("label", F.col("label") / F.col("weight")))
-        shared = _shared_model(family).fit(cells)
+        cells = materialize(per_fan.drop("fan_id").unionByName(guess).groupBy("traits").agg(*sums))
+        shared = _fit_shared(cells, family)
         shared.save(files.join(path, "shared"))
 
-        # One Newton step from the shared prediction towards the fan's own outcomes.
-        mean, weight = F.col("mean"), F.col("weight")
+        # Effects and leanings are one Newton step from the prediction so far towards the outcomes.
+        linear, weight = F.col("linear"), F.col("weight")
+        mean = 1 / (1 + F.exp(-linear)) if family == "binomial" else linear
         evidence = weight * mean * (1 - mean) if family == "binomial" else weight
-        leaning = F.sum(F.col("label") - weight * mean) / (F.sum(evidence) + shrinkage)
-        fans = shared.transform(per_fan.dropna(subset="fan_id")).groupBy("fan_id")
-        return cls(shared, save(fans.agg(leaning.alias("leaning")), files.join(path, "leanings")))
+        surprise = F.sum(F.col("label") - weight * mean)
+
+        common = F.lit(shared.stages[0].vocabulary)
+        explained = shared.transform(cells).withColumn("rare", F.array_except("traits", common))
+        each = explained.select("*", F.posexplode("traits").alias("slot", "trait"))
+        rare = each.where(F.array_contains("rare", F.col("trait"))).groupBy("slot", "trait")
+        # Rare traits that come together share the step.
+        effect = surprise / (F.sum(evidence * F.size("rare")) + shrinkage)
+        effects = save(rare.agg(effect.alias("effect")), files.join(path, "effects"))
+
+        fans = _with_linear(per_fan.dropna(subset="fan_id"), shared, effects).groupBy("fan_id")
+        leanings = fans.agg((surprise / (F.sum(evidence) + shrinkage)).alias("leaning"))
+        return cls(shared, effects, save(leanings, files.join(path, "leanings")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PersonalizedModel":
         """The model that ``fit`` saved."""
-        leanings = spark.read.parquet(files.literal(files.join(path, "leanings")))
-        return cls(PipelineModel.load(files.join(path, "shared")), leanings)
+        folders = (files.literal(files.join(path, name)) for name in ("effects", "leanings"))
+        return cls(
+            PipelineModel.load(files.join(path, "shared")), *map(spark.read.parquet, folders)
+        )
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``: the expected label, or its log-odds for a binomial model."""
-        scored = self.shared.transform(lookup_join(rows, self.leanings, ["fan_id"]))
+        scored = lookup_join(
+            _with_linear(rows, self.shared, self.effects), self.leanings, ["fan_id"]
+        )
         score = F.col("linear") + F.coalesce("leaning", F.lit(0.0))
         return scored.select(*rows.columns, score.alias("score"))
 
 
-def _shared_model(family: str) -> Pipeline:
-    indicators = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=_TRAITS_WITH_COEFFICIENT, binary=True
-    )
-    regression = GeneralizedLinearRegression(
+def _fit_shared(cells: DataFrame, family: str) -> PipelineModel:
+    uses = cells.select(F.explode("traits").alias("trait"), "weight").groupBy("trait")
+    ranked = uses.agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "trait")
+    common = [row.trait for row in ranked.take(_JOINTLY_FITTED)]
+    indicators = CountVectorizerModel.from_vocabulary(common, "traits", "features", binary=True)
+    regression = fit_regression(
+        indicators.transform(cells.withColumn("label", F.col("label") / F.col("weight"))),
         family=family,
         weightCol="weight",
         regParam=_RIDGE_PENALTY,
         tol=1e-2,
-        maxIter=10,
         predictionCol="mean",
         linkPredictionCol="linear",
     )
-    return Pipeline(stages=[indicators, regression])
+    return PipelineModel([indicators, regression])
+
+
+def _with_linear(rows: DataFrame, shared: PipelineModel, effects: DataFrame) -> DataFrame:
+    """Add ``linear``: the sum of what a row's traits contribute."""
+    scored = shared.transform(rows)
+    for (slot,) in sorted(effects.select("slot").distinct().collect()):
+        keyed = scored.withColumn("trait", F.get("traits", slot))
+        found = lookup_join(keyed, effects.where(F.col("slot") == slot).drop("slot"), ["trait"])
+        linear = F.col("linear") + F.coalesce("effect", F.lit(0.0))
+        scored = found.withColumn("linear", linear).drop("trait", "effect")
+    return scored

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.operators.groups import top_per_group, with_running_total
+from grandstand.operators.groups import top_per_group, with_rank
 from grandstand.operators.joins import lookup_join
 from grandstand.operators.overlap import most_alike
 from grandstand.operators.skew import is_hot, shuffle_tasks
@@ -43,21 +43,21 @@ def recommend(watched: DataFrame, count: int = 5, neighbours: int = 10) -> DataF
     )
 
 
-def race_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_recommendations(spark: SparkSession, data_dir: str, neighbours: int = 10) -> DataFrame:
     """Five race replays to suggest to each fan, learned from who watched what.
 
     The pairs of ``hold_out`` are not learned from; how many the lists find measures their quality.
+    The model is each race's ``neighbours`` most similar races; more of them add ever weaker votes.
     """
     visits = materialize(first_visits(read_table(spark, data_dir, "fan_events")))
-    return recommend(visits.join(hold_out(visits), ["fan_id", "race"], "left_anti"))
+    remaining = visits.join(hold_out(visits), ["fan_id", "race"], "left_anti")
+    return recommend(remaining, neighbours=neighbours)
 
 
 def _chart(watched: DataFrame) -> DataFrame:
     """Each ``race`` with its ``rank`` by number of fans, from 1."""
-    audiences = watched.groupBy("race").agg((-F.count("*")).alias("rarity"), F.lit(1).alias("one"))
-    ordered = audiences.withColumn("order", F.struct("rarity", "race"))
-    ranked = with_running_total(ordered, [], "order", F.col("rarity"), "one")
-    return ranked.select("race", F.col("running").alias("rank"))
+    audiences = watched.groupBy("race").agg((-F.count("*")).alias("rarity"))
+    return with_rank(audiences, F.struct("rarity", "race")).drop("rarity")
 
 
 def _best_races(watched: DataFrame, alike: DataFrame, chart: DataFrame, count: int) -> DataFrame:

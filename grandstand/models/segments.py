@@ -1,5 +1,7 @@
 """Clusters of fans by how long they watch and what they click."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from grandstand.sources.workspace import materialize
 
 HABITS = ("watch_share", "prediction_rate", "merch_rate")
 
+_LOG = logging.getLogger(__name__)
 _MAX_STARTS = 8
 
 
@@ -46,6 +49,10 @@ def segment_fans(events: DataFrame, segments: int = 4) -> DataFrame:
         model = means.setPredictionCol("segment").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             break
+    else:
+        _LOG.warning("a segment is still empty after %d starts", _MAX_STARTS)
+    if model.summary.numIter >= model.getMaxIter():
+        _LOG.warning("k-means has not converged within %d steps", model.getMaxIter())
     return model.transform(points).drop("features")
 
 

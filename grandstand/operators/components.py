@@ -73,8 +73,7 @@ def _links_from_cycles(memberships: DataFrame) -> DataFrame:
 
     fellows = edges.select("item", F.struct("items", "member").alias("fellow"))
     from_members = (
-        edges.where(member_is_busier)
-        .join(fellows, "item")
+        lookup_join(fellows, edges.where(member_is_busier), ["item"], "inner")
         .where(F.col("fellow") < F.struct("items", "member"))
         .groupBy(F.col("member").alias("node"), F.col("fellow.member").alias("neighbour"))
         .agg(_spans_scopes())
@@ -83,9 +82,9 @@ def _links_from_cycles(memberships: DataFrame) -> DataFrame:
     )
 
     this = F.struct("members", "item", "scope")
+    others = edges.select("member", this.alias("other"))
     item_pairs = (
-        edges.where(~member_is_busier)
-        .join(edges.select("member", this.alias("other")), "member")
+        lookup_join(others, edges.where(~member_is_busier), ["member"], "inner")
         .where((F.col("other") < this) & (F.col("other.scope") != F.col("scope")))
         .select("member", F.array("item", "other.item").alias("pair"))
     )

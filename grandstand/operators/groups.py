@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.columns import total
 from grandstand.operators.skew import shuffle_tasks
+from grandstand.sources.workspace import materialize
 
 
 def with_previous(
@@ -60,6 +61,18 @@ def with_running_total(
     return ledger.where(F.col(order).isNotNull()).drop("_piece")
 
 
+def with_rank(df: DataFrame, order: Column) -> DataFrame:
+    """Add ``rank``, from 1, by an ``order`` that is never null and in which all rows differ.
+
+    Each range of the order is counted in its own task. The ranges are stored, since they are drawn
+    from a sample and could fall differently a second time.
+    """
+    ranges = df.withColumn("_order", order).repartitionByRange("_order")
+    stored = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_one": F.lit(1)}))
+    ranked = with_running_total(stored, [], "_order", F.col("_range"), "_one")
+    return ranked.select(*df.columns, F.col("running").alias("rank"))
+
+
 def with_group_summary(df: DataFrame, key: str, member: str) -> DataFrame:
     """Add ``least``, the least ``member`` of the row's group, and ``size``, its number of rows.
 

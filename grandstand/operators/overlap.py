@@ -1,10 +1,11 @@
 """For each set, the sets that are most like it, by exact Jaccard similarity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.operators.groups import fingerprint, top_per_group
 from grandstand.operators.joins import is_small, lookup_join
+from grandstand.operators.skew import shuffle_tasks
 from grandstand.sources.workspace import materialize
 
 
@@ -28,8 +29,16 @@ def most_alike(memberships: DataFrame, count: int, max_narrow: int = 256) -> Dat
         marked = lookup_join(memberships, wide, ["member"])
         narrow = _narrow_overlaps(marked.where(F.col("wide").isNull()))
         pairs = _wide_overlaps(narrow, marked.where("wide"), sizes, count)
-    either = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = pairs.select("name", "other", "shared", (F.col("shared") / either).alias("similarity"))
+    return _best(pairs, count)
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    similarity = _similarity(F.col("shared")).alias("similarity")
+    scored = pairs.select("name", "other", "shared", similarity)
     best = top_per_group(scored, ["name"], [F.desc("similarity"), F.asc("other")], count)
     return best.select("name", "place", "other", "shared", "similarity")
 
@@ -48,37 +57,71 @@ def _narrow_overlaps(memberships: DataFrame) -> DataFrame:
 
 
 def _wide_overlaps(narrow: DataFrame, wide: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """The narrow overlaps plus their wide members, and the best overlaps of wide members alone.
+    """The pairs that can still place once wide members are counted, with their whole overlap.
 
-    Sets with the same wide members are of one *kind*, and wide overlap is counted between kinds
-    instead of between sets. Among sets that overlap a given one equally, the smallest are the most
-    similar, so only the first ``count + 1`` by size can place without a narrow overlap.
+    Narrow overlaps alone give each set a ``bar``: a similarity that its last place reaches at
+    least. A pair that would stay below it even with all wide members in common is dropped, and a
+    set with too few wide members to reach it needs no partner beyond its narrow ones.
     """
-    kinds = wide.groupBy("name").agg(fingerprint("member").alias("kind"))
-    sets = materialize(sizes.join(kinds, "name", "left"))
-    by_size = [F.asc("size"), F.asc("name")]
-    smallest = materialize(top_per_group(sets.dropna(), ["kind"], by_size, count + 1))
+    bar, wide_size = F.col("bar"), F.col("wide_size")
+    kinds = wide.groupBy("name").agg(
+        fingerprint("member").alias("kind"), F.count("*").alias("wide_size")
+    )
+    sets = materialize(sizes.join(kinds, "name", "left").fillna({"wide_size": 0}))
+    narrow = _with_both_sets(materialize(narrow), sets)
+    last = _best(narrow, count).where(F.col("place") == count)
+    bars = materialize(last.select("name", F.col("similarity").alias("bar")))
+
+    def reaching_the_bar(df: DataFrame, at_best: Column) -> DataFrame:
+        return lookup_join(df, bars, ["name"]).fillna({"bar": 0.0}).where(at_best >= bar)
 
+    smallest = materialize(top_per_group(sets.dropna(), ["kind"], _by_size(), count + 1))
     examples = smallest.where(F.col("place") == 1).select("name", "kind")
-    members = materialize(wide.join(examples, "name").select("kind", "member").repartition("kind"))
-    between_kinds = materialize(
-        lookup_join(members, members.withColumnRenamed("kind", "other_kind"), ["member"], "inner")
-        .groupBy("kind", "other_kind")
-        .agg(F.count("*").alias("wide_shared"))
-    )
+    members = materialize(lookup_join(wide, examples, ["name"], "inner").select("kind", "member"))
+    most_shared = F.col("shared") + F.least(wide_size, "other_wide_size")
+    hopeful = reaching_the_bar(narrow, _similarity(most_shared)).select("name", "other", "shared")
+    seeking = materialize(reaching_the_bar(sets.dropna(), wide_size / F.col("size")))
+    pairs = hopeful.union(_wide_contenders(seeking, members, smallest, count))
+    pairs = pairs.groupBy("name", "other").agg(F.max("shared").alias("shared"))
+    pairs = _with_both_sets(materialize(pairs), sets)
+
+    asked = materialize(pairs.select("kind", "other_kind").dropna().distinct())
+    theirs = members.withColumnRenamed("kind", "other_kind")
+    ours = lookup_join(asked, members, ["kind"], "inner")
+    common = lookup_join(ours, theirs, ["other_kind", "member"], "left_semi")
+    between_kinds = materialize(common.groupBy("kind", "other_kind").count())
+    counted = lookup_join(pairs, between_kinds, ["kind", "other_kind"])
+    return counted.withColumn("shared", F.col("shared") + F.coalesce("count", F.lit(0)))
+
+
+def _wide_contenders(
+    seeking: DataFrame, members: DataFrame, smallest: DataFrame, count: int
+) -> DataFrame:
+    """For each ``seeking`` set, the others that could place through wide members alone.
+
+    Sets with the same wide members are of one *kind*, and wide overlap is counted between kinds
+    instead of between sets. Among sets that overlap a given one equally, the smallest are the most
+    similar, so only the first ``count + 1`` by size can place. Kinds whose smallest set is too
+    large to reach the bar aren't counted at all.
+    """
+    kinds = seeking.groupBy("kind", "wide_size").agg(F.min("bar").alias("bar"))
+    ours = lookup_join(members, materialize(kinds), ["kind"], "inner")
+    least_sizes = smallest.where(F.col("place") == 1).select("kind", "size")
+    theirs = lookup_join(members, least_sizes, ["kind"]).withColumnRenamed("kind", "other_kind")
+    in_reach = F.col("wide_size") / F.col("size") >= F.col("bar")
+    spread = ours.repartition(shuffle_tasks(ours.sparkSession), "kind")
+    met = lookup_join(spread, materialize(theirs), ["member"], "inner", in_reach)
+    between_kinds = met.groupBy("kind", "other_kind").count()
 
     reachable = between_kinds.join(smallest.withColumnRenamed("kind", "other_kind"), "other_kind")
-    contenders = top_per_group(reachable.drop("place"), ["kind", "wide_shared"], by_size, count + 1)
-    contenders = contenders.select("kind", F.col("name").alias("other"), F.lit(0).alias("shared"))
-    extra = lookup_join(sets, materialize(contenders), ["kind"], "inner")
-    pairs = (
-        narrow.unionByName(extra.where(F.col("name") != F.col("other")).select(narrow.columns))
-        .groupBy("name", "other")
-        .agg(F.max("shared").alias("shared"))
-    )
-    return lookup_join(
-        _with_both_sets(pairs, sets), between_kinds, ["kind", "other_kind"]
-    ).withColumn("shared", F.col("shared") + F.coalesce("wide_shared", F.lit(0)))
+    contenders = top_per_group(reachable.drop("place"), ["kind", "count"], _by_size(), count + 1)
+    contenders = materialize(contenders.select("kind", F.col("name").alias("other")))
+    extra = lookup_join(seeking, contenders, ["kind"], "inner")
+    return extra.where(F.col("name") != F.col("other")).select("name", "other", F.lit(0))
+
+
+def _by_size() -> list[Column]:
+    return [F.asc("size"), F.asc("name")]
 
 
 def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:

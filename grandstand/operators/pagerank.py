@@ -1,6 +1,7 @@
 """Weighted PageRank."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,29 +26,40 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
         raise ValueError("damping must be at least 0 and below 1")
     shares = materialize(_shares(links))
     nodes = shares.groupBy(F.col("source").alias("node")).agg((F.max("share") == 0).alias("sink"))
-    scores, sums = _store(nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
     follow = _follower(shares)
     # What is left of an error after one pass; it turns the last change into a bound on the rest.
     decay = damping**_STEPS_PER_PASS
+    with ExitStack() as latest:
+        scores, sums = _store(
+            nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}), latest
+        )
+        while sums["change"] * decay > tolerance * (1 - decay):
+            with latest.pop_all():
+                scores, sums = _store(_one_pass(scores, sums, follow, damping), latest)
+        return materialize(
+            scores.select("node", (F.col("score") / (sums["mass"] or 1)).alias("score"))
+        )
 
-    while sums["change"] * decay > tolerance * (1 - decay):
-        # The even share is held fixed within a pass, which spares each step a global sum, and
-        # serves as the unit, so that all passes run the same compiled code.
-        even = (1 - damping + damping * sums["sunk"] / sums["mass"]) / sums["nodes"]
-        start = scores.select("node", "sink", (F.col("score") / sums["mass"]).alias("before"))
-        step = start.select(F.col("node").alias("source"), (F.col("before") / even).alias("score"))
-        inflow = 1 + damping * F.sum(F.col("share") * F.col("score"))
-        for _ in range(_STEPS_PER_PASS):
-            step = follow(step).groupBy("target").agg(inflow).toDF("source", "score")
-        ended = step.select(F.col("source").alias("node"), (F.col("score") * even).alias("score"))
-        scores, sums = _store(start.join(ended, "node"))
-    return scores.select("node", (F.col("score") / (sums["mass"] or 1)).alias("score"))
+
+def _one_pass(
+    scores: DataFrame, sums: dict[str, float], follow: Callable, damping: float
+) -> DataFrame:
+    # The even share is held fixed within a pass, which spares each step a global sum, and serves as
+    # the unit, so that all passes run the same compiled code.
+    even = (1 - damping + damping * sums["sunk"] / sums["mass"]) / sums["nodes"]
+    start = scores.select("node", "sink", (F.col("score") / sums["mass"]).alias("before"))
+    step = start.select(F.col("node").alias("source"), (F.col("before") / even).alias("score"))
+    inflow = 1 + damping * F.sum(F.col("share") * F.col("score"))
+    for _ in range(_STEPS_PER_PASS):
+        step = follow(step).groupBy("target").agg(inflow).toDF("source", "score")
+    ended = step.select(F.col("source").alias("node"), (F.col("score") * even).alias("score"))
+    return start.join(ended, "node")
 
 
 def _shares(links: DataFrame) -> DataFrame:
     """Each link's share of its source's score, and an empty loop that keeps each node in play."""
     real = links.where(F.col("target").isNotNull())
-    outgoing = real.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    outgoing = materialize(real.groupBy("source").agg(F.sum("weight").alias("outgoing")))
     share = F.col("weight") / F.col("outgoing")
     nodes = links.select(F.explode(F.array("source", "target")).alias("source")).dropna().distinct()
     loops = nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)})
@@ -61,7 +73,7 @@ def _follower(shares: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda scores: salted_join(shares, scores, ["source"], salt, "inner")
 
 
-def _store(scores: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+def _store(scores: DataFrame, until: ExitStack) -> tuple[DataFrame, dict[str, float]]:
     sums = Observation()
     observed = scores.observe(
         sums,
@@ -70,4 +82,4 @@ def _store(scores: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         total(F.when(F.col("sink"), F.col("score"))).alias("sunk"),
         total(F.abs(F.col("score") - F.col("before"))).alias("change"),
     )
-    return materialize(observed), sums.get
+    return materialize(observed, until), sums.get

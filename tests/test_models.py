@@ -1,12 +1,16 @@
 """Models on held-out data: accuracy, no leaks from what is scored, and odd inputs."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from grandstand.models import churn, recommendations, segments, shop_clicks, watch_time
+from grandstand.models.fitting import fit_regression
 from grandstand.models.personalized import PersonalizedModel
 from grandstand.plans.twins import with_shared_views
 from grandstand.schemas import TABLES
@@ -100,6 +104,24 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, past):
     assert 0 <= churn.fan_churn_model(spark, data_dir).first().churn_probability <= 1
 
 
+def test_a_dominant_series_and_many_rare_ones_all_get_an_effect(spark, tmp_path):
+    names = ["".join(letters) for letters in product("abcdefghi", repeat=3)][:600]
+    lengths = {name: 3000 if number % 2 else 600 for number, name in enumerate(names)} | {"z": 100}
+    events = [samples.event(fan_id=None, race_id=n, seconds_watched=s) for n, s in lengths.items()]
+    views = samples.frame(spark, events * 12 + events[-1:] * 5000, TABLES["fan_events"])
+    watch_time.train(views, str(tmp_path))
+    scored = watch_time.predict(PersonalizedModel.load(spark, str(tmp_path)), views.distinct())
+    assert max(abs(row.predicted_seconds - row.seconds_watched) for row in scored.collect()) < 300
+
+
+def test_a_regression_that_has_not_converged_says_so(spark, caplog):
+    features, label = array_to_vector(F.array("id")), (F.col("id") > 4).cast("double")
+    fit_regression(
+        spark.range(9).withColumns({"features": features, "label": label}), 2, family="binomial"
+    )
+    assert "not converged" in caplog.text
+
+
 def test_churn_is_ranked_well(spark, sample_dir):
     rows = churn.fan_churn_model(spark, sample_dir).collect()
     outcomes = exact(

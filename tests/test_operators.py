@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from grandstand.operators import groups
 from grandstand.operators.components import connected_components, sharing_links
 from grandstand.operators.intervals import coverage, peak_overlap
-from grandstand.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
+from grandstand.operators.joins import BROADCAST_SETTING, is_small, lookup_join, salted_join
 from grandstand.operators.lookup import build_lookup, enrich_lookup
 from grandstand.operators.overlap import most_alike
 from grandstand.operators.pagerank import pagerank
 from grandstand.operators.skew import salt_for
 from grandstand.operators.spelling import nearest_names
+from grandstand.sources.workspace import materialize
 from tests.comparing import assert_same_rows, plan_of
 from tests.plain import components
 from tests.samples import frame
@@ -49,6 +50,19 @@ def test_salting_spreads_even_identical_rows(spark, no_broadcasts, setting):
     assert per_task.total() == 6_000 and max(per_task.values()) < 1_500
 
 
+def test_salting_spreads_a_hot_key_that_sits_in_one_partition(spark, setting):
+    rows = spark.range(0, 6_000, 1, 1).withColumn("key", F.least("id", F.lit(100)))
+    with setting("spark.sql.shuffle.partitions", 24):
+        per_salt = dict(rows.groupBy(salt_for(rows, ["key"]).of_row).count().collect())
+    assert len(per_salt) == 24 and max(per_salt.values()) < 500
+
+
+def test_a_table_from_large_files_is_not_run_to_be_measured(spark, setting):
+    stored = materialize(spark.range(9_000))
+    with setting(BROADCAST_SETTING, 10_000):
+        assert not is_small(stored.select(F.raise_error("computed").cast("int")))
+
+
 def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, setting):
     rows = spark.range(10).toDF("key")
     with setting(BROADCAST_SETTING, 10_000), setting("spark.sql.autoBroadcastJoinThreshold", -1):
@@ -156,12 +170,27 @@ def test_most_alike_is_exact_whichever_members_count_as_wide(spark, max_narrow):
     assert_same_rows(result.collect(), expected)
 
 
-# The edges count as few from the start, once the pair and the hub are set aside, or never.
-@pytest.mark.parametrize("length, few_bytes", [(200, 10**6), (200, 19_000), (12, -1)])
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark, setting, length, few_bytes):
+def test_most_alike_is_exact_with_fifty_wide_members_over_thousands_of_sets(spark):
+    rng = np.random.default_rng(4)
+    wide = rng.random((2_000, 50)) < 0.2
+    local = np.arange(2_000)[:, None] // 10 == np.arange(5_700) // 30
+    holds = np.hstack([wide, local & (rng.random(local.shape) < 0.7)])
+    shared, sizes = (holds.astype("f4") @ holds.T.astype("f4")).astype(int), holds.sum(axis=1)
+    similarity = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sizes))
+    expected = [
+        (name, place, other, int(shared[name, other]), float(similarity[name, other]))
+        for name, best in enumerate(np.argsort(-similarity, kind="stable")[:, :5].tolist())
+        for place, other in enumerate(best, start=1)
+    ]
+    memberships = materialize(frame(spark, np.argwhere(holds).tolist(), "name int, member int"))
+    assert_same_rows(most_alike(memberships, 5).collect(), expected)
+
+
+@pytest.mark.parametrize("length, broadcast_bytes", [(200, 10**6), (200, 5_000), (12, -1)])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, setting, length, broadcast_bytes):
     chain = random.Random(5).sample(range(length), length)
     edges = [*zip(chain, chain[1:]), *((350, leaf) for leaf in range(300, 350)), (400, 401)]
-    with setting(BROADCAST_SETTING, few_bytes):
+    with setting(BROADCAST_SETTING, broadcast_bytes):
         result = connected_components(frame(spark, edges * 2, "node int, neighbour int"))
     assert_same_rows(result.collect(), components(edges).items())
 
