@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.columns import let
-from grandstand.llm.columns import offsets, or_empty, span, substrings
+from grandstand.functions.columns import let, offsets
+from grandstand.llm.columns import or_empty, span, substrings
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,14 @@
-"""Column expressions for spans and array scans. All take time in step with the text."""
+"""Column expressions for texts and spans, and a way to keep the caller's columns out of reach."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column, let
 
-# Appending to an array copies it, and a substring is found by walking the text from its start.
-# Working in pieces of these sizes keeps either from becoming quadratic.
-_SCAN_ITEMS = 128
+# A substring is found by walking its text from the start, so long texts are cut into pages first.
 _PAGE_CHARS = 2048
 
 
@@ -29,31 +27,6 @@ def constant(values: Sequence, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 
 
-def preceding(values: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """For each integer of an array, all before it folded by an associative ``step``, from 0."""
-
-    def scan(items: Column, start: Column) -> Column:
-        def extend(done: Column, item: Column) -> Column:
-            return F.concat(done, F.array(step(F.element_at(done, -1), item)))
-
-        return F.slice(F.aggregate(items, F.array(start), extend), 1, F.size(items))
-
-    def cut(items: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_ITEMS))
-        return F.transform(starts, lambda start: F.slice(items, start, _SCAN_ITEMS))
-
-    def scan_pieces(pieces: Column) -> Column:
-        totals = F.transform(pieces, lambda piece: F.aggregate(piece, F.lit(0), step))
-        return F.flatten(F.zip_with(pieces, scan(totals, F.lit(0)), scan))
-
-    return let(let(values, cut), scan_pieces)
-
-
-def offsets(lengths: Column) -> Column:
-    """Where each piece starts when pieces of these lengths are laid end to end."""
-    return preceding(lengths, lambda before, length: before + length)
-
-
 def span(start: Column, end: Column, **labels: Column) -> Column:
     """A struct of the labels, ``start`` and ``end``: code points from 0, the end left out."""
     named = (value.alias(name) for name, value in labels.items())

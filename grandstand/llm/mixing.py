@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column, total
 from grandstand.llm.columns import constant, or_empty, packed, unpacked
-from grandstand.operators.groups import with_running_total
+from grandstand.operators.groups import with_rank, with_running_total
 from grandstand.operators.joins import lookup_join
 from grandstand.operators.skew import shuffle_tasks
 from grandstand.sources.workspace import materialize
@@ -17,13 +17,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def cycled_weights(docs: DataFrame, pattern: Sequence[float], source: str = "source") -> DataFrame:
     """Each ``source`` and a ``weight``: the pattern, repeated in code point order, null last."""
-    name = column(source)
-    order = F.struct(name.isNull().alias("missing"), name.alias("source"))
-    ranges = docs.select(order.alias("order")).distinct().repartitionByRange("order")
-    stored = materialize(ranges.withColumns({"range": F.spark_partition_id(), "one": F.lit(1)}))
-    ranked = with_running_total(stored, [], "order", F.col("range"), "one")
-    weight = constant(pattern, "double")[(F.col("running") - 1) % len(pattern)]
-    return ranked.select("order.source", weight.alias("weight"))
+    names = docs.select(column(source).alias("source")).distinct()
+    ranked = with_rank(names, F.struct(F.isnull("source"), "source"))
+    weight = constant(pattern, "double")[(F.col("rank") - 1) % len(pattern)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def plan_mix(

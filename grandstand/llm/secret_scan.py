@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.columns import column, let
-from grandstand.llm.columns import constant, matches, offsets, or_empty, preceding, span, substrings
+from grandstand.functions.columns import column, let, offsets, preceding
+from grandstand.llm.columns import constant, matches, or_empty, span, substrings
 
 
 class Rule(NamedTuple):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from grandstand.functions.columns import column, let, settled
+from grandstand.functions.columns import column, let, offsets, settled
 from grandstand.llm.batches import (
     bytes_of,
     lists_of,
@@ -25,7 +25,7 @@ from grandstand.llm.batches import (
     starts_of,
     structs,
 )
-from grandstand.llm.columns import matches, offsets, or_empty, packed, span, unpacked_with
+from grandstand.llm.columns import matches, or_empty, packed, span, unpacked_with
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
