@@ -81,7 +81,7 @@ class RecordLayout:
         """The record as one line of compact JSON."""
         values = {key: self.value(members, key) for key in self.keys}
         known = (F.when(v != "", F.concat(F.lit(_label(key)), v)) for key, v in values.items())
-        return F.concat(F.lit("{"), F.concat_ws(",", *known, self._others(members)), F.lit("}"))
+        return F.concat(F.lit("{"), F.concat_ws(",", *known, self.others(members)), F.lit("}"))
 
     def value(self, members: Column, key: str) -> Column:
         """The JSON text of a known key's value; empty if the key is absent."""
@@ -109,7 +109,8 @@ class RecordLayout:
         key = F.when(is_known, F.get(F.lit(list(self.keys)), at)).otherwise(other_key)
         return key, F.when(is_known, member).otherwise(_without_key(member))
 
-    def _others(self, members: Column) -> Column:
+    def others(self, members: Column) -> Column:
+        """The members whose keys aren't known, each as ``"key":value``."""
         return F.array_remove(F.slice(members, len(self.keys) + 1, F.size(members)), "")
 
     def _take_apart(self, text: Column) -> Column:

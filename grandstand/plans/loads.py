@@ -26,7 +26,8 @@ from grandstand.plans.events import (
 from grandstand.schemas import LOCATION_TYPE
 from grandstand.sources import files
 from grandstand.sources.lines import list_files, read_listed
-from grandstand.sources.shards import Batch, Writer, read_shards, write_side_by_side
+from grandstand.sources.receipts import write_and_count
+from grandstand.sources.shards import Batch, Writer
 from grandstand.sources.stored import AppendTable, KeyedTable
 from grandstand.sources.tables import read_table, read_tables
 from grandstand.sources.workspace import materialize, new_folder, scratch
@@ -87,19 +88,19 @@ class FileLoader:
         if lines.isEmpty():
             self.ledger.append(self.ledger.read().where(F.lit(False)), load_no)
             return
-        # Each line leaves a short receipt beside its record, so the input is read only once.
-        prefix, spark = layers.ENRICHED_EVENTS.prefix, lines.sparkSession
-        outcome = known("record").cast("int") + known("location").cast("int")
-        receipt = F.concat(outcome.cast("string"), F.url_encode("file_name")).alias("receipts")
-        rows = layers.trace_lines(lines, self.countries).select(
-            F.col("record").alias(prefix), receipt
+        counts = write_and_count(
+            layers.trace_lines(lines, self.countries),
+            known("record").cast("int") + known("location").cast("int"),
+            self.enriched_dir,
+            layers.ENRICHED_EVENTS.prefix,
+            Batch(Writer.LOAD, load_no, self.ledger.folder.uri),
         )
-        layer = files.Folder(spark, self.enriched_dir)
-        with layer.temporary() as aside:
-            folders = {prefix: layer.path, "receipts": layer / f"{aside}/receipts"}
-            write_side_by_side(rows, folders, Batch(Writer.LOAD, load_no, self.ledger.folder.uri))
-            entries = _ledger_entries(read_shards(spark, folders["receipts"], "receipts"))
-            self.ledger.append(entries.withColumn("load_no", F.lit(load_no)), load_no)
+        sums = [
+            total(F.when(F.col("outcome") >= steps, F.col("count"))).alias(name)
+            for steps, name in enumerate(["total_lines", "records", "matched"])
+        ]
+        entries = counts.groupBy("file_name").agg(*sums)
+        self.ledger.append(entries.withColumn("load_no", F.lit(load_no)), load_no)
 
 
 def incremental_file_load(
@@ -165,7 +166,7 @@ def upsert_event_corrections(
     The cut-offs divide the deliveries into batches.
     """
     table = view_table(spark, output_dir or new_folder(spark, "views"))
-    for batch in _delivery_periods(read_table(spark, data_dir, "fan_events"), cutoffs):
+    for batch in delivery_periods(read_table(spark, data_dir, "fan_events"), cutoffs):
         upsert_views(table, batch)
     return table.read().drop("event_week")
 
@@ -195,7 +196,7 @@ def publish_daily_partitions(
     """
     events, countries = read_tables(spark, data_dir, "fan_events", "countries")
     table = daily_table(spark, output_dir or new_folder(spark, "daily"))
-    for load_no, load in enumerate(_delivery_periods(events, cutoffs), start=1):
+    for load_no, load in enumerate(delivery_periods(events, cutoffs), start=1):
         publish_load(table, load, countries, load_no)
     return (
         table.read()
@@ -209,18 +210,8 @@ def publish_daily_partitions(
     )
 
 
-def _ledger_entries(receipts: DataFrame) -> DataFrame:
-    """A receipt is a file name after a digit: 0 for no record, 1 for one, 2 for a located one."""
-    outcome, lines = F.left("record", F.lit(1)), F.col("count")
-    file_name = F.url_decode(F.substr("record", F.lit(2))).alias("file_name")
-    return receipts.groupBy("record").count().groupBy(file_name).agg(
-        total(lines).alias("total_lines"),
-        total(F.when(outcome >= "1", lines)).alias("records"),
-        total(F.when(outcome == "2", lines)).alias("matched"),
-    )
-
-
-def _delivery_periods(events: DataFrame, cutoffs: Sequence[date]) -> Iterator[DataFrame]:
+def delivery_periods(events: DataFrame, cutoffs: Sequence[date]) -> Iterator[DataFrame]:
+    """The events delivered before each cut-off and since the one before, and then the rest."""
     for cutoff in sorted(cutoffs):
         before = F.col("delivered_at") < midnight(cutoff)
         yield events.where(before)

@@ -36,15 +36,25 @@ def is_hidden(path: str) -> bool:
 
 def matching(spark: SparkSession, glob: str) -> tuple[bool, list[str]]:
     """Whether a glob matches anything that Spark would read, and the hidden files it matches."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    system = hadoop.Path(glob).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    statuses = system.globStatus(hadoop.Path(glob))
-    paths = _paths(spark, statuses) if statuses else []
+    statuses = _glob(spark, glob)
+    paths = _paths(spark, statuses)
     hidden = [path for at, path in enumerate(paths) if is_hidden(path) and statuses[at].isFile()]
     return not all(map(is_hidden, paths)), hidden
 
 
+def matching_names(spark: SparkSession, glob: str) -> list[str]:
+    """The names of all that a glob matches, hidden and empty files included."""
+    return [path.rpartition("/")[2] for path in _paths(spark, _glob(spark, glob))]
+
+
+def _glob(spark: SparkSession, glob: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(glob)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+
+
 def _paths(spark: SparkSession, statuses) -> list[str]:
+    if not statuses:
+        return []
     # Fetched from the JVM as one text, since a layer can have a million shards.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")

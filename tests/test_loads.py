@@ -5,13 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from grandstand.plans import countries, layers, loads, locations
+from grandstand.plans import countries, landing, layers, loads, locations, warehouse
 from grandstand.plans.events import clean, country_lookup, edition_lookup, with_location
-from grandstand.plans.twins import twin_sql
+from grandstand.plans.twins import twin_sql, with_shared_views
 from grandstand.schemas import EVENT_COLUMNS, TABLES
 from grandstand.sources.tables import read_table, read_tables
 from tests import plain, samples
-from tests.comparing import assert_holds, assert_matches_sql, assert_same_rows
+from tests.comparing import assert_holds, assert_matches_sql, assert_same_rows, shard_lines
 
 
 def stamps(folder, pattern):
@@ -127,3 +127,48 @@ def test_each_edition_is_compared_with_the_one_applied_last(spark, tmp_path, wri
     assert "EqualTo(country_key,arland)" in "".join(written_plans)
     assert apply("3", new) == ({"Arland": True}, {"Arland": "New"} | others)
     assert apply("4", new) == ({}, {"Arland": "New"} | others)
+
+
+def test_every_landed_file_is_accounted_for(spark, tmp_path):
+    contents = {"_a.json": ['{"n": 1}', "", "junk"], ".b.json.gz": ["{}"] * 2, "c.JSON": ["{}"]}
+    rows = [row for name, lines in contents.items() for row in samples.numbered(name, lines)]
+    samples.write_files(tmp_path / "in", rows)
+    (tmp_path / "in/empty.json").touch()
+    assert sorted(landing.ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/raw").collect()) == [
+        (".b.json.gz", True, 2, 2),
+        ("_a.json", True, 3, 1),
+        ("c.JSON", False, 0, 0),
+        ("empty.json", True, 0, 0),
+    ]
+    assert sorted(
+        shard_lines(tmp_path / "raw", layers.RAW_EVENTS.prefix)
+    ) == ['{"n":1}', "{}", "{}"]
+
+
+def test_a_warehouse_keeps_its_numbers_through_stops_and_reruns(spark, awkward_dir, tmp_path):
+    def stop(*_):
+        raise InterruptedError
+
+    events, stored = read_tables(spark, awkward_dir, "fan_events", "countries")
+    stopped = warehouse.Warehouse(spark, str(tmp_path))
+    stopped.facts.append = stop
+    with pytest.raises(InterruptedError):
+        stopped.load(events.where("delivered_at < '2026-03-09'"), stored, 1)
+    earlier = {name: set(table.read().collect()) for name, table in stopped.dimensions.items()}
+    for _ in range(2):
+        result = warehouse.load_star_schema(spark, awkward_dir, str(tmp_path), [date(2026, 3, 9)])
+
+    facts = """
+        SELECT fan_id, race, device, if(matched, country_key, NULL) AS country_key, continent,
+            event_time, seconds_watched, prediction_clicked, merchandising_clicked, delivered_at
+        FROM located
+    """
+    assert_matches_sql(result.select(result.columns[4:]), with_shared_views(facts), awkward_dir)
+    rows = result.collect()
+    for at, (name, table) in enumerate(stopped.dimensions.items()):
+        members = set(table.read().collect())
+        assert earlier[name] and earlier[name] <= members
+        assert sorted(member[0] for member in members) == list(range(1, len(members) + 1))
+        used = {(row[at], row[at + 4]) for row in rows}
+        assert used == {member[:2] for member in members} | {(0, None)}
+        assert len(dict(used)) == len(set(dict(used).values()))
