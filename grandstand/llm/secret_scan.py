@@ -1,10 +1,11 @@
 """Finding and redacting secrets with patterns and character Markov models, in Spark SQL alone.
 
-Patterns find secrets of known shapes. Any other long token is one too if a Markov model of random
+Patterns find secrets of known shapes. Any long token is one too if a Markov model of random
 strings explains its characters far better than a model of ordinary identifiers does.
 """
 
 import string
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -135,8 +136,8 @@ def find_secrets(
     """Add, or replace, ``secrets``: spans with a ``kind``, by start and then as in ``KINDS``.
 
     Each rule gives its leftmost non-overlapping matches. A token of ``min_length`` characters or
-    more is of kind ``random`` if its log-likelihood ratio reaches ``min_log_ratio`` and no rule's
-    span already covers it. Rows are scanned one by one, whole; a null text has no secrets.
+    more is of kind ``random`` if its log-likelihood ratio reaches ``min_log_ratio``. Spans of
+    different kinds can overlap. Rows are scanned one by one, whole; a null text has no secrets.
     """
     whole = or_empty(text)
 
@@ -146,14 +147,7 @@ def find_secrets(
     tokens = Rule(f"{_TOKEN}{{{min_length},}}={{0,2}}")
     scored = _spans(whole, RANDOM, tokens, lambda token: models.log_ratio(token) >= min_log_ratio)
     found = F.sort_array(F.concat(*(by_rule(*item) for item in RULES.items()), scored))
-
-    def reported(found: Column, reach: Column) -> Column:
-        is_news = (found["kind"] != RANDOM) | (found["end"] > reach)
-        return F.when(is_news, span(found["start"], found["end"], kind=found["kind"]))
-
-    secrets = let(
-        found, lambda spans: F.array_compact(F.zip_with(spans, _reaches(spans), reported))
-    )
+    secrets = F.transform(found, lambda one: span(one["start"], one["end"], kind=one["kind"]))
     return docs.withColumn("secrets", secrets)
 
 
@@ -192,7 +186,7 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return _CLASS_SHARE * by_class + (1 - _CLASS_SHARE) * by_char
 
 
-def _spans(text: Column, kind: str, rule: Rule, accepts) -> Column:
+def _spans(text: Column, kind: str, rule: Rule, accepts: Callable[[Column], Column]) -> Column:
     """The accepted matches, placed by adding up the lengths of all matches and gaps before them."""
 
     def locate(verdicts: Column) -> Column:

@@ -68,12 +68,16 @@ def test_the_job_reports_the_rules_and_leaves_clean_documents_alone(spark, corpu
         spans = plain_spans(row.text)
         listed = ",".join(":".join(map(str, found)) for found in spans)
         counts = [sum(found[0] == kind for found in spans) for kind, *_ in PLAIN_RULES]
-        expected.append(
-            (row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
-        )
+        expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     result = jobs.document_secrets(spark, corpus_dir)
     samples.assert_native(plan_of(result))
-    assert_same_rows(result.collect(), expected)
+    rows = result.collect()
+    assert_same_rows([row[:5] for row in rows], expected)
+    for row in rows:
+        # In this corpus, the keys that are assigned are hexadecimal, and nothing else is random.
+        spans = row.spans.split(",")
+        assert {found.replace("random", "hex") for found in spans} <= set(spans)
+    assert sum(row.n_random for row in rows) >= sum(row.n_assign for row in rows) > 0
 
 
 def test_random_strings_are_found_and_identifiers_are_not(spark, models):
