@@ -49,13 +49,12 @@ class LanguageModel(NamedTuple):
 
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's margin for each bit, about 1 or -1 if sure, and whether it has letters."""
-        grams, lengths = _ngrams(texts)
-        starts = starts_of(lengths)
-        sums = [
-            np.add.reduceat(bit.take(grams).sum(axis=0), starts, dtype=float)
-            for bit in self.weights
-        ]
-        return np.transpose(sums) / (_ORDERS * (lengths + _HALF_EVIDENCE))[:, None], lengths > 1
+        sums, characters = np.zeros((len(self.weights), len(texts))), np.zeros(len(texts))
+        for grams, lengths in map(_ngrams, _parts(texts)):
+            characters += lengths - 1
+            for so_far, weights in zip(sums, self.weights):
+                so_far += np.add.reduceat(weights.take(grams).sum(axis=0), starts_of(lengths))
+        return (sums / (_ORDERS * (characters + _HALF_EVIDENCE))).T, characters > 0
 
     def scores(self, margins: np.ndarray) -> np.ndarray:
         """How near each language's codeword is, by weighted exponential loss; rows add up to 1."""
@@ -133,12 +132,19 @@ def identify_language(
     return unpacked_with(packed(docs, text=or_empty(text)), predicted)
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _parts(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts' first parts, then their second ones and so on, to bound the memory for n-grams."""
+    whole = texts.to_pylist()
+    for start in range(0, max(map(len, whole)), _SLICE_BYTES):
+        yield [text[start : start + _SLICE_BYTES] for text in whole]
+
+
+def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the n-gram of each order at each character, and the characters per text.
 
     Texts are lower-cased and get a space at both ends, and each run of non-letters is one space.
     """
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
+    padded = [f" {text.lower()} " for text in texts]
     starts = starts_of(np.array([len(text) for text in padded]))
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     is_letter = np.char.isalpha(points.view("<U1"))
@@ -173,8 +179,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         labels = batch["lang"].to_numpy(zero_copy_only=False)
         for label in set(labels):
             for texts in slices(batch["text"].filter(labels == label), _SLICE_BYTES):
-                counts = np.bincount(_ngrams(texts)[0].ravel(), minlength=_NOWHERE)[:_NOWHERE]
-                totals[label] = totals.get(label, 0) + counts
+                for grams, _ in map(_ngrams, _parts(texts)):
+                    counts = np.bincount(grams.ravel(), minlength=_NOWHERE)[:_NOWHERE]
+                    totals[label] = totals.get(label, 0) + counts
     for label, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch(

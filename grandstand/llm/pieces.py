@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from grandstand.functions.columns import column
-from grandstand.llm.batches import bytes_of, flat, lists_of, map_slices, owners, places, starts_of
+from grandstand.llm.batches import (
+    bytes_of,
+    flat,
+    lists_of,
+    map_slices,
+    owners,
+    places,
+    slices,
+    starts_of,
+)
 from grandstand.llm.columns import or_empty
 from grandstand.llm.trie import DoubleArrayTrie, build_trie
 
@@ -26,6 +35,8 @@ SPACE_MARKER = "▁"
 _FALLBACK_PENALTY = 10.0
 # No UTF-8 text holds this byte, so no piece matches across it.
 _CUT = b"\xff"
+# A lattice takes some 200 bytes for each byte of its words.
+_SEARCH_BYTES = 2**19
 
 
 class PieceModel(NamedTuple):
@@ -45,7 +56,8 @@ class PieceModel(NamedTuple):
             spaced = pc.replace_substring(spaced, b" " + _CUT, b" ")
         words = pc.split_pattern(spaced, _CUT)
         distinct = words.flatten().dictionary_encode()
-        ids, per_word = flat(self._viterbi(distinct.dictionary).take(distinct.indices))
+        searched = [self._viterbi(some) for some in slices(distinct.dictionary, _SEARCH_BYTES)]
+        ids, per_word = flat(pa.concat_arrays(searched).take(distinct.indices))
         return lists_of(ids, np.add.reduceat(per_word, words.offsets.to_numpy()[:-1]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -57,22 +69,29 @@ class PieceModel(NamedTuple):
         return pa.array(texts, pa.string())
 
     def _viterbi(self, words: pa.Array) -> pa.ListArray:
-        """Search all words side by side: step n relaxes the pieces that start at their byte n."""
+        """Search many stretches side by side: step n relaxes the pieces that start at their byte n.
+
+        A stretch ends wherever no piece matches across, so even a text without spaces has many.
+        """
         data, lengths = bytes_of(pc.binary_join_element_wise(words, b"", _CUT))
         starts, ends, ids, scores = self._lattice(data)
-        place = places(lengths)
-        steps = place[starts].astype(np.min_scalar_type(lengths.max()))
+        reach = np.zeros(len(data) + 1, np.intp)
+        np.maximum.at(reach, starts + 1, ends)
+        borders = np.flatnonzero(np.maximum.accumulate(reach) <= np.arange(len(reach)))
+        place = places(np.diff(borders))
+        steps = place[starts].astype(np.min_scalar_type(place.max()))
         order, sizes = np.argsort(steps, kind="stable"), np.bincount(steps)
         starts, ends, ids, scores = starts[order], ends[order], ids[order], scores[order]
 
-        best, via = np.where(place == 0, 0.0, -np.inf), np.zeros(len(data), np.intp)
-        for first, last in zip(starts_of(sizes), np.cumsum(sizes)):
-            reached = best[starts[first:last]] + scores[first:last]
-            better = np.flatnonzero(reached > best[ends[first:last]])
+        best, via = np.full(len(data), -np.inf), np.zeros(len(data), np.intp)
+        for first, last in zip(starts_of(sizes).tolist(), np.cumsum(sizes).tolist()):
+            reached = scores[first:last] + (best[starts[first:last]] if first else 0)
+            (better,) = (reached > best[ends[first:last]]).nonzero()
             improved = ends[first + better]
             best[improved], via[improved] = reached[better], first + better
 
-        chosen, at = np.zeros(len(data), bool), np.cumsum(lengths) - 1
+        chosen = (place == 0) & np.isfinite(best)
+        at = starts[via[chosen]]
         while len(at := at[place[at] > 0]):
             chosen[at] = True
             at = starts[via[at]]

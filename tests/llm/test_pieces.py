@@ -71,7 +71,8 @@ def test_odd_and_very_long_texts_come_back_exactly(spark, model):
     texts = [
         *samples.ODD_TEXTS, "a▁b ▁", "<s></s><unk><0x41>", " " * 999, "ab" * 40_000, "one", "one"
     ]
-    texts.append(samples.prose(random.Random(9), 300_000))
+    long = samples.prose(random.Random(9), 300_000)
+    texts += [long, long.replace(" ", "漢")]
     docs = samples.with_clashes(samples.documents(spark, texts), "piece_ids", "decoded")
     rows = sorted(decode_pieces(encode_pieces(docs, model), model).collect())
     assert [row.decoded for row in rows] == [text or "" for text in texts]
