@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,17 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(found.name)).items():
-                if _is_job(value) and value.__module__ == found.name:
-                    jobs[f"{found.name.partition('.')[2]}.{name}"] = value
+            for name, job in jobs_of(importlib.import_module(found.name)).items():
+                jobs[f"{found.name.partition('.')[2]}.{name}"] = job
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    named = vars(module).items()
+    return {name: job for name, job in named if _is_job(job) and job.__module__ == module.__name__}
+
+
 def summary(job: Job) -> str:
     """What a job is for, in one line."""
     return inspect.getdoc(job).partition("\n")[0]
