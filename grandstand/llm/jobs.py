@@ -46,6 +46,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_embeddings(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
 
 
+def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of its loss mask."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read turns and loss mask back to show that nothing was lost."""
     text, turns_read, loss = F.col("text"), F.col("turns"), F.col("loss")
