@@ -101,14 +101,15 @@ def _wide_contenders(
 
     Sets with the same wide members are of one *kind*, and wide overlap is counted between kinds
     instead of between sets. Among sets that overlap a given one equally, the smallest are the most
-    similar, so only the first ``count + 1`` by size can place. Kinds whose smallest set is too
-    large to reach the bar aren't counted at all.
+    similar, so only the first ``count + 1`` by size can place. Two kinds aren't counted at all if
+    even their smallest sets, sharing every wide member, would stay below the bar.
     """
-    kinds = seeking.groupBy("kind", "wide_size").agg(F.min("bar").alias("bar"))
+    kinds = seeking.groupBy("kind", "wide_size").agg(*(F.min(n).alias(n) for n in ("size", "bar")))
     ours = lookup_join(members, materialize(kinds), ["kind"], "inner")
-    least_sizes = smallest.where(F.col("place") == 1).select("kind", "size")
-    theirs = lookup_join(members, least_sizes, ["kind"]).withColumnRenamed("kind", "other_kind")
-    in_reach = F.col("wide_size") / F.col("size") >= F.col("bar")
+    least_sizes = smallest.where(F.col("place") == 1).select("kind", "wide_size", "size")
+    renamed = {name: f"other_{name}" for name in least_sizes.columns}
+    theirs = lookup_join(members, least_sizes, ["kind"]).withColumnsRenamed(renamed)
+    in_reach = _similarity(F.least("wide_size", "other_wide_size")) >= F.col("bar")
     spread = ours.repartition(shuffle_tasks(ours.sparkSession), "kind")
     met = lookup_join(spread, materialize(theirs), ["member"], "inner", in_reach)
     between_kinds = met.groupBy("kind", "other_kind").count()
