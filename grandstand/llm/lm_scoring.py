@@ -24,12 +24,19 @@ from grandstand.llm.batches import flat, lists_of, owners, slices
 from grandstand.llm.columns import or_empty
 from grandstand.llm.suffix_tree import SuffixTree, Tokens, build_tree, index_in, pair_keys, tokenize
 from grandstand.operators.joins import lookup_join
+from grandstand.session import preferring
 from grandstand.sources.workspace import materialize
 
 BLOCK_TOKENS = 2**20
 _BYTES_PER_TOKEN = 6
 _MESSAGE = "shard int, symbols array<long>, nodes array<int>"
 
+# A step's shuffle files are of no use once its result is stored, so they go before the next step.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 class SuffixTreeModel(NamedTuple):
     """The contexts, and a table of the ``count`` of each ``symbol`` after each ``node``."""
@@ -75,7 +82,7 @@ def fit_suffix_tree(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _merge(tree, batches)
 
-    counts = materialize(tallies.groupBy("shard").applyInArrow(merge, columns))
+    counts = _store(tallies.groupBy("shard").applyInArrow(merge, columns))
     tree = _with_totals(tree, counts)._replace(kept=np.zeros_like(tree.kept))
     frequent = tree.counts >= max(min_count, min_share * tokens)
     for depth in range(1, max_depth + 1):
@@ -105,7 +112,7 @@ def score_texts(
     texts = docs.select(column(doc_id).cast("long").alias("id"), or_empty(text).alias("text"))
     columns = f"block long, {_MESSAGE}, ids array<long>, layout binary"
     # Stored, so that replies fit their blocks even if a repeated task would cut those differently.
-    mail = materialize(texts.mapInArrow(partial(_ask, tree, model.shards, block_tokens), columns))
+    mail = _store(texts.mapInArrow(partial(_ask, tree, model.shards, block_tokens), columns))
     requests = mail.where(F.col("shard").isNotNull()).drop("ids", "layout")
     blocks = mail.where(F.col("shard").isNull()).select("block", "ids", "layout")
 
@@ -125,13 +132,18 @@ def score_texts(
         lambda requests, counts: _answer(tree, requests, counts),
         "block long, shard int, occurrences array<long>, gains array<double>",
     )
-    scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+    scores = blocks.groupBy("block").cogroup(_store(replies).groupBy("block")).applyInArrow(
         lambda block, replies: _add_up(tree, block, replies),
         "id long, n_tokens long, n_known long, base_score double, score double",
     )
     return scores.withColumnRenamed("id", doc_id)
 
 
+def _store(df: DataFrame) -> DataFrame:
+    with preferring(df.sparkSession, _SPARING_DISK):
+        return materialize(df)
+
+
 def _blocks(
     batches: Iterator[pa.RecordBatch], block_tokens: int
 ) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
