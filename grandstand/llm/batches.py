@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 

@@ -27,6 +27,12 @@ def constant(values: Sequence, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 
 
+def is_among(name: str, integers: Sequence[int]) -> Column:
+    """Like ``isin``, which would take a call to the JVM for each of thousands of values."""
+    listed = ",".join(map(str, integers))
+    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
+
+
 def span(start: Column, end: Column, **labels: Column) -> Column:
     """A struct of the labels, ``start`` and ``end``: code points from 0, the end left out."""
     named = (value.alias(name) for name, value in labels.items())

@@ -7,7 +7,8 @@ from grandstand.llm import chat, secret_scan
 from grandstand.llm.columns import or_empty
 from grandstand.llm.embedding_dedup import group_embeddings
 from grandstand.llm.language_id import fit_language_model, identify_language
-from grandstand.llm.lm_scoring import fit_suffix_tree, score_texts
+from grandstand.llm.lm_scoring import score_texts
+from grandstand.llm.lm_training import fit_suffix_tree
 from grandstand.llm.mixing import cycled_weights, plan_mix
 from grandstand.llm.neighbours import nearest_neighbours
 from grandstand.llm.pieces import decode_pieces, encode_pieces, load_piece_model
@@ -55,12 +56,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read turns and loss mask back to show that nothing was lost."""
     text, turns_read, loss = F.col("text"), F.col("turns"), F.col("loss")
     masked = F.array_join(chat.read_loss_texts(text, F.col("loss_spans")), "")
-    read = chat.format_conversations(turns).withColumns(
-        {"turns": chat.read_turns(text), "loss": masked}
-    )
-    lines = F.transform(
-        turns_read, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
-    )
+    formatted = chat.format_conversations(turns)
+    read = formatted.withColumns({"turns": chat.read_turns(text), "loss": masked})
+    end = F.lit("\n")
+    lines = F.transform(turns_read, lambda turn: F.concat(turn["role"], end, turn["text"], end))
     return read.select(
         "conv_id",
         F.size(turns_read).cast("long").alias("n_turns"),
@@ -100,27 +99,23 @@ def piece_round_trip(
 ) -> DataFrame:
     """The piece IDs of each document, and whether decoding them gives its text back."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return with_checked_pieces(docs, tokenizer_dir).select(
-        "doc_id", "n_pieces", "round_trip", "piece_ids"
-    )
+    encoded = with_checked_pieces(docs, tokenizer_dir)
+    return encoded.select("doc_id", "n_pieces", "round_trip", "piece_ids")
 
 
 def with_checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces``, and ``round_trip``: whether they decode to the text."""
     model = load_piece_model(vocabulary_path(PIECE_FILE, tokenizer_dir))
     decoded = decode_pieces(encode_pieces(docs, model), model, output="round_trip")
-    is_same = F.col("round_trip") == or_empty("text")
-    return decoded.withColumns(
-        {"round_trip": is_same, "n_pieces": F.size("piece_ids").cast("long")}
-    )
+    is_same, length = F.col("round_trip") == or_empty("text"), F.size("piece_ids").cast("long")
+    return decoded.withColumns({"round_trip": is_same, "n_pieces": length})
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, among all embeddings, of every twentieth one."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(
-        embeddings, embeddings.where(F.col("vec_id") % 20 == 0), 20
-    ).neighbours
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(embeddings, queries, k=20).neighbours
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

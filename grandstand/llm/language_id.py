@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column
-from grandstand.llm.batches import lists_of, map_slices, slices, starts_of, structs
+from grandstand.llm.batches import Batches, lists_of, map_slices, slices, starts_of, structs
 from grandstand.llm.columns import or_empty, packed, unpacked_with
 from grandstand.sources.workspace import materialize
 
@@ -173,7 +173,7 @@ def _sample(rows: DataFrame, texts_per_language: int, seed: int) -> DataFrame:
     return rows.where((draw < texts_per_language) & F.col("text").rlike(r"\p{L}")).distinct()
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Batches) -> Batches:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         labels = batch["lang"].to_numpy(zero_copy_only=False)

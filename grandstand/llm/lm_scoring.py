@@ -1,98 +1,30 @@
-"""Fitting a probabilistic suffix tree to a corpus, and scoring texts with it.
-
-The contexts are bounded in number and go to every task. The counts of what follows them grow with
-the corpus and stay in a sharded table. A block of texts asks each shard once for the distinct pairs
-of state and symbol that it needs, as in Brants et al., "Large Language Models in Machine
-Translation" (EMNLP 2007). No shuffle has a row per token, and a frequent pair costs one entry per
-block.
-"""
+"""Scoring texts with a probabilistic suffix tree: blocks ask, shards answer, blocks add up."""
 
 import zlib
-from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column
-from grandstand.llm.batches import flat, lists_of, owners, slices
+from grandstand.llm.batches import Batches, flat, lists_of, owners
 from grandstand.llm.columns import or_empty
-from grandstand.llm.suffix_tree import SuffixTree, Tokens, build_tree, index_in, pair_keys, tokenize
+from grandstand.llm.suffix_counts import (
+    BLOCK_TOKENS,
+    MESSAGE,
+    SuffixTreeModel,
+    blocks_of,
+    look_up,
+    messages_of,
+    store_step,
+)
+from grandstand.llm.suffix_tree import SuffixTree
 from grandstand.operators.joins import lookup_join
-from grandstand.session import preferring
 from grandstand.sources.workspace import materialize
 
-BLOCK_TOKENS = 2**20
-_BYTES_PER_TOKEN = 6
-_MESSAGE = "shard int, symbols array<long>, nodes array<int>"
-
-# A step's shuffle files are of no use once its result is stored, so they go before the next step.
-_SPARING_DISK = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
-
-
-class SuffixTreeModel(NamedTuple):
-    """The contexts, and a table of the ``count`` of each ``symbol`` after each ``node``."""
-
-    tree: SuffixTree
-    counts: DataFrame
-    shards: int
-
-
-def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_share: float = 1e-4,
-    min_count: int = 5,
-    min_divergence: float = 0.01,
-    discount: float = 0.75,
-    text: str = "text",
-    block_tokens: int = BLOCK_TOKENS,
-) -> SuffixTreeModel:
-    """Learn from every token of every text; null is empty, and repeated rows count again.
-
-    A context of up to ``max_depth`` tokens is tested if it precedes ``min_share`` of all tokens,
-    and ``min_count`` at least. It is kept if its next-token distribution diverges by
-    ``min_divergence`` nats from that of its longest kept suffix. The divergence is estimated
-    leaving each occurrence out in turn, since sparse counts would otherwise make every context look
-    informative.
-
-    The tree has at most ``2 * max_depth / min_share`` nodes besides its root. ``block_tokens``
-    sizes the work in a task and doesn't affect the model.
-    """
-    if max_depth < 1 or min_count < 2 or not (0 < discount < 1 and 0 < min_share <= 1):
-        raise ValueError(
-            "need max_depth >= 1, min_count >= 2, and discount and min_share in (0, 1)"
-        )
-    texts = docs.select(or_empty(text).alias("text"))
-    contexts, tokens = _shortlist(texts, max_depth, min_share, block_tokens)
-    tree, shards = build_tree(contexts, max_depth, discount), tokens // block_tokens + 1
-
-    mail = f"{_MESSAGE}, counts array<int>"
-    tallies = texts.mapInArrow(partial(_tally, tree, shards, block_tokens), mail)
-    columns = "shard int, symbol long, node int, count long, shorter array<long>"
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _merge(tree, batches)
-
-    counts = _store(tallies.groupBy("shard").applyInArrow(merge, columns))
-    tree = _with_totals(tree, counts)._replace(kept=np.zeros_like(tree.kept))
-    frequent = tree.counts >= max(min_count, min_share * tokens)
-    for depth in range(1, max_depth + 1):
-        tested = frequent & (tree.depths == depth)
-        if tested.any():
-            gains = _gains(tree, tested, counts.where(F.size("shorter") == depth))
-            tree = tree._replace(kept=tree.kept | tested & (gains >= min_divergence * tree.counts))
-    needed = F.expr(f"node IN ({','.join(map(str, [0, *np.flatnonzero(tree.kept)]))})")
-    return SuffixTreeModel(tree, counts.where(needed).drop("shorter"), shards)
-
 
 def score_texts(
     docs: DataFrame,
@@ -101,250 +33,73 @@ def score_texts(
     text: str = "text",
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
-    """One row per text: its integer ID, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+    """One row per text: its ID, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     Tokens are the words and one end, so a null or empty text has one. ``n_known`` counts those seen
     in training. ``score`` is the log10 probability of the whole text, each token predicted from the
     longest kept suffix before it; ``base_score`` is that by the root alone. Repeated rows and null
     IDs are scored like any others, and other columns are ignored. A model of no texts gives 0.
     """
-    tree = model.tree
-    texts = docs.select(column(doc_id).cast("long").alias("id"), or_empty(text).alias("text"))
-    columns = f"block long, {_MESSAGE}, ids array<long>, layout binary"
+    texts = docs.select(column(doc_id).alias("id"), or_empty(text).alias("text"))
+    tree, id_type = model.tree, dict(texts.dtypes)["id"]
+    ask = partial(_ask, tree, model.shards, block_tokens)
+    columns = f"block long, {MESSAGE}, ids array<{id_type}>, layout binary"
     # Stored, so that replies fit their blocks even if a repeated task would cut those differently.
-    mail = _store(texts.mapInArrow(partial(_ask, tree, model.shards, block_tokens), columns))
+    mail = store_step(texts.mapInArrow(ask, columns))
     requests = mail.where(F.col("shard").isNotNull()).drop("ids", "layout")
     blocks = mail.where(F.col("shard").isNull()).select("block", "ids", "layout")
-
-    # A shard with more requests than one task should hold answers them from several replicas.
-    loads = requests.groupBy("shard").agg(
-        F.ceil(F.sum(F.size("nodes")) / block_tokens).alias("replicas")
-    )
-    loads = materialize(loads)
-    asking = lookup_join(requests, loads, ["shard"]).withColumn(
-        "replica", F.pmod(F.xxhash64("block"), "replicas")
-    )
-    known = lookup_join(model.counts, loads, ["shard"], "inner").withColumn(
-        "replica", F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
-    )
-    asking, known = (side.drop("replicas").groupBy("shard", "replica") for side in (asking, known))
-    replies = asking.cogroup(known).applyInArrow(
-        lambda requests, counts: _answer(tree, requests, counts),
-        "block long, shard int, occurrences array<long>, gains array<double>",
-    )
-    scores = blocks.groupBy("block").cogroup(_store(replies).groupBy("block")).applyInArrow(
+    replies = store_step(_replies(model, requests, block_tokens))
+    scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         lambda block, replies: _add_up(tree, block, replies),
-        "id long, n_tokens long, n_known long, base_score double, score double",
+        f"id {id_type}, n_tokens long, n_known long, base_score double, score double",
     )
     return scores.withColumnRenamed("id", doc_id)
 
 
-def _store(df: DataFrame) -> DataFrame:
-    with preferring(df.sparkSession, _SPARING_DISK):
-        return materialize(df)
-
-
-def _blocks(
-    batches: Iterator[pa.RecordBatch], block_tokens: int
-) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
-    for batch in batches:
-        for block in slices(batch, block_tokens * _BYTES_PER_TOKEN):
-            yield block, tokenize(block["text"])
-
-
-def _shortlist(
-    texts: DataFrame, max_depth: int, min_share: float, block_tokens: int
-) -> tuple[pa.Table, int]:
-    """Few contexts, among them all with ``min_share`` of the tokens, and the number of tokens.
-
-    A block reports the contexts that have half that share of it. Less than half the share goes
-    unreported, so the reports of a frequent context still add up to half.
-    """
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _blocks(batches, block_tokens):
-            parents = np.zeros_like(tokens.codes)
-            for depth, keys in enumerate([parents, *tokens.contexts(max_depth)]):
-                codes, distinct = pd.factorize(keys)
-                counts, parent = np.bincount(codes), np.empty_like(distinct)
-                parent[codes], parents = parents, keys
-                often = np.flatnonzero(counts >= len(keys) * min_share / 2)
-                columns = [
-                    distinct[often], parent[often], np.full(len(often), depth), counts[often]
-                ]
-                yield pa.record_batch(columns, ["key", "parent", "depth", "count"])
-
-    reports = texts.mapInArrow(report, "key long, parent long, depth long, count long")
-    sums = materialize(reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count")))
-    tokens = sums.select(F.max("count")).first()[0] or 0
-    return sums.where(
-        (F.col("depth") > 0) & (F.col("count") >= tokens * min_share / 2)
-    ).toArrow(), tokens
-
-
-def _pairs(tree: SuffixTree, shards: int, tokens: Tokens) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """A block's distinct symbols and states as one message per shard, and each token's pair."""
-    codes, distinct = pd.factorize(tokens.codes * len(tree.keys) + tree.states(tokens))
-    words, nodes = np.divmod(distinct, len(tree.keys))
-    symbols = tokens.vocabulary[words]
-    homes = tree.shards(symbols, nodes, shards)
-    order = np.lexsort((distinct, homes))
-    addressed, sizes = np.unique(homes, return_counts=True)
-    messages = {
-        "shard": pa.array(addressed),
-        "symbols": lists_of(symbols[order], sizes),
-        "nodes": lists_of(nodes[order].astype(np.int32), sizes),
-    }
-    return messages, np.argsort(order)[codes]
-
-
-def _tally(
-    tree: SuffixTree, shards: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for _, tokens in _blocks(batches, block_tokens):
-        messages, pairs = _pairs(tree, shards, tokens)
-        counts = lists_of(np.bincount(pairs).astype(np.int32), flat(messages["nodes"])[1])
-        yield pa.record_batch({**messages, "counts": counts})
-
-
-def _summed(entries: np.ndarray) -> np.ndarray:
-    """Rows of symbols, nodes and counts, with one column left for each symbol and node."""
-    codes, distinct = pd.factorize(pair_keys(entries[1], entries[0]))
-    sums = np.zeros((3, len(distinct)), np.int64)
-    sums[0, codes], sums[1, codes] = entries[:2]
-    np.add.at(sums[2], codes, entries[2])
-    return sums
-
-
-def _seen(
-    tree: SuffixTree, known: np.ndarray, symbols: np.ndarray, nodes: np.ndarray
-) -> np.ndarray:
-    """By depth, the count of each symbol after that suffix of its node, among ``known`` entries."""
-    index, counts = pd.Index(pair_keys(known[1], known[0])), np.append(known[2], 0)
-    seen = np.zeros((len(tree.suffixes), len(nodes)), np.int64)
-    for depth, suffixes in enumerate(tree.suffixes):
-        at = np.flatnonzero(tree.depths[nodes] >= depth)
-        seen[depth, at] = counts[index.get_indexer(pair_keys(suffixes[nodes[at]], symbols[at]))]
-    return seen
+def _ask(tree: SuffixTree, shards: int, block_tokens: int, batches: Batches) -> Batches:
+    """For each block, its requests and one row with its IDs and layout."""
+    first = TaskContext.get().partitionId() << 32
+    for number, (block, tokens) in enumerate(blocks_of(batches, block_tokens), first):
+        requests, pairs = messages_of(tree, shards, tokens)
+        layout = _packed_layout(owners(tokens.lengths), pairs)
+        own = pa.table({"ids": lists_of(block["id"], [len(block)]), "layout": [layout]})
+        rows = pa.concat_tables([requests, own], promote_options="default")
+        yield from rows.add_column(0, "block", pa.repeat(number, len(rows))).to_batches()
 
 
-def _merge(tree: SuffixTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a shard's tallies as they stream in, and credit each to all suffixes of its state."""
-    entries = np.zeros((3, 0), np.int64)
-    for batch in batches:
-        shard = batch["shard"][0]
-        arrived = [flat(batch[name])[0] for name in ("symbols", "nodes", "counts")]
-        entries = _summed(np.hstack([entries, arrived]))
-    credited = []
-    for depth, suffixes in enumerate(tree.suffixes):
-        symbols, nodes, counts = entries[:, tree.depths[entries[1]] >= depth]
-        credited.append(_summed(np.array([symbols, suffixes[nodes], counts])))
-    known = np.hstack(credited)
-    symbols, nodes, counts = known[:, np.argsort(known[0])]
-    depths = tree.depths[nodes]
-    shorter = _seen(tree, known, symbols, nodes).T[np.arange(len(tree.suffixes)) < depths[:, None]]
-    columns = [
-        pa.repeat(shard, len(nodes)),
-        symbols,
-        nodes.astype(np.int32),
-        counts,
-        lists_of(shorter, depths),
-    ]
-    yield from slices(
-        pa.record_batch(columns, ["shard", "symbol", "node", "count", "shorter"]), 2**22
+def _replies(model: SuffixTreeModel, requests: DataFrame, pairs_per_task: int) -> DataFrame:
+    """A shard that is asked more than one task should hold answers from several replicas."""
+    tree, replicas = model.tree, F.col("replicas")
+    needed = F.ceil(F.sum(F.size("nodes")) / pairs_per_task).alias("replicas")
+    loads = materialize(requests.groupBy("shard").agg(needed))
+    one, every = F.pmod(F.xxhash64("block"), replicas), F.sequence(F.lit(0), replicas - 1)
+    asking = lookup_join(requests, loads, ["shard"]).withColumn("replica", one)
+    asked = lookup_join(model.counts, loads, ["shard"], "inner")
+    sides = asking, asked.withColumn("replica", F.explode(every))
+    asking, asked = (side.drop("replicas").groupBy("shard", "replica") for side in sides)
+    return asking.cogroup(asked).applyInArrow(
+        lambda requests, counts: _answer(tree, requests, counts),
+        "block long, shard int, occurrences array<long>, gains array<double>",
     )
 
 
-def _sum_by_node(tree: SuffixTree, counts: DataFrame, measure) -> np.ndarray:
-    """For each array that ``measure`` gives for a batch of the table, its sums by node."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum(
-            np.array(
-                [np.bincount(batch["node"], values, len(tree.keys)) for values in measure(batch)]
-            )
-            for batch in batches
-        )
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch({"slot": slots, "value": np.ravel(sums)[slots].astype(float)})
-
-    totals = counts.mapInArrow(partial_sums, "slot long, value double").groupBy("slot").sum("value")
-    slots, values = totals.toArrow().columns
-    sums = np.zeros((2, len(tree.keys)))
-    sums.flat[slots.to_numpy()] = values.to_numpy()
-    return sums
-
-
-def _with_totals(tree: SuffixTree, counts: DataFrame) -> SuffixTree:
-    def measure(batch: pa.RecordBatch) -> list[np.ndarray]:
-        is_spread = index_in(batch["symbol"], tree.keys, 0) > 0
-        return [batch["count"].to_numpy(), ~is_spread | (batch["node"].to_numpy() > 0)]
-
-    totals, followers = _sum_by_node(
-        tree, counts.drop("shard", "shorter"), measure
-    ).astype(np.int64)
-    # A spread symbol follows the root in many shards, so it is counted by its context instead.
-    followers[0] += np.count_nonzero(tree.depths == 1)
-    return tree._replace(counts=totals, followers=followers)
-
-
-def _gains(tree: SuffixTree, tested: np.ndarray, counts: DataFrame) -> np.ndarray:
-    """How much keeping each tested node, all of one depth, adds to the left-out log likelihood."""
-    trial = tree._replace(kept=tree.kept | tested)
-
-    def measure(batch: pa.RecordBatch) -> list[np.ndarray]:
-        symbols, nodes, count = (batch[name].to_numpy() for name in ("symbol", "node", "count"))
-        seen = np.vstack([flat(batch["shorter"])[0].reshape(len(batch), -1).T, count])
-        seen[0] = tree.occurrences(symbols, seen[0])
-        odds = trial.probabilities(nodes, seen, 1) / tree.probabilities(nodes, seen, 1)
-        return [count * np.log(odds)]
-
-    return _sum_by_node(tree, counts.drop("shard"), measure)[0]
-
-
-def _ask(
-    tree: SuffixTree, shards: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each block, its requests and one row with its IDs and layout.
-
-    The layout says which pairs each text has: the gaps between cells of a text-by-pair matrix.
-    """
-    first = TaskContext.get().partitionId() << 32
-    for number, (block, tokens) in enumerate(_blocks(batches, block_tokens), first):
-        messages, pairs = _pairs(tree, shards, tokens)
-        cells = np.sort(owners(tokens.lengths) * (pairs.max() + 1) + pairs)
-        planes = np.diff(cells, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T
-        own = {
-            "ids": lists_of(block["id"], [len(block)]),
-            "layout": [zlib.compress(planes.tobytes(), 1)],
-        }
-        rows = pa.concat_tables([pa.table(messages), pa.table(own)], promote_options="default")
-        yield from rows.add_column(0, "block", pa.repeat(number, len(rows))).to_batches()
-
-
 def _answer(tree: SuffixTree, requests: pa.Table, counts: pa.Table) -> pa.Table:
     """For each pair, the symbol's count and the log10 factor by which the state beats the root."""
-    (symbols, sizes), (nodes, _) = (
-        flat(requests[name].combine_chunks()) for name in ("symbols", "nodes")
-    )
+    symbols, sizes = flat(requests["symbols"].combine_chunks())
+    nodes, _ = flat(requests["nodes"].combine_chunks())
     known = np.array([counts[name].to_numpy() for name in ("symbol", "node", "count")])
-    seen = _seen(tree, known, symbols, nodes)
+    seen = look_up(tree, known, symbols, nodes)
     seen[0] = tree.occurrences(symbols, seen[0])
     gains = np.log10(tree.probabilities(nodes, seen) / tree.base(seen[0]))
-    columns = [
-        requests["block"], requests["shard"], lists_of(seen[0], sizes), lists_of(gains, sizes)
-    ]
-    return pa.table(columns, ["block", "shard", "occurrences", "gains"])
+    answers = {"occurrences": lists_of(seen[0], sizes), "gains": lists_of(gains, sizes)}
+    return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
 
 
 def _add_up(tree: SuffixTree, block: pa.Table, replies: pa.Table) -> pa.Table:
     ordered = replies.sort_by("shard")
-    occurrences, gains = (
-        flat(ordered[name].combine_chunks())[0] for name in ("occurrences", "gains")
-    )
-    planes = np.frombuffer(zlib.decompress(block["layout"][0].as_py()), np.uint8).reshape(4, -1)
-    cells = np.cumsum(np.frombuffer(planes.T.tobytes(), "<u4"), dtype=np.int64)
-    texts, pairs = np.divmod(cells, len(gains))
+    occurrences, _ = flat(ordered["occurrences"].combine_chunks())
+    gains, _ = flat(ordered["gains"].combine_chunks())
+    texts, pairs = _unpacked_layout(block["layout"][0].as_py(), len(gains))
     base = np.bincount(texts, np.log10(tree.base(occurrences))[pairs])
     return pa.table(
         {
@@ -355,3 +110,15 @@ def _add_up(tree: SuffixTree, block: pa.Table, replies: pa.Table) -> pa.Table:
             "score": base + np.bincount(texts, gains[pairs]),
         }
     )
+
+
+def _packed_layout(texts: np.ndarray, pairs: np.ndarray) -> bytes:
+    """Each token's text and pair in about a byte: the gaps between cells of a text-by-pair grid."""
+    gaps = np.diff(np.sort(texts * (pairs.max() + 1) + pairs), prepend=0).astype("<u4")
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked_layout(layout: bytes, pair_count: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zlib.decompress(layout), np.uint8).reshape(4, -1)
+    gaps = np.frombuffer(planes.T.tobytes(), "<u4")
+    return np.divmod(np.cumsum(gaps, dtype=np.int64), pair_count)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column
-from grandstand.llm.batches import lists_of, map_slices, places, slices
+from grandstand.llm.batches import Batches, lists_of, map_slices, places, slices
 from grandstand.llm.hilbert import fit_curves
 from grandstand.llm.vectors import TILE_ROWS, compare_in_tiles, is_usable, matrix, unit_rows
 from grandstand.operators.groups import top_per_group, with_running_total
@@ -53,8 +53,7 @@ def nearest_neighbours(
     Every vector is indexed; the curves are only centred on ``sample_rows`` of them. ``window`` is
     the number of vectors looked at on either side of a query on each curve. By default it is the
     least that reaches ``recall`` for ``sample_rows`` queries, which are searched by brute force. So
-    clustered data gets narrow windows, and data without structure wide ones instead of poor
-    results.
+    clustered data gets narrow windows, and data without structure gets wide ones.
 
     Rows without an integer ID, or whose vector is null, zero or has a null or non-finite part, take
     no part. Of rows that share an ID, the greatest vector counts, once. Shorter vectors are read as
@@ -63,9 +62,8 @@ def nearest_neighbours(
     sides = _side(vectors, vec_id, vector, False).union(_side(queries, vec_id, vector, True))
     rows = materialize(sides.groupBy("node", "asks").agg(F.max("vector").alias("vector")))
     length = F.aggregate("vector", F.lit(0.0), lambda so_far, part: F.hypot(so_far, part))
-    width, radius = rows.select(
-        F.max(F.size("vector")), F.max(F.when(~F.col("asks"), length))
-    ).first()
+    longest = F.max(F.when(~F.col("asks"), length))
+    width, radius = rows.select(F.max(F.size("vector")), longest).first()
     space = _Space(width or 1, radius or 1.0)
     placed = materialize(_with_places(rows, space, curves, sample_rows, seed))
 
@@ -117,9 +115,8 @@ def _with_places(
     curves = fit_curves(points if len(points) else np.zeros((1, space.width + 1)), count, seed)
 
     def keys(part: pa.StructArray) -> pa.Array:
-        return lists_of(
-            curves.keys(space.lifted(*part.flatten())).ravel(), np.full(len(part), count)
-        )
+        points = space.lifted(*part.flatten())
+        return lists_of(curves.keys(points).ravel(), np.full(len(part), count))
 
     keyed = F.posexplode(map_slices(F.struct("vector", "asks"), keys, "array<long>"))
     # IDs cut a run of equal keys. Queries go before it, next to the IDs that win ties.
@@ -146,7 +143,7 @@ def _gaps_of_true_neighbours(
     """For each exact neighbour of the sampled queries, the least window that finds it."""
     asked = _sample(placed.where("asks"), sample_rows, seed)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for members in (part for batch in batches for part in slices(batch, 2**21)):
             for query, member, found in _best(space, k, asked, members):
                 sides = asked["places"].take(query), members["places"].take(member)
@@ -175,7 +172,7 @@ def _in_ranges(placed: DataFrame, window: int, range_rows: int) -> DataFrame:
 
 def _search_windows(
     space: _Space, k: int, window: int, askers: pa.RecordBatch, members: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
+) -> Batches:
     """Queries that lie together on the curve share one product with their merged windows."""
     askers, members = askers.sort_by("place"), members.sort_by("place")
     spots = members["place"].to_numpy()

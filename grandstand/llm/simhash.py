@@ -56,9 +56,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int = 2)
     balls = [(n, mask) for n, radius in enumerate(radii) for mask in _ball(width, radius)]
 
     def buckets(df: DataFrame, flips: list[tuple[int, int]]) -> DataFrame:
-        probes = constant(
-            [{"part": n, "mask": mask} for n, mask in flips], "struct<part:int,mask:long>"
-        )
+        listed = [{"part": number, "mask": mask} for number, mask in flips]
+        probes = constant(listed, "struct<part: int, mask: long>")
         shifted = F.call_function("shiftrightunsigned", node, F.col("part") * width)
         key = shifted.bitwiseAND(2**width - 1).bitwiseXOR(F.col("mask"))
         bucket = F.col("part").cast("long") * 2**width + key
@@ -68,9 +67,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int = 2)
     entries = buckets(fingerprints, homes)
     ball_size = sum(comb(_BITS, distance) for distance in range(max_distance + 1))
     crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > ball_size))
-    crowd = materialize(
-        lookup_join(entries, crowded, ["bucket"], "left_semi").select(node).distinct()
-    )
+    in_crowds = lookup_join(entries, crowded, ["bucket"], "left_semi")
+    crowd = materialize(in_crowds.select(node).distinct())
     others = lookup_join(fingerprints, crowd, ["node"], "left_anti")
 
     tables = buckets(others, homes).withColumnRenamed("node", "neighbour")
@@ -135,10 +133,8 @@ def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:
     n_shingles = np.where(n_words > 0, n_words - sizes + 1, 0)
     first = np.repeat(starts_of(n_words + 1), n_shingles) + places(n_shingles)
     spans = zip(edges[first].tolist(), (edges[first + np.repeat(sizes, n_shingles)] - 1).tolist())
-    hashes = np.array(
-        [xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans], np.uint64
-    )
-    return pa.array(_majority_bits(hashes.view(np.int64), n_shingles))
+    hashes = [xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans]
+    return pa.array(_majority_bits(np.array(hashes, np.uint64).view(np.int64), n_shingles))
 
 
 def _majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -182,8 +178,6 @@ def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     leaders = materialize(grouped.groupBy("component").agg(F.min("first").alias("leader")))
-    led = lookup_join(grouped, leaders, ["component"]).select(
-        F.col("node").alias("fingerprint"), "leader"
-    )
-    found = lookup_join(prints, materialize(led), ["fingerprint"])
+    led = lookup_join(grouped, leaders, ["component"]).select("node", "leader")
+    found = lookup_join(prints, materialize(led.toDF("fingerprint", "leader")), ["fingerprint"])
     return found.withColumn("leader", F.coalesce("leader", "identity"))

@@ -1,19 +1,19 @@
 """What the vector operators share: which vectors count, matrices, and tiles of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.batches import flat
+from grandstand.llm.batches import Batches, flat
 from grandstand.operators.joins import lookup_join
 from grandstand.sources.workspace import materialize
 
 TILE_ROWS = 4096
 
-Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[pa.RecordBatch]]
+Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], Batches]
 
 
 def is_usable(vector: Column) -> Column:
@@ -62,7 +62,7 @@ def compare_in_tiles(
         *rows.columns, F.explode(F.when(asks, across).otherwise(down)).alias("tile")
     )
 
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_tiles(batches: Batches) -> Batches:
         for tile in _runs(batches, [*keys, "tile"]):
             members = tile["asks"].false_count
             if 0 < members < len(tile):
@@ -72,7 +72,7 @@ def compare_in_tiles(
     return gathered.mapInArrow(compare_tiles, returns)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Batches, keys: Sequence[str]) -> Batches:
     """Each run of rows with equal keys. Far cheaper than a grouped call where most are tiny."""
     unfinished = []
     for batch in batches:

@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 from math import log, log10
 
 import pytest
+from pyspark import TaskContext
 
 from grandstand.llm import jobs
-from grandstand.llm.lm_scoring import fit_suffix_tree, score_texts
+from grandstand.llm.lm_scoring import score_texts
+from grandstand.llm.lm_training import fit_suffix_tree
+from grandstand.llm.suffix_counts import SuffixTreeModel
 from tests.comparing import assert_same_rows
 from tests.llm import samples
 from tests.samples import frame
@@ -80,6 +83,21 @@ def test_scores_match_a_plain_tree_however_the_work_is_cut(spark, block_tokens):
     assert_same_rows(scored, [(name, *plain.row(text)) for name, text in rows])
 
 
+def test_a_saved_model_scores_the_same_when_tasks_fail_and_run_again(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    texts = {f"doc-{seed}": phrases(random.Random(seed), 30) for seed in range(30)}
+    docs = frame(spark, texts.items(), "name string, text string")
+    unreliable = docs.mapInArrow(fail_at_first, docs.schema)
+    fit_suffix_tree(unreliable, min_share=0.002).save(str(tmp_path))
+    scored = score_texts(unreliable, SuffixTreeModel.load(spark, str(tmp_path)), doc_id="name")
+    plain = PlainTree(texts.values(), min_share=0.002)
+    assert_same_rows(scored.collect(), [(name, *plain.row(text)) for name, text in texts.items()])
+
+
 def test_the_chances_after_any_context_add_up_to_one():
     plain = PlainTree([phrases(random.Random(seed), 30) for seed in range(30)], min_share=0.001)
     for context in [(), *plain.kept]:
