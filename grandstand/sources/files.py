@@ -122,13 +122,14 @@ class Folder:
         """
         source, target = origin._arrow_uri(), self._arrow_uri()
 
+        # Uses nothing of this package, which executors need not have.
         def move_some(pairs: Iterator[tuple[str, str]]) -> None:
             with suppress(ImportError, OSError, ValueError):
                 from pyarrow.fs import FileSystem
 
                 (system, here), (_, there) = map(FileSystem.from_uri, (source, target))
                 for name, new_name in pairs:
-                    system.move(join(here, name), join(there, new_name))
+                    system.move(f"{here}/{name}", f"{there}/{new_name}")
 
         if source and targets:
             self._system.mkdirs(self._at(""))
