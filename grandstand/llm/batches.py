@@ -32,6 +32,8 @@ def map_slices(
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, max_bytes))
+            # Workers are reused, and would otherwise keep the peak memory of every earlier step.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps Catalyst from pasting the call into later filters, which would run it twice.
     return F.arrow_udf(in_slices, returns).asNondeterministic()(value)

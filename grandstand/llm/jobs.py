@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.llm import chat, secret_scan
-from grandstand.llm.columns import or_empty
 from grandstand.llm.embedding_dedup import group_embeddings
 from grandstand.llm.language_id import fit_language_model, identify_language
 from grandstand.llm.lm_scoring import score_texts
 from grandstand.llm.lm_training import fit_suffix_tree
 from grandstand.llm.mixing import cycled_weights, plan_mix
 from grandstand.llm.neighbours import nearest_neighbours
-from grandstand.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from grandstand.llm.pieces import encode_and_verify, load_piece_model
 from grandstand.llm.simhash import group_near_duplicates
 from grandstand.llm.tables import read_corpus_table
 from grandstand.llm.token_counts import count_tokens, line_sections, load_encoding
@@ -106,9 +105,7 @@ def piece_round_trip(
 def with_checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces``, and ``round_trip``: whether they decode to the text."""
     model = load_piece_model(vocabulary_path(PIECE_FILE, tokenizer_dir))
-    decoded = decode_pieces(encode_pieces(docs, model), model, output="round_trip")
-    is_same, length = F.col("round_trip") == or_empty("text"), F.size("piece_ids").cast("long")
-    return decoded.withColumns({"round_trip": is_same, "n_pieces": length})
+    return encode_and_verify(docs, model).withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

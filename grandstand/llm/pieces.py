@@ -25,8 +25,9 @@ from grandstand.llm.batches import (
     places,
     slices,
     starts_of,
+    structs,
 )
-from grandstand.llm.columns import or_empty
+from grandstand.llm.columns import or_empty, packed, unpacked_with
 from grandstand.llm.trie import DoubleArrayTrie, build_trie
 
 SPACE_MARKER = "▁"
@@ -179,5 +180,21 @@ def decode_pieces(
     return docs.withColumn(output, map_slices(column(ids), model.decode, "string"))
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """Add, or replace, ``piece_ids`` as ``encode_pieces`` does, and ``round_trip``.
+
+    That says whether the IDs decode to the text, null counting as empty. Calling ``decode_pieces``
+    afterwards would tell the same, but take a second Python process for each task.
+    """
+
+    def both_ways(led: pa.Array) -> pa.Array:
+        ids = model.encode(led)
+        is_same = pc.equal(model.decode(ids), pc.utf8_slice_codeunits(led, 1))
+        return structs(piece_ids=ids, round_trip=is_same)
+
+    checked = map_slices(F.col("text"), both_ways, "piece_ids array<int>, round_trip boolean")
+    return unpacked_with(packed(docs, text=_with_lead(or_empty(text))), checked)
+
+
 def _with_lead(text: Column) -> Column:
     return F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))

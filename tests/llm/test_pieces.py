@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from grandstand.llm import jobs
-from grandstand.llm.pieces import build_piece_model, decode_pieces, encode_pieces, load_piece_model
+from grandstand.llm.pieces import (
+    build_piece_model,
+    decode_pieces,
+    encode_and_verify,
+    encode_pieces,
+    load_piece_model,
+)
 from grandstand.llm.trie import build_trie
 from grandstand.llm.vocabularies import vocabulary_path
 from tests.llm import samples
@@ -94,6 +100,15 @@ def test_the_sentencepiece_library_decodes_what_the_job_encodes(spark, corpus, c
         assert ours >= merged - 1e-6
 
 
+def test_verifying_notices_a_text_that_does_not_come_back(spark):
+    sound = build_piece_model([*BYTE_PIECES, ("Two", -1.0)])
+    faulty = sound._replace(surfaces=build_piece_model([*BYTE_PIECES, ("2", -1.0)]).surfaces)
+    docs = samples.with_clashes(samples.documents(spark, samples.ODD_TEXTS), "round_trip")
+    rows = encode_and_verify(docs, faulty).collect()
+    assert [row.text for row in rows if not row.round_trip] == ["Two words"]
+    samples.assert_clashes_kept(rows)
+
+
 def test_ids_that_no_text_gives_still_decode(spark, model):
     lists = [None, [], [1, 3 + 65, 2], [3 + 0xFF], [None, -1, 10**6]]
     rows = decode_pieces(frame(spark, enumerate(lists), "n int, piece_ids array<int>"), model)
