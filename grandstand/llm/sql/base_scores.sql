@@ -1,11 +1,12 @@
 -- Each document's tokens and its log10 probability under add-one word frequencies.
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
-        unnest(list_append(regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-            '[^\x20\x09-\x0D]+'
-        ), '')) AS token
+WITH lowered AS (
+    SELECT doc_id,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
+), tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+        unnest(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') || ['']) AS token
+    FROM lowered
 ), counts AS (
     SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
 )
