@@ -1,6 +1,5 @@
 """Near-duplicate embeddings: candidates from E8 lattice cells, verified by cosine."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column
-from grandstand.llm.batches import lists_of, map_slices
+from grandstand.llm.batches import Batches, lists_of, map_slices
 from grandstand.llm.lattice import LatticeTables, meet, plan_tables, visits
 from grandstand.llm.vectors import TILE_ROWS, compare_in_tiles, is_usable, matrix, unit_rows
 from grandstand.operators.components import connected_components
@@ -19,6 +18,8 @@ from grandstand.sources.workspace import materialize
 _ASKERS_AT_ONCE = 128
 # Choosing probes takes 240 numbers per lattice and vector; this many lattices are done at once.
 _LATTICES_AT_ONCE = 8192
+# This many of the fullest cells are searched for cliques. Any others are verified pair by pair.
+_MAX_PIVOTS = 256
 
 
 def group_embeddings(
@@ -37,8 +38,9 @@ def group_embeddings(
     precision, is at least ``threshold``. A pair right at the threshold is found with probability
     ``recall``. ``component_id`` is the least ID that links lead to, and that vector is ``kept``.
 
-    Copies of a vector are hashed once and link with each other. Pairs never leave their task, which
-    sends on only link counts and a spanning forest.
+    Copies of a vector are hashed once, and the tight core of a crowded cell is counted as a clique
+    instead of being paired up. Pairs never leave their task, which sends on only link counts and a
+    spanning forest.
 
     A row without an ID, or whose vector is null, zero or has a null or non-finite part, links with
     nothing. Shorter vectors are read as ending in zeros. Rows that share an ID are each returned
@@ -56,16 +58,17 @@ def group_embeddings(
     count, width = nodes.select(F.count("*"), F.max(F.size("vector"))).first()
     tables = plan_tables(count, width or 1, threshold, recall, probes, seed)
 
-    verify = partial(_verify, tables, threshold)
-    returns = "node long, links long, first long, neighbour long"
+    hashed = _with_cliques(_with_cells(nodes, tables), tables, threshold, tile_rows // 8)
     found = materialize(
-        compare_in_tiles(_visits(nodes, tables), ["cell", "table"], verify, returns, tile_rows)
+        compare_in_tiles(
+            _visits(hashed, tables),
+            ["cell", "table", "clique"],
+            partial(_verify, tables, threshold),
+            "node long, links long, first long, neighbour long",
+            tile_rows,
+        )
     )
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = nodes.join(degrees, "node", "left").select(
-        "vector", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
-    members = lookup_join(rows, materialize(linked.where(F.col("n_links") > 0)), ["vector"])
+    members = lookup_join(rows, materialize(_linked_vectors(hashed, found)), ["vector"])
     members = materialize(members.drop("vector"))
     edges = found.select("first", "neighbour").union(members.select("id", "first"))
     components = materialize(connected_components(edges.toDF("node", "neighbour")))
@@ -80,34 +83,79 @@ def group_embeddings(
 
 def _cells(tables: LatticeTables, units: np.ndarray) -> np.ndarray:
     step = max(1, _LATTICES_AT_ONCE * 8 // tables.shifts.size)
-    return np.concatenate(
-        [tables.cells(units[at : at + step]) for at in range(0, len(units), step)]
-    )
+    parts = [units[start : start + step] for start in range(0, len(units), step)]
+    return np.concatenate([tables.cells(part) for part in parts])
 
 
 def _units(tables: LatticeTables, vectors: pa.ListArray) -> np.ndarray:
     return unit_rows(matrix(vectors, len(tables.projection)))
 
 
-def _visits(nodes: DataFrame, tables: LatticeTables) -> DataFrame:
-    """Per table, each vector as a member of its own cell and as an asker in all that it probes."""
+def _with_cells(nodes: DataFrame, tables: LatticeTables) -> DataFrame:
+    """Add ``cells``: for each table, the vector's own cell and then all that it probes."""
 
     def cells(vectors: pa.Array) -> pa.Array:
         probed = _cells(tables, _units(tables, vectors))
         stays = np.concatenate([probed[..., :1], probed], axis=-1)
         return lists_of(stays.ravel(), np.full(len(stays), stays[0].size))
 
-    hashing = map_slices(F.col("vector"), cells, "array<long>")
-    hashed = materialize(nodes.withColumn("cells", hashing))
-    slotted = hashed.select(*nodes.columns, F.posexplode("cells").alias("slot", "cell"))
-    slot, slots = F.col("slot"), tables.probes + 2
+    return materialize(nodes.withColumn("cells", map_slices(F.col("vector"), cells, "array<long>")))
+
+
+def _with_cliques(
+    hashed: DataFrame, tables: LatticeTables, threshold: float, crowd: int
+) -> DataFrame:
+    """Add ``clique``: the number of the first pivot within half the threshold's angle, else 0.
+
+    A pivot is one vector of a cell with more than a ``crowd``. By the triangle inequality, any two
+    vectors of one clique are within the threshold of each other.
+    """
+    homes = hashed.groupBy(F.col("cells")[0].alias("cell")).agg(
+        F.count("*").alias("size"), F.min_by("vector", F.xxhash64("vector")).alias("pivot")
+    )
+    fullest = homes.where(F.col("size") > crowd).orderBy(F.desc("size"), "cell").limit(_MAX_PIVOTS)
+    pivots = _units(tables, fullest.toArrow()["pivot"].combine_chunks())
+    half_angle_cosine = np.sqrt((1 + threshold) / 2) + 1e-9
+
+    def cliques(vectors: pa.Array) -> pa.Array:
+        near = _units(tables, vectors) @ pivots.T >= half_angle_cosine
+        return pa.array(np.pad(near, [(0, 0), (1, 0)]).argmax(axis=1))
+
+    return materialize(hashed.withColumn("clique", map_slices(F.col("vector"), cliques, "long")))
+
+
+def _visits(hashed: DataFrame, tables: LatticeTables) -> DataFrame:
+    """Each vector as a member of its own cells, and as an asker in all that it probes.
+
+    A cell is divided by ``clique``, and an asker goes to every part but that of its own clique.
+    """
+    slot, slots, asks, clique = F.col("slot"), tables.probes + 2, F.col("asks"), F.col("clique")
+    slotted = hashed.select("*", F.posexplode("cells").alias("slot", "cell"))
     roles = {"table": F.floor(slot / slots), "asks": slot % slots > 0}
-    return slotted.withColumns(roles).drop("slot")
+    rows = slotted.withColumns(roles).drop("cells", "slot")
+    cores = rows.where(~asks & (clique > 0)).groupBy("cell", "table")
+    present = materialize(cores.agg(F.collect_set(clique).alias("present")))
+    foreign = F.coalesce(F.array_except("present", F.array(clique)), F.array())
+    parts = F.when(asks, F.concat(F.array(F.lit(0)), foreign)).otherwise(F.array(clique))
+    divided = lookup_join(rows, present, ["cell", "table"]).withColumn("clique", F.explode(parts))
+    return divided.drop("present")
+
+
+def _linked_vectors(hashed: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``vector`` that has links: ``n_links``, and the ``first`` ID of its copies or clique."""
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    cliques = hashed.where(F.col("clique") > 0).groupBy("clique")
+    sizes = cliques.agg(F.sum("copies").alias("size"), F.min("first").alias("leader"))
+    # There is at most one clique for each pivot.
+    counted = hashed.join(degrees, "node", "left").join(F.broadcast(sizes), "clique", "left")
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce("size", "copies") - 1
+    first = F.coalesce("leader", "first").alias("first")
+    return counted.where(n_links > 0).select("vector", first, n_links.alias("n_links"))
 
 
 def _verify(
     tables: LatticeTables, threshold: float, askers: pa.RecordBatch, members: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
+) -> Batches:
     """For each vector with links that are this tile's to count: how many, and where they lead."""
     both = pa.concat_batches([askers, members])
     units, nodes = _units(tables, both["vector"]), both["node"].to_numpy()

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from grandstand.llm import jobs
+from grandstand.llm import embedding_dedup, jobs
 from grandstand.llm.embedding_dedup import group_embeddings
 from grandstand.llm.lattice import ROOTS, meet, nearest_points, plan_tables
 from grandstand.llm.tables import read_corpus_table
@@ -60,7 +60,8 @@ def test_crowds_chains_and_copies_match_brute_force(spark, tile_rows):
         chain.append(at_cosine(rng, chain[-1], 0.93))
     crowd = at_cosine(rng, loose[[1] * 150], 0.955)
     near, far = at_cosine(rng, loose[2:30], 0.9001), at_cosine(rng, loose[30:], 0.8999)
-    vectors = np.vstack([loose, *chain, crowd, crowd[[0] * 40], near * 7, far])
+    cores = at_cosine(rng, np.vstack([loose[1], crowd[1]] * 40), 0.995)
+    vectors = np.vstack([loose, *chain, crowd, crowd[[0] * 40], cores, cores[:9], near * 7, far])
     ids = rng.permutation(len(vectors)).tolist()
     groups = group_embeddings(
         samples.embeddings(spark, zip(ids, vectors)), recall=1 - 1e-7, tile_rows=tile_rows
@@ -68,6 +69,20 @@ def test_crowds_chains_and_copies_match_brute_force(spark, tile_rows):
     assert_same_rows(groups.collect(), plain_groups(ids, vectors))
 
 
+def test_a_large_group_of_near_copies_is_counted_without_pairing_it(spark, monkeypatch):
+    compared, verify = spark.sparkContext.accumulator(0), embedding_dedup._verify
+
+    def counting(tables, threshold, askers, members):
+        compared.add(len(askers) * len(members))
+        return verify(tables, threshold, askers, members)
+
+    monkeypatch.setattr(embedding_dedup, "_verify", counting)
+    crowd = at_cosine(np.random.default_rng(3), np.eye(16)[[0] * 20_000], 0.997)
+    groups = group_embeddings(samples.embeddings(spark, enumerate(crowd)))
+    assert groups.groupBy("n_links", "component_id").count().collect() == [(19_999, 0, 20_000)]
+    assert compared.value < len(crowd)
+
+
 def test_the_job_matches_brute_force(spark, corpus_dir):
     ids, vectors, _ = zip(*read_corpus_table(spark, corpus_dir, "embeddings").collect())
     found = jobs.embedding_duplicates(spark, corpus_dir).collect()
