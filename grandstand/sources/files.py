@@ -42,9 +42,9 @@ def matching(spark: SparkSession, glob: str) -> tuple[bool, list[str]]:
     return not all(map(is_hidden, paths)), hidden
 
 
-def matching_names(spark: SparkSession, glob: str) -> list[str]:
-    """The names of all that a glob matches, hidden and empty files included."""
-    return [path.rpartition("/")[2] for path in _paths(spark, _glob(spark, glob))]
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    """All that a glob matches, hidden and empty files included."""
+    return _paths(spark, _glob(spark, glob))
 
 
 def _glob(spark: SparkSession, glob: str):
