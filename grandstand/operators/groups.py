@@ -61,16 +61,21 @@ def with_running_total(
     return ledger.where(F.col(order).isNotNull()).drop("_piece")
 
 
-def with_rank(df: DataFrame, order: Column) -> DataFrame:
-    """Add ``rank``, from 1, by an ``order`` that is never null and in which all rows differ.
+def with_cumulative(df: DataFrame, keys: Sequence[str], order: Column, amount: Column) -> DataFrame:
+    """Add ``running``, as ``with_running_total`` does, for an order that has no natural pieces.
 
-    Each range of the order is counted in its own task. The ranges are stored, since they are drawn
-    from a sample and could fall differently a second time.
+    Each range of keys and order is summed in its own task. The ranges are stored, since they are
+    drawn from a sample and could fall differently a second time.
     """
-    ranges = df.withColumn("_order", order).repartitionByRange("_order")
-    stored = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_one": F.lit(1)}))
-    ranked = with_running_total(stored, [], "_order", F.col("_range"), "_one")
-    return ranked.select(*df.columns, F.col("running").alias("rank"))
+    ranges = df.withColumn("_order", order).repartitionByRange(*keys, "_order")
+    stored = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_amount": amount}))
+    summed = with_running_total(stored, keys, "_order", F.col("_range"), "_amount")
+    return summed.select(*df.columns, "running")
+
+
+def with_rank(df: DataFrame, order: Column) -> DataFrame:
+    """Add ``rank``, from 1, by an ``order`` that is never null and in which all rows differ."""
+    return with_cumulative(df, [], order, F.lit(1)).withColumnRenamed("running", "rank")
 
 
 def with_group_summary(df: DataFrame, key: str, member: str) -> DataFrame:
