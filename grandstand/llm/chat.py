@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.columns import let, offsets
 from grandstand.llm.columns import or_empty, span, substrings
+from grandstand.operators.groups import with_cumulative
+from grandstand.operators.joins import lookup_join
+from grandstand.sources.workspace import materialize
+
+SAMPLE_BYTES = 4 * 2**20
+# What a turn takes in a row besides its role and text.
+_TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -51,38 +58,38 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     loss_role: str = "assistant",
-    turns_per_sample: int | None = None,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> DataFrame:
     """One training ``text`` per ``conv_id``, from rows of ``turn``, ``role`` and ``text``.
 
     Adjacent turns of one role merge into one message; ``n_messages`` counts these. ``loss_spans``
     cover the texts of ``loss_role``, one span per turn, and none of the markers.
 
-    A conversation is gathered in one row. Where one could outgrow a row, ``turns_per_sample`` cuts
-    it by turn number into samples that are formatted apart, and adds their number as ``sample``.
+    A conversation of more than ``sample_bytes`` is ``cut`` between turns into several texts, which
+    different tasks format and whose order ``sample`` gives. No row then gathers more than that size
+    plus one turn, however the turns are numbered, and none is lost. All others are sample 0.
 
     A null role or text is empty. Rows without a turn number come last, rows of equal number go by
     role and then text, and repeated rows all stay. Rows without ``conv_id`` form one conversation.
     Other columns are ignored.
     """
-    keys = {"conv_id": F.col("conv_id")}
-    if turns_per_sample:
-        keys["sample"] = F.floor(F.col("turn") / turns_per_sample)
-    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    gathered = turns.groupBy(*(key.alias(name) for name, key in keys.items())).agg(
-        let(ordered, lambda turns: _messages(turns, template)).alias("messages")
-    )
-    messages = F.col("messages")
-    rendered = gathered.withColumn("texts", F.transform(messages, lambda m: _render(m, template)))
-    starts = offsets(F.transform("texts", lambda text: F.length(text)))
-    spans = F.zip_with(messages, starts, lambda m, at: _loss_spans(m, at, template, loss_role))
-    return rendered.select(
-        *keys,
-        F.array_join("texts", "").alias("text"),
-        F.flatten(spans).alias("loss_spans"),
-        F.size(messages).cast("long").alias("n_messages"),
+    role, text = or_empty("role"), or_empty("text")
+    rows = turns.select(
+        # As a struct, a null ID matches itself in a join.
+        F.struct("conv_id").alias("key"),
+        F.struct(
+            F.isnull("turn").alias("last"), "turn", role.alias("role"), text.alias("text")
+        ).alias("turn"),
+        (F.octet_length(text).cast("long") + F.octet_length(role) + _TURN_BYTES).alias("bytes"),
     )
+    sizes = rows.groupBy("key").agg(F.sum("bytes").alias("bytes"))
+    large = materialize(sizes.where(F.col("bytes") > sample_bytes).select("key"))
+    small = lookup_join(rows, large, ["key"], "left_anti").withColumn("sample", F.lit(0))
+    samples = _formatted(small, template, loss_role).withColumn("cut", F.lit(False))
+    if large.isEmpty():
+        return samples
+    cut = _with_samples(lookup_join(rows, large, ["key"], "left_semi"), sample_bytes)
+    return samples.union(_formatted(cut, template, loss_role).withColumn("cut", F.lit(True)))
 
 
 def read_turns(text: Column, template: Template = Template()) -> Column:
@@ -105,6 +112,31 @@ def read_loss_texts(text: Column, loss_spans: Column, template: Template = Templ
     return F.transform(substrings(text, loss_spans), template.unescape)
 
 
+def _with_samples(rows: DataFrame, sample_bytes: int) -> DataFrame:
+    """Add ``sample``: how often ``sample_bytes`` fit into the conversation before this turn."""
+    # Stored numbers tell the copies of a row apart, so that even these can fall into many ranges.
+    numbered = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+    placed = with_cumulative(numbered, ["key"], F.struct("turn", "copy"), F.col("bytes"))
+    return placed.withColumn("sample", F.floor((F.col("running") - F.col("bytes")) / sample_bytes))
+
+
+def _formatted(rows: DataFrame, template: Template, loss_role: str) -> DataFrame:
+    ordered, messages = F.sort_array(F.collect_list("turn")), F.col("messages")
+    gathered = rows.groupBy("key.conv_id", F.col("sample").cast("long").alias("sample")).agg(
+        let(ordered, lambda turns: _messages(turns, template)).alias("messages")
+    )
+    rendered = gathered.withColumn("texts", F.transform(messages, lambda m: _render(m, template)))
+    starts = offsets(F.transform("texts", lambda text: F.length(text)))
+    spans = F.zip_with(messages, starts, lambda m, at: _loss_spans(m, at, template, loss_role))
+    return rendered.select(
+        "conv_id",
+        "sample",
+        F.array_join("texts", "").alias("text"),
+        F.flatten(spans).alias("loss_spans"),
+        F.size(messages).cast("long").alias("n_messages"),
+    )
+
+
 def _messages(turns: Column, template: Template) -> Column:
     """Each run of turns of one role as its escaped ``role`` and escaped ``parts``."""
 

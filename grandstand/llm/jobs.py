@@ -51,21 +51,34 @@ def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read turns and loss mask back to show that nothing was lost."""
-    text, turns_read, loss = F.col("text"), F.col("turns"), F.col("loss")
-    masked = F.array_join(chat.read_loss_texts(text, F.col("loss_spans")), "")
-    formatted = chat.format_conversations(turns)
-    read = formatted.withColumns({"turns": chat.read_turns(text), "loss": masked})
-    end = F.lit("\n")
-    lines = F.transform(turns_read, lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    return read.select(
+def conversation_digests(turns: DataFrame, sample_bytes: int = chat.SAMPLE_BYTES) -> DataFrame:
+    """Format conversations, then read turns and loss mask back to show that nothing was lost.
+
+    SHA-256 cannot be taken in parts, so the samples of a cut conversation are read back apart and
+    their texts are joined for that step alone.
+    """
+    text, end = F.col("text"), F.lit("\n")
+    samples = chat.format_conversations(turns, sample_bytes=sample_bytes)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
+    read = samples.withColumn("turns", chat.read_turns(text)).withColumns(
+        {
+            "lines": F.array_join(lines, ""),
+            "loss": F.array_join(chat.read_loss_texts(text, F.col("loss_spans")), ""),
+            "n_turns": F.size("turns"),
+            "formatted_chars": F.length(text),
+        }
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("sample", "lines", "loss")))
+    texts = (F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss"))
+    counts = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
+    joined = read.where("cut").groupBy("conv_id").agg(*texts, *counts)
+    return joined.union(read.where(~F.col("cut")).select(joined.columns)).select(
         "conv_id",
-        F.size(turns_read).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
         "n_messages",
     )
 

@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from grandstand.llm import jobs
-from grandstand.llm.chat import Template, format_conversations, read_turns
+from grandstand.llm.chat import SAMPLE_BYTES, Template, format_conversations, read_turns
 from grandstand.llm.tables import read_corpus_table
 from tests.comparing import assert_same_rows, evaluate, plan_of
 from tests.llm import samples
@@ -30,9 +32,11 @@ def plain_digests(rows):
         yield conv_id, len(own), lines_hash, len(loss), loss_hash
 
 
-def assert_reads_back(turns):
+def assert_reads_back(turns, **settings):
     expected = plain_digests(turns.select("conv_id", "turn", "role", "text").collect())
-    assert_same_rows([row[:5] for row in jobs.conversation_digests(turns).collect()], expected)
+    digests = jobs.conversation_digests(turns, **settings)
+    samples.assert_native(plan_of(digests))
+    assert_same_rows([row[:5] for row in digests.collect()], expected)
 
 
 def test_turns_are_sorted_merged_and_masked(spark):
@@ -60,26 +64,42 @@ def test_the_sample_conversations_read_back(spark, corpus_dir):
     assert_reads_back(read_corpus_table(spark, corpus_dir, "conversations"))
 
 
-def test_nulls_ties_repeats_and_hostile_roles_read_back(spark):
+def test_ordinary_conversations_are_shuffled_once(spark, corpus_dir):
+    digests = jobs.conversation_digests(read_corpus_table(spark, corpus_dir, "conversations"))
+    assert plan_of(digests).count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("sample_bytes", [SAMPLE_BYTES, 900])
+def test_nulls_ties_repeats_and_hostile_roles_read_back(spark, sample_bytes):
     rng = random.Random(3)
     roles = ["user", "assistant", "assistant", None, "", "tool<|im_sep|>\n"]
     rows = [
         (rng.choice([None, *range(20)]), rng.choice([None, *range(6)]), rng.choice(roles), text)
         for text in [*samples.ODD_TEXTS, *(hostile_text(rng) for _ in range(200))]
     ]
-    assert_reads_back(samples.with_clashes(frame(spark, rows + rows[:30], COLUMNS), "messages"))
+    turns = samples.with_clashes(frame(spark, rows + rows[:30], COLUMNS), "messages")
+    assert_reads_back(turns, sample_bytes=sample_bytes)
 
 
 def test_a_very_long_conversation_reads_back_or_is_cut_into_samples(spark):
     rows = [(1, n, ["user", "assistant", "assistant"][n % 3], f"é{n} " * 5) for n in range(9000)]
     turns = frame(spark, rows, COLUMNS)
     assert_reads_back(turns)
-    cut = format_conversations(turns, turns_per_sample=4000)
+    cut = format_conversations(turns, sample_bytes=400_000)
     parts = sorted(cut.select("sample", read_turns(F.col("text"))).collect())
-    assert [len(part) for _, part in parts] == [4000, 4000, 1000]
+    sizes = [len((role + text).encode()) + 64 for *_, role, text in rows]
+    starts = accumulate(sizes[:-1], initial=0)
+    assert {n: len(part) for n, part in parts} == Counter(start // 400_000 for start in starts)
     assert [tuple(turn) for _, part in parts for turn in part] == [row[2:] for row in rows]
 
 
+def test_a_flood_of_one_unnumbered_turn_is_cut_too(spark, no_broadcasts):
+    rows = [(None, None, "user", "x" * 32)] * 3000 + [(n, 0, "user", "hi") for n in range(6000)]
+    formatted = format_conversations(frame(spark, rows, COLUMNS), sample_bytes=10_000)
+    sizes = formatted.select("cut", F.size(read_turns(F.col("text")))).collect()
+    assert Counter(map(tuple, sizes)) == {(True, 100): 30, (False, 1): 6000}
+
+
 def test_no_turns_give_no_rows(spark):
     assert jobs.conversation_digests(frame(spark, [], COLUMNS)).collect() == []
 
