@@ -5,13 +5,17 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grandstand import catalogue
 from grandstand.operators.difference import differing_records
 from grandstand.plans import layers
+from grandstand.plans.erasure import erase_from_layers
+from grandstand.plans.events import totals
 from grandstand.plans.loads import FileLoader
 from grandstand.session import build_session
 from grandstand.sources.lines import read_lines, read_numbered_lines, stream_lines
+from grandstand.sources.stored import save_version
 from grandstand.sources.workspace import materialize
 from grandstand.streaming.lines import start_enriched_layer
 
@@ -33,17 +37,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     # Each option's second spelling is the one that existing job definitions use.
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--events", "--json_glob", required=True, help="glob of JSON Lines files")
-    shared.add_argument("--countries", "--csv_path", required=True, help="country CSV file or glob")
-    shared.add_argument(
+    inputs, earlier, last = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    inputs.add_argument("--events", "--json_glob", required=True, help="glob of JSON Lines files")
+    inputs.add_argument("--countries", "--csv_path", required=True, help="country CSV file or glob")
+    earlier.add_argument("--raw-dir", "--out_raw", default=_DEFAULT_FOLDERS[layers.RAW_EVENTS])
+    earlier.add_argument(
+        "--cleaned-dir", "--out_tratado", default=_DEFAULT_FOLDERS[layers.CLEANED_EVENTS]
+    )
+    last.add_argument(
         "--enriched-dir", "--out_enriquecido", default=_DEFAULT_FOLDERS[layers.ENRICHED_EVENTS]
     )
+    shared = [inputs, last]
 
-    build = commands.add_parser("layers", parents=[shared], help="write the chosen layers anew")
-    build.add_argument("--raw-dir", "--out_raw", default=_DEFAULT_FOLDERS[layers.RAW_EVENTS])
-    build.add_argument(
-        "--cleaned-dir", "--out_tratado", default=_DEFAULT_FOLDERS[layers.CLEANED_EVENTS]
+    build = commands.add_parser(
+        "layers", parents=[inputs, earlier, last], help="write the chosen layers anew"
     )
     stages = build.add_argument_group("stages", "They combine freely; none means all three.")
     stages.add_argument("--raw", "--do_p1", action="store_true")
@@ -51,15 +58,20 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--enriched", "--do_p3", action="store_true")
     build.set_defaults(command=_write_layers)
 
-    load = commands.add_parser("load", parents=[shared], help="add new files to the enriched layer")
+    load = commands.add_parser("load", parents=shared, help="add new files to the enriched layer")
     load.add_argument("--ledger-dir", required=True, help="where the loaded files are recorded")
     load.set_defaults(command=_load_new_files)
 
-    watch = commands.add_parser("watch", parents=[shared], help="stream into the enriched layer")
+    watch = commands.add_parser("watch", parents=shared, help="stream into the enriched layer")
     watch.add_argument("--state-dir", required=True, help="where the stream keeps its progress")
     watch.add_argument("--interval", help="such as '1 minute'; by default, catch up and end")
     watch.set_defaults(command=_watch)
 
+    erase = commands.add_parser("erase", parents=[earlier, last], help="erase fans from the layers")
+    erase.add_argument("--fans", required=True, help="glob of text files with one fan ID per line")
+    erase.add_argument("--receipt-dir", required=True, help="where each run's receipt is kept")
+    erase.set_defaults(command=_erase)
+
     compare = commands.add_parser("compare", help="check that two outputs hold the same records")
     compare.add_argument("old", help="glob of JSON Lines files")
     compare.add_argument("new", help="glob of JSON Lines files")
@@ -109,6 +121,18 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    fans = read_lines(spark, options.fans).select(F.col("line_text").alias("fan_id"))
+    folders = {
+        layers.RAW_EVENTS: options.raw_dir,
+        layers.CLEANED_EVENTS: options.cleaned_dir,
+        layers.ENRICHED_EVENTS: options.enriched_dir,
+    }
+    receipt = erase_from_layers(fans.where(F.col("fan_id") != ""), folders)
+    erased = save_version(receipt, options.receipt_dir).where(F.col("erased") > 0)
+    print(json.dumps(erased.agg(F.count("*").alias("fans"), *totals("erased")).first().asDict()))
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     old, new = read_lines(spark, options.old), read_lines(spark, options.new)
     differences = materialize(differing_records(old, new))

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 _MOVE_THREADS = 16
 _MOVES_PER_TASK = 32
 
+_TEMPORARY = "_temporary-"
+
 # The Hadoop schemes that Arrow can reach as well, and its names for them.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
@@ -99,6 +101,19 @@ class Folder:
         names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, glob: str) -> list[str]:
+        """The names that a glob matches below this folder, hidden ones included."""
+        paths = matching_paths(self.spark, join(literal(self.path), glob))
+        return ["/".join(path.split("/")[-glob.count("/") - 1 :]) for path in paths]
+
+    def abandoned_parts(self) -> list[str]:
+        """The files that killed jobs have left in ``temporary`` subfolders, at any depth."""
+        level, parts = f"{_TEMPORARY}*", []
+        while self.matching(level):
+            parts += self.matching(f"{level}/part-*")
+            level += "/*"
+        return parts
+
     def touch(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
         self._system.create(self._at(name), False).close()
@@ -115,7 +130,7 @@ class Folder:
             list(pool.map(self._move, paths, targets.values()))
 
     def move_in_tasks(self, targets: Mapping[str, str], origin: "Folder") -> None:
-        """Like ``move`` for the files directly in ``origin``, but spread over the executors.
+        """Like ``move`` for files in ``origin``, but spread over the executors.
 
         Tasks have no Hadoop client and go through Arrow's. Whatever they cannot move with it, for
         want of a scheme, a library or credentials, is left for ``move``.
@@ -137,7 +152,9 @@ class Folder:
             self.spark.sparkContext.parallelize(
                 list(targets.items()), tasks
             ).foreachPartition(move_some)
-        self.move({name: targets[name] for name in origin.names() if name in targets}, origin)
+        levels = {re.sub("[^/]+", "*", name) for name in targets}
+        unmoved = (name for level in levels for name in origin.matching(level) if name in targets)
+        self.move({name: targets[name] for name in unmoved}, origin)
 
     def _arrow_uri(self) -> str | None:
         scheme, _, rest = self.uri.partition(":")
@@ -157,7 +174,7 @@ class Folder:
     @contextmanager
     def temporary(self) -> Iterator[str]:
         """Make a hidden subfolder, yield its name and remove it again with all it then holds."""
-        name = f"_temporary-{uuid.uuid4().hex}"
+        name = f"{_TEMPORARY}{uuid.uuid4().hex}"
         self._system.mkdirs(self._at(name))
         try:
             yield name
