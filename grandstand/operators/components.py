@@ -1,5 +1,6 @@
 """Grouping members that share items, directly or through other members."""
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +44,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (SoCC 2014). They never add to the number of edges, and the number of
     passes grows with the logarithm of a chain's length. Components that are already stars are set
-    aside, so that one long chain doesn't keep them all in play.
+    aside, so that one long chain doesn't keep them all in play. The tables of a pass are removed
+    once the next has its edges.
     """
-    node, neighbour = F.col("node"), F.col("neighbour")
-    edges, stars = materialize(_downward(edges, node, neighbour)), []
-    while not (inner := materialize(_inner_nodes(edges))).isEmpty():
-        hooks = materialize(_hooks(edges, inner))
-        stars.append(lookup_join(edges, hooks, ["neighbour"], "left_anti"))
-        large_stars = lookup_join(edges, hooks, ["neighbour"], "inner").select("node", "least")
-        edges = materialize(_small_stars(large_stars.toDF("node", "neighbour")))
-    members = _both_ways(reduce(DataFrame.unionByName, stars, edges))
+    node, neighbour, stars = F.col("node"), F.col("neighbour"), []
+    with ExitStack() as latest:
+        edges = materialize(_downward(edges, node, neighbour), latest)
+        while not (inner := materialize(_inner_nodes(edges), latest)).isEmpty():
+            with latest.pop_all() as this_pass:
+                hooks = materialize(_hooks(edges, inner), this_pass)
+                hooked = lookup_join(edges, hooks, ["neighbour"])
+                stars.append(materialize(hooked.where(F.isnull("least")).drop("least")))
+                large_stars = hooked.select("node", F.col("least").alias("neighbour")).dropna()
+                edges = materialize(_small_stars(large_stars, this_pass), latest)
+        members = _both_ways(reduce(DataFrame.unionByName, stars, materialize(edges)))
     return members.select("node", F.least(node, neighbour).alias("component")).distinct()
 
 
@@ -120,9 +125,9 @@ def _hooks(edges: DataFrame, inner: DataFrame) -> DataFrame:
     return ends.groupBy("neighbour").agg(F.min("least").alias("least"))
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame, until: ExitStack) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     neighbour, least = F.col("neighbour"), F.col("least")
-    lowest = materialize(edges.groupBy("node").agg(F.min(neighbour).alias("least")))
+    lowest = materialize(edges.groupBy("node").agg(F.min(neighbour).alias("least")), until)
     moved = F.when(neighbour == least, F.col("node")).otherwise(neighbour)
     return _downward(lookup_join(edges, lowest, ["node"], "inner"), moved, least)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from grandstand.operators.overlap import most_alike
 from grandstand.operators.pagerank import pagerank
 from grandstand.operators.skew import salt_for
 from grandstand.operators.spelling import nearest_names
-from grandstand.sources.workspace import materialize
+from grandstand.sources.workspace import materialize, shared_folder
 from tests.comparing import assert_same_rows, plan_of
 from tests.plain import components
 from tests.samples import frame
@@ -195,6 +196,15 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark, setting, length, bro
     assert_same_rows(result.collect(), components(edges).items())
 
 
+def test_components_keep_no_copy_of_the_edges_per_pass(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    edges = frame(spark, [(n, n + 1) for n in range(12)], "node int, neighbour int")
+    assert connected_components(edges).where("component = 0").count() == 13
+    kept = [str(folder / "rows") for folder in set(shared.iterdir()) - before]
+    assert spark.read.parquet(*kept).count() == 12
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_sharing_links_span_the_same_groups_as_all_pairs(spark, seed):
     chance, rows = random.Random(seed), set()
