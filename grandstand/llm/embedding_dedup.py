@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from grandstand.functions.columns import column
 from grandstand.llm.batches import Batches, lists_of, map_slices
 from grandstand.llm.lattice import LatticeTables, meet, plan_tables, visits
-from grandstand.llm.vectors import TILE_ROWS, compare_in_tiles, is_usable, matrix, unit_rows
+from grandstand.llm.steps import in_steps
+from grandstand.llm.vectors import (
+    TILE_ROWS,
+    compare_in_tiles,
+    is_usable,
+    matrix,
+    row_bytes,
+    unit_rows,
+)
 from grandstand.operators.components import connected_components
 from grandstand.operators.joins import lookup_join
 from grandstand.sources.workspace import materialize
@@ -40,7 +48,7 @@ def group_embeddings(
 
     Copies of a vector are hashed once, and the tight core of a crowded cell is counted as a clique
     instead of being paired up. Pairs never leave their task, which sends on only link counts and a
-    spanning forest.
+    spanning forest. The tables are worked through ``in_steps``, which bounds the disk they take.
 
     A row without an ID, or whose vector is null, zero or has a null or non-finite part, links with
     nothing. Shorter vectors are read as ending in zeros. Rows that share an ID are each returned
@@ -58,16 +66,14 @@ def group_embeddings(
     count, width = nodes.select(F.count("*"), F.max(F.size("vector"))).first()
     tables = plan_tables(count, width or 1, threshold, recall, probes, seed)
 
+    def links(visitors: DataFrame) -> DataFrame:
+        verify = partial(_verify, tables, threshold)
+        returns = "node long, links long, first long, neighbour long"
+        return compare_in_tiles(visitors, ["cell", "table", "clique"], verify, returns, tile_rows)
+
     hashed = _with_cliques(_with_cells(nodes, tables), tables, threshold, tile_rows // 8)
-    found = materialize(
-        compare_in_tiles(
-            _visits(hashed, tables),
-            ["cell", "table", "clique"],
-            partial(_verify, tables, threshold),
-            "node long, links long, first long, neighbour long",
-            tile_rows,
-        )
-    )
+    table_bytes = count * (probes + 2) * row_bytes(width or 1)
+    found = in_steps(_visits(hashed, tables), "table", len(tables.shifts), table_bytes, links)
     members = lookup_join(rows, materialize(_linked_vectors(hashed, found)), ["vector"])
     members = materialize(members.drop("vector"))
     edges = found.select("first", "neighbour").union(members.select("id", "first"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from grandstand.functions.columns import column
 from grandstand.llm.batches import Batches, flat, lists_of, owners
 from grandstand.llm.columns import or_empty
+from grandstand.llm.steps import store_step
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
     MESSAGE,
@@ -19,7 +20,6 @@ from grandstand.llm.suffix_counts import (
     blocks_of,
     look_up,
     messages_of,
-    store_step,
 )
 from grandstand.llm.suffix_tree import SuffixTree
 from grandstand.operators.joins import lookup_join

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from grandstand.llm.batches import Batches, flat, lists_of, slices
 from grandstand.llm.columns import is_among, or_empty
+from grandstand.llm.steps import store_step
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
     MESSAGE,
@@ -15,7 +16,6 @@ from grandstand.llm.suffix_counts import (
     blocks_of,
     look_up,
     messages_of,
-    store_step,
 )
 from grandstand.llm.suffix_tree import SuffixTree, build_tree, pair_keys
 from grandstand.sources.workspace import materialize

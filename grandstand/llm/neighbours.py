@@ -17,17 +17,29 @@ from pyspark.sql import functions as F
 from grandstand.functions.columns import column
 from grandstand.llm.batches import Batches, lists_of, map_slices, places, slices
 from grandstand.llm.hilbert import fit_curves
-from grandstand.llm.vectors import TILE_ROWS, compare_in_tiles, is_usable, matrix, unit_rows
+from grandstand.llm.steps import in_steps
+from grandstand.llm.vectors import (
+    TILE_ROWS,
+    compare_in_tiles,
+    is_usable,
+    matrix,
+    row_bytes,
+    unit_rows,
+)
 from grandstand.operators.groups import top_per_group, with_running_total
 from grandstand.sources.workspace import materialize
 
 _QUERIES_AT_ONCE = 128
+# The bytes of vectors, times the number of curves, whose keys are computed at once.
+_KEYED_BYTES = 2**24
+_FOUND = "query_id long, node long, score double"
 
 
 class Search(NamedTuple):
-    """The ``neighbours``, the ``window`` used and the recall it had on the sampled queries."""
+    """The ``neighbours``, the ``curves`` and ``window`` used, and their recall on the sample."""
 
     neighbours: DataFrame
+    curves: int
     window: int
     sampled_recall: float
 
@@ -39,6 +51,7 @@ def nearest_neighbours(
     recall: float = 0.95,
     curves: int = 16,
     window: int | None = None,
+    queries_per_entry: int = 1000,
     sample_rows: int = 512,
     seed: int = 0,
     vec_id: str = "vec_id",
@@ -55,6 +68,10 @@ def nearest_neighbours(
     least that reaches ``recall`` for ``sample_rows`` queries, which are searched by brute force. So
     clustered data gets narrow windows, and data without structure gets wide ones.
 
+    More curves reach the recall with fewer comparisons, but cost a shuffle of the vectors each. So
+    their number is quadrupled while a vector would meet over ``queries_per_entry`` queries on each
+    curve, as long as that does save comparisons.
+
     Rows without an integer ID, or whose vector is null, zero or has a null or non-finite part, take
     no part. Of rows that share an ID, the greatest vector counts, once. Shorter vectors are read as
     ending in zeros. Other columns are ignored.
@@ -63,23 +80,42 @@ def nearest_neighbours(
     rows = materialize(sides.groupBy("node", "asks").agg(F.max("vector").alias("vector")))
     length = F.aggregate("vector", F.lit(0.0), lambda so_far, part: F.hypot(so_far, part))
     longest = F.max(F.when(~F.col("asks"), length))
-    width, radius = rows.select(F.max(F.size("vector")), longest).first()
+    width, radius, n_queries, n_vectors = rows.select(
+        F.max(F.size("vector")), longest, F.count_if("asks"), F.count_if(~F.col("asks"))
+    ).first()
     space = _Space(width or 1, radius or 1.0)
-    placed = materialize(_with_places(rows, space, curves, sample_rows, seed))
 
-    gaps = _gaps_of_true_neighbours(placed, space, k, sample_rows, seed)
-    if window is None:
-        window = max(k + 1, int(np.quantile(gaps, recall, method="higher")))
-    compare = partial(_search_windows, space, k, window)
-    returns = "query_id long, node long, score double"
-    windows = _in_ranges(placed, window, tile_rows)
-    found = compare_in_tiles(windows, ["range", "curve"], compare, returns, tile_rows)
+    def indexed(curves: int) -> _Index:
+        placed = materialize(_with_places(rows, space, curves, sample_rows, seed))
+        gaps = _gaps_of_true_neighbours(placed, space, k, sample_rows, seed)
+        needed = max(k + 1, int(np.quantile(gaps, recall, method="higher")))
+        return _Index(placed, curves, window or needed, gaps)
 
-    # A neighbour that several curves find has one score, and so one dense rank.
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "node"))
-    best = found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
-    neighbours = best.select("query_id", "rank", F.col("node").alias(vec_id), "score")
-    return Search(neighbours, window, float(np.mean(gaps <= window)))
+    index = indexed(curves)
+    widest = window or max(4 * (k + 1), queries_per_entry * n_vectors // max(2 * n_queries, 1))
+    while index.window > widest and 4 * (finer := indexed(4 * index.curves)).window < index.window:
+        index = finer
+
+    def best_of(windows: DataFrame) -> DataFrame:
+        compare = partial(_search_windows, space, k, index.window)
+        found = compare_in_tiles(windows, ["range", "curve"], compare, _FOUND, tile_rows)
+        return _ranked(found, k)
+
+    windows = _in_ranges(index.placed, index.window, tile_rows)
+    entries = n_vectors + n_queries * (2 * index.window // tile_rows + 2)
+    found = in_steps(windows, "curve", index.curves, entries * row_bytes(space.width), best_of)
+    neighbours = _ranked(found, k).select("query_id", "rank", F.col("node").alias(vec_id), "score")
+    sampled_recall = float(np.mean(index.gaps <= index.window))
+    return Search(neighbours, index.curves, index.window, sampled_recall)
+
+
+class _Index(NamedTuple):
+    """The rows with their places on the curves, and how far off the sampled neighbours lie."""
+
+    placed: DataFrame
+    curves: int
+    window: int
+    gaps: np.ndarray
 
 
 class _Space(NamedTuple):
@@ -101,6 +137,12 @@ def _side(df: DataFrame, vec_id: str, vector: str, asks: bool) -> DataFrame:
     return rows.dropna().where(is_usable(F.col("vector"))).withColumn("asks", F.lit(asks))
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """A neighbour that several curves find has one score, and so one dense ``rank``."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "node"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+
+
 def _sample(rows: DataFrame, size: int, seed: int) -> pa.RecordBatch:
     table = rows.orderBy(F.xxhash64(F.lit(seed), "node")).limit(size).toArrow()
     return pa.record_batch([part.combine_chunks() for part in table.columns], table.column_names)
@@ -118,7 +160,8 @@ def _with_places(
         points = space.lifted(*part.flatten())
         return lists_of(curves.keys(points).ravel(), np.full(len(part), count))
 
-    keyed = F.posexplode(map_slices(F.struct("vector", "asks"), keys, "array<long>"))
+    slice_bytes = _KEYED_BYTES // count
+    keyed = F.posexplode(map_slices(F.struct("vector", "asks"), keys, "array<long>", slice_bytes))
     # IDs cut a run of equal keys. Queries go before it, next to the IDs that win ties.
     order = F.struct("key", (~F.col("asks")).cast("int").alias("counts"), "node")
     entries = rows.select("node", "asks", keyed.alias("curve", "key"))
@@ -150,9 +193,7 @@ def _gaps_of_true_neighbours(
                 gaps = _gaps(*(side.flatten().to_numpy() for side in sides))
                 yield found.append_column("gap", pa.array(gaps.reshape(len(found), -1).min(axis=1)))
 
-    found = placed.where(~F.col("asks")).mapInArrow(
-        scan, "query_id long, node long, score double, gap long"
-    )
+    found = placed.where(~F.col("asks")).mapInArrow(scan, f"{_FOUND}, gap long")
     exact = top_per_group(found, ["query_id"], [F.desc("score"), F.col("node")], k)
     gaps = exact.select("gap").toArrow()["gap"].to_numpy()
     return gaps if len(gaps) else np.ones(1)

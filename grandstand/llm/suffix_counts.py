@@ -16,21 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.llm.batches import Batches, flat, lists_of, slices
 from grandstand.llm.suffix_tree import SuffixTree, Tokens, pair_keys, tokenize
-from grandstand.session import preferring
 from grandstand.sources import files
-from grandstand.sources.workspace import materialize
 
 BLOCK_TOKENS = 2**20
 MESSAGE = "shard int, symbols array<long>, nodes array<int>"
 
 _BYTES_PER_TOKEN = 6
 
-# A step's shuffle files are of no use once its result is stored, so they go before the next step.
-_SPARING_DISK = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
-
 
 class SuffixTreeModel(NamedTuple):
     """The contexts, and a table of the ``count`` of each ``symbol`` after each ``node``."""
@@ -57,12 +49,6 @@ class SuffixTreeModel(NamedTuple):
         return cls(tree, spark.read.parquet(files.join(folder, "counts")), shards.item())
 
 
-def store_step(df: DataFrame) -> DataFrame:
-    """Materialize a step whose shuffle is about as large as the corpus."""
-    with preferring(df.sparkSession, _SPARING_DISK):
-        return materialize(df)
-
-
 def blocks_of(batches: Batches, block_tokens: int) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
     """Rows in blocks of about ``block_tokens`` at most, each with the tokens of its ``text``."""
     for batch in batches:

@@ -38,6 +38,11 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def row_bytes(width: int) -> int:
+    """About what a vector of doubles takes in a shuffle, with its keys."""
+    return 8 * width + 64
+
+
 def compare_in_tiles(
     rows: DataFrame, keys: Sequence[str], compare: Comparison, returns: str, tile_rows: int
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from grandstand.llm import embedding_dedup, jobs
 from grandstand.llm.embedding_dedup import group_embeddings
 from grandstand.llm.lattice import ROOTS, meet, nearest_points, plan_tables
+from grandstand.llm.steps import SHUFFLE_SETTING
 from grandstand.llm.tables import read_corpus_table
 from grandstand.llm.vectors import unit_rows
 from tests.comparing import assert_same_rows
@@ -69,6 +70,15 @@ def test_crowds_chains_and_copies_match_brute_force(spark, tile_rows):
     assert_same_rows(groups.collect(), plain_groups(ids, vectors))
 
 
+def test_tables_taken_in_steps_count_each_link_once(spark, setting, written_plans):
+    rng = np.random.default_rng(4)
+    vectors = at_cosine(rng, unit_rows(rng.normal(size=(20, 24))).repeat(5, axis=0), 0.955)
+    with setting(SHUFFLE_SETTING, 200_000):
+        groups = group_embeddings(samples.embeddings(spark, enumerate(vectors)), recall=1 - 1e-5)
+    assert_same_rows(groups.collect(), plain_groups(range(100), vectors))
+    assert sum("compare_tiles" in plan for plan in written_plans) > 1
+
+
 def test_a_large_group_of_near_copies_is_counted_without_pairing_it(spark, monkeypatch):
     compared, verify = spark.sparkContext.accumulator(0), embedding_dedup._verify
 

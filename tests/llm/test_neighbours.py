@@ -8,6 +8,7 @@ import pytest
 from grandstand.llm import jobs
 from grandstand.llm.hilbert import hilbert_keys
 from grandstand.llm.neighbours import nearest_neighbours
+from grandstand.llm.steps import SHUFFLE_SETTING
 from grandstand.llm.tables import read_corpus_table
 from tests.comparing import assert_same_rows
 from tests.llm import samples
@@ -58,6 +59,25 @@ def test_clustered_vectors_of_unequal_length_need_only_a_narrow_window(spark):
     assert recall(found.neighbours.collect(), plain_neighbours(vectors, queries, 10)) >= 0.9
 
 
+def test_wide_windows_give_way_to_more_curves_and_fewer_comparisons(spark):
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(3000, 32))))
+    queries = range(0, 3000, 20)
+    wide = search(spark, vectors, queries, 5, curves=8)
+    narrow = search(spark, vectors, queries, 5, curves=8, queries_per_entry=10)
+    assert (wide.curves, narrow.curves) == (8, 32)
+    assert narrow.curves * narrow.window < 0.8 * wide.curves * wide.window
+    assert recall(narrow.neighbours.collect(), plain_neighbours(vectors, queries, 5)) >= 0.9
+
+
+def test_one_curve_at_a_time_finds_the_same(spark, setting, written_plans):
+    vectors = dict(enumerate(np.random.default_rng(6).normal(size=(300, 8))))
+    at_once = search(spark, vectors, range(30), 5, curves=3, window=10).neighbours.collect()
+    with setting(SHUFFLE_SETTING, 1):
+        stepwise = search(spark, vectors, range(30), 5, curves=3, window=10).neighbours.collect()
+    assert_same_rows(stepwise, at_once)
+    assert sum("compare_tiles" in plan for plan in written_plans) == 1 + 3
+
+
 def test_a_window_over_everything_is_exact_however_it_is_tiled(spark, no_broadcasts):
     vectors = dict(enumerate(np.random.default_rng(4).integers(1, 4, (120, 3)) * 1.0))
     found = search(spark, vectors, vectors, 7, curves=2, window=120, tile_rows=16)
