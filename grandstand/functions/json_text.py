@@ -27,6 +27,7 @@ _SCALAR = f"{_STRICT_STRING}|true|false|null|{_NUMBER}"
 _FLAT_OBJECT = rf'\{{(?:{_STRICT_STRING}:(?:{_SCALAR})(?:,(?=")|(?=\}})))*+\}}'
 _FLAT_ARRAY = rf"\[(?:(?:{_SCALAR})(?:,(?!\])|(?=\])))*+\]"
 _SIMPLE_VALUE = f"{_SCALAR}|{_FLAT_OBJECT}|{_FLAT_ARRAY}"
+_SIMPLE_RECORD = rf'\A\{{(?:{_STRICT_STRING}: ?(?:{_SIMPLE_VALUE})(?:, ?(?=")|(?=\}})))*+\}}\z'
 
 # Needless escapes: surrogate pairs, and single units other than controls, quote and backslash.
 _NEEDLESS_ESCAPES = r"(?i:\\ud[89ab]..\\ud[c-f]..|\\u(?!00[01]|0022|005c|d[89a-f])....)++"
@@ -68,8 +69,7 @@ class RecordLayout:
         """
 
         def unusual(text: Column) -> Column:
-            is_object = text.startswith("{") & text.endswith("}") & is_json(text)
-            return F.when(is_object, self._take_apart(text))
+            return F.when(is_object(text), self._take_apart(text))
 
         # A match removes the keys. Merely differing is no sign: invalid UTF-8 gets replaced too.
         matched = F.octet_length(usual) < F.octet_length(line)
@@ -138,6 +138,11 @@ class RecordLayout:
         return let(F.sort_array(F.transform(members, keyed)), arrange)
 
 
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object, unpadded. One match settles most records."""
+    return text.startswith("{") & text.endswith("}") & (text.rlike(_SIMPLE_RECORD) | is_json(text))
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value, of any length and depth.
 

@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.functions.json_text import json_type
-from grandstand.functions.text import is_blank
+from grandstand.functions.columns import let
+from grandstand.functions.json_text import is_object, json_type
+from grandstand.functions.text import is_blank, trim
 from grandstand.operators.counters import BAD_CSV_WIDTH, INVALID_JSON, OTHER_DEVICE, count_rows
 from grandstand.operators.groups import fingerprint, with_group_summary, with_share
 from grandstand.operators.joins import lookup_join
@@ -69,8 +70,10 @@ def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_invalid_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of the JSON feed are neither blank nor one JSON object."""
-    lines = parse_json_lines(read_table(spark, data_dir, "fan_lines"), EVENT_LAYOUT)
-    return count_rows(lines, {INVALID_JSON: is_invalid_line()})
+    line = F.col("line_text")
+    text = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(trim(line))
+    is_invalid = let(text, lambda text: (text != "") & ~is_object(text))
+    return count_rows(read_table(spark, data_dir, "fan_lines"), {INVALID_JSON: is_invalid})
 
 
 def count_bad_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grandstand.functions.csv_text import csv_fields
-from grandstand.functions.json_text import RecordLayout, is_json
+from grandstand.functions.json_text import RecordLayout, is_json, is_object
 from grandstand.operators import records
 from grandstand.operators.difference import differing_records
 from grandstand.plans import feeds
@@ -75,6 +75,8 @@ def test_every_short_text_is_json_exactly_if_python_says_so(spark):
         '{"k":1,1}', '[1,"k":1]', '{"k":[1,{"k":1},[]],"k":{}}', '{"k":[1},1]', "1 1", '"k""k"'
     ]
     assert evaluate(spark, is_json, texts) == list(map(is_plain_json, texts))
+    objects = [f"{{{text}}}" for text in texts]
+    assert evaluate(spark, is_object, objects) == list(map(is_plain_json, objects))
 
 
 def test_long_numbers_long_keys_and_deep_values_are_valid_in_any_key_order(spark):
