@@ -1,5 +1,7 @@
 """From raw documents to a tokenized training mix, one stored stage after another."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from grandstand.llm.mixing import apply_mix, cycled_weights, plan_mix
 from grandstand.llm.secret_scan import bootstrap_samples, find_secrets, fit_markov_models, redact
 from grandstand.llm.simhash import drop_near_duplicates
 from grandstand.llm.tables import read_corpus_table
-from grandstand.sources.workspace import materialize
+from grandstand.sources.workspace import materialize, scratch
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each reads the Parquet table that the one before wrote."""
+    """Apply the stages to ``documents``; each reads the Parquet table that the one before wrote.
+
+    A stage's table is removed once the next stage is stored, so the shared folder never holds more
+    than two copies of the corpus, and in the end only the result.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as latest:
+        for stage in earlier:
+            with latest.pop_all(), scratch():
+                docs = materialize(stage(spark, docs, sf_dir), latest)
+        return materialize(last(spark, docs, sf_dir))

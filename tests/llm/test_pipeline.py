@@ -1,9 +1,10 @@
 """The stages in turn, on the sample corpus with cases that are made up for the test."""
 
+import os
 from collections import Counter
 
 import corpus_pipeline
-from grandstand.sources.workspace import materialize
+from grandstand.sources.workspace import materialize, shared_folder
 from tests.llm import samples
 from tests.samples import frame
 
@@ -36,3 +37,11 @@ def test_each_stage_takes_effect(spark, corpus, corpus_dir):
 def test_an_empty_corpus_gives_no_rows(spark, corpus, tmp_path):
     corpus.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_on_a_store_that_only_spark_reads_leaves_just_its_result(spark, data_root, setting):
+    before = set(os.listdir(shared_folder(spark)))
+    with setting("fs.viewfs.mounttable.corpus.link./tables", (data_root / "sf0.001").as_uri()):
+        result = corpus_pipeline.run(spark, "viewfs://corpus/tables")
+    assert len(set(os.listdir(shared_folder(spark))) - before) == 1
+    assert 0 < result.where("round_trip").count() == result.count()
