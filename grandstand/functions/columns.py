@@ -21,6 +21,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def in_runs(items: Column) -> Column:
+    """An array cut into short ones, for a fold that appends a result for each item."""
+
+    def cut(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_ITEMS))
+        return F.transform(starts, lambda start: F.slice(items, start, _SCAN_ITEMS))
+
+    return let(items, cut)
+
+
 def preceding(values: Column, step: Callable[[Column, Column], Column]) -> Column:
     """For each integer of an array, all before it folded by an associative ``step``, from 0."""
 
@@ -30,15 +40,11 @@ def preceding(values: Column, step: Callable[[Column, Column], Column]) -> Colum
 
         return F.slice(F.aggregate(items, F.array(start), extend), 1, F.size(items))
 
-    def cut(items: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_ITEMS))
-        return F.transform(starts, lambda start: F.slice(items, start, _SCAN_ITEMS))
-
     def scan_pieces(pieces: Column) -> Column:
         totals = F.transform(pieces, lambda piece: F.aggregate(piece, F.lit(0), step))
         return F.flatten(F.zip_with(pieces, scan(totals, F.lit(0)), scan))
 
-    return let(let(values, cut), scan_pieces)
+    return let(in_runs(values), scan_pieces)
 
 
 def offsets(lengths: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from grandstand.functions.columns import let
+from grandstand.functions.columns import in_runs, let
 from grandstand.functions.json_text import STRING, decode, depths, encode
 
 # A value or the bracket that opens it (group 2), its key (group 1) and the brackets it closes.
@@ -20,14 +20,15 @@ def leaves(members: Column) -> Column:
     """
 
     def current(by_path: Column) -> Column:
-        repeated = F.filter(
-            by_path, lambda node, at: node["path"] == F.get(by_path, at + 1)["path"]
-        )
-        replaced = F.transform(repeated, lambda node: F.element_at(node["trail"], -1))
-        ends = F.filter(by_path, lambda node: ~node["value"].isin("{", "["))
-        return let(
-            replaced, lambda old: F.filter(ends, lambda end: ~F.arrays_overlap(end["trail"], old))
-        )
+        def judged(node: Column, at: Column) -> Column:
+            repeats = node["path"].eqNullSafe(F.get(by_path, at + 1)["path"])
+            return F.struct(F.element_at(node["trail"], -1).alias("at"), repeats.alias("replaced"))
+
+        def without(replaced: Column) -> Column:
+            ends = F.filter(by_path, lambda node: ~node["value"].isin("{", "["))
+            return F.filter(ends, lambda end: ~F.exists(end["trail"], lambda at: replaced[at]))
+
+        return let(F.sort_array(F.transform(by_path, judged))["replaced"], without)
 
     nodes = let(F.regexp_extract_all(members, F.lit(_NODE), 0), _nodes)
     return let(F.sort_array(nodes), current)
@@ -48,35 +49,54 @@ def canonical(value: Column) -> Column:
 
 
 def _nodes(pieces: Column) -> Column:
-    """Every value in order, with the positions of itself and its containers as its ``trail``."""
+    """Every value in order, with the positions of itself and its containers as its ``trail``.
 
-    def parsed(piece: Column, depth: Column) -> Column:
-        key, value = (F.regexp_extract(piece, _NODE, group) for group in (1, 2))
-        return F.struct(key.alias("key"), value.alias("value"), depth.alias("depth"))
+    A fold copies all it has gathered at each step. So a first one only finds where each short run
+    of pieces starts in the tree, and the nodes are then gathered run by run.
+    """
 
-    def visit(state: Column, piece: Column) -> Column:
-        # ``latest`` holds the last node of each depth: the containers, then an elder sibling.
-        latest, depth, is_element = state["latest"], piece["depth"], piece["key"] == ""
-        parent, place = latest[depth], F.coalesce(F.get(latest, depth + 1)["place"] + 1, F.lit(0))
-        step = F.when(is_element, place.cast("string")).otherwise(_pointer_step(piece["key"]))
-        node = F.struct(
-            F.concat_ws("/", parent["path"], step).alias("path"),
-            F.concat(parent["trail"], F.array(F.size(state["all"]))).alias("trail"),
-            F.concat(parent["kinds"], parent["value"]).alias("kinds"),
-            place.alias("place"),
-            piece["value"].alias("value"),
-        )
-        return let(
-            F.array(node),
-            lambda new: F.struct(
-                F.concat(F.slice(latest, 1, depth + 1), new).alias("latest"),
-                F.concat(state["all"], new).alias("all"),
-            ),
+    def parsed(depth: Column, at: Column) -> Column:
+        key, value = (F.regexp_extract(pieces[at], _NODE, group) for group in (1, 2))
+        return F.struct(
+            key.alias("key"), value.alias("value"), depth.alias("depth"), at.alias("at")
         )
 
-    root = F.expr(f"CAST(array(struct('', array(), '', 0, '{{')) AS {_NODES})")
-    start = F.struct(root.alias("latest"), root.alias("all"))
-    return F.aggregate(F.zip_with(pieces, depths(pieces), parsed), start, visit)["all"]
+    def pass_over(starts: Column, run: Column) -> Column:
+        return F.concat(starts, F.array(F.aggregate(run, F.element_at(starts, -1), _branch_to)))
+
+    def gathered(runs: Column) -> Column:
+        root = F.expr(f"CAST(array(struct('', array(), '', 0, '{{')) AS {_NODES})")
+        starts = F.aggregate(F.slice(runs, 1, F.size(runs) - 1), F.array(root), pass_over)
+        return F.flatten(F.zip_with(runs, starts, _nodes_of_run))
+
+    return let(in_runs(F.transform(depths(pieces), parsed)), gathered)
+
+
+def _nodes_of_run(run: Column, branch: Column) -> Column:
+    def visited(state: Column) -> Column:
+        return F.concat(state["earlier"], F.slice(state["branch"], -1, 1))
+
+    def visit(state: Column, piece: Column) -> Column:
+        onward = _branch_to(state["branch"], piece)
+        return F.struct(onward.alias("branch"), visited(state).alias("earlier"))
+
+    start = F.struct(branch.alias("branch"), F.array().cast(_NODES).alias("earlier"))
+    return F.slice(F.aggregate(run, start, visit, visited), 2, F.size(run))
+
+
+def _branch_to(branch: Column, piece: Column) -> Column:
+    """The nodes from the root down to a piece, given those down to the piece before it."""
+    depth, is_element = piece["depth"], piece["key"] == ""
+    parent, place = branch[depth], F.coalesce(F.get(branch, depth + 1)["place"] + 1, F.lit(0))
+    step = F.when(is_element, place.cast("string")).otherwise(_pointer_step(piece["key"]))
+    node = F.struct(
+        F.concat_ws("/", parent["path"], step).alias("path"),
+        F.concat(parent["trail"], F.array(piece["at"])).alias("trail"),
+        F.concat(parent["kinds"], parent["value"]).alias("kinds"),
+        place.alias("place"),
+        piece["value"].alias("value"),
+    )
+    return F.concat(F.slice(branch, 1, depth + 1), F.array(node))
 
 
 def _pointer_step(key: Column) -> Column:

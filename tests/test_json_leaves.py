@@ -2,8 +2,11 @@
 
 import json
 import random
+import time
 
-from grandstand.functions.json_leaves import canonical
+from pyspark.sql import functions as F
+
+from grandstand.functions.json_leaves import canonical, leaves
 from grandstand.plans import layers
 from grandstand.plans.audit import audit_layer
 from grandstand.plans.undeclared import flatten_undeclared_fields
@@ -58,6 +61,19 @@ def test_undeclared_leaves_match_plain_python(spark, data_root, empty_dir, tmp_p
         assert_same_rows(flatten_undeclared_fields(spark, data_dir).collect(), expected)
 
 
+def test_one_wide_value_costs_about_as_much_as_many_narrow_ones(spark):
+    def seconds(values, width):
+        members = ['"Laps":[' + ",".join(['{"n":0,"n":1}'] * width) + "]"] * values
+        rows = samples.frame(spark, [(member,) for member in members], "member string")
+        sizes = rows.repartition(1).select(F.size(leaves(F.col("member"))))
+        started = time.perf_counter()
+        assert sizes.collect() == [(width,)] * values
+        return time.perf_counter() - started
+
+    narrow = seconds(3000, 10)
+    assert seconds(1, 30_000) < 3 * narrow + 2
+
+
 def test_values_share_a_canonical_form_exactly_if_they_are_equal(spark):
     groups = [
         ["100", "1e2", "100.00", "0.1E+3", "1000e-1"],
