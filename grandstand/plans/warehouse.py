@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from grandstand.schemas import LOCATION_COLUMNS
 from grandstand.sources import files
 from grandstand.sources.stored import AppendTable
 from grandstand.sources.tables import read_tables
-from grandstand.sources.workspace import new_folder, scratch
+from grandstand.sources.workspace import materialize, new_folder, scratch
 
 # The columns of each dimension, first the value that its numbers stand for.
 DIMENSIONS = {
@@ -48,19 +49,26 @@ class Warehouse:
         }
 
     def load(self, events: DataFrame, countries: DataFrame, load_no: int) -> None:
-        """Add the cleaned events as facts, after adding their new values to the dimensions."""
+        """Add the cleaned events as facts, after adding their new values to the dimensions.
+
+        The events are read twice: once for the values of all dimensions, and once for the facts.
+        A load that has finished before doesn't read them at all.
+        """
+        for table in (*self.dimensions.values(), self.facts):
+            table.recover()
+        if load_no in self.facts.commits():
+            return
         located = lookup_join(clean(events), country_lookup(countries), ["country_key"])
         matched_key = F.when(known("location"), F.col("country_key"))
         rows = located.withColumns({"device": trim("device_type"), "country_key": matched_key})
         facts = rows
         with scratch():
+            seen = materialize(_distinct_members(rows))
             for name, table in self.dimensions.items():
                 value = DIMENSIONS[name][0]
-                table.recover()
                 if load_no not in table.commits():
-                    table.append(_new_members(table, rows.select("*", "location.*")), load_no)
+                    table.append(_new_members(table, seen), load_no)
                 facts = lookup_join(facts, table.read().select(value, f"{name}_no"), [value])
-            self.facts.recover()
             self.facts.append(facts.fillna(0, _NUMBERS), load_no)
 
     def read(self) -> DataFrame:
@@ -90,9 +98,15 @@ def load_star_schema(
     return warehouse.read().select(*_NUMBERS, *values, "continent", *measures)
 
 
-def _new_members(dimension: AppendTable, rows: DataFrame) -> DataFrame:
+def _distinct_members(rows: DataFrame) -> DataFrame:
+    """One row for each value of each dimension, with nulls in the columns of the other ones."""
+    sets = list(DIMENSIONS.values())
+    return rows.select("*", "location.*").groupingSets(sets, *chain(*sets)).count().drop("count")
+
+
+def _new_members(dimension: AppendTable, seen: DataFrame) -> DataFrame:
     number, value, *details = dimension.schema.names
     stored = dimension.read()
-    values = rows.where(known(value)).select(value, *details).distinct()
+    values = seen.where(known(value)).select(value, *details)
     ranked = with_rank(values.join(stored, value, "left_anti"), F.col(value))
     return ranked.withColumn(number, F.col("rank") + stored.count())

@@ -172,3 +172,12 @@ def test_a_warehouse_keeps_its_numbers_through_stops_and_reruns(spark, awkward_d
         used = {(row[at], row[at + 4]) for row in rows}
         assert used == {member[:2] for member in members} | {(0, None)}
         assert len(dict(used)) == len(set(dict(used).values()))
+
+
+def test_a_warehouse_load_reads_its_events_twice_and_a_rerun_never(
+    spark, awkward_dir, tmp_path, written_plans
+):
+    events, stored = read_tables(spark, awkward_dir, "fan_events", "countries")
+    for _ in range(2):
+        warehouse.Warehouse(spark, str(tmp_path)).load(events, stored, 1)
+        assert sum("device_type" in plan for plan in written_plans) == 2
