@@ -1,7 +1,7 @@
 """Scoring texts with a probabilistic suffix tree: blocks ask, shards answer, blocks add up."""
 
-import zlib
-from functools import partial
+from contextlib import ExitStack
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +13,25 @@ from grandstand.functions.columns import column
 from grandstand.llm.batches import Batches, flat, lists_of, owners
 from grandstand.llm.columns import or_empty
 from grandstand.llm.steps import store_step
+from grandstand.llm.suffix_branches import gram_messages, refinements
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
+    BYTES_PER_TOKEN,
     MESSAGE,
     SuffixTreeModel,
     blocks_of,
-    look_up,
     messages_of,
+    pack,
+    trunk_replies,
+    unpack,
+    with_shards,
 )
-from grandstand.llm.suffix_tree import SuffixTree
-from grandstand.operators.joins import lookup_join
-from grandstand.sources.workspace import materialize
+from grandstand.llm.suffix_tree import SuffixTree, contexts_of
+
+# Requests take more room than their texts, so only those of one step are on disk at a time.
+# Each step shuffles the model again, so a larger corpus gets larger steps rather than more.
+_MAX_STEPS = 8
+_MIN_BLOCKS_PER_STEP = 6
 
 
 def score_texts(
@@ -39,67 +47,66 @@ def score_texts(
     in training. ``score`` is the log10 probability of the whole text, each token predicted from the
     longest kept suffix before it; ``base_score`` is that by the root alone. Repeated rows and null
     IDs are scored like any others, and other columns are ignored. A model of no texts gives 0.
+    ``docs`` is read several times and must give the same rows each time.
     """
     texts = docs.select(column(doc_id).alias("id"), or_empty(text).alias("text"))
+    size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    steps = min(_MAX_STEPS, size // (_MIN_BLOCKS_PER_STEP * block_tokens * BYTES_PER_TOKEN) + 1)
+    step = F.pmod(F.xxhash64("id", "text"), steps)
+    scores = (_score(texts.where(step == number), model, block_tokens) for number in range(steps))
+    return reduce(DataFrame.union, scores).withColumnRenamed("id", doc_id)
+
+
+def _score(texts: DataFrame, model: SuffixTreeModel, block_tokens: int) -> DataFrame:
     tree, id_type = model.tree, dict(texts.dtypes)["id"]
     ask = partial(_ask, tree, model.shards, block_tokens)
-    columns = f"block long, {MESSAGE}, ids array<{id_type}>, layout binary"
-    # Stored, so that replies fit their blocks even if a repeated task would cut those differently.
-    mail = store_step(texts.mapInArrow(ask, columns))
-    requests = mail.where(F.col("shard").isNotNull()).drop("ids", "layout")
-    blocks = mail.where(F.col("shard").isNull()).select("block", "ids", "layout")
-    replies = store_step(_replies(model, requests, block_tokens))
-    scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        lambda block, replies: _add_up(tree, block, replies),
-        f"id {id_type}, n_tokens long, n_known long, base_score double, score double",
-    )
-    return scores.withColumnRenamed("id", doc_id)
+    columns = f"block long, {MESSAGE}, size long, grams binary, ids array<{id_type}>, layout binary"
+    with ExitStack() as step:
+        # Stored, so that replies fit their blocks even if a repeated task cuts those differently.
+        mail = store_step(texts.mapInArrow(ask, columns), step)
+        pairs = mail.select("block", "shard", "symbols", "nodes").where(F.isnotnull("nodes"))
+        grams = mail.select("block", "shard", "size", "grams").where(F.isnotnull("size"))
+        blocks = mail.where(F.isnull("shard")).select("block", "ids", "layout")
+        refined = with_shards(grams, F.col("size"), model.branches, block_tokens).applyInArrow(
+            lambda requests, branches: _refine(tree, requests, branches),
+            "block long, shard int, refinements binary",
+        )
+        replies = trunk_replies(tree, model.counts, pairs, block_tokens).unionByName(refined, True)
+        scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+            lambda block, replies: _add_up(tree, block, replies),
+            f"id {id_type}, n_tokens long, n_known long, base_score double, score double",
+        )
+        return store_step(scores)
 
 
 def _ask(tree: SuffixTree, shards: int, block_tokens: int, batches: Batches) -> Batches:
-    """For each block, its requests and one row with its IDs and layout."""
+    """For each block, its requests to trunk and branches, and one row with its IDs and layout."""
     first = TaskContext.get().partitionId() << 32
     for number, (block, tokens) in enumerate(blocks_of(batches, block_tokens), first):
-        requests, pairs = messages_of(tree, shards, tokens)
-        layout = _packed_layout(owners(tokens.lengths), pairs)
+        grams = tokens.grams(tree.max_depth)
+        to_trunk, pairs = messages_of(tree, shards, grams[0], tree.states(contexts_of(grams)))
+        to_branches, order = gram_messages(tree, shards, grams)
+        layout = pack(np.array([owners(tokens.lengths)[order], pairs[order]], np.int32))
         own = pa.table({"ids": lists_of(block["id"], [len(block)]), "layout": [layout]})
-        rows = pa.concat_tables([requests, own], promote_options="default")
+        rows = pa.concat_tables([to_trunk, to_branches, own], promote_options="default")
         yield from rows.add_column(0, "block", pa.repeat(number, len(rows))).to_batches()
 
 
-def _replies(model: SuffixTreeModel, requests: DataFrame, pairs_per_task: int) -> DataFrame:
-    """A shard that is asked more than one task should hold answers from several replicas."""
-    tree, replicas = model.tree, F.col("replicas")
-    needed = F.ceil(F.sum(F.size("nodes")) / pairs_per_task).alias("replicas")
-    loads = materialize(requests.groupBy("shard").agg(needed))
-    one, every = F.pmod(F.xxhash64("block"), replicas), F.sequence(F.lit(0), replicas - 1)
-    asking = lookup_join(requests, loads, ["shard"]).withColumn("replica", one)
-    asked = lookup_join(model.counts, loads, ["shard"], "inner")
-    sides = asking, asked.withColumn("replica", F.explode(every))
-    asking, asked = (side.drop("replicas").groupBy("shard", "replica") for side in sides)
-    return asking.cogroup(asked).applyInArrow(
-        lambda requests, counts: _answer(tree, requests, counts),
-        "block long, shard int, occurrences array<long>, gains array<double>",
-    )
-
-
-def _answer(tree: SuffixTree, requests: pa.Table, counts: pa.Table) -> pa.Table:
-    """For each pair, the symbol's count and the log10 factor by which the state beats the root."""
-    symbols, sizes = flat(requests["symbols"].combine_chunks())
-    nodes, _ = flat(requests["nodes"].combine_chunks())
-    known = np.array([counts[name].to_numpy() for name in ("symbol", "node", "count")])
-    seen = look_up(tree, known, symbols, nodes)
-    seen[0] = tree.occurrences(symbols, seen[0])
-    gains = np.log10(tree.probabilities(nodes, seen) / tree.base(seen[0]))
-    answers = {"occurrences": lists_of(seen[0], sizes), "gains": lists_of(gains, sizes)}
-    return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
+def _refine(tree: SuffixTree, requests: pa.Table, branches: pa.Table) -> pa.Table:
+    grams = unpack(requests["grams"], tree.max_depth + 1, np.int64)
+    ends = np.cumsum(requests["size"].to_numpy())
+    parts = np.hsplit(refinements(branches, grams, tree.discount), ends)[:-1]
+    packed = pa.array(map(pack, parts), pa.binary())
+    return requests.select(["block", "shard"]).append_column("refinements", packed)
 
 
 def _add_up(tree: SuffixTree, block: pa.Table, replies: pa.Table) -> pa.Table:
     ordered = replies.sort_by("shard")
     occurrences, _ = flat(ordered["occurrences"].combine_chunks())
-    gains, _ = flat(ordered["gains"].combine_chunks())
-    texts, pairs = _unpacked_layout(block["layout"][0].as_py(), len(gains))
+    texts, pairs = unpack(block["layout"], 2, np.int32)
+    chances = flat(ordered["chances"].combine_chunks())[0][pairs]
+    own, weight = unpack(ordered["refinements"].drop_null(), 2, np.float64)
+    chances[: len(own)] = own + weight * chances[: len(own)]
     base = np.bincount(texts, np.log10(tree.base(occurrences))[pairs])
     return pa.table(
         {
@@ -107,18 +114,6 @@ def _add_up(tree: SuffixTree, block: pa.Table, replies: pa.Table) -> pa.Table:
             "n_tokens": np.bincount(texts),
             "n_known": np.bincount(texts[occurrences[pairs] > 0], minlength=len(base)),
             "base_score": base,
-            "score": base + np.bincount(texts, gains[pairs]),
+            "score": np.bincount(texts, np.log10(chances)),
         }
     )
-
-
-def _packed_layout(texts: np.ndarray, pairs: np.ndarray) -> bytes:
-    """Each token's text and pair in about a byte: the gaps between cells of a text-by-pair grid."""
-    gaps = np.diff(np.sort(texts * (pairs.max() + 1) + pairs), prepend=0).astype("<u4")
-    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpacked_layout(layout: bytes, pair_count: int) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zlib.decompress(layout), np.uint8).reshape(4, -1)
-    gaps = np.frombuffer(planes.T.tobytes(), "<u4")
-    return np.divmod(np.cumsum(gaps, dtype=np.int64), pair_count)

@@ -1,4 +1,7 @@
-"""Fitting a probabilistic suffix tree to a corpus: shortlist contexts, count, test and prune."""
+"""Fitting a probabilistic suffix tree to a corpus: count, test and prune trunk and branches."""
+
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from grandstand.llm.batches import Batches, flat, lists_of, slices
 from grandstand.llm.columns import is_among, or_empty
 from grandstand.llm.steps import store_step
+from grandstand.llm.suffix_branches import BRANCHES, GRAMS, candidates, gram_messages, kept_contexts
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
     MESSAGE,
@@ -16,74 +20,132 @@ from grandstand.llm.suffix_counts import (
     blocks_of,
     look_up,
     messages_of,
+    pack,
+    trunk_replies,
+    unpack,
 )
-from grandstand.llm.suffix_tree import SuffixTree, build_tree, pair_keys
+from grandstand.llm.suffix_tree import SuffixTree, build_tree, contexts_of, pair_keys
 from grandstand.sources.workspace import materialize
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-4,
     min_count: int = 5,
     min_divergence: float = 0.01,
     discount: float = 0.75,
     text: str = "text",
     block_tokens: int = BLOCK_TOKENS,
+    hot_share: float = 1e-4,
 ) -> SuffixTreeModel:
     """Learn from every token of every text; null is empty, and repeated rows count again.
 
-    A context of up to ``max_depth`` tokens is tested if it precedes ``min_share`` of all tokens,
-    and ``min_count`` at least. It is kept if its next-token distribution diverges by
-    ``min_divergence`` nats from that of its longest kept suffix. The estimate leaves each
-    occurrence out in turn, since sparse counts would otherwise make every context look informative.
+    Every context of up to ``max_depth`` tokens that occurs ``min_count`` times is tested. It is
+    kept if its next-token distribution diverges by ``min_divergence`` nats from that of its longest
+    kept suffix. The estimate leaves each occurrence out in turn, since sparse counts would
+    otherwise make every context look informative.
 
-    The tree has at most ``2 * max_depth / min_share`` nodes besides its root. ``block_tokens``
-    sizes the work in a task and doesn't affect the model.
+    ``block_tokens`` sizes the work in a task. A context that precedes both an eighth of that and
+    about ``hot_share`` of all tokens goes into the trunk, whose counts are spread over all shards.
+    Neither setting affects which contexts are kept, or any probability.
     """
-    if max_depth < 1 or min_count < 2 or not (0 < discount < 1 and 0 < min_share < 1):
-        raise ValueError("need max_depth >= 1, min_count >= 2, 0 < discount < 1, 0 < min_share < 1")
+    if max_depth < 1 or min_count < 2 or not (0 < discount < 1 and 0 < hot_share < 1):
+        raise ValueError("need max_depth >= 1, min_count >= 2, 0 < discount < 1, 0 < hot_share < 1")
     texts = docs.select(or_empty(text).alias("text"))
-    contexts, tokens = _shortlist(texts, max_depth, min_share, block_tokens)
+    contexts, tokens = _hot_contexts(texts, max_depth, hot_share, block_tokens)
     tree, shards = build_tree(contexts, max_depth, discount), tokens // block_tokens + 1
     counts = store_step(_count(texts, tree, shards, block_tokens))
 
     tree = _with_totals(tree, counts)._replace(kept=np.zeros_like(tree.kept))
-    frequent = tree.counts >= max(min_count, min_share * tokens)
+    frequent = tree.counts >= min_count
     for depth in np.unique(tree.depths[frequent & (tree.depths > 0)]).tolist():
         tested = frequent & (tree.depths == depth)
         gains = _gains(tree, tested, counts.where(F.size("shorter") == depth))
         tree = tree._replace(kept=tree.kept | tested & (gains >= min_divergence * tree.counts))
     needed = is_among("node", [0, *np.flatnonzero(tree.kept)])
-    return SuffixTreeModel(tree, counts.where(needed).drop("shorter"), shards)
+    counts = counts.where(needed).drop("shorter")
+    # Tokens on their way to the branches take more room than the corpus, so half go at a time.
+    branches, steps = [], min(shards, 2)
+    for step in range(steps):
+        with ExitStack() as tables:
+            gathered = _gather_branches(texts, tree, shards, min_count, block_tokens, step, steps)
+            mail = store_step(gathered, tables)
+            kept = _test_branches(mail, tree, counts, min_divergence, block_tokens)
+            branches.append(store_step(kept))
+    return SuffixTreeModel(tree, counts, reduce(DataFrame.union, branches), shards)
+
+
+def _gather_branches(
+    texts: DataFrame,
+    tree: SuffixTree,
+    shards: int,
+    min_count: int,
+    block_tokens: int,
+    step: int,
+    steps: int,
+) -> DataFrame:
+    """Each shard of branches as a ``block``: its requests to the trunk, and a row of entries."""
+
+    def send(batches: Batches) -> Batches:
+        for _, tokens in blocks_of(batches, block_tokens):
+            grams = tokens.grams(tree.max_depth)
+            yield from gram_messages(tree, shards, grams, step, steps)[0].to_batches()
+
+    def gather(messages: pa.Table) -> pa.Table:
+        grams = unpack(messages["grams"], tree.max_depth + 1, np.int64)
+        states, symbols, *rest = candidates(tree, grams, min_count)
+        requests, pairs = messages_of(tree, shards, symbols, states)
+        own = pa.table({"entries": [pack(np.array([pairs, symbols, *rest]))]})
+        rows = pa.concat_tables([requests, own], promote_options="default")
+        return rows.add_column(0, "block", pa.repeat(messages["shard"][0].as_py(), len(rows)))
+
+    sent = texts.mapInArrow(send, GRAMS)
+    return sent.groupBy("shard").applyInArrow(gather, f"block long, {MESSAGE}, entries binary")
+
+
+def _test_branches(
+    mail: DataFrame, tree: SuffixTree, counts: DataFrame, min_divergence: float, block_tokens: int
+) -> DataFrame:
+    """A row of ``BRANCHES`` for each kept context outside the trunk."""
+
+    def prune(block: pa.Table, replies: pa.Table) -> pa.Table:
+        entries = unpack(block["entries"], tree.max_depth + 3, np.int64)
+        chances, _ = flat(replies.sort_by("shard")["chances"].combine_chunks())
+        kept = kept_contexts(entries[1:], chances[entries[0]], tree.discount, min_divergence)
+        return kept.add_column(0, "shard", pa.repeat(block["block"][0].cast("int32"), len(kept)))
+
+    requests = mail.where(F.isnotnull("shard")).drop("entries")
+    blocks = mail.where(F.isnull("shard")).select("block", "entries")
+    replies = trunk_replies(tree, counts, requests, block_tokens, left_out=1)
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(prune, BRANCHES)
 
 
-def _shortlist(
-    texts: DataFrame, max_depth: int, min_share: float, block_tokens: int
+def _hot_contexts(
+    texts: DataFrame, max_depth: int, hot_share: float, block_tokens: int
 ) -> tuple[pa.Table, int]:
-    """Few contexts, among them all with ``min_share`` of the tokens, and the number of tokens.
+    """The few contexts that would crowd a shard, and the number of tokens.
 
-    A block reports the contexts that have half that share of it. Less than half the share goes
-    unreported, so the reports of a frequent context still add up to half.
+    A block reports the contexts that have half of ``hot_share`` in it. Less than half the share
+    goes unreported, so the reports of a frequent context still add up to half.
     """
 
     def report(batches: Batches) -> Batches:
         for _, tokens in blocks_of(batches, block_tokens):
             parents = np.zeros_like(tokens.codes)
-            for depth, keys in enumerate([parents, *tokens.contexts(max_depth)]):
+            for depth, keys in enumerate([parents, *contexts_of(tokens.grams(max_depth))]):
                 codes, distinct = pd.factorize(keys)
                 counts, parent = np.bincount(codes), np.empty_like(distinct)
                 parent[codes], parents = parents, keys
                 depths = np.full(len(distinct), depth)
                 contexts = {"key": distinct, "parent": parent, "depth": depths, "count": counts}
-                yield pa.record_batch(contexts).filter(counts >= len(keys) * min_share / 2)
+                yield pa.record_batch(contexts).filter(counts >= len(keys) * hot_share / 2)
 
     reports = texts.mapInArrow(report, "key long, parent long, depth long, count long")
     sums = materialize(reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count")))
     # The root precedes every token.
     tokens = sums.select(F.max("count")).first()[0] or 0
-    listed = sums.where((F.col("depth") > 0) & (F.col("count") >= tokens * min_share / 2))
-    return listed.toArrow(), tokens
+    is_hot = F.col("count") >= max(tokens * hot_share / 2, block_tokens / 8)
+    return sums.where((F.col("depth") > 0) & is_hot).toArrow(), tokens
 
 
 def _count(texts: DataFrame, tree: SuffixTree, shards: int, block_tokens: int) -> DataFrame:
@@ -91,7 +153,8 @@ def _count(texts: DataFrame, tree: SuffixTree, shards: int, block_tokens: int) -
 
     def tally(batches: Batches) -> Batches:
         for _, tokens in blocks_of(batches, block_tokens):
-            messages, pairs = messages_of(tree, shards, tokens)
+            grams = tokens.grams(tree.max_depth)
+            messages, pairs = messages_of(tree, shards, grams[0], tree.states(contexts_of(grams)))
             sizes = flat(messages["nodes"].combine_chunks())[1]
             counts = lists_of(np.bincount(pairs).astype(np.int32), sizes)
             yield from messages.append_column("counts", counts).to_batches()

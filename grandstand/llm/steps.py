@@ -1,6 +1,7 @@
 """Large shuffles in stored steps, so that the executors' disks hold only one step at a time."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,10 @@ _SPARING_DISK = {
 }
 
 
-def store_step(df: DataFrame) -> DataFrame:
+def store_step(df: DataFrame, until: ExitStack | None = None) -> DataFrame:
     """Materialize a step whose shuffle is about as large as the corpus, or larger."""
     with preferring(df.sparkSession, _SPARING_DISK):
-        return materialize(df)
+        return materialize(df, until)
 
 
 def in_steps(

@@ -1,9 +1,9 @@
 """A suffix tree with its sharded counts, and the messages between blocks of texts and shards.
 
-The contexts are bounded in number and go to every task. The counts of what follows them grow with
-the corpus and stay in a table. A block of texts writes to each shard once, about the distinct pairs
-of symbol and state that it has, as in Brants et al., "Large Language Models in Machine Translation"
-(EMNLP 2007). So no shuffle has a row per token, and a frequent pair costs one entry per block.
+The few hottest contexts, the trunk, go to every task, and the counts of what follows them are
+sharded by symbol. All other contexts stay in a table of branches, which grows with the corpus.
+A block of texts writes to each shard once, as in Brants et al., "Large Language Models in Machine
+Translation" (EMNLP 2007), so no shuffle has a row per token.
 """
 
 from collections.abc import Iterator
@@ -12,28 +12,30 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
+from pyspark.sql import functions as F
 
 from grandstand.llm.batches import Batches, flat, lists_of, slices
 from grandstand.llm.suffix_tree import SuffixTree, Tokens, pair_keys, tokenize
 from grandstand.sources import files
 
 BLOCK_TOKENS = 2**20
+BYTES_PER_TOKEN = 6
 MESSAGE = "shard int, symbols array<long>, nodes array<int>"
 
-_BYTES_PER_TOKEN = 6
-
 
 class SuffixTreeModel(NamedTuple):
-    """The contexts, and a table of the ``count`` of each ``symbol`` after each ``node``."""
+    """The trunk, the ``count`` of each ``symbol`` after its nodes, and all other kept contexts."""
 
     tree: SuffixTree
     counts: DataFrame
+    branches: DataFrame
     shards: int
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, to outlast the application."""
         self.counts.write.parquet(files.join(path, "counts"))
+        self.branches.write.parquet(files.join(path, "branches"))
         fields = self.tree._asdict() | {"shards": self.shards}
         row = pa.table({name: [np.ravel(value)] for name, value in fields.items()})
         self.counts.sparkSession.createDataFrame(row).write.parquet(files.join(path, "tree"))
@@ -46,30 +48,82 @@ class SuffixTreeModel(NamedTuple):
         *arrays, discount, shards = (flat(field.combine_chunks())[0] for field in row.columns)
         tree = SuffixTree(*arrays, discount.item())
         tree = tree._replace(suffixes=tree.suffixes.reshape(-1, len(tree.keys)))
-        return cls(tree, spark.read.parquet(files.join(folder, "counts")), shards.item())
+        tables = (spark.read.parquet(files.join(folder, name)) for name in ("counts", "branches"))
+        return cls(tree, *tables, shards.item())
 
 
 def blocks_of(batches: Batches, block_tokens: int) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
     """Rows in blocks of about ``block_tokens`` at most, each with the tokens of its ``text``."""
     for batch in batches:
-        for block in slices(batch, block_tokens * _BYTES_PER_TOKEN):
+        for block in slices(batch, block_tokens * BYTES_PER_TOKEN):
             yield block, tokenize(block["text"])
 
 
-def messages_of(tree: SuffixTree, shards: int, tokens: Tokens) -> tuple[pa.Table, np.ndarray]:
-    """A block's distinct pairs as one ``MESSAGE`` per shard, and which of them each token has."""
-    codes, distinct = pd.factorize(tokens.codes * len(tree.keys) + tree.states(tokens))
-    words, nodes = np.divmod(distinct, len(tree.keys))
-    symbols = tokens.vocabulary[words]
-    homes = tree.shards(symbols, nodes, shards)
-    order = np.lexsort((distinct, homes))
+def pack(rows: np.ndarray) -> bytes:
+    """A matrix, compressed, behind its size in bytes."""
+    compressed = pa.Codec("zstd", 3).compress(rows.tobytes(), asbytes=True)
+    return rows.nbytes.to_bytes(8, "little") + compressed
+
+
+def unpack(packed: pa.ChunkedArray, rows: int, dtype: type) -> np.ndarray:
+    """The matrices that ``pack`` was given, side by side."""
+    parts = [np.empty((rows, 0), dtype)]
+    for data in packed.to_pylist():
+        raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+        parts.append(np.frombuffer(raw, dtype).reshape(rows, -1))
+    return np.hstack(parts)
+
+
+def messages_of(
+    tree: SuffixTree, shards: int, symbols: np.ndarray, states: np.ndarray
+) -> tuple[pa.Table, np.ndarray]:
+    """The distinct pairs as one ``MESSAGE`` per shard, and which of them each token has."""
+    codes, distinct = pd.factorize(pair_keys(states, symbols))
+    words, nodes, ranks = np.empty((3, len(distinct)), np.int64)
+    words[codes], nodes[codes] = symbols, states
+    homes = tree.shards(words, nodes, shards)
+    order = np.argsort(homes.astype(np.int64) << 32 | words & 0xFFFFFFFF)
+    ranks[order] = np.arange(len(order))
     addressed, sizes = np.unique(homes, return_counts=True)
     messages = {
         "shard": addressed,
-        "symbols": lists_of(symbols[order], sizes),
+        "symbols": lists_of(words[order], sizes),
         "nodes": lists_of(nodes[order].astype(np.int32), sizes),
     }
-    return pa.table(messages), np.argsort(order)[codes]
+    return pa.table(messages), ranks[codes]
+
+
+def with_shards(
+    requests: DataFrame, size: Column, table: DataFrame, size_per_task: int
+) -> PandasCogroupedOps:
+    """Requests with their shard of a table; one asked more than a task should hold has replicas."""
+    replicas, needed = F.col("replicas"), F.ceil(F.sum(size) / size_per_task)
+    loads = F.broadcast(requests.groupBy("shard").agg(needed.alias("replicas")))
+    one, every = F.pmod(F.xxhash64("block"), replicas), F.sequence(F.lit(0), replicas - 1)
+    asking = requests.join(loads, "shard").withColumn("replica", one)
+    asked = table.join(loads, "shard").withColumn("replica", F.explode(every))
+    asking, asked = (side.drop("replicas").groupBy("shard", "replica") for side in (asking, asked))
+    return asking.cogroup(asked)
+
+
+def trunk_replies(
+    tree: SuffixTree, counts: DataFrame, requests: DataFrame, pairs_per_task: int, left_out: int = 0
+) -> DataFrame:
+    """For each pair that a ``block`` asks about, the symbol's count and its chance in the trunk."""
+
+    def answer(requests: pa.Table, counts: pa.Table) -> pa.Table:
+        symbols, sizes = flat(requests["symbols"].combine_chunks())
+        nodes, _ = flat(requests["nodes"].combine_chunks())
+        known = np.array([counts[name].to_numpy() for name in ("symbol", "node", "count")])
+        seen = look_up(tree, known, symbols, nodes)
+        seen[0] = tree.occurrences(symbols, seen[0])
+        chances = tree.probabilities(nodes, seen, left_out)
+        answers = {"occurrences": lists_of(seen[0], sizes), "chances": lists_of(chances, sizes)}
+        return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
+
+    return with_shards(requests, F.size("nodes"), counts, pairs_per_task).applyInArrow(
+        answer, "block long, shard int, occurrences array<long>, chances array<double>"
+    )
 
 
 def look_up(

@@ -5,7 +5,7 @@ the last few tokens. Its parent is that context without its oldest token, and no
 the empty one. Tokens and contexts are known by 64-bit hashes; a token's is its symbol.
 """
 
-from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +25,13 @@ class Tokens(NamedTuple):
     codes: np.ndarray
     lengths: np.ndarray
 
-    def contexts(self, max_depth: int) -> Iterator[np.ndarray]:
-        """For each depth from 1, the key of each token's context. Ends pad the start of a text."""
+    def grams(self, max_depth: int) -> np.ndarray:
+        """Row d has the symbol d places before each token. Ends pad the start of a text."""
         symbols, place = self.vocabulary[self.codes], places(self.lengths)
-        keys = np.zeros_like(symbols)
-        for back in range(1, max_depth + 1):
-            keys = pair_keys(keys, np.where(place >= back, np.roll(symbols, back), symbols[-1]))
-            yield keys
+        grams = np.full((max_depth + 1, len(symbols)), symbols[-1])
+        for back, row in enumerate(grams):
+            np.copyto(row, np.roll(symbols, back), where=place >= back)
+        return grams
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -49,14 +49,20 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first * _ODD_MULTIPLIER + second
 
 
+def contexts_of(grams: np.ndarray) -> np.ndarray:
+    """For each depth from 1, the key of each token's context."""
+    return np.array(list(accumulate(grams[1:], pair_keys)))
+
+
 def index_in(values: np.ndarray, known: np.ndarray, missing: int) -> np.ndarray:
     """Where each value is among the distinct ``known`` ones."""
     return pc.index_in(values, pa.array(known)).fill_null(missing).to_numpy()
 
 
 class SuffixTree(NamedTuple):
-    """Arrays by node. ``suffixes[d]`` is a node's suffix of depth d, or the root if it has none.
+    """The trunk: the root and the contexts too frequent for one shard, as arrays by node.
 
+    ``suffixes[d]`` is a node's suffix of depth d, or the root if it has none.
     ``counts`` is how often a context occurred in training and ``followers`` before how many
     different tokens. Only ``kept`` contexts take part in predictions.
     """
@@ -69,10 +75,15 @@ class SuffixTree(NamedTuple):
     kept: np.ndarray
     discount: float
 
-    def states(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the longest kept suffix of what precedes it."""
-        states = np.zeros(len(tokens.codes), np.int64)
-        for keys in tokens.contexts(len(self.suffixes) - 1):
+    @property
+    def max_depth(self) -> int:
+        """The most tokens that a context can have."""
+        return len(self.suffixes) - 1
+
+    def states(self, contexts: np.ndarray) -> np.ndarray:
+        """For each token, the longest of its contexts that the trunk keeps."""
+        states = np.zeros_like(contexts[0])
+        for keys in contexts[: self.depths.max()]:
             nodes = index_in(keys, self.keys, 0)
             states = np.where(self.kept[nodes], nodes, states)
         return states

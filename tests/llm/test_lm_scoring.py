@@ -22,14 +22,14 @@ def steps(text):
 
 
 class PlainTree:
-    def __init__(self, texts, min_share):
+    def __init__(self, texts):
         self.after, self.kept = defaultdict(Counter), set()
         for context, token in (step for text in texts for step in steps(text)):
             for cut in range(4):
                 self.after[context[cut:]][token] += 1
         self.totals = {context: after.total() for context, after in self.after.items()}
         for context in sorted(filter(None, self.after), key=len):
-            if self.totals[context] >= max(5, min_share * self.totals[()]):
+            if self.totals[context] >= 5:
                 without = self.left_out_likelihood(context)
                 self.kept.add(context)
                 if self.left_out_likelihood(context) - without < 0.01 * self.totals[context]:
@@ -71,18 +71,30 @@ def test_scores_match_a_plain_tree_however_the_work_is_cut(spark, block_tokens):
     training = [phrases(rng, 20) for _ in range(80)] + samples.ODD_TEXTS * 2
     rows = list(enumerate([*training[40:], *(phrases(rng, 30) for _ in range(99)), "unseen words"]))
     rows += [rows[0], (None, "red of the sky"), (None, phrases(rng, 20_000))]
-    plain = PlainTree(training, min_share=0.002)
+    plain = PlainTree(training)
     assert {len(context) for context in plain.kept} >= {1, 3} and ("of", "the") not in plain.kept
 
-    model = fit_suffix_tree(
-        samples.documents(spark, training), min_share=0.002, block_tokens=block_tokens
-    )
-    assert model.tree.kept.sum() == len(plain.kept)
+    model = fit_suffix_tree(samples.documents(spark, training), block_tokens=block_tokens)
+    assert model.tree.kept.sum() + model.branches.count() == len(plain.kept)
     docs = samples.with_clashes(frame(spark, rows, "doc_id long, text string"), "score")
     scored = score_texts(docs, model, block_tokens=block_tokens // 3).collect()
     assert_same_rows(scored, [(name, *plain.row(text)) for name, text in rows])
 
 
+@pytest.mark.parametrize("block_tokens", [2**14, 2**20])
+def test_a_rare_context_is_kept_however_large_the_rest_of_the_corpus(spark, block_tokens):
+    rare = ["red of the apple", "blue of the sky"]
+    training = ["one of the many " * 100] * 250 + rare * 5 + ["green of the leaf"] * 4
+    plain = PlainTree(training)
+    assert ("red", "of", "the") in plain.kept and ("green", "of", "the") not in plain.kept
+    assert plain.totals["red", "of", "the"] < plain.totals[()] / 20_000
+
+    model = fit_suffix_tree(samples.documents(spark, training), block_tokens=block_tokens)
+    texts = [*rare, "red of the sky", "green of the leaf", training[0]]
+    scored = score_texts(samples.documents(spark, texts), model).collect()
+    assert_same_rows(scored, [(name, *plain.row(text)) for name, text in enumerate(texts)])
+
+
 def test_a_saved_model_scores_the_same_when_tasks_fail_and_run_again(spark, tmp_path):
     def fail_at_first(batches):
         yield from batches
@@ -92,14 +104,14 @@ def test_a_saved_model_scores_the_same_when_tasks_fail_and_run_again(spark, tmp_
     texts = {f"doc-{seed}": phrases(random.Random(seed), 30) for seed in range(30)}
     docs = frame(spark, texts.items(), "name string, text string")
     unreliable = docs.mapInArrow(fail_at_first, docs.schema)
-    fit_suffix_tree(unreliable, min_share=0.002).save(str(tmp_path))
+    fit_suffix_tree(unreliable).save(str(tmp_path))
     scored = score_texts(unreliable, SuffixTreeModel.load(spark, str(tmp_path)), doc_id="name")
-    plain = PlainTree(texts.values(), min_share=0.002)
+    plain = PlainTree(texts.values())
     assert_same_rows(scored.collect(), [(name, *plain.row(text)) for name, text in texts.items()])
 
 
 def test_the_chances_after_any_context_add_up_to_one():
-    plain = PlainTree([phrases(random.Random(seed), 30) for seed in range(30)], min_share=0.001)
+    plain = PlainTree([phrases(random.Random(seed), 30) for seed in range(30)])
     for context in [(), *plain.kept]:
         chances = [plain.chance(context, token) for token in [*plain.after[()], "unseen"]]
         assert sum(chances) == pytest.approx(1)
