@@ -163,14 +163,17 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(rows: DataFrame, texts_per_language: int, seed: int) -> DataFrame:
-    sizes = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    """Distinct texts with letters, drawn at a rate that goes by how many their language has."""
+    identity, has_letters = F.xxhash64(F.lit(seed), "text"), F.col("text").rlike(r"\p{L}")
+    size = F.greatest(F.count_distinct(F.when(has_letters, identity)), F.lit(1))
+    sizes = rows.groupBy("lang").agg(size).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
     size_of = F.create_map(
         *(F.lit(value) for row in sizes for value in row)
     ).cast("map<string,long>")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), size_of[F.col("lang")])
-    return rows.where((draw < texts_per_language) & F.col("text").rlike(r"\p{L}")).distinct()
+    draw = F.pmod(identity, size_of[F.col("lang")])
+    return rows.where((draw < texts_per_language) & has_letters).distinct()
 
 
 def _count_ngrams(batches: Batches) -> Batches:

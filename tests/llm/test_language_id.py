@@ -63,6 +63,19 @@ def test_many_languages_of_unequal_size_from_a_small_sample(spark):
     assert [row.lang_pred for row in rows] == list(letters)
 
 
+@pytest.mark.parametrize("flood", [["abc cab"] * 5000, [str(n) for n in range(5000)]])
+def test_copies_and_letterless_texts_do_not_shrink_the_sample(spark, flood):
+    rng = random.Random(8)
+    labelled = [(samples.prose(rng, 30, own), own) for own in ["abc", "pqr"] * 9]
+    labelled.append(("abc cab", "abc"))
+    plain, flooded = (
+        fit_language_model(frame(spark, rows, COLUMNS), texts_per_language=10)
+        for rows in (labelled, labelled + [(text, "abc") for text in flood])
+    )
+    assert flooded.languages == ["abc", "pqr"]
+    assert np.array_equal(flooded.weights, plain.weights)
+
+
 def test_odd_mixed_and_very_long_texts(spark):
     labelled = [("abc bca cab " * 9, "x"), ("pqr qrp rpq " * 9, "y")] * 2
     labelled += [(None, "z"), ("1 2", "z"), ("zzz", None)]
