@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import let, offsets
@@ -69,6 +69,10 @@ def format_conversations(
     different tasks format and whose order ``sample`` gives. No row then gathers more than that size
     plus one turn, however the turns are numbered, and none is lost. All others are sample 0.
 
+    The samples concatenate to the uncut text. A run of one role goes on across a cut with the joint
+    marker; the later sample names that role in ``continued_role``, which is otherwise null, and
+    the message counts only where it starts.
+
     A null role or text is empty. Rows without a turn number come last, rows of equal number go by
     role and then text, and repeated rows all stay. Rows without ``conv_id`` form one conversation.
     Other columns are ignored.
@@ -85,20 +89,31 @@ def format_conversations(
     sizes = rows.groupBy("key").agg(F.sum("bytes").alias("bytes"))
     large = materialize(sizes.where(F.col("bytes") > sample_bytes).select("key"))
     small = lookup_join(rows, large, ["key"], "left_anti").withColumn("sample", F.lit(0))
-    samples = _formatted(small, template, loss_role).withColumn("cut", F.lit(False))
+    no_cuts = {"continued_role": F.lit(None).cast("string"), "goes_on": F.lit(False)}
+    whole = _gathered(small, template).withColumns(no_cuts)
+    samples = _formatted(whole, template, loss_role).withColumn("cut", F.lit(False))
     if large.isEmpty():
         return samples
     cut = _with_samples(lookup_join(rows, large, ["key"], "left_semi"), sample_bytes)
-    return samples.union(_formatted(cut, template, loss_role).withColumn("cut", F.lit(True)))
+    parts = _gathered(cut, template).join(_runs_across_cuts(cut), ["key", "sample"])
+    return samples.union(_formatted(parts, template, loss_role).withColumn("cut", F.lit(True)))
+
 
+def read_turns(
+    text: Column, template: Template = Template(), continued_role: Column | None = None
+) -> Column:
+    """The ``role`` and ``text`` of each turn of a formatted text, merged turns taken apart.
 
-def read_turns(text: Column, template: Template = Template()) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted text, merged turns taken apart."""
+    Turns that go on with a message of an earlier sample get ``continued_role``, or else null.
+    """
 
     def turns_of(halves: Column) -> Column:
-        role = template.unescape(F.substr(halves[0], F.lit(len(template.start) + 1)))
+        has_head = F.size(halves) > 1
+        named = template.unescape(F.substr(halves[0], F.lit(len(template.start) + 1)))
+        role = F.when(has_head, named).otherwise(continued_role)
+        headless = F.substr(halves[0], F.lit(len(template.joint) + 1))
         return F.transform(
-            F.split(halves[1], re.escape(template.joint)),
+            F.split(F.when(has_head, halves[1]).otherwise(headless), re.escape(template.joint)),
             lambda part: F.struct(role.alias("role"), template.unescape(part).alias("text")),
         )
 
@@ -120,20 +135,46 @@ def _with_samples(rows: DataFrame, sample_bytes: int) -> DataFrame:
     return placed.withColumn("sample", F.floor((F.col("running") - F.col("bytes")) / sample_bytes))
 
 
-def _formatted(rows: DataFrame, template: Template, loss_role: str) -> DataFrame:
-    ordered, messages = F.sort_array(F.collect_list("turn")), F.col("messages")
-    gathered = rows.groupBy("key.conv_id", F.col("sample").cast("long").alias("sample")).agg(
-        let(ordered, lambda turns: _messages(turns, template)).alias("messages")
+def _runs_across_cuts(rows: DataFrame) -> DataFrame:
+    """For each sample, its ``continued_role`` and whether its last message ``goes_on``."""
+    first, last = F.col("first"), F.col("last")
+    edges = rows.groupBy("key", "sample").agg(
+        F.min("turn")["role"].alias("first"), F.max("turn")["role"].alias("last")
     )
-    rendered = gathered.withColumn("texts", F.transform(messages, lambda m: _render(m, template)))
+    in_order = Window.partitionBy("key").orderBy("sample")
+    return edges.select(
+        "key",
+        "sample",
+        F.when(F.lag(last).over(in_order) == first, first).alias("continued_role"),
+        F.lead(first).over(in_order).eqNullSafe(last).alias("goes_on"),
+    )
+
+
+def _gathered(rows: DataFrame, template: Template) -> DataFrame:
+    messages = let(F.sort_array(F.collect_list("turn")), lambda turns: _messages(turns, template))
+    return rows.groupBy("key", "sample").agg(messages.alias("messages"))
+
+
+def _formatted(gathered: DataFrame, template: Template, loss_role: str) -> DataFrame:
+    messages, continues = F.col("messages"), F.isnotnull("continued_role")
+
+    def with_markers(message: Column, place: Column) -> Column:
+        opening = F.concat(F.lit(template.start), message["role"], F.lit(template.body))
+        head = F.when(continues & (place == 0), template.joint).otherwise(opening)
+        end = F.when(F.col("goes_on") & (place == F.size(messages) - 1), "").otherwise(template.end)
+        return message.withField("head", head).withField("end", end)
+
+    marked = gathered.withColumn("messages", F.transform(messages, with_markers))
+    rendered = marked.withColumn("texts", F.transform(messages, lambda m: _render(m, template)))
     starts = offsets(F.transform("texts", lambda text: F.length(text)))
     spans = F.zip_with(messages, starts, lambda m, at: _loss_spans(m, at, template, loss_role))
     return rendered.select(
-        "conv_id",
-        "sample",
+        "key.conv_id",
+        F.col("sample").cast("long"),
         F.array_join("texts", "").alias("text"),
         F.flatten(spans).alias("loss_spans"),
-        F.size(messages).cast("long").alias("n_messages"),
+        (F.size(messages) - continues.cast("long")).alias("n_messages"),
+        "continued_role",
     )
 
 
@@ -155,13 +196,12 @@ def _messages(turns: Column, template: Template) -> Column:
 
 
 def _render(message: Column, template: Template) -> Column:
-    head = F.concat(F.lit(template.start), message["role"], F.lit(template.body))
-    return F.concat(head, F.array_join(message["parts"], template.joint), F.lit(template.end))
+    return F.concat(message["head"], F.array_join(message["parts"], template.joint), message["end"])
 
 
 def _loss_spans(message: Column, start: Column, template: Template, loss_role: str) -> Column:
     counts = message["role"] == template.escape(F.lit(loss_role))
     parts = F.when(counts, message["parts"]).otherwise(F.array())
-    body = start + len(template.start) + F.length(message["role"]) + len(template.body)
+    body = start + F.length(message["head"])
     starts = offsets(F.transform(parts, lambda part: F.length(part) + len(template.joint)))
     return F.zip_with(parts, starts, lambda part, at: span(body + at, body + at + F.length(part)))

@@ -60,7 +60,8 @@ def conversation_digests(turns: DataFrame, sample_bytes: int = chat.SAMPLE_BYTES
     text, end = F.col("text"), F.lit("\n")
     samples = chat.format_conversations(turns, sample_bytes=sample_bytes)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    read = samples.withColumn("turns", chat.read_turns(text)).withColumns(
+    turns_read = chat.read_turns(text, continued_role=F.col("continued_role"))
+    read = samples.withColumn("turns", turns_read).withColumns(
         {
             "lines": F.array_join(lines, ""),
             "loss": F.array_join(chat.read_loss_texts(text, F.col("loss_spans")), ""),

@@ -86,13 +86,31 @@ def test_a_very_long_conversation_reads_back_or_is_cut_into_samples(spark):
     turns = frame(spark, rows, COLUMNS)
     assert_reads_back(turns)
     cut = format_conversations(turns, sample_bytes=400_000)
-    parts = sorted(cut.select("sample", read_turns(F.col("text"))).collect())
+    turns_read = read_turns(F.col("text"), continued_role=F.col("continued_role"))
+    parts = sorted(cut.select("sample", turns_read).collect())
     sizes = [len((role + text).encode()) + 64 for *_, role, text in rows]
     starts = accumulate(sizes[:-1], initial=0)
     assert {n: len(part) for n, part in parts} == Counter(start // 400_000 for start in starts)
     assert [tuple(turn) for _, part in parts for turn in part] == [row[2:] for row in rows]
 
 
+@pytest.mark.parametrize("sample_bytes", [50, 400])
+def test_cuts_change_neither_text_nor_mask_nor_counts(spark, sample_bytes):
+    rng = random.Random(4)
+    roles = ["user"] * 2 + ["assistant"] * 12 + [None] * 6 + ["tool<|im_sep|>"] * 6 + ["user"]
+    rows = [(c, n, role, hostile_text(rng)) for c in (1, None) for n, role in enumerate(roles)]
+    turns = frame(spark, rows, COLUMNS)
+    cut = format_conversations(turns, sample_bytes=sample_bytes).orderBy("sample").collect()
+    for whole in format_conversations(turns).collect():
+        parts = [part for part in cut if part.conv_id == whole.conv_id]
+        assert len(parts) > 3 and "".join(part.text for part in parts) == whole.text
+        starts = accumulate((len(part.text) for part in parts), initial=0)
+        spans = [(at + a, at + b) for part, at in zip(parts, starts) for a, b in part.loss_spans]
+        assert spans == [tuple(span) for span in whole.loss_spans]
+    digests = jobs.conversation_digests(turns, sample_bytes).collect()
+    assert_same_rows(digests, jobs.conversation_digests(turns).collect())
+
+
 def test_a_flood_of_one_unnumbered_turn_is_cut_too(spark, no_broadcasts):
     rows = [(None, None, "user", "x" * 32)] * 3000 + [(n, 0, "user", "hi") for n in range(6000)]
     formatted = format_conversations(frame(spark, rows, COLUMNS), sample_bytes=10_000)
