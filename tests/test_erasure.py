@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from grandstand import cli
+from grandstand.operators.joins import BROADCAST_SETTING
 from grandstand.plans import layers
 from grandstand.plans.erasure import erase_from_layers
 from grandstand.sources import files
@@ -86,6 +87,23 @@ def test_a_list_too_large_to_broadcast_erases_the_same(spark, folders, no_broadc
     assert sorted(lines_of(shard(folders, layers.RAW_EVENTS, 0))) == sorted(STAYING)
 
 
+def test_a_long_list_is_erased_in_lots_without_shuffling_records(
+    spark, folders, setting, written_plans
+):
+    listed = [*LISTED, *(f"absent-{number}" for number in range(2_000))]
+    for dataset in EVENT_DATASETS:
+        for number, lines in enumerate([MIXED, GOING]):
+            own = [f"L{number}-{fan}" for fan in range(20)]
+            write(shard(folders, dataset, number), lines + [f'{{"FanID":"{fan}"}}' for fan in own])
+            listed += own
+    with setting(BROADCAST_SETTING, 3_000), setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        receipt = erase(spark, folders, listed)
+    assert_same_rows(receipt, LEFT + ERASED + [(fan, 3, 0, 0, 0) for fan in listed[-40:]])
+    rewrites = [plan for plan in written_plans if "LeftAnti" in plan]
+    assert len(rewrites) == 6 and not any("hashpartitioning" in plan for plan in rewrites)
+    assert_erased(folders)
+
+
 def test_a_stopped_erasure_is_finished_by_the_next(spark, folders, monkeypatch):
     move = files.Folder.move_in_tasks
 
