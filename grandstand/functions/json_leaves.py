@@ -11,6 +11,12 @@ from grandstand.functions.json_text import STRING, decode, depths, encode
 _NODE = rf"(?:({STRING}):)?+({STRING}|\{{\}}|\[\]|[{{\[]|[^,\]}}]++)[\]}}]*+"
 _NODES = "array<struct<path: string, trail: array<int>, kinds: string, place: int, value: string>>"
 
+_PLAIN_DIGITS = 20
+
+# Scalars that are their own canonical form.
+PLAIN_STRING = r'"[^"\\]*+"'
+PLAIN_SCALAR = f"{PLAIN_STRING}|true|false|null|0|-?[1-9][0-9]{{0,{_PLAIN_DIGITS - 1}}}+"
+
 
 def leaves(members: Column) -> Column:
     """The scalars and empty containers below compact, comma-separated ``"key":value`` members.
@@ -105,7 +111,7 @@ def _pointer_step(key: Column) -> Column:
 
 
 def _canonical_scalar(value: Column) -> Column:
-    """Strings with uniform escapes, and numbers as significant digits and a power of ten."""
+    """Strings with uniform escapes, short integers in full, other numbers with a power of ten."""
     whole, fraction, power = (
         F.regexp_extract(value, r"([0-9]+)\.?([0-9]*)[eE]?(.*)", group) for group in (1, 2, 3)
     )
@@ -113,7 +119,14 @@ def _canonical_scalar(value: Column) -> Column:
     shift = F.length(whole) - F.length(leading)
     exponent = F.when(power == "", shift).otherwise(power.try_cast("decimal(37)") + shift)
     sign = F.when(value.startswith("-"), "-").otherwise("")
-    number = F.concat(sign, F.ltrim(leading, F.lit("0")), F.lit("e"), exponent.cast("string"))
+    digits = F.ltrim(leading, F.lit("0"))
+
+    def scaled(exponent: Column) -> Column:
+        is_short = exponent.between(0, _PLAIN_DIGITS - F.length(digits))
+        zeros = F.when(is_short, F.repeat(F.lit("0"), exponent.cast("int")))
+        return zeros.otherwise(F.concat(F.lit("e"), exponent.cast("string")))
+
+    number = F.concat(sign, digits, let(exponent, scaled))
     return (
         F.when(value.contains("\\"), encode(decode(value, StringType())))
         .when(~value.rlike(r"\A[-0-9]"), value)

@@ -13,7 +13,7 @@ from grandstand.plans.undeclared import flatten_undeclared_fields
 from grandstand.schemas import EVENT_KEYS
 from grandstand.sources.tables import read_tables
 from tests import plain, samples
-from tests.comparing import assert_same_rows, duckdb_over, evaluate
+from tests.comparing import assert_same_rows, duckdb_over, evaluate, plan_of
 
 
 def plain_leaves(value, path):
@@ -113,3 +113,27 @@ def test_an_audit_lists_lost_doubled_foreign_and_mislocated_events(spark, tmp_pa
     assert sorted(found) == [
         ("B", 4, 1, 0, 0), ("C", 4, 1, 2, 0), ("D", 4, 2, 2, 1), ("E", 4, 0, 1, 0)
     ]
+
+
+def test_an_audit_parses_once_and_equates_plain_and_odd_spellings(spark, tmp_path, written_plans):
+    alike = [
+        ('"n":100', '"n":1e2'),
+        ('"n":0', '"n":-0.0'),
+        ('"n":-10000000000000000000', '"n":-1e19'),
+        ('"n":100000000000000000000', '"n":1.0e20'),
+        ('"a\\n":"\\t","b":[10]', '"b":[1e1],"a\\u000a":"\\u0009"'),
+        ('"Timestamp":70', '"Timestamp":70.0'),
+    ]
+    unlike = [('"m":1', '"m":"1"'), ('"m":10', '"m":1e-1'), ('"DeviceType":null', '"m":null')]
+    true, stored = (
+        [f'{{{members},"RaceID":null,"LocationData":null}}' for members in side]
+        for side in zip(*alike, *unlike)
+    )
+    lines = samples.numbered("f", true, samples.EVENINGS[0])
+    data_dir = samples.write_tables(tmp_path, fan_lines=lines)
+    (tmp_path / f"{layers.ENRICHED_EVENTS.prefix}-00000.jsonl").write_text("\n".join(stored))
+
+    lines, countries = read_tables(spark, data_dir, "fan_lines", "country_lines")
+    audit = audit_layer(lines, layers.country_rows(countries), str(tmp_path))
+    assert sum("Scan text" in plan for plan in [*written_plans, plan_of(audit)]) == 1
+    assert sorted(row[-3:] for row in audit.collect()) == [(0, 1, 0)] * 3 + [(1, 0, 0)] * 3
