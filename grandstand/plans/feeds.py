@@ -20,6 +20,7 @@ from grandstand.operators.records import (
     ingest_jsonl,
     skip_header,
 )
+from grandstand.operators.skew import in_bounded_tasks
 from grandstand.plans.events import (
     EVENT_IDENTITY,
     clean,
@@ -99,10 +100,11 @@ def collapse_copies(events: DataFrame) -> DataFrame:
 
     A correction with other seconds or flags is another event.
     """
-    return (
-        clean(events)
-        .groupBy(*EVENT_IDENTITY)
-        .agg(F.min("delivered_at").alias("first_delivered_at"), F.count("*").alias("copies"))
+    first, copies = F.min("delivered_at").alias("first_delivered_at"), F.count("*").alias("copies")
+    return in_bounded_tasks(
+        clean(events),
+        ["fan_id", "event_time", "seconds_watched"],
+        lambda rows: rows.groupBy(*EVENT_IDENTITY).agg(first, copies),
     )
 
 

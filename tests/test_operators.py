@@ -16,8 +16,9 @@ from grandstand.operators.joins import BROADCAST_SETTING, is_small, lookup_join,
 from grandstand.operators.lookup import build_lookup, enrich_lookup
 from grandstand.operators.overlap import most_alike
 from grandstand.operators.pagerank import pagerank
-from grandstand.operators.skew import salt_for
+from grandstand.operators.skew import TASK_ROWS_SETTING, salt_for
 from grandstand.operators.spelling import nearest_names
+from grandstand.plans.feeds import collapse_copies
 from grandstand.sources.workspace import materialize, shared_folder
 from tests.comparing import assert_same_rows, plan_of
 from tests.plain import components
@@ -238,3 +239,22 @@ def test_pagerank_without_broadcasts_solves_the_linear_system(spark, no_broadcas
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
     scores = pagerank(frame(spark, links, "source int, target int, weight double")).collect()
     assert np.abs(np.array([score for _, score in sorted(scores)]) - exact).sum() < 1e-8
+
+
+def test_more_events_are_collapsed_in_more_tasks_and_hot_copies_where_they_lie(spark, setting):
+    events = spark.range(0, 9_000, 1, 2).selectExpr(
+        "if(id < 4000, string(id div 2), null) AS fan_id",
+        "'Coastal 07' AS race_id",
+        *(f"string(null) AS {name}" for name in ("event_time", "viewer_country", "device_type")),
+        "60L AS seconds_watched",
+        *(f"true AS {name}_clicked" for name in ("prediction", "merchandising")),
+        "TIMESTAMP_NTZ '2026-03-01 00:00:00' AS delivered_at",
+    )
+    with setting(TASK_ROWS_SETTING, 300):
+        collapsed = collapse_copies(materialize(events))
+    rows = collapsed.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(None, 5_000), *((str(fan), 2) for fan in range(2_000))]
+    assert_same_rows([(row.fan_id, row.copies) for row in rows], expected)
+    per_task = grouped((row.task, row.copies) for row in rows if row.fan_id)
+    assert max(map(sum, per_task.values())) <= 300
+    assert [row.task >= 9_000 // 300 for row in rows if not row.fan_id] == [True]
