@@ -165,3 +165,14 @@ def test_resent_files_are_exact_even_if_all_fingerprints_collide(spark, tmp_path
     data_dir = samples.write_tables(tmp_path, fan_lines=rows)
     job = line_quality.resent_files
     assert_matches_sql(job(spark, data_dir), twin_sql(job), data_dir)
+
+
+def test_events_are_set_aside_without_being_sorted(spark, awkward_dir, tmp_path):
+    events = read_table(spark, awkward_dir, "fan_events")
+    passed, failed = event_quality.separate_invalid_events(events, str(tmp_path))
+    # The sort that a writer adds shows only in the plan of the finished write.
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_same_rows(passed.union(failed.drop("violations")).collect(), events.collect())
