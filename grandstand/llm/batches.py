@@ -65,6 +65,18 @@ def lists_of(items: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), items)
 
 
+def blobs_of(items: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Like ``lists_of``, but as bytes, which Spark moves without looking at each item."""
+    edges = pa.array(np.append(0, np.cumsum(lengths)) * items[:1].nbytes, pa.int32())
+    buffers = [None, edges.buffers()[1], pa.py_buffer(items.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def items_of(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The items that ``blobs_of`` was given, end to end; null counts as empty."""
+    return np.frombuffer(b"".join(filter(None, blobs.to_numpy(zero_copy_only=False))), dtype)
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -10,23 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import column
-from grandstand.llm.batches import Batches, flat, lists_of, owners
+from grandstand.llm.batches import Batches, blobs_of, items_of, lists_of, owners
 from grandstand.llm.columns import or_empty
 from grandstand.llm.steps import store_step
-from grandstand.llm.suffix_branches import gram_messages, refinements
+from grandstand.llm.suffix_branches import gram_messages, grams_in, packed_branches, refinements
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
     BYTES_PER_TOKEN,
     MESSAGE,
+    REPLY,
     SuffixTreeModel,
     blocks_of,
+    common_symbols,
     messages_of,
     pack,
+    packed_counts,
     trunk_replies,
     unpack,
     with_shards,
 )
-from grandstand.llm.suffix_tree import SuffixTree, contexts_of
+from grandstand.llm.suffix_tree import SuffixTree
 
 # Requests take more room than their texts, so only those of one step are on disk at a time.
 # Each step shuffles the model again, so a larger corpus gets larger steps rather than more.
@@ -53,25 +56,33 @@ def score_texts(
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     steps = min(_MAX_STEPS, size // (_MIN_BLOCKS_PER_STEP * block_tokens * BYTES_PER_TOKEN) + 1)
     step = F.pmod(F.xxhash64("id", "text"), steps)
-    scores = (_score(texts.where(step == number), model, block_tokens) for number in range(steps))
+    common = common_symbols(model.tree, model.counts)
+    packed = packed_counts(model.counts).unionByName(packed_branches(model.branches, common), True)
+    with ExitStack() as scoring:
+        score = partial(_score, model, store_step(packed, scoring), common, block_tokens)
+        scores = [score(texts.where(step == number)) for number in range(steps)]
     return reduce(DataFrame.union, scores).withColumnRenamed("id", doc_id)
 
 
-def _score(texts: DataFrame, model: SuffixTreeModel, block_tokens: int) -> DataFrame:
+def _score(
+    model: SuffixTreeModel,
+    packed: DataFrame,
+    common: np.ndarray,
+    block_tokens: int,
+    texts: DataFrame,
+) -> DataFrame:
     tree, id_type = model.tree, dict(texts.dtypes)["id"]
-    ask = partial(_ask, tree, model.shards, block_tokens)
-    columns = f"block long, {MESSAGE}, size long, grams binary, ids array<{id_type}>, layout binary"
+    ask = partial(_ask, tree, common, model.shards, block_tokens)
+    own = f"ids array<{id_type}>, layout binary"
+    columns = f"block long, {MESSAGE}, grams binary, rare binary, {own}"
     with ExitStack() as step:
         # Stored, so that replies fit their blocks even if a repeated task cuts those differently.
         mail = store_step(texts.mapInArrow(ask, columns), step)
-        pairs = mail.select("block", "shard", "symbols", "nodes").where(F.isnotnull("nodes"))
-        grams = mail.select("block", "shard", "size", "grams").where(F.isnotnull("size"))
+        requests = mail.where(F.isnotnull("shard")).drop("ids", "layout")
         blocks = mail.where(F.isnull("shard")).select("block", "ids", "layout")
-        refined = with_shards(grams, F.col("size"), model.branches, block_tokens).applyInArrow(
-            lambda requests, branches: _refine(tree, requests, branches),
-            "block long, shard int, refinements binary",
+        replies = with_shards(requests, packed, block_tokens).applyInArrow(
+            lambda asked, shard: _answer(tree, common, asked, shard), f"{REPLY}, refinements binary"
         )
-        replies = trunk_replies(tree, model.counts, pairs, block_tokens).unionByName(refined, True)
         scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
             lambda block, replies: _add_up(tree, block, replies),
             f"id {id_type}, n_tokens long, n_known long, base_score double, score double",
@@ -79,33 +90,39 @@ def _score(texts: DataFrame, model: SuffixTreeModel, block_tokens: int) -> DataF
         return store_step(scores)
 
 
-def _ask(tree: SuffixTree, shards: int, block_tokens: int, batches: Batches) -> Batches:
+def _ask(
+    tree: SuffixTree, common: np.ndarray, shards: int, block_tokens: int, batches: Batches
+) -> Batches:
     """For each block, its requests to trunk and branches, and one row with its IDs and layout."""
     first = TaskContext.get().partitionId() << 32
     for number, (block, tokens) in enumerate(blocks_of(batches, block_tokens), first):
         grams = tokens.grams(tree.max_depth)
-        to_trunk, pairs = messages_of(tree, shards, grams[0], tree.states(contexts_of(grams)))
-        to_branches, order = gram_messages(tree, shards, grams)
+        states, branches = tree.walk(tokens.vocabulary, grams)
+        to_trunk, pairs = messages_of(tree, shards, tokens.vocabulary, tokens.codes, states)
+        to_branches, order = gram_messages(common, shards, tokens.vocabulary, grams, branches)
         layout = pack(np.array([owners(tokens.lengths)[order], pairs[order]], np.int32))
         own = pa.table({"ids": lists_of(block["id"], [len(block)]), "layout": [layout]})
         rows = pa.concat_tables([to_trunk, to_branches, own], promote_options="default")
         yield from rows.add_column(0, "block", pa.repeat(number, len(rows))).to_batches()
 
 
-def _refine(tree: SuffixTree, requests: pa.Table, branches: pa.Table) -> pa.Table:
-    grams = unpack(requests["grams"], tree.max_depth + 1, np.int64)
-    ends = np.cumsum(requests["size"].to_numpy())
-    parts = np.hsplit(refinements(branches, grams, tree.discount), ends)[:-1]
-    packed = pa.array(map(pack, parts), pa.binary())
-    return requests.select(["block", "shard"]).append_column("refinements", packed)
+def _answer(tree: SuffixTree, common: np.ndarray, requests: pa.Table, shard: pa.Table) -> pa.Table:
+    """A shard's replies to the requests for its part of the trunk and for its branches."""
+    pairs, tokens = (requests.filter(requests[name].is_valid()) for name in ("nodes", "grams"))
+    refined = refinements(shard, common, grams_in(tokens, common, tree.max_depth), tree.discount)
+    from_branches = tokens.select(["block", "shard"]).append_column(
+        "refinements", blobs_of(refined.T, tokens["size"].to_numpy())
+    )
+    from_trunk = trunk_replies(tree, pairs, shard)
+    return pa.concat_tables([from_trunk, from_branches], promote_options="default")
 
 
 def _add_up(tree: SuffixTree, block: pa.Table, replies: pa.Table) -> pa.Table:
     ordered = replies.sort_by("shard")
-    occurrences, _ = flat(ordered["occurrences"].combine_chunks())
+    occurrences = items_of(ordered["occurrences"], np.int64)
     texts, pairs = unpack(block["layout"], 2, np.int32)
-    chances = flat(ordered["chances"].combine_chunks())[0][pairs]
-    own, weight = unpack(ordered["refinements"].drop_null(), 2, np.float64)
+    chances = items_of(ordered["chances"], np.float64)[pairs]
+    own, weight = items_of(ordered["refinements"], np.float64).reshape(-1, 2).T
     chances[: len(own)] = own + weight * chances[: len(own)]
     base = np.bincount(texts, np.log10(tree.base(occurrences))[pairs])
     return pa.table(

@@ -1,5 +1,6 @@
 """Fitting a probabilistic suffix tree to a corpus: count, test and prune trunk and branches."""
 
+from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import reduce
 
@@ -9,24 +10,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.batches import Batches, flat, lists_of, slices
+from grandstand.llm.batches import Batches, blobs_of, flat, items_of, lists_of, slices
 from grandstand.llm.columns import is_among, or_empty
 from grandstand.llm.steps import store_step
-from grandstand.llm.suffix_branches import BRANCHES, GRAMS, candidates, gram_messages, kept_contexts
+from grandstand.llm.suffix_branches import (
+    BRANCHES,
+    GRAMS,
+    candidates,
+    gram_messages,
+    grams_in,
+    kept_contexts,
+)
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
     MESSAGE,
+    REPLY,
     SuffixTreeModel,
     blocks_of,
+    common_symbols,
     look_up,
     messages_of,
     pack,
+    packed_counts,
+    pairs_in,
     trunk_replies,
     unpack,
+    with_shards,
 )
-from grandstand.llm.suffix_tree import SuffixTree, build_tree, contexts_of, pair_keys
+from grandstand.llm.suffix_tree import SuffixTree, Tokens, build_tree, frequent_contexts, pair_keys
 from grandstand.sources.workspace import materialize
 
+# Tokens on their way to the branches take more room than the corpus, so a part goes at a time.
+_MAX_STEPS = 3
+
 
 def fit_suffix_tree(
     docs: DataFrame,
@@ -51,77 +67,121 @@ def fit_suffix_tree(
     """
     if max_depth < 1 or min_count < 2 or not (0 < discount < 1 and 0 < hot_share < 1):
         raise ValueError("need max_depth >= 1, min_count >= 2, 0 < discount < 1, 0 < hot_share < 1")
-    texts = docs.select(or_empty(text).alias("text"))
-    contexts, tokens = _hot_contexts(texts, max_depth, hot_share, block_tokens)
-    tree, shards = build_tree(contexts, max_depth, discount), tokens // block_tokens + 1
-    counts = store_step(_count(texts, tree, shards, block_tokens))
+    with ExitStack() as training:
+        blocks = store_step(_tokenized(docs.select(or_empty(text)), block_tokens), training)
+        contexts, tokens = _hot_contexts(blocks, max_depth, hot_share, block_tokens)
+        tree, shards = build_tree(contexts, max_depth, discount), tokens // block_tokens + 1
+        counts = store_step(_count(blocks, tree, shards))
+        tree = _test_trunk(tree, counts, min_count, min_divergence)
+        counts = counts.where(is_among("node", [0, *np.flatnonzero(tree.kept)])).drop("shorter")
+
+        common, known = common_symbols(tree, counts), store_step(packed_counts(counts), training)
+        branches, steps = [], min(shards, _MAX_STEPS)
+        for step in range(steps):
+            with ExitStack() as tables:
+                gathered = _gather_branches(blocks, tree, common, shards, min_count, step, steps)
+                mail = store_step(gathered, tables)
+                kept = _test_branches(mail, tree, known, min_divergence, block_tokens)
+                branches.append(store_step(kept))
+    return SuffixTreeModel(tree, counts, reduce(DataFrame.union, branches), shards)
+
+
+def _tokenized(texts: DataFrame, block_tokens: int) -> DataFrame:
+    """A row of packed ``Tokens`` for each block, which spares all later passes the texts."""
+
+    def encode(batches: Batches) -> Batches:
+        for _, tokens in blocks_of(batches, block_tokens):
+            yield pa.record_batch([[pack(values)] for values in tokens], list(Tokens._fields))
+
+    columns = ", ".join(f"{name} binary" for name in Tokens._fields)
+    return texts.toDF("text").mapInArrow(encode, columns)
 
+
+def _tokens_in(batches: Batches) -> Iterator[Tokens]:
+    for batch in batches:
+        for at in range(len(batch)):
+            columns = zip(batch.slice(at, 1).columns, [np.int64, np.int32, np.int64])
+            yield Tokens(*(unpack(packed, 1, dtype)[0] for packed, dtype in columns))
+
+
+def _test_trunk(
+    tree: SuffixTree, counts: DataFrame, min_count: int, min_divergence: float
+) -> SuffixTree:
+    """The trunk with its totals, keeping the contexts that pass the divergence test."""
     tree = _with_totals(tree, counts)._replace(kept=np.zeros_like(tree.kept))
     frequent = tree.counts >= min_count
     for depth in np.unique(tree.depths[frequent & (tree.depths > 0)]).tolist():
         tested = frequent & (tree.depths == depth)
         gains = _gains(tree, tested, counts.where(F.size("shorter") == depth))
         tree = tree._replace(kept=tree.kept | tested & (gains >= min_divergence * tree.counts))
-    needed = is_among("node", [0, *np.flatnonzero(tree.kept)])
-    counts = counts.where(needed).drop("shorter")
-    # Tokens on their way to the branches take more room than the corpus, so half go at a time.
-    branches, steps = [], min(shards, 2)
-    for step in range(steps):
-        with ExitStack() as tables:
-            gathered = _gather_branches(texts, tree, shards, min_count, block_tokens, step, steps)
-            mail = store_step(gathered, tables)
-            kept = _test_branches(mail, tree, counts, min_divergence, block_tokens)
-            branches.append(store_step(kept))
-    return SuffixTreeModel(tree, counts, reduce(DataFrame.union, branches), shards)
+    return tree
 
 
 def _gather_branches(
-    texts: DataFrame,
+    blocks: DataFrame,
     tree: SuffixTree,
+    common: np.ndarray,
     shards: int,
     min_count: int,
-    block_tokens: int,
     step: int,
     steps: int,
 ) -> DataFrame:
     """Each shard of branches as a ``block``: its requests to the trunk, and a row of entries."""
 
     def send(batches: Batches) -> Batches:
-        for _, tokens in blocks_of(batches, block_tokens):
+        is_due = np.arange(shards) % steps == step
+        for tokens in _tokens_in(batches):
             grams = tokens.grams(tree.max_depth)
-            yield from gram_messages(tree, shards, grams, step, steps)[0].to_batches()
+            _, branches = tree.walk(tokens.vocabulary, grams)
+            due = np.flatnonzero(is_due[branches % shards])
+            grams = grams.T.take(due, axis=0).T
+            messages, _ = gram_messages(common, shards, tokens.vocabulary, grams, branches[due])
+            yield from messages.to_batches()
 
     def gather(messages: pa.Table) -> pa.Table:
-        grams = unpack(messages["grams"], tree.max_depth + 1, np.int64)
-        states, symbols, *rest = candidates(tree, grams, min_count)
-        requests, pairs = messages_of(tree, shards, symbols, states)
-        own = pa.table({"entries": [pack(np.array([pairs, symbols, *rest]))]})
-        rows = pa.concat_tables([requests, own], promote_options="default")
+        grams = grams_in(messages, common, tree.max_depth)
+        contexts, longest = candidates(tree, grams, min_count)
+        at = np.flatnonzero(longest)
+        codes, vocabulary = pd.factorize(grams[0, at])
+        entries, counts = np.unique(longest[at] << 32 | codes, return_counts=True)
+        longest, codes = entries >> 32, entries & 0xFFFFFFFF
+        requests, pairs = messages_of(tree, shards, vocabulary, codes, contexts[0, longest])
+        own = {
+            "symbols": [pairs_in(requests)[0].tobytes()],
+            "entries": [pack(np.array([pairs, counts, longest], np.int32))],
+            "contexts": [pack(contexts[1:])],
+        }
+        rows = pa.concat_tables([requests, pa.table(own)], promote_options="default")
         return rows.add_column(0, "block", pa.repeat(messages["shard"][0].as_py(), len(rows)))
 
-    sent = texts.mapInArrow(send, GRAMS)
-    return sent.groupBy("shard").applyInArrow(gather, f"block long, {MESSAGE}, entries binary")
+    columns = f"block long, {MESSAGE}, entries binary, contexts binary"
+    return blocks.mapInArrow(send, GRAMS).groupBy("shard").applyInArrow(gather, columns)
 
 
 def _test_branches(
-    mail: DataFrame, tree: SuffixTree, counts: DataFrame, min_divergence: float, block_tokens: int
+    mail: DataFrame, tree: SuffixTree, known: DataFrame, min_divergence: float, block_tokens: int
 ) -> DataFrame:
     """A row of ``BRANCHES`` for each kept context outside the trunk."""
 
     def prune(block: pa.Table, replies: pa.Table) -> pa.Table:
-        entries = unpack(block["entries"], tree.max_depth + 3, np.int64)
-        chances, _ = flat(replies.sort_by("shard")["chances"].combine_chunks())
-        kept = kept_contexts(entries[1:], chances[entries[0]], tree.discount, min_divergence)
+        pairs, counts, longest = unpack(block["entries"], 3, np.int32)
+        contexts = unpack(block["contexts"], tree.max_depth, np.int64).take(longest, axis=1)
+        entries = np.vstack([items_of(block["symbols"], np.int64)[pairs], counts, contexts])
+        chances = items_of(replies.sort_by("shard")["chances"], np.float64)
+        kept = kept_contexts(entries, chances[pairs], tree.discount, min_divergence)
         return kept.add_column(0, "shard", pa.repeat(block["block"][0].cast("int32"), len(kept)))
 
-    requests = mail.where(F.isnotnull("shard")).drop("entries")
-    blocks = mail.where(F.isnull("shard")).select("block", "entries")
-    replies = trunk_replies(tree, counts, requests, block_tokens, left_out=1)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(prune, BRANCHES)
+    requests = mail.where(F.isnotnull("shard")).drop("entries", "contexts")
+    blocks = mail.where(F.isnull("shard")).select("block", "symbols", "entries", "contexts")
+    replies = with_shards(requests, known, block_tokens).applyInArrow(
+        lambda asked, counts: trunk_replies(tree, asked, counts, left_out=1), REPLY
+    )
+    by_block = replies.drop("occurrences").groupBy("block")
+    return blocks.groupBy("block").cogroup(by_block).applyInArrow(prune, BRANCHES)
 
 
 def _hot_contexts(
-    texts: DataFrame, max_depth: int, hot_share: float, block_tokens: int
+    blocks: DataFrame, max_depth: int, hot_share: float, block_tokens: int
 ) -> tuple[pa.Table, int]:
     """The few contexts that would crowd a shard, and the number of tokens.
 
@@ -130,17 +190,16 @@ def _hot_contexts(
     """
 
     def report(batches: Batches) -> Batches:
-        for _, tokens in blocks_of(batches, block_tokens):
-            parents = np.zeros_like(tokens.codes)
-            for depth, keys in enumerate([parents, *contexts_of(tokens.grams(max_depth))]):
-                codes, distinct = pd.factorize(keys)
-                counts, parent = np.bincount(codes), np.empty_like(distinct)
-                parent[codes], parents = parents, keys
-                depths = np.full(len(distinct), depth)
-                contexts = {"key": distinct, "parent": parent, "depth": depths, "count": counts}
-                yield pa.record_batch(contexts).filter(counts >= len(keys) * hot_share / 2)
-
-    reports = texts.mapInArrow(report, "key long, parent long, depth long, count long")
+        for tokens in _tokens_in(batches):
+            size, above = len(tokens.codes), np.zeros(1, np.int64)
+            yield pa.record_batch({"key": [0], "parent": [0], "depth": [0], "count": [size]})
+            grams = tokens.vocabulary[tokens.grams(max_depth)]
+            for depth, level in enumerate(frequent_contexts(grams, size * hot_share / 2), 1):
+                parents, above = above[level.parents], level.keys
+                columns = [level.keys, parents, np.full_like(parents, depth), level.counts]
+                yield pa.record_batch(columns, ["key", "parent", "depth", "count"])
+
+    reports = blocks.mapInArrow(report, "key long, parent long, depth long, count long")
     sums = materialize(reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count")))
     # The root precedes every token.
     tokens = sums.select(F.max("count")).first()[0] or 0
@@ -148,26 +207,26 @@ def _hot_contexts(
     return sums.where((F.col("depth") > 0) & is_hot).toArrow(), tokens
 
 
-def _count(texts: DataFrame, tree: SuffixTree, shards: int, block_tokens: int) -> DataFrame:
+def _count(blocks: DataFrame, tree: SuffixTree, shards: int) -> DataFrame:
     """The ``count`` of each symbol after each node, and its counts after the ``shorter`` ones."""
 
     def tally(batches: Batches) -> Batches:
-        for _, tokens in blocks_of(batches, block_tokens):
-            grams = tokens.grams(tree.max_depth)
-            messages, pairs = messages_of(tree, shards, grams[0], tree.states(contexts_of(grams)))
-            sizes = flat(messages["nodes"].combine_chunks())[1]
-            counts = lists_of(np.bincount(pairs).astype(np.int32), sizes)
+        for tokens in _tokens_in(batches):
+            states, _ = tree.walk(tokens.vocabulary, tokens.grams(tree.max_depth))
+            messages, pairs = messages_of(tree, shards, tokens.vocabulary, tokens.codes, states)
+            sizes = messages["size"].to_numpy()
+            counts = blobs_of(np.bincount(pairs, minlength=sizes.sum()).astype(np.int32), sizes)
             yield from messages.append_column("counts", counts).to_batches()
 
     def merge(batches: Batches) -> Batches:
         entries = np.zeros((3, 0), np.int64)
         for batch in batches:
-            arrived = [flat(batch[name])[0] for name in ("symbols", "nodes", "counts")]
+            arrived = [*pairs_in(batch), items_of(batch["counts"], np.int32)]
             entries, shard = _summed(np.hstack([entries, arrived])), batch["shard"][0]
         rows = _credited_to_suffixes(tree, entries)
         yield from slices(rows.add_column(0, "shard", pa.repeat(shard, len(rows))), 2**22)
 
-    tallies = texts.mapInArrow(tally, f"{MESSAGE}, counts array<int>")
+    tallies = blocks.mapInArrow(tally, f"{MESSAGE}, counts binary")
     columns = "shard int, symbol long, node int, count long, shorter array<long>"
     return tallies.groupBy("shard").applyInArrow(merge, columns)
 

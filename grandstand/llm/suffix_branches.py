@@ -8,55 +8,67 @@ every occurrence of its contexts, and can count and test them by itself.
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-
-from grandstand.llm.batches import flat, lists_of, starts_of
-from grandstand.llm.suffix_counts import pack
-from grandstand.llm.suffix_tree import SuffixTree, contexts_of, index_in, pair_keys
-
-GRAMS = "shard int, size long, grams binary"
+from pyspark.sql import DataFrame
+
+from grandstand.llm.batches import blobs_of, flat, items_of, lists_of
+from grandstand.llm.suffix_counts import by_shard, packed_shards, unpack
+from grandstand.llm.suffix_tree import (
+    SuffixTree,
+    contexts_of,
+    frequent_contexts,
+    index_in,
+    pair_keys,
+)
+
+GRAMS = "shard int, size long, grams binary, rare binary"
 BRANCHES = "shard int, context long, total long, symbols array<long>, counts array<long>"
 
 
 def gram_messages(
-    tree: SuffixTree, shards: int, grams: np.ndarray, step: int = 0, steps: int = 1
+    common: np.ndarray, shards: int, vocabulary: np.ndarray, grams: np.ndarray, branches: np.ndarray
 ) -> tuple[pa.Table, np.ndarray]:
     """A block's tokens as one row of ``GRAMS`` per shard, and the order that they are in.
 
-    Tokens whose contexts are all in the trunk have no branch. They come last and are not sent, and
-    so do those for shards whose turn is in another of the ``steps``.
+    Tokens without a branch come last and are not sent. A symbol goes as its place among the
+    ``common`` ones or else in full, so a token takes the same room however many shards there are.
     """
-    branches, in_trunk = np.zeros_like(grams[0]), np.arange(grams.shape[1])
-    for earlier in grams[1:]:
-        branches[in_trunk] = pair_keys(branches[in_trunk], earlier[in_trunk])
-        in_trunk = in_trunk[index_in(branches[in_trunk], tree.keys, 0) > 0]
-    homes = branches % shards
-    homes[homes % steps != step] = shards
-    homes[in_trunk] = shards
-    # The tokens of a branch compress better side by side.
-    order = np.argsort(homes << 32 | branches & 0xFFFFFFFF)
-    addressed, sizes = np.unique(homes[homes < shards], return_counts=True)
-    packed = [pack(grams[:, order[at : at + size]]) for at, size in zip(starts_of(sizes), sizes)]
-    columns = [addressed.astype(np.int32), sizes, pa.array(packed, pa.binary())]
-    return pa.table(columns, ["shard", "size", "grams"]), order
-
-
-def candidates(tree: SuffixTree, grams: np.ndarray, min_count: int) -> np.ndarray:
-    """A shard's tokens summed up, as rows of trunk states, symbols, counts and contexts by depth.
-
-    A context is 0 if it is in the trunk or occurs less than ``min_count`` times.
+    order, addressed, sizes = by_shard(np.where(branches == 0, shards, branches % shards), shards)
+    codes = grams.T.take(order[: sizes.sum()], axis=0).ravel()
+    numbers = _numbers(vocabulary, common)[codes]
+    rare = np.flatnonzero(numbers == len(common))
+    rare_sizes = np.diff(np.searchsorted(rare, np.cumsum(sizes) * len(grams)), prepend=0)
+    messages = {
+        "shard": addressed,
+        "size": sizes,
+        "grams": blobs_of(numbers, sizes * len(grams)),
+        "rare": blobs_of(vocabulary[codes[rare]], rare_sizes),
+    }
+    return pa.table(messages), order
+
+
+def grams_in(messages: pa.Table, common: np.ndarray, max_depth: int) -> np.ndarray:
+    """The tokens in rows of ``GRAMS``. Row d has the symbol d places before each."""
+    numbers, rare = items_of(messages["grams"], np.uint16), items_of(messages["rare"], np.int64)
+    return _symbols(numbers, rare, common).reshape(-1, max_depth + 1).T
+
+
+def candidates(
+    tree: SuffixTree, grams: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of a shard that occur ``min_count`` times, and each token's longest to test.
+
+    A context is a column of its trunk state and its suffixes by depth, with 0 for those in the
+    trunk. Tokens without any to test have the first column, which is the root.
     """
-    contexts, longest = contexts_of(grams), np.zeros_like(grams[0])
-    states = tree.states(contexts)
-    for keys in contexts:
-        codes, _ = pd.factorize(keys)
-        tested = (np.bincount(codes) >= min_count)[codes] & (index_in(keys, tree.keys, 0) == 0)
-        keys[~tested] = 0
-        np.copyto(longest, keys, where=tested)
-    at = np.flatnonzero(longest)
-    codes, one_each = _grouped(pair_keys(longest[at], grams[0, at]))
-    order = np.argsort(longest[at[one_each]])
-    at = at[one_each[order]]
-    return np.vstack([states[at], grams[0, at], np.bincount(codes)[order], contexts[:, at]])
+    levels, longest = [np.zeros((len(grams), 1), np.int64)], np.zeros(grams.shape[1], np.int64)
+    for depth, level in enumerate(frequent_contexts(grams, min_count), 1):
+        nodes, contexts = index_in(level.keys, tree.keys, 0), levels[-1][:, level.parents]
+        contexts[0] = np.where(tree.kept[nodes], nodes, contexts[0])
+        contexts[depth] = np.where(nodes == 0, level.keys, 0)
+        numbers = np.arange(len(nodes)) + sum(above.shape[1] for above in levels)
+        longest[level.tokens] = np.where(nodes == 0, numbers, 0)[level.codes]
+        levels.append(contexts)
+    return np.hstack(levels), longest
 
 
 def kept_contexts(
@@ -92,11 +104,26 @@ def kept_contexts(
     return pa.concat_tables(tables)
 
 
-def refinements(branches: pa.Table, grams: np.ndarray, discount: float) -> np.ndarray:
+def packed_branches(branches: DataFrame, common: np.ndarray) -> DataFrame:
+    """``BRANCHES`` as a few packed rows per shard, with symbols shortened as in messages."""
+
+    def matrices(rows: pa.RecordBatch) -> list[np.ndarray]:
+        symbols, sizes = flat(rows["symbols"])
+        contexts = np.array([rows["context"].to_numpy(), rows["total"].to_numpy(), sizes])
+        numbers = _numbers(symbols, common)
+        return [contexts, numbers, symbols[numbers == len(common)], flat(rows["counts"])[0]]
+
+    return packed_shards(branches, matrices, "contexts", "followers", "rare_followers", "counts")
+
+
+def refinements(
+    branches: pa.Table, common: np.ndarray, grams: np.ndarray, discount: float
+) -> np.ndarray:
     """Rows ``own`` and ``weight``: a token's chance is own + weight * its chance in the trunk."""
-    contexts, totals = (branches[name].to_numpy() for name in ("context", "total"))
-    symbols, followers = flat(branches["symbols"].combine_chunks())
-    counts = np.append(flat(branches["counts"].combine_chunks())[0], 0)
+    contexts, totals, followers = unpack(branches["contexts"], 3, np.int64)
+    (numbers,) = unpack(branches["followers"], 1, np.uint16)
+    symbols = _symbols(numbers, unpack(branches["rare_followers"], 1, np.int64)[0], common)
+    counts = np.append(unpack(branches["counts"], 1, np.int64), 0)
     kept, pairs = pd.Index(contexts), pd.Index(pair_keys(np.repeat(contexts, followers), symbols))
     own, weight = np.zeros(grams.shape[1]), np.ones(grams.shape[1])
     for keys in contexts_of(grams):
@@ -109,6 +136,18 @@ def refinements(branches: pa.Table, grams: np.ndarray, discount: float) -> np.nd
     return np.array([own, weight])
 
 
+def _numbers(symbols: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Each symbol's place among the ``common`` ones; the place after the last for a rare one."""
+    return index_in(symbols, common, len(common)).astype(np.uint16)
+
+
+def _symbols(numbers: np.ndarray, rare: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The inverse of ``_numbers``, given the ``rare`` symbols in order."""
+    symbols = np.append(common, 0)[numbers]
+    symbols[np.flatnonzero(numbers == len(common))] = rare
+    return symbols
+
+
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key among the distinct ones, and one place of each of those."""
     codes, distinct = pd.factorize(keys)

@@ -6,22 +6,26 @@ A block of texts writes to each shard once, as in Brants et al., "Large Language
 Translation" (EMNLP 2007), so no shuffle has a row per token.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.llm.batches import Batches, flat, lists_of, slices
+from grandstand.llm.batches import Batches, blobs_of, flat, items_of, slices
 from grandstand.llm.suffix_tree import SuffixTree, Tokens, pair_keys, tokenize
 from grandstand.sources import files
 
 BLOCK_TOKENS = 2**20
 BYTES_PER_TOKEN = 6
-MESSAGE = "shard int, symbols array<long>, nodes array<int>"
+MESSAGE = "shard int, size long, symbols binary, nodes binary"
+REPLY = "block long, shard int, occurrences binary, chances binary"
+
+_COMMON_SYMBOLS = 2**16 - 1
+_COMMON_SHARE = 2**-21
 
 
 class SuffixTreeModel(NamedTuple):
@@ -61,43 +65,93 @@ def blocks_of(batches: Batches, block_tokens: int) -> Iterator[tuple[pa.RecordBa
 
 def pack(rows: np.ndarray) -> bytes:
     """A matrix, compressed, behind its size in bytes."""
-    compressed = pa.Codec("zstd", 3).compress(rows.tobytes(), asbytes=True)
+    compressed = pa.Codec("zstd", 1).compress(rows.tobytes(), asbytes=True)
     return rows.nbytes.to_bytes(8, "little") + compressed
 
 
-def unpack(packed: pa.ChunkedArray, rows: int, dtype: type) -> np.ndarray:
+def unpack(packed: pa.Array | pa.ChunkedArray, rows: int, dtype: type) -> np.ndarray:
     """The matrices that ``pack`` was given, side by side."""
     parts = [np.empty((rows, 0), dtype)]
-    for data in packed.to_pylist():
+    for data in filter(None, packed.to_pylist()):
         raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
         parts.append(np.frombuffer(raw, dtype).reshape(rows, -1))
     return np.hstack(parts)
 
 
+def packed_shards(
+    table: DataFrame, matrices: Callable[[pa.RecordBatch], list[np.ndarray]], *names: str
+) -> DataFrame:
+    """A sharded table as a few rows per shard, whose named columns hold packed ``matrices``."""
+
+    def pack_runs(batches: Batches) -> Batches:
+        for batch in batches:
+            shards = batch["shard"].to_numpy()
+            for shard in np.unique(shards):
+                packed = [[pack(rows)] for rows in matrices(batch.filter(shards == shard))]
+                yield pa.record_batch([pa.array([shard], pa.int32()), *packed], ["shard", *names])
+
+    return table.mapInArrow(pack_runs, ", ".join(["shard int", *(f"{n} binary" for n in names)]))
+
+
+def packed_counts(counts: DataFrame) -> DataFrame:
+    """The trunk's counts as ``known``: packed rows of symbols, nodes and counts."""
+
+    def matrices(rows: pa.RecordBatch) -> list[np.ndarray]:
+        return [np.array([rows[name].to_numpy() for name in ("symbol", "node", "count")])]
+
+    return packed_shards(counts, matrices, "known")
+
+
+def common_symbols(tree: SuffixTree, counts: DataFrame) -> np.ndarray:
+    """The most frequent symbols, which messages give in two bytes; all others take ten."""
+    frequent = (F.col("node") == 0) & (F.col("count") >= float(tree.counts[0] * _COMMON_SHARE))
+    top = counts.where(frequent).orderBy(F.desc("count")).limit(_COMMON_SYMBOLS)
+    return pd.unique(top.select("symbol").toArrow()["symbol"].to_numpy())
+
+
+def by_shard(homes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts items by shard, the shards that get any, and how many each gets.
+
+    Items whose home is ``shards`` come last and go nowhere.
+    """
+    order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
+    sizes = np.bincount(homes)[:shards]
+    return order, np.flatnonzero(sizes).astype(np.int32), sizes[sizes > 0]
+
+
 def messages_of(
-    tree: SuffixTree, shards: int, symbols: np.ndarray, states: np.ndarray
+    tree: SuffixTree, shards: int, vocabulary: np.ndarray, codes: np.ndarray, states: np.ndarray
 ) -> tuple[pa.Table, np.ndarray]:
-    """The distinct pairs as one ``MESSAGE`` per shard, and which of them each token has."""
-    codes, distinct = pd.factorize(pair_keys(states, symbols))
-    words, nodes, ranks = np.empty((3, len(distinct)), np.int64)
-    words[codes], nodes[codes] = symbols, states
-    homes = tree.shards(words, nodes, shards)
-    order = np.argsort(homes.astype(np.int64) << 32 | words & 0xFFFFFFFF)
+    """Distinct pairs of symbol and node as one ``MESSAGE`` per shard, and which each token has.
+
+    The whole vocabulary is paired with the root, so only tokens in other states need grouping.
+    """
+    at = np.flatnonzero(states)
+    deeper, distinct = pd.factorize(states[at].astype(np.int64) << 32 | codes[at])
+    pairs = codes.astype(np.int64)
+    pairs[at] = deeper + len(vocabulary)
+    words = np.append(vocabulary, vocabulary[distinct & 0xFFFFFFFF])
+    nodes = np.append(np.zeros_like(vocabulary), distinct >> 32)
+    order, addressed, sizes = by_shard(tree.shards(words, nodes, shards), shards)
+    ranks = np.empty(len(order), np.int32)
     ranks[order] = np.arange(len(order))
-    addressed, sizes = np.unique(homes, return_counts=True)
     messages = {
         "shard": addressed,
-        "symbols": lists_of(words[order], sizes),
-        "nodes": lists_of(nodes[order].astype(np.int32), sizes),
+        "size": sizes,
+        "symbols": blobs_of(words[order], sizes),
+        "nodes": blobs_of(nodes[order].astype(np.int32), sizes),
     }
-    return pa.table(messages), ranks[codes]
+    return pa.table(messages), ranks[pairs]
+
+
+def pairs_in(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols and nodes of each ``MESSAGE``, end to end."""
+    return items_of(messages["symbols"], np.int64), items_of(messages["nodes"], np.int32)
 
 
-def with_shards(
-    requests: DataFrame, size: Column, table: DataFrame, size_per_task: int
-) -> PandasCogroupedOps:
+def with_shards(requests: DataFrame, table: DataFrame, size_per_task: int) -> PandasCogroupedOps:
     """Requests with their shard of a table; one asked more than a task should hold has replicas."""
-    replicas, needed = F.col("replicas"), F.ceil(F.sum(size) / size_per_task)
+    replicas, needed = F.col("replicas"), F.ceil(F.sum("size") / size_per_task)
     loads = F.broadcast(requests.groupBy("shard").agg(needed.alias("replicas")))
     one, every = F.pmod(F.xxhash64("block"), replicas), F.sequence(F.lit(0), replicas - 1)
     asking = requests.join(loads, "shard").withColumn("replica", one)
@@ -107,23 +161,15 @@ def with_shards(
 
 
 def trunk_replies(
-    tree: SuffixTree, counts: DataFrame, requests: DataFrame, pairs_per_task: int, left_out: int = 0
-) -> DataFrame:
+    tree: SuffixTree, requests: pa.Table, counts: pa.Table, left_out: int = 0
+) -> pa.Table:
     """For each pair that a ``block`` asks about, the symbol's count and its chance in the trunk."""
-
-    def answer(requests: pa.Table, counts: pa.Table) -> pa.Table:
-        symbols, sizes = flat(requests["symbols"].combine_chunks())
-        nodes, _ = flat(requests["nodes"].combine_chunks())
-        known = np.array([counts[name].to_numpy() for name in ("symbol", "node", "count")])
-        seen = look_up(tree, known, symbols, nodes)
-        seen[0] = tree.occurrences(symbols, seen[0])
-        chances = tree.probabilities(nodes, seen, left_out)
-        answers = {"occurrences": lists_of(seen[0], sizes), "chances": lists_of(chances, sizes)}
-        return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
-
-    return with_shards(requests, F.size("nodes"), counts, pairs_per_task).applyInArrow(
-        answer, "block long, shard int, occurrences array<long>, chances array<double>"
-    )
+    (symbols, nodes), sizes = pairs_in(requests), requests["size"].to_numpy()
+    seen = look_up(tree, unpack(counts["known"], 3, np.int64), symbols, nodes)
+    seen[0] = tree.occurrences(symbols, seen[0])
+    chances = tree.probabilities(nodes, seen, left_out)
+    answers = {"occurrences": blobs_of(seen[0], sizes), "chances": blobs_of(chances, sizes)}
+    return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
 
 
 def look_up(

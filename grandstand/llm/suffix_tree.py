@@ -5,15 +5,17 @@ the last few tokens. Its parent is that context without its oldest token, and no
 the empty one. Tokens and contexts are known by 64-bit hashes; a token's is its symbol.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
-from grandstand.llm.batches import places, words_and_end
+from grandstand.llm.batches import starts_of, words_and_end
 
 _ODD_MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 
@@ -26,11 +28,12 @@ class Tokens(NamedTuple):
     lengths: np.ndarray
 
     def grams(self, max_depth: int) -> np.ndarray:
-        """Row d has the symbol d places before each token. Ends pad the start of a text."""
-        symbols, place = self.vocabulary[self.codes], places(self.lengths)
-        grams = np.full((max_depth + 1, len(symbols)), symbols[-1])
-        for back, row in enumerate(grams):
-            np.copyto(row, np.roll(symbols, back), where=place >= back)
+        """Row d has the code d places before each token. Ends pad the start of a text."""
+        grams = np.empty((max_depth + 1, len(self.codes)), np.int32, order="F")
+        grams[0], starts = self.codes, starts_of(self.lengths)
+        for later, row in zip(grams, grams[1:]):
+            row[1:] = later[:-1]
+            row[starts] = self.codes[-1]
         return grams
 
 
@@ -39,9 +42,9 @@ def tokenize(texts: pa.Array) -> Tokens:
     words = words_and_end(texts)
     distinct = words.flatten().cast(pa.binary()).dictionary_encode()
     spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
-    vocabulary = np.fromiter(map(xxh64_intdigest, spellings), np.uint64).view(np.int64)
+    vocabulary = np.frombuffer(b"".join(map(xxh64_digest, spellings)), ">i8").astype(np.int64)
     lengths = words.value_lengths().to_numpy().astype(np.int64)
-    return Tokens(vocabulary, distinct.indices.to_numpy().astype(np.int64), lengths)
+    return Tokens(vocabulary, distinct.indices.to_numpy(), lengths)
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -49,9 +52,33 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first * _ODD_MULTIPLIER + second
 
 
-def contexts_of(grams: np.ndarray) -> np.ndarray:
-    """For each depth from 1, the key of each token's context."""
-    return np.array(list(accumulate(grams[1:], pair_keys)))
+def contexts_of(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """For each depth from 1, the key of each token's context, given grams of symbols."""
+    return accumulate(grams[1:], pair_keys)
+
+
+class Level(NamedTuple):
+    """Contexts of one depth with their places in the level above, and which tokens have which."""
+
+    keys: np.ndarray
+    parents: np.ndarray
+    counts: np.ndarray
+    tokens: np.ndarray
+    codes: np.ndarray
+
+
+def frequent_contexts(grams: np.ndarray, least: float) -> Iterator[Level]:
+    """For each depth from 1, the contexts that occur ``least`` times in grams of symbols."""
+    tokens = np.arange(grams.shape[1])
+    keys, codes = np.zeros(1, np.int64), np.zeros_like(tokens)
+    for earlier in grams[1:]:
+        # No context is more frequent than its suffix, so only those of the last level are extended.
+        longer, keys = pd.factorize(pair_keys(keys[codes], earlier[tokens]))
+        counts, parents = np.bincount(longer), np.empty_like(keys)
+        parents[longer], frequent = codes, counts >= least
+        at = np.flatnonzero(frequent[longer])
+        keys, tokens, codes = keys[frequent], tokens[at], (np.cumsum(frequent) - 1)[longer[at]]
+        yield Level(keys, parents[frequent], counts[frequent], tokens, codes)
 
 
 def index_in(values: np.ndarray, known: np.ndarray, missing: int) -> np.ndarray:
@@ -80,13 +107,21 @@ class SuffixTree(NamedTuple):
         """The most tokens that a context can have."""
         return len(self.suffixes) - 1
 
-    def states(self, contexts: np.ndarray) -> np.ndarray:
-        """For each token, the longest of its contexts that the trunk keeps."""
-        states = np.zeros_like(contexts[0])
-        for keys in contexts[: self.depths.max()]:
-            nodes = index_in(keys, self.keys, 0)
-            states = np.where(self.kept[nodes], nodes, states)
-        return states
+    def walk(self, vocabulary: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, its longest context that the trunk keeps, and the key of its branch.
+
+        That is its shortest context outside the trunk, or 0 if it has none.
+        """
+        branches, states = vocabulary[grams[1]], np.zeros(grams.shape[1], np.int32)
+        at = np.flatnonzero((index_in(vocabulary, self.keys, 0) > 0)[grams[1]])
+        for depth in range(1, len(grams)):
+            if depth > 1:
+                branches[at] = pair_keys(branches[at], vocabulary[grams[depth, at]])
+            nodes = index_in(branches[at], self.keys, 0)
+            states[at] = np.where(self.kept[nodes], nodes, states[at])
+            at = at[nodes > 0]
+        branches[at] = 0
+        return states, branches
 
     def shards(self, symbols: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
         """Where the counts of a symbol after a node, and after all of its suffixes, are kept.

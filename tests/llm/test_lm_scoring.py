@@ -4,13 +4,17 @@ import random
 from collections import Counter, defaultdict
 from math import log, log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from grandstand.llm import jobs
 from grandstand.llm.lm_scoring import score_texts
 from grandstand.llm.lm_training import fit_suffix_tree
+from grandstand.llm.suffix_branches import gram_messages, grams_in
 from grandstand.llm.suffix_counts import SuffixTreeModel
+from grandstand.llm.suffix_tree import tokenize
 from tests.comparing import assert_same_rows
 from tests.llm import samples
 from tests.samples import frame
@@ -110,6 +114,17 @@ def test_a_saved_model_scores_the_same_when_tasks_fail_and_run_again(spark, tmp_
     assert_same_rows(scored.collect(), [(name, *plain.row(text)) for name, text in texts.items()])
 
 
+@pytest.mark.parametrize("shards", [1, 255, 256, 70_000])
+def test_a_token_takes_the_same_room_however_many_shards_there_are(shards):
+    tokens = tokenize(pa.array([phrases(random.Random(seed), 50) for seed in range(20)]))
+    grams, common = tokens.grams(3), tokens.vocabulary[:12]
+    symbols = tokens.vocabulary[grams]
+    messages, order = gram_messages(common, shards, tokens.vocabulary, grams, symbols[1])
+    assert np.array_equal(grams_in(messages, common, 3), symbols[:, order])
+    sent = sum(len(blob) for name in ("grams", "rare") for blob in messages[name].to_pylist())
+    assert sent == 2 * grams.size + 8 * np.count_nonzero(grams >= len(common))
+
+
 def test_the_chances_after_any_context_add_up_to_one():
     plain = PlainTree([phrases(random.Random(seed), 30) for seed in range(30)])
     for context in [(), *plain.kept]:
