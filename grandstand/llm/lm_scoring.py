@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from grandstand.functions.columns import column
 from grandstand.llm.batches import Batches, blobs_of, items_of, lists_of, owners
 from grandstand.llm.columns import or_empty
-from grandstand.llm.steps import store_step
-from grandstand.llm.suffix_branches import gram_messages, grams_in, packed_branches, refinements
+from grandstand.llm.steps import store_packed, store_step
+from grandstand.llm.suffix_branches import gram_messages, grams_in, refinements
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
     BYTES_PER_TOKEN,
@@ -21,14 +21,11 @@ from grandstand.llm.suffix_counts import (
     REPLY,
     SuffixTreeModel,
     blocks_of,
-    common_symbols,
     messages_of,
-    pack,
-    packed_counts,
     trunk_replies,
-    unpack,
     with_shards,
 )
+from grandstand.llm.suffix_packing import pack, unpack
 from grandstand.llm.suffix_tree import SuffixTree
 
 # Requests take more room than their texts, so only those of one step are on disk at a time.
@@ -56,31 +53,21 @@ def score_texts(
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     steps = min(_MAX_STEPS, size // (_MIN_BLOCKS_PER_STEP * block_tokens * BYTES_PER_TOKEN) + 1)
     step = F.pmod(F.xxhash64("id", "text"), steps)
-    common = common_symbols(model.tree, model.counts)
-    packed = packed_counts(model.counts).unionByName(packed_branches(model.branches, common), True)
-    with ExitStack() as scoring:
-        score = partial(_score, model, store_step(packed, scoring), common, block_tokens)
-        scores = [score(texts.where(step == number)) for number in range(steps)]
+    scores = [_score(model, block_tokens, texts.where(step == number)) for number in range(steps)]
     return reduce(DataFrame.union, scores).withColumnRenamed("id", doc_id)
 
 
-def _score(
-    model: SuffixTreeModel,
-    packed: DataFrame,
-    common: np.ndarray,
-    block_tokens: int,
-    texts: DataFrame,
-) -> DataFrame:
-    tree, id_type = model.tree, dict(texts.dtypes)["id"]
+def _score(model: SuffixTreeModel, block_tokens: int, texts: DataFrame) -> DataFrame:
+    tree, common, id_type = model.tree, model.common, dict(texts.dtypes)["id"]
     ask = partial(_ask, tree, common, model.shards, block_tokens)
     own = f"ids array<{id_type}>, layout binary"
     columns = f"block long, {MESSAGE}, grams binary, rare binary, {own}"
     with ExitStack() as step:
         # Stored, so that replies fit their blocks even if a repeated task cuts those differently.
-        mail = store_step(texts.mapInArrow(ask, columns), step)
+        mail = store_packed(texts.mapInArrow(ask, columns), step)
         requests = mail.where(F.isnotnull("shard")).drop("ids", "layout")
         blocks = mail.where(F.isnull("shard")).select("block", "ids", "layout")
-        replies = with_shards(requests, packed, block_tokens).applyInArrow(
+        replies = with_shards(requests, model.packed, block_tokens).applyInArrow(
             lambda asked, shard: _answer(tree, common, asked, shard), f"{REPLY}, refinements binary"
         )
         scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
@@ -120,16 +107,17 @@ def _answer(tree: SuffixTree, common: np.ndarray, requests: pa.Table, shard: pa.
 def _add_up(tree: SuffixTree, block: pa.Table, replies: pa.Table) -> pa.Table:
     ordered = replies.sort_by("shard")
     occurrences = items_of(ordered["occurrences"], np.int64)
-    texts, pairs = unpack(block["layout"], 2, np.int32)
+    texts, pairs = unpack(block["layout"], 2, np.int32).astype(np.intp)
     chances = items_of(ordered["chances"], np.float64)[pairs]
     own, weight = items_of(ordered["refinements"], np.float64).reshape(-1, 2).T
     chances[: len(own)] = own + weight * chances[: len(own)]
     base = np.bincount(texts, np.log10(tree.base(occurrences))[pairs])
+    n_tokens, unknown = np.bincount(texts), texts[(occurrences == 0)[pairs]]
     return pa.table(
         {
             "id": block["ids"][0].values,
-            "n_tokens": np.bincount(texts),
-            "n_known": np.bincount(texts[occurrences[pairs] > 0], minlength=len(base)),
+            "n_tokens": n_tokens,
+            "n_known": n_tokens - np.bincount(unknown, minlength=len(base)),
             "base_score": base,
             "score": np.bincount(texts, np.log10(chances)),
         }

@@ -10,17 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.batches import Batches, blobs_of, flat, items_of, lists_of, slices
+from grandstand.llm.batches import Batches, blobs_of, items_of
 from grandstand.llm.columns import is_among, or_empty
-from grandstand.llm.steps import store_step
-from grandstand.llm.suffix_branches import (
-    BRANCHES,
-    GRAMS,
-    candidates,
-    gram_messages,
-    grams_in,
-    kept_contexts,
-)
+from grandstand.llm.steps import store_packed
+from grandstand.llm.suffix_branches import GRAMS, candidates, gram_messages, grams_in, kept_contexts
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
     MESSAGE,
@@ -30,14 +23,29 @@ from grandstand.llm.suffix_counts import (
     common_symbols,
     look_up,
     messages_of,
-    pack,
-    packed_counts,
     pairs_in,
     trunk_replies,
-    unpack,
     with_shards,
 )
-from grandstand.llm.suffix_tree import SuffixTree, Tokens, build_tree, frequent_contexts, pair_keys
+from grandstand.llm.suffix_packing import (
+    PACKED_BRANCHES,
+    PACKED_COUNTS,
+    branches_row,
+    counts_in,
+    counts_row,
+    pack,
+    plain_counts,
+    single_rows,
+    unpack,
+)
+from grandstand.llm.suffix_tree import (
+    SuffixTree,
+    Tokens,
+    build_tree,
+    frequent_contexts,
+    numbered,
+    pair_keys,
+)
 from grandstand.sources.workspace import materialize
 
 # Tokens on their way to the branches take more room than the corpus, so a part goes at a time.
@@ -68,22 +76,23 @@ def fit_suffix_tree(
     if max_depth < 1 or min_count < 2 or not (0 < discount < 1 and 0 < hot_share < 1):
         raise ValueError("need max_depth >= 1, min_count >= 2, 0 < discount < 1, 0 < hot_share < 1")
     with ExitStack() as training:
-        blocks = store_step(_tokenized(docs.select(or_empty(text)), block_tokens), training)
+        blocks = store_packed(_tokenized(docs.select(or_empty(text)), block_tokens), training)
         contexts, tokens = _hot_contexts(blocks, max_depth, hot_share, block_tokens)
         tree, shards = build_tree(contexts, max_depth, discount), tokens // block_tokens + 1
-        counts = store_step(_count(blocks, tree, shards))
+        counts = store_packed(_count(blocks, tree, shards), training)
         tree = _test_trunk(tree, counts, min_count, min_divergence)
-        counts = counts.where(is_among("node", [0, *np.flatnonzero(tree.kept)])).drop("shorter")
+        known = store_packed(_kept_counts(tree, counts))
 
-        common, known = common_symbols(tree, counts), store_step(packed_counts(counts), training)
+        common = common_symbols(tree, plain_counts(known))
         branches, steps = [], min(shards, _MAX_STEPS)
         for step in range(steps):
             with ExitStack() as tables:
                 gathered = _gather_branches(blocks, tree, common, shards, min_count, step, steps)
-                mail = store_step(gathered, tables)
-                kept = _test_branches(mail, tree, known, min_divergence, block_tokens)
-                branches.append(store_step(kept))
-    return SuffixTreeModel(tree, counts, reduce(DataFrame.union, branches), shards)
+                mail = store_packed(gathered, tables)
+                kept = _test_branches(mail, tree, known, common, min_divergence, block_tokens)
+                branches.append(store_packed(kept))
+    packed = known.unionByName(reduce(DataFrame.union, branches), allowMissingColumns=True)
+    return SuffixTreeModel(tree, packed, common, shards)
 
 
 def _tokenized(texts: DataFrame, block_tokens: int) -> DataFrame:
@@ -98,25 +107,36 @@ def _tokenized(texts: DataFrame, block_tokens: int) -> DataFrame:
 
 
 def _tokens_in(batches: Batches) -> Iterator[Tokens]:
-    for batch in batches:
-        for at in range(len(batch)):
-            columns = zip(batch.slice(at, 1).columns, [np.int64, np.int32, np.int64])
-            yield Tokens(*(unpack(packed, 1, dtype)[0] for packed, dtype in columns))
+    for row in single_rows(batches):
+        columns = zip(row.columns, [np.int64, np.int32, np.int64])
+        yield Tokens(*(unpack(packed, 1, dtype)[0] for packed, dtype in columns))
 
 
 def _test_trunk(
     tree: SuffixTree, counts: DataFrame, min_count: int, min_divergence: float
 ) -> SuffixTree:
     """The trunk with its totals, keeping the contexts that pass the divergence test."""
-    tree = _with_totals(tree, counts)._replace(kept=np.zeros_like(tree.kept))
+    tree = _with_totals(tree, plain_counts(counts))._replace(kept=np.zeros_like(tree.kept))
     frequent = tree.counts >= min_count
     for depth in np.unique(tree.depths[frequent & (tree.depths > 0)]).tolist():
         tested = frequent & (tree.depths == depth)
-        gains = _gains(tree, tested, counts.where(F.size("shorter") == depth))
+        gains = _gains(tree, tested, counts)
         tree = tree._replace(kept=tree.kept | tested & (gains >= min_divergence * tree.counts))
     return tree
 
 
+def _kept_counts(tree: SuffixTree, counts: DataFrame) -> DataFrame:
+    """The ``PACKED_COUNTS`` of the root and the kept nodes."""
+
+    def keep(batches: Batches) -> Batches:
+        is_needed = tree.kept | (tree.depths == 0)
+        for row in single_rows(batches):
+            known = counts_in(row)
+            yield counts_row(row["shard"][0].as_py(), known.compress(is_needed[known[1]], axis=1))
+
+    return counts.mapInArrow(keep, PACKED_COUNTS)
+
+
 def _gather_branches(
     blocks: DataFrame,
     tree: SuffixTree,
@@ -141,8 +161,8 @@ def _gather_branches(
     def gather(messages: pa.Table) -> pa.Table:
         grams = grams_in(messages, common, tree.max_depth)
         contexts, longest = candidates(tree, grams, min_count)
-        at = np.flatnonzero(longest)
-        codes, vocabulary = pd.factorize(grams[0, at])
+        at = np.flatnonzero(longest > 0)
+        codes, vocabulary = numbered(grams[0][at])
         entries, counts = np.unique(longest[at] << 32 | codes, return_counts=True)
         longest, codes = entries >> 32, entries & 0xFFFFFFFF
         requests, pairs = messages_of(tree, shards, vocabulary, codes, contexts[0, longest])
@@ -159,9 +179,14 @@ def _gather_branches(
 
 
 def _test_branches(
-    mail: DataFrame, tree: SuffixTree, known: DataFrame, min_divergence: float, block_tokens: int
+    mail: DataFrame,
+    tree: SuffixTree,
+    known: DataFrame,
+    common: np.ndarray,
+    min_divergence: float,
+    block_tokens: int,
 ) -> DataFrame:
-    """A row of ``BRANCHES`` for each kept context outside the trunk."""
+    """The kept contexts outside the trunk, as a row of ``PACKED_BRANCHES`` per shard."""
 
     def prune(block: pa.Table, replies: pa.Table) -> pa.Table:
         pairs, counts, longest = unpack(block["entries"], 3, np.int32)
@@ -169,7 +194,7 @@ def _test_branches(
         entries = np.vstack([items_of(block["symbols"], np.int64)[pairs], counts, contexts])
         chances = items_of(replies.sort_by("shard")["chances"], np.float64)
         kept = kept_contexts(entries, chances[pairs], tree.discount, min_divergence)
-        return kept.add_column(0, "shard", pa.repeat(block["block"][0].cast("int32"), len(kept)))
+        return pa.table(branches_row(block["block"][0].as_py(), kept, common))
 
     requests = mail.where(F.isnotnull("shard")).drop("entries", "contexts")
     blocks = mail.where(F.isnull("shard")).select("block", "symbols", "entries", "contexts")
@@ -177,7 +202,7 @@ def _test_branches(
         lambda asked, counts: trunk_replies(tree, asked, counts, left_out=1), REPLY
     )
     by_block = replies.drop("occurrences").groupBy("block")
-    return blocks.groupBy("block").cogroup(by_block).applyInArrow(prune, BRANCHES)
+    return blocks.groupBy("block").cogroup(by_block).applyInArrow(prune, PACKED_BRANCHES)
 
 
 def _hot_contexts(
@@ -193,7 +218,7 @@ def _hot_contexts(
         for tokens in _tokens_in(batches):
             size, above = len(tokens.codes), np.zeros(1, np.int64)
             yield pa.record_batch({"key": [0], "parent": [0], "depth": [0], "count": [size]})
-            grams = tokens.vocabulary[tokens.grams(max_depth)]
+            grams = tokens.vocabulary.take(tokens.grams(max_depth))
             for depth, level in enumerate(frequent_contexts(grams, size * hot_share / 2), 1):
                 parents, above = above[level.parents], level.keys
                 columns = [level.keys, parents, np.full_like(parents, depth), level.counts]
@@ -208,7 +233,7 @@ def _hot_contexts(
 
 
 def _count(blocks: DataFrame, tree: SuffixTree, shards: int) -> DataFrame:
-    """The ``count`` of each symbol after each node, and its counts after the ``shorter`` ones."""
+    """How often each symbol follows each node, as one row of ``PACKED_COUNTS`` per shard."""
 
     def tally(batches: Batches) -> Batches:
         for tokens in _tokens_in(batches):
@@ -223,12 +248,10 @@ def _count(blocks: DataFrame, tree: SuffixTree, shards: int) -> DataFrame:
         for batch in batches:
             arrived = [*pairs_in(batch), items_of(batch["counts"], np.int32)]
             entries, shard = _summed(np.hstack([entries, arrived])), batch["shard"][0]
-        rows = _credited_to_suffixes(tree, entries)
-        yield from slices(rows.add_column(0, "shard", pa.repeat(shard, len(rows))), 2**22)
+        yield counts_row(shard.as_py(), _credited_to_suffixes(tree, entries))
 
     tallies = blocks.mapInArrow(tally, f"{MESSAGE}, counts binary")
-    columns = "shard int, symbol long, node int, count long, shorter array<long>"
-    return tallies.groupBy("shard").applyInArrow(merge, columns)
+    return tallies.groupBy("shard").applyInArrow(merge, PACKED_COUNTS)
 
 
 def _summed(entries: np.ndarray) -> np.ndarray:
@@ -240,19 +263,14 @@ def _summed(entries: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _credited_to_suffixes(tree: SuffixTree, entries: np.ndarray) -> pa.RecordBatch:
+def _credited_to_suffixes(tree: SuffixTree, entries: np.ndarray) -> np.ndarray:
     """Tokens are tallied under their longest context only, but count for all its suffixes."""
     credited = []
     for depth, suffixes in enumerate(tree.suffixes):
         symbols, nodes, counts = entries[:, tree.depths[entries[1]] >= depth]
         credited.append(_summed(np.array([symbols, suffixes[nodes], counts])))
     known = np.hstack(credited)
-    symbols, nodes, counts = known[:, np.argsort(known[0])]
-    depths = tree.depths[nodes]
-    is_shorter = np.arange(len(tree.suffixes)) < depths[:, None]
-    shorter = lists_of(look_up(tree, known, symbols, nodes).T[is_shorter], depths)
-    columns = [symbols, nodes.astype(np.int32), counts, shorter]
-    return pa.record_batch(columns, ["symbol", "node", "count", "shorter"])
+    return known.take(np.argsort(known[0]), axis=1)
 
 
 def _by_node(tree: SuffixTree, sums: DataFrame) -> np.ndarray:
@@ -279,13 +297,13 @@ def _gains(tree: SuffixTree, tested: np.ndarray, counts: DataFrame) -> np.ndarra
 
     def gains_in_task(batches: Batches) -> Batches:
         gains = np.zeros(len(tree.keys))
-        for batch in batches:
-            symbols, nodes, count = (batch[name].to_numpy() for name in ("symbol", "node", "count"))
-            seen = np.vstack([flat(batch["shorter"])[0].reshape(len(batch), -1).T, count])
+        for known in map(counts_in, single_rows(batches)):
+            symbols, nodes, count = known.compress(tested[known[1]], axis=1)
+            seen = look_up(tree, known, symbols, nodes)
             seen[0] = tree.occurrences(symbols, seen[0])
             odds = trial.probabilities(nodes, seen, 1) / tree.probabilities(nodes, seen, 1)
             np.add.at(gains, nodes, count * np.log(odds))
         yield pa.record_batch({"node": np.flatnonzero(gains), "gain": gains[gains != 0]})
 
-    partial_sums = counts.drop("shard").mapInArrow(gains_in_task, "node long, gain double")
+    partial_sums = counts.mapInArrow(gains_in_task, "node long, gain double")
     return _by_node(tree, partial_sums.groupBy("node").sum("gain"))[0]

@@ -8,20 +8,20 @@ every occurrence of its contexts, and can count and test them by itself.
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from grandstand.llm.batches import blobs_of, flat, items_of, lists_of
-from grandstand.llm.suffix_counts import by_shard, packed_shards, unpack
+from grandstand.llm.batches import blobs_of, items_of, lists_of
+from grandstand.llm.suffix_counts import by_shard
+from grandstand.llm.suffix_packing import branches_in, numbers_of, values_of
 from grandstand.llm.suffix_tree import (
     SuffixTree,
     contexts_of,
     frequent_contexts,
     index_in,
+    numbered,
     pair_keys,
 )
 
 GRAMS = "shard int, size long, grams binary, rare binary"
-BRANCHES = "shard int, context long, total long, symbols array<long>, counts array<long>"
 
 
 def gram_messages(
@@ -34,14 +34,14 @@ def gram_messages(
     """
     order, addressed, sizes = by_shard(np.where(branches == 0, shards, branches % shards), shards)
     codes = grams.T.take(order[: sizes.sum()], axis=0).ravel()
-    numbers = _numbers(vocabulary, common)[codes]
+    numbers = numbers_of(vocabulary, common).take(codes)
     rare = np.flatnonzero(numbers == len(common))
     rare_sizes = np.diff(np.searchsorted(rare, np.cumsum(sizes) * len(grams)), prepend=0)
     messages = {
         "shard": addressed,
         "size": sizes,
         "grams": blobs_of(numbers, sizes * len(grams)),
-        "rare": blobs_of(vocabulary[codes[rare]], rare_sizes),
+        "rare": blobs_of(vocabulary.take(codes[rare]), rare_sizes),
     }
     return pa.table(messages), order
 
@@ -49,7 +49,7 @@ def gram_messages(
 def grams_in(messages: pa.Table, common: np.ndarray, max_depth: int) -> np.ndarray:
     """The tokens in rows of ``GRAMS``. Row d has the symbol d places before each."""
     numbers, rare = items_of(messages["grams"], np.uint16), items_of(messages["rare"], np.int64)
-    return _symbols(numbers, rare, common).reshape(-1, max_depth + 1).T
+    return values_of(numbers, rare, common).reshape(-1, max_depth + 1).T
 
 
 def candidates(
@@ -81,9 +81,9 @@ def kept_contexts(
     """
     chances, tables = chances.copy(), []
     for keys in entries[2:]:
-        at = np.flatnonzero(keys)
-        (symbols, counts), shorter = entries[:2, at], chances[at]
-        nodes, contexts = pd.factorize(keys[at])
+        at = np.flatnonzero(keys != 0)
+        (symbols, counts), shorter = entries[:2].take(at, axis=1), chances[at]
+        nodes, contexts = numbered(keys[at])
         pairs, one_each = _grouped(pair_keys(keys[at], symbols))
         totals, seen = (np.bincount(codes, counts).astype(np.int64) for codes in (nodes, pairs))
         followers, others = np.bincount(nodes[one_each]), seen[pairs] - 1
@@ -93,7 +93,7 @@ def kept_contexts(
         chances[at] = np.where(kept[nodes], longer, shorter)
 
         listed = one_each[kept[nodes[one_each]]]
-        listed = listed[np.argsort(nodes[listed])]
+        listed = listed[np.argsort(nodes[listed], kind="stable")]
         columns = {
             "context": contexts[kept],
             "total": totals[kept],
@@ -104,50 +104,26 @@ def kept_contexts(
     return pa.concat_tables(tables)
 
 
-def packed_branches(branches: DataFrame, common: np.ndarray) -> DataFrame:
-    """``BRANCHES`` as a few packed rows per shard, with symbols shortened as in messages."""
-
-    def matrices(rows: pa.RecordBatch) -> list[np.ndarray]:
-        symbols, sizes = flat(rows["symbols"])
-        contexts = np.array([rows["context"].to_numpy(), rows["total"].to_numpy(), sizes])
-        numbers = _numbers(symbols, common)
-        return [contexts, numbers, symbols[numbers == len(common)], flat(rows["counts"])[0]]
-
-    return packed_shards(branches, matrices, "contexts", "followers", "rare_followers", "counts")
-
-
 def refinements(
     branches: pa.Table, common: np.ndarray, grams: np.ndarray, discount: float
 ) -> np.ndarray:
     """Rows ``own`` and ``weight``: a token's chance is own + weight * its chance in the trunk."""
-    contexts, totals, followers = unpack(branches["contexts"], 3, np.int64)
-    (numbers,) = unpack(branches["followers"], 1, np.uint16)
-    symbols = _symbols(numbers, unpack(branches["rare_followers"], 1, np.int64)[0], common)
-    counts = np.append(unpack(branches["counts"], 1, np.int64), 0)
-    kept, pairs = pd.Index(contexts), pd.Index(pair_keys(np.repeat(contexts, followers), symbols))
+    contexts, totals, followers, symbols, counts = branches_in(branches, common)
+    keys = np.array(list(contexts_of(grams)))
+    levels = index_in(keys.ravel(), contexts, -1).reshape(keys.shape)
+    tokens = [np.flatnonzero(level >= 0) for level in levels]
+    asked = np.concatenate([pair_keys(level[at], grams[0][at]) for level, at in zip(keys, tokens)])
+    pairs = index_in(asked, pair_keys(np.repeat(contexts, followers), symbols), -1)
+    answers = np.split(np.append(counts, 0)[pairs], np.cumsum([len(at) for at in tokens]))
     own, weight = np.zeros(grams.shape[1]), np.ones(grams.shape[1])
-    for keys in contexts_of(grams):
-        nodes = kept.get_indexer(keys)
-        at = np.flatnonzero(nodes >= 0)
-        seen = counts[pairs.get_indexer(pair_keys(keys[at], grams[0, at]))]
-        freed, total = discount * followers[nodes[at]], totals[nodes[at]]
+    for level, at, seen in zip(levels, tokens, answers):
+        nodes = level[at]
+        freed, total = discount * followers[nodes], totals[nodes]
         own[at] = (np.maximum(seen - discount, 0) + freed * own[at]) / total
         weight[at] *= freed / total
     return np.array([own, weight])
 
 
-def _numbers(symbols: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Each symbol's place among the ``common`` ones; the place after the last for a rare one."""
-    return index_in(symbols, common, len(common)).astype(np.uint16)
-
-
-def _symbols(numbers: np.ndarray, rare: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The inverse of ``_numbers``, given the ``rare`` symbols in order."""
-    symbols = np.append(common, 0)[numbers]
-    symbols[np.flatnonzero(numbers == len(common))] = rare
-    return symbols
-
-
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key among the distinct ones, and one place of each of those."""
     codes, distinct = pd.factorize(keys)

@@ -6,7 +6,7 @@ A block of texts writes to each shard once, as in Brants et al., "Large Language
 Translation" (EMNLP 2007), so no shuffle has a row per token.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.llm.batches import Batches, blobs_of, flat, items_of, slices
+from grandstand.llm.steps import store_packed
+from grandstand.llm.suffix_packing import counts_in, packed_tables, plain_branches, plain_counts
 from grandstand.llm.suffix_tree import SuffixTree, Tokens, pair_keys, tokenize
 from grandstand.sources import files
 
@@ -29,13 +31,23 @@ _COMMON_SHARE = 2**-21
 
 
 class SuffixTreeModel(NamedTuple):
-    """The trunk, the ``count`` of each ``symbol`` after its nodes, and all other kept contexts."""
+    """The trunk, and the ``packed`` rows of its counts and of all other kept contexts."""
 
     tree: SuffixTree
-    counts: DataFrame
-    branches: DataFrame
+    packed: DataFrame
+    common: np.ndarray
     shards: int
 
+    @property
+    def counts(self) -> DataFrame:
+        """The ``count`` of each ``symbol`` after the root and each kept ``node`` of the trunk."""
+        return plain_counts(self.packed)
+
+    @property
+    def branches(self) -> DataFrame:
+        """A row for each kept ``context`` outside the trunk, with the ``symbols`` after it."""
+        return plain_branches(self.packed, self.common)
+
     def save(self, path: str) -> None:
         """Write the model to a new folder, to outlast the application."""
         self.counts.write.parquet(files.join(path, "counts"))
@@ -46,14 +58,17 @@ class SuffixTreeModel(NamedTuple):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
-        """The model that ``save`` wrote."""
+        """The model that ``save`` wrote, packed once for all later scoring."""
         folder = files.literal(path)
         row = spark.read.parquet(files.join(folder, "tree")).toArrow()
         *arrays, discount, shards = (flat(field.combine_chunks())[0] for field in row.columns)
         tree = SuffixTree(*arrays, discount.item())
         tree = tree._replace(suffixes=tree.suffixes.reshape(-1, len(tree.keys)))
         tables = (spark.read.parquet(files.join(folder, name)) for name in ("counts", "branches"))
-        return cls(tree, *tables, shards.item())
+        counts, branches = tables
+        common = common_symbols(tree, counts)
+        packed = store_packed(packed_tables(counts, branches, common))
+        return cls(tree, packed, common, shards.item())
 
 
 def blocks_of(batches: Batches, block_tokens: int) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
@@ -63,45 +78,6 @@ def blocks_of(batches: Batches, block_tokens: int) -> Iterator[tuple[pa.RecordBa
             yield block, tokenize(block["text"])
 
 
-def pack(rows: np.ndarray) -> bytes:
-    """A matrix, compressed, behind its size in bytes."""
-    compressed = pa.Codec("zstd", 1).compress(rows.tobytes(), asbytes=True)
-    return rows.nbytes.to_bytes(8, "little") + compressed
-
-
-def unpack(packed: pa.Array | pa.ChunkedArray, rows: int, dtype: type) -> np.ndarray:
-    """The matrices that ``pack`` was given, side by side."""
-    parts = [np.empty((rows, 0), dtype)]
-    for data in filter(None, packed.to_pylist()):
-        raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
-        parts.append(np.frombuffer(raw, dtype).reshape(rows, -1))
-    return np.hstack(parts)
-
-
-def packed_shards(
-    table: DataFrame, matrices: Callable[[pa.RecordBatch], list[np.ndarray]], *names: str
-) -> DataFrame:
-    """A sharded table as a few rows per shard, whose named columns hold packed ``matrices``."""
-
-    def pack_runs(batches: Batches) -> Batches:
-        for batch in batches:
-            shards = batch["shard"].to_numpy()
-            for shard in np.unique(shards):
-                packed = [[pack(rows)] for rows in matrices(batch.filter(shards == shard))]
-                yield pa.record_batch([pa.array([shard], pa.int32()), *packed], ["shard", *names])
-
-    return table.mapInArrow(pack_runs, ", ".join(["shard int", *(f"{n} binary" for n in names)]))
-
-
-def packed_counts(counts: DataFrame) -> DataFrame:
-    """The trunk's counts as ``known``: packed rows of symbols, nodes and counts."""
-
-    def matrices(rows: pa.RecordBatch) -> list[np.ndarray]:
-        return [np.array([rows[name].to_numpy() for name in ("symbol", "node", "count")])]
-
-    return packed_shards(counts, matrices, "known")
-
-
 def common_symbols(tree: SuffixTree, counts: DataFrame) -> np.ndarray:
     """The most frequent symbols, which messages give in two bytes; all others take ten."""
     frequent = (F.col("node") == 0) & (F.col("count") >= float(tree.counts[0] * _COMMON_SHARE))
@@ -126,7 +102,7 @@ def messages_of(
 
     The whole vocabulary is paired with the root, so only tokens in other states need grouping.
     """
-    at = np.flatnonzero(states)
+    at = np.flatnonzero(states > 0)
     deeper, distinct = pd.factorize(states[at].astype(np.int64) << 32 | codes[at])
     pairs = codes.astype(np.int64)
     pairs[at] = deeper + len(vocabulary)
@@ -146,7 +122,8 @@ def messages_of(
 
 def pairs_in(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The symbols and nodes of each ``MESSAGE``, end to end."""
-    return items_of(messages["symbols"], np.int64), items_of(messages["nodes"], np.int32)
+    nodes = items_of(messages["nodes"], np.int32).astype(np.intp)
+    return items_of(messages["symbols"], np.int64), nodes
 
 
 def with_shards(requests: DataFrame, table: DataFrame, size_per_task: int) -> PandasCogroupedOps:
@@ -165,7 +142,7 @@ def trunk_replies(
 ) -> pa.Table:
     """For each pair that a ``block`` asks about, the symbol's count and its chance in the trunk."""
     (symbols, nodes), sizes = pairs_in(requests), requests["size"].to_numpy()
-    seen = look_up(tree, unpack(counts["known"], 3, np.int64), symbols, nodes)
+    seen = look_up(tree, counts_in(counts), symbols, nodes)
     seen[0] = tree.occurrences(symbols, seen[0])
     chances = tree.probabilities(nodes, seen, left_out)
     answers = {"occurrences": blobs_of(seen[0], sizes), "chances": blobs_of(chances, sizes)}

@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh64_digest
 
 from grandstand.llm.batches import starts_of, words_and_end
 
 _ODD_MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
+_FIRST_TABLE_SIZE = 2**15
 
 
 class Tokens(NamedTuple):
@@ -71,9 +71,15 @@ def frequent_contexts(grams: np.ndarray, least: float) -> Iterator[Level]:
     """For each depth from 1, the contexts that occur ``least`` times in grams of symbols."""
     tokens = np.arange(grams.shape[1])
     keys, codes = np.zeros(1, np.int64), np.zeros_like(tokens)
-    for earlier in grams[1:]:
+    for depth, earlier in enumerate(grams[1:], 1):
         # No context is more frequent than its suffix, so only those of the last level are extended.
-        longer, keys = pd.factorize(pair_keys(keys[codes], earlier[tokens]))
+        longer = pair_keys(keys[codes], earlier[tokens])
+        if depth > 1:
+            # Nor is it more frequent than its slot, which rules out most before they are grouped.
+            slots = _slots(longer, int(2 * len(longer) / max(least, 2)).bit_length())
+            at = np.flatnonzero((np.bincount(slots) >= least)[slots])
+            longer, tokens, codes = longer[at], tokens[at], codes[at]
+        longer, keys = numbered(longer)
         counts, parents = np.bincount(longer), np.empty_like(keys)
         parents[longer], frequent = codes, counts >= least
         at = np.flatnonzero(frequent[longer])
@@ -81,9 +87,36 @@ def frequent_contexts(grams: np.ndarray, least: float) -> Iterator[Level]:
         yield Level(keys, parents[frequent], counts[frequent], tokens, codes)
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's number among the distinct ones, and those, for keys that mostly repeat."""
+    return pd.factorize(keys, size_hint=min(len(keys), _FIRST_TABLE_SIZE))
+
+
 def index_in(values: np.ndarray, known: np.ndarray, missing: int) -> np.ndarray:
-    """Where each value is among the distinct ``known`` ones."""
-    return pc.index_in(values, pa.array(known)).fill_null(missing).to_numpy()
+    """Where each hash is among the distinct ``known`` ones.
+
+    The longer side is sifted first, which costs far less than putting it through a hash table.
+    """
+    if len(known) > len(values):
+        at = _sifted(known, values)
+        return np.append(at, missing)[pd.Index(known[at]).get_indexer(values)]
+    at, places = _sifted(values, known), np.full(len(values), missing)
+    found = pd.Index(known).get_indexer(values[at])
+    places[at] = np.where(found < 0, missing, found)
+    return places
+
+
+def _sifted(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The places of all hashes that are among the others, and of a few more."""
+    bits = max(4 * len(others), _FIRST_TABLE_SIZE).bit_length()
+    taken = np.zeros(2**bits, bool)
+    taken[_slots(others, bits)] = True
+    return np.flatnonzero(taken.take(_slots(hashes, bits)))
+
+
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The leading bits of each hash."""
+    return (hashes.view(np.uint64) >> np.uint64(64 - max(bits, 1))).view(np.int64)
 
 
 class SuffixTree(NamedTuple):
@@ -112,14 +145,17 @@ class SuffixTree(NamedTuple):
 
         That is its shortest context outside the trunk, or 0 if it has none.
         """
-        branches, states = vocabulary[grams[1]], np.zeros(grams.shape[1], np.int32)
-        at = np.flatnonzero((index_in(vocabulary, self.keys, 0) > 0)[grams[1]])
-        for depth in range(1, len(grams)):
-            if depth > 1:
-                branches[at] = pair_keys(branches[at], vocabulary[grams[depth, at]])
-            nodes = index_in(branches[at], self.keys, 0)
+        before, states = grams[1].astype(np.intp), np.zeros(grams.shape[1], np.int32)
+        branches, by_word = vocabulary.take(before), index_in(vocabulary, self.keys, 0)
+        at = np.flatnonzero((by_word > 0).take(before))
+        nodes = by_word[before[at]]
+        states[at] = nodes * self.kept[nodes]
+        for earlier in grams[2:]:
+            branches[at] = keys = pair_keys(self.keys[nodes], vocabulary.take(earlier[at]))
+            nodes = index_in(keys, self.keys, 0)
+            inside = np.flatnonzero(nodes > 0)
+            at, nodes = at[inside], nodes[inside]
             states[at] = np.where(self.kept[nodes], nodes, states[at])
-            at = at[nodes > 0]
         branches[at] = 0
         return states, branches
 

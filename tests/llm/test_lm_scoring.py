@@ -14,7 +14,9 @@ from grandstand.llm.lm_scoring import score_texts
 from grandstand.llm.lm_training import fit_suffix_tree
 from grandstand.llm.suffix_branches import gram_messages, grams_in
 from grandstand.llm.suffix_counts import SuffixTreeModel
-from grandstand.llm.suffix_tree import tokenize
+from grandstand.llm.suffix_packing import branches_in, branches_row
+from grandstand.llm.suffix_tree import index_in, tokenize
+from grandstand.sources.workspace import materialize
 from tests.comparing import assert_same_rows
 from tests.llm import samples
 from tests.samples import frame
@@ -125,6 +127,43 @@ def test_a_token_takes_the_same_room_however_many_shards_there_are(shards):
     assert sent == 2 * grams.size + 8 * np.count_nonzero(grams >= len(common))
 
 
+def test_no_stored_step_has_a_row_per_context_or_count(spark, monkeypatch):
+    stored_rows = []
+
+    def counting(df, until):
+        table = materialize(df, until)
+        stored_rows.append(table.count())
+        return table
+
+    texts = [" ".join(f"word{number}" for number in range(300))] * 6
+    docs, plain = samples.documents(spark, texts), PlainTree(texts)
+    monkeypatch.setattr("grandstand.llm.steps.materialize", counting)
+    model = fit_suffix_tree(docs)
+    scored = score_texts(docs, model).collect()
+    assert_same_rows(scored, [(name, *plain.row(text)) for name, text in enumerate(texts)])
+    assert model.branches.count() == len(plain.kept) > 300
+    assert sorted(row["count"] for row in model.counts.collect()) == [6] * 301
+    assert max(stored_rows) <= 3 * len(texts)
+
+
+def test_packed_branches_keep_rare_symbols_and_large_counts():
+    symbols, counts = [[7, -8, 9], [-8, 2**62]], [[1, 254, 255], [256, 2**40]]
+    totals = list(map(sum, counts))
+    rows = pa.table({"context": [-1, 5], "total": totals, "symbols": symbols, "counts": counts})
+    common = np.array([9, 7])
+    unpacked = [part.tolist() for part in branches_in(branches_row(0, rows, common), common)]
+    assert unpacked == [[-1, 5], totals, [3, 2], sum(symbols, []), sum(counts, [])]
+
+
+@pytest.mark.parametrize("asked, held", [(0, 0), (0, 9), (9, 0), (300, 5000), (5000, 300)])
+def test_hashes_are_told_apart_even_if_their_leading_bits_agree(asked, held):
+    rng = np.random.default_rng(3)
+    hashes = (rng.integers(-(2**63), 2**63 - 4, 2000)[:, None] + np.arange(4)).ravel()
+    values, known = rng.choice(hashes, asked), rng.choice(hashes, held, replace=False)
+    places = {value: at for at, value in enumerate(known)}
+    assert index_in(values, known, -7).tolist() == [places.get(value, -7) for value in values]
+
+
 def test_the_chances_after_any_context_add_up_to_one():
     plain = PlainTree([phrases(random.Random(seed), 30) for seed in range(30)])
     for context in [(), *plain.kept]:
