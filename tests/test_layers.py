@@ -1,6 +1,7 @@
 """The layer job from file to file, against the same rules in plain Python."""
 
 import json
+import os
 from itertools import product
 from pathlib import Path
 
@@ -52,6 +53,18 @@ def assert_complete(folders):
         assert_holds(folder, dataset.prefix, EXPECTED[dataset.name])
 
 
+def shard_times(root, dataset):
+    shards = Path(root, dataset.folder).glob(f"{dataset.prefix}-*.jsonl")
+    return {path: path.stat().st_mtime_ns for path in shards}
+
+
+def replace_unnoticeably(path, old, new):
+    before = path.stat()
+    path.write_bytes(path.read_bytes().replace(old, new))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert path.stat().st_size == before.st_size
+
+
 def test_choosing_no_stage_writes_all_four_datasets(written):
     assert_complete(written)
     for dataset, folder in written.items():
@@ -93,6 +106,77 @@ def test_a_stopped_run_is_put_right_by_the_next(
         assert filled == {path.name for path in Path(written[dataset]).iterdir()}
 
 
+def test_a_restart_writes_only_the_layers_that_are_unfinished(spark, inputs, tmp_path, monkeypatch):
+    move = files.Folder.move_in_tasks
+
+    def stop_before_the_enriched_layer(folder, targets, origin):
+        if "enriquecido" in folder.path:
+            raise InterruptedError
+        move(folder, targets, origin)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files.Folder, "move_in_tasks", stop_before_the_enriched_layer)
+        run(spark, inputs, tmp_path)
+    early = [layers.RAW_EVENTS, layers.CLEANED_EVENTS]
+    for finished in (early, [*early, layers.ENRICHED_EVENTS]):
+        before = [shard_times(tmp_path, dataset) for dataset in finished]
+        assert run(spark, inputs, tmp_path) == COUNTERS
+        assert_complete(layers.usual_folders(str(tmp_path)))
+        assert [shard_times(tmp_path, dataset) for dataset in finished] == before
+
+
+def test_a_rerun_notices_changes_that_keep_a_files_size_and_time(spark, inputs, tmp_path):
+    events = tmp_path / "events.json"
+    events.write_text('{"FanID":"ab"}\n' * 2)
+    paths, raw = [str(events), inputs[1]], layers.RAW_EVENTS
+    run(spark, paths, tmp_path, raw=True)
+    replace_unnoticeably(events, b"ab", b"cd")
+    run(spark, paths, tmp_path)
+    assert_holds(tmp_path / raw.folder, raw.prefix, [{"FanID": "cd"}] * 2)
+    # Made-up damage to the stored layer.
+    for shard in shard_times(tmp_path, raw):
+        replace_unnoticeably(shard, b"cd", b"??")
+    run(spark, paths, tmp_path)
+    assert_holds(tmp_path / raw.folder, raw.prefix, [{"FanID": "cd"}] * 2)
+
+
+def test_a_rerun_reads_the_events_once(spark, inputs, tmp_path, monkeypatch):
+    events, seen = tmp_path / "in" / "events.json", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(*arguments):
+        lines = read_lines(*arguments)
+        return lines.mapInArrow(counted, lines.schema)
+
+    def assert_one_pass_gives(count):
+        seen.value = 0
+        run(spark, [str(events.parent), inputs[1]], tmp_path, raw=True, cleaned=True)
+        assert seen.value == count
+        for dataset in (layers.RAW_EVENTS, layers.CLEANED_EVENTS):
+            assert_holds(tmp_path / dataset.folder, dataset.prefix, [{"RaceID": "cup1"}] * count)
+
+    monkeypatch.setattr(layers, "read_lines", read_and_count)
+    events.parent.mkdir()
+    for count in (2, 3):
+        events.write_text('{"RaceID":"cup1"}\n' * count)
+        assert_one_pass_gives(count)
+    # A made-up stump of a shard.
+    (tmp_path / "raw" / f"{layers.RAW_EVENTS.prefix}-00007.jsonl").write_text('{"RaceID":"cu')
+    assert_one_pass_gives(3)
+
+
+def test_empty_layers_can_be_written_again(spark, tmp_path):
+    (tmp_path / "empty").touch()
+    for _ in range(2):
+        assert set(run(spark, [str(tmp_path / "empty")] * 2, tmp_path).values()) == {0}
+    for dataset in layers.DATASETS:
+        assert [path.stat().st_size for path in shard_times(tmp_path, dataset)] == [0]
+
+
 def test_tasks_that_fail_midway_are_written_and_counted_once(spark, inputs, tmp_path, monkeypatch):
     failures = tmp_path / "failures"
 
