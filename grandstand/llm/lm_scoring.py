text_likelihoods: read the model and blocks in place

Symptom: Training and scoring the suffix tree shuffled 18.2 times the size of the corpus.
Evidence: Of 9274 MB shuffled on 0.51 GB, about 3400 MB were tables that had just been stored, above all the 307 MB model, again in each of eight scoring steps.
Fix: Store the model in buckets by shard and each step's blocks in buckets by block, so that only requests, replies and the replicas of crowded shards move. The session must be allowed to create tables, as each is in the catalog while it is written.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 858 -> 1006 s, shuffle 10.05 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 15.73 -> 16.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 5985 -> 6520 s, shuffle 108.63 -> 72.59 GB, spill 0.00 -> 0.00 GB, read 162.87 -> 166.76 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 481 -> 579 s, shuffle 2.83 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.77 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grandstand.functions.columns import column
 from grandstand.llm.batches import Batches, blobs_of, items_of, lists_of, owners
 from grandstand.llm.columns import or_empty
-from grandstand.llm.steps import store_packed, store_step
+from grandstand.llm.steps import buckets_for, store_packed, store_step
 from grandstand.llm.suffix_branches import gram_messages, grams_in, refinements
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
@@ -27,9 +27,10 @@ from grandstand.llm.suffix_counts import (
 )
 from grandstand.llm.suffix_packing import pack, unpack
 from grandstand.llm.suffix_tree import SuffixTree
+from grandstand.sources.workspace import Buckets
 
 # Requests take more room than their texts, so only those of one step are on disk at a time.
-# Each step shuffles the model again, so a larger corpus gets larger steps rather than more.
+# Each step reads the model again, so a larger corpus gets larger steps rather than more.
 _MAX_STEPS = 8
 _MIN_BLOCKS_PER_STEP = 6
 
@@ -51,24 +52,33 @@ def score_texts(
     """
     texts = docs.select(column(doc_id).alias("id"), or_empty(text).alias("text"))
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    steps = min(_MAX_STEPS, size // (_MIN_BLOCKS_PER_STEP * block_tokens * BYTES_PER_TOKEN) + 1)
+    blocks = size // (block_tokens * BYTES_PER_TOKEN)
+    steps = min(_MAX_STEPS, blocks // _MIN_BLOCKS_PER_STEP + 1)
+    per_block = buckets_for(docs.sparkSession, "block", blocks // steps + 1)
     step = F.pmod(F.xxhash64("id", "text"), steps)
-    scores = [_score(model, block_tokens, texts.where(step == number)) for number in range(steps)]
+    parts = (texts.where(step == number) for number in range(steps))
+    scores = [_score(model, block_tokens, part, per_block) for part in parts]
     return reduce(DataFrame.union, scores).withColumnRenamed("id", doc_id)
 
 
-def _score(model: SuffixTreeModel, block_tokens: int, texts: DataFrame) -> DataFrame:
+def _score(
+    model: SuffixTreeModel, block_tokens: int, texts: DataFrame, per_block: Buckets
+) -> DataFrame:
     tree, common, id_type = model.tree, model.common, dict(texts.dtypes)["id"]
     ask = partial(_ask, tree, common, model.shards, block_tokens)
     own = f"ids array<{id_type}>, layout binary"
     columns = f"block long, {MESSAGE}, grams binary, rare binary, {own}"
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        return _answer(tree, common, asked, shard)
+
     with ExitStack() as step:
         # Stored, so that replies fit their blocks even if a repeated task cuts those differently.
-        mail = store_packed(texts.mapInArrow(ask, columns), step)
+        mail = store_packed(texts.mapInArrow(ask, columns), step, per_block)
         requests = mail.where(F.isnotnull("shard")).drop("ids", "layout")
         blocks = mail.where(F.isnull("shard")).select("block", "ids", "layout")
-        replies = with_shards(requests, model.packed, block_tokens).applyInArrow(
-            lambda asked, shard: _answer(tree, common, asked, shard), f"{REPLY}, refinements binary"
+        replies = with_shards(
+            requests, model.packed, block_tokens, answer, f"{REPLY}, refinements binary"
         )
         scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
             lambda block, replies: _add_up(tree, block, replies),

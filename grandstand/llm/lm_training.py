@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grandstand.llm.batches import Batches, blobs_of, items_of
 from grandstand.llm.columns import is_among, or_empty
-from grandstand.llm.steps import store_packed
+from grandstand.llm.steps import buckets_for, store_packed
 from grandstand.llm.suffix_branches import GRAMS, candidates, gram_messages, grams_in, kept_contexts
 from grandstand.llm.suffix_counts import (
     BLOCK_TOKENS,
@@ -81,18 +81,21 @@ def fit_suffix_tree(
         tree, shards = build_tree(contexts, max_depth, discount), tokens // block_tokens + 1
         counts = store_packed(_count(blocks, tree, shards), training)
         tree = _test_trunk(tree, counts, min_count, min_divergence)
-        known = store_packed(_kept_counts(tree, counts))
+        per_shard = buckets_for(docs.sparkSession, "shard", shards)
+        known = store_packed(_kept_counts(tree, counts), training, per_shard)
 
         common = common_symbols(tree, plain_counts(known))
         branches, steps = [], min(shards, _MAX_STEPS)
+        per_block = buckets_for(docs.sparkSession, "block", shards // steps + 1)
         for step in range(steps):
             with ExitStack() as tables:
                 gathered = _gather_branches(blocks, tree, common, shards, min_count, step, steps)
-                mail = store_packed(gathered, tables)
+                mail = store_packed(gathered, tables, per_block)
                 kept = _test_branches(mail, tree, known, common, min_divergence, block_tokens)
-                branches.append(store_packed(kept))
-    packed = known.unionByName(reduce(DataFrame.union, branches), allowMissingColumns=True)
-    return SuffixTreeModel(tree, packed, common, shards)
+                branches.append(store_packed(kept, training))
+        packed = known.unionByName(reduce(DataFrame.union, branches), allowMissingColumns=True)
+        # One table, since Spark would shuffle a union of bucketed ones.
+        return SuffixTreeModel(tree, store_packed(packed, buckets=per_shard), common, shards)
 
 
 def _tokenized(texts: DataFrame, block_tokens: int) -> DataFrame:
@@ -196,11 +199,12 @@ def _test_branches(
         kept = kept_contexts(entries, chances[pairs], tree.discount, min_divergence)
         return pa.table(branches_row(block["block"][0].as_py(), kept, common))
 
+    def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
+        return trunk_replies(tree, asked, counts, left_out=1)
+
     requests = mail.where(F.isnotnull("shard")).drop("entries", "contexts")
     blocks = mail.where(F.isnull("shard")).select("block", "symbols", "entries", "contexts")
-    replies = with_shards(requests, known, block_tokens).applyInArrow(
-        lambda asked, counts: trunk_replies(tree, asked, counts, left_out=1), REPLY
-    )
+    replies = with_shards(requests, known, block_tokens, answer, REPLY)
     by_block = replies.drop("occurrences").groupBy("block")
     return blocks.groupBy("block").cogroup(by_block).applyInArrow(prune, PACKED_BRANCHES)
 

@@ -4,15 +4,19 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.operators.skew import shuffle_tasks
 from grandstand.session import preferring
-from grandstand.sources.workspace import materialize
+from grandstand.sources.workspace import Buckets, materialize, materialize_in_buckets
 
 SHUFFLE_SETTING = "spark.grandstand.shuffleBytesPerCore"
 _DEFAULT_SHUFFLE_BYTES = 4 * 2**30
 
+# The most shards or blocks to a bucket, and the most buckets to each of them, on average.
+_BUCKET_RATIO = 4
+
 # A step's shuffle files are of no use once its result is stored, so they go before the next step.
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -26,16 +30,26 @@ _PACKED_ROWS = {
 }
 
 
-def store_step(df: DataFrame, until: ExitStack | None = None) -> DataFrame:
+def buckets_for(spark: SparkSession, key: str, groups: int) -> Buckets:
+    """As many buckets as a shuffle has tasks, unless that leaves them crowded or mostly empty."""
+    enough = max(shuffle_tasks(spark), groups // _BUCKET_RATIO)
+    return Buckets(key, min(enough, groups * _BUCKET_RATIO))
+
+
+def store_step(
+    df: DataFrame, until: ExitStack | None = None, buckets: Buckets | None = None
+) -> DataFrame:
     """Materialize a step whose shuffle is about as large as the corpus, or larger."""
     with preferring(df.sparkSession, _SPARING_DISK):
-        return materialize(df, until)
+        return materialize_in_buckets(df, until, buckets) if buckets else materialize(df, until)
 
 
-def store_packed(df: DataFrame, until: ExitStack | None = None) -> DataFrame:
+def store_packed(
+    df: DataFrame, until: ExitStack | None = None, buckets: Buckets | None = None
+) -> DataFrame:
     """Like ``store_step`` for long, dense binary values, which Parquet would encode in vain."""
     with preferring(df.sparkSession, _PACKED_ROWS):
-        return store_step(df, until)
+        return store_step(df, until, buckets)
 
 
 def in_steps(

@@ -6,17 +6,17 @@ A block of texts writes to each shard once, as in Brants et al., "Large Language
 Translation" (EMNLP 2007), so no shuffle has a row per token.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.llm.batches import Batches, blobs_of, flat, items_of, slices
-from grandstand.llm.steps import store_packed
+from grandstand.llm.steps import buckets_for, store_packed
 from grandstand.llm.suffix_packing import counts_in, packed_tables, plain_branches, plain_counts
 from grandstand.llm.suffix_tree import SuffixTree, Tokens, pair_keys, tokenize
 from grandstand.sources import files
@@ -66,8 +66,8 @@ class SuffixTreeModel(NamedTuple):
         tree = tree._replace(suffixes=tree.suffixes.reshape(-1, len(tree.keys)))
         tables = (spark.read.parquet(files.join(folder, name)) for name in ("counts", "branches"))
         counts, branches = tables
-        common = common_symbols(tree, counts)
-        packed = store_packed(packed_tables(counts, branches, common))
+        common, per_shard = common_symbols(tree, counts), buckets_for(spark, "shard", shards.item())
+        packed = store_packed(packed_tables(counts, branches, common), buckets=per_shard)
         return cls(tree, packed, common, shards.item())
 
 
@@ -126,15 +126,32 @@ def pairs_in(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
     return items_of(messages["symbols"], np.int64), nodes
 
 
-def with_shards(requests: DataFrame, table: DataFrame, size_per_task: int) -> PandasCogroupedOps:
-    """Requests with their shard of a table; one asked more than a task should hold has replicas."""
+def with_shards(
+    requests: DataFrame,
+    table: DataFrame,
+    size_per_task: int,
+    answer: Callable[[pa.Table, pa.Table], pa.Table],
+    columns: str,
+) -> DataFrame:
+    """The ``columns`` that ``answer`` gives for requests and their shard of a table.
+
+    A table in buckets by shard answers where it lies. Only a shard that is asked more than a task
+    should hold is shuffled, to further replicas that share its requests.
+    """
     replicas, needed = F.col("replicas"), F.ceil(F.sum("size") / size_per_task)
-    loads = F.broadcast(requests.groupBy("shard").agg(needed.alias("replicas")))
-    one, every = F.pmod(F.xxhash64("block"), replicas), F.sequence(F.lit(0), replicas - 1)
-    asking = requests.join(loads, "shard").withColumn("replica", one)
-    asked = table.join(loads, "shard").withColumn("replica", F.explode(every))
-    asking, asked = (side.drop("replicas").groupBy("shard", "replica") for side in (asking, asked))
-    return asking.cogroup(asked)
+    loads = requests.groupBy("shard").agg(needed.alias("replicas"))
+    asked, crowded = (F.broadcast(loads.where(replicas >= least)) for least in (1, 2))
+    replica, further = F.pmod(F.xxhash64("block"), replicas), F.sequence(F.lit(1), replicas - 1)
+
+    def replies(asking: DataFrame, answering: DataFrame, *keys: str) -> DataFrame:
+        left, right = (side.drop("replicas").groupBy(*keys) for side in (asking, answering))
+        return left.cogroup(right).applyInArrow(answer, columns)
+
+    to_originals = requests.join(asked, "shard").where(replica == 0)
+    to_copies = requests.join(crowded, "shard").where(replica > 0).withColumn("replica", replica)
+    copies = table.join(crowded, "shard").withColumn("replica", F.explode(further))
+    from_originals = replies(to_originals, table.join(asked, "shard"), "shard")
+    return from_originals.union(replies(to_copies, copies, "shard", "replica"))
 
 
 def trunk_replies(

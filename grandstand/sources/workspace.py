@@ -7,14 +7,26 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grandstand.session import preferring
 from grandstand.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 _SCRATCH: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
+# With a file open for each of its few buckets, a task need not sort its rows by bucket.
+_OPEN_BUCKETS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+
+class Buckets(NamedTuple):
+    """The column by which a stored table is divided, and into how many parts."""
+
+    key: str
+    number: int
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -51,10 +63,26 @@ def materialize(df: DataFrame, until: ExitStack | None = None) -> DataFrame:
     ``scratch`` block or else the application ends. Unlike a checkpoint, a Parquet table tells the
     optimizer its true size and can be read column by column.
     """
-    folder = files.Folder(df.sparkSession, shared_folder(df.sparkSession))
-    until = until or _SCRATCH.get()
-    name = until.enter_context(folder.temporary()) if until else folder.until_exit()
-    return save(df, files.join(folder / name, "rows"))
+    return save(df, _table_path(df.sparkSession, until))
+
+
+def materialize_in_buckets(df: DataFrame, until: ExitStack | None, buckets: Buckets) -> DataFrame:
+    """Like ``materialize``, but joining or grouping the table by its key takes no shuffle.
+
+    A task writes one file to each bucket that it has rows for, so it should hold few keys. Spark
+    learns of buckets only from its catalog, where the table is listed until it has been written.
+    """
+    spark, name = df.sparkSession, f"grandstand_{uuid.uuid4().hex}"
+    # The path is taken literally, even if it looks like a glob.
+    location = {"path": _table_path(spark, until), "__globPaths__": "false"}
+    # Created empty and then filled, since Spark frees the shuffle files only of an insert.
+    df.limit(0).write.bucketBy(buckets.number, buckets.key).saveAsTable(name, "parquet", **location)
+    try:
+        with preferring(spark, _OPEN_BUCKETS):
+            df.write.insertInto(name)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
@@ -63,3 +91,10 @@ def scratch() -> Iterator[None]:
     with ExitStack() as tables:
         tables.callback(_SCRATCH.reset, _SCRATCH.set(tables))
         yield
+
+
+def _table_path(spark: SparkSession, until: ExitStack | None) -> str:
+    folder = files.Folder(spark, shared_folder(spark))
+    until = until or _SCRATCH.get()
+    name = until.enter_context(folder.temporary()) if until else folder.until_exit()
+    return files.join(folder / name, "rows")

@@ -1,6 +1,7 @@
 """The suffix tree against one built from plain dictionaries, and on held-out texts."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from math import log, log10
 
@@ -13,10 +14,10 @@ from grandstand.llm import jobs
 from grandstand.llm.lm_scoring import score_texts
 from grandstand.llm.lm_training import fit_suffix_tree
 from grandstand.llm.suffix_branches import gram_messages, grams_in
-from grandstand.llm.suffix_counts import SuffixTreeModel
+from grandstand.llm.suffix_counts import SuffixTreeModel, with_shards
 from grandstand.llm.suffix_packing import branches_in, branches_row
 from grandstand.llm.suffix_tree import index_in, tokenize
-from grandstand.sources.workspace import materialize
+from grandstand.sources.workspace import Buckets, materialize, materialize_in_buckets
 from tests.comparing import assert_same_rows
 from tests.llm import samples
 from tests.samples import frame
@@ -135,9 +136,15 @@ def test_no_stored_step_has_a_row_per_context_or_count(spark, monkeypatch):
         stored_rows.append(table.count())
         return table
 
+    def counting_buckets(df, until, buckets):
+        table = materialize_in_buckets(df, until, buckets)
+        stored_rows.append(table.count())
+        return table
+
     texts = [" ".join(f"word{number}" for number in range(300))] * 6
     docs, plain = samples.documents(spark, texts), PlainTree(texts)
     monkeypatch.setattr("grandstand.llm.steps.materialize", counting)
+    monkeypatch.setattr("grandstand.llm.steps.materialize_in_buckets", counting_buckets)
     model = fit_suffix_tree(docs)
     scored = score_texts(docs, model).collect()
     assert_same_rows(scored, [(name, *plain.row(text)) for name, text in enumerate(texts)])
@@ -146,6 +153,38 @@ def test_no_stored_step_has_a_row_per_context_or_count(spark, monkeypatch):
     assert max(stored_rows) <= 3 * len(texts)
 
 
+def test_only_messages_and_replicas_are_shuffled(spark, written_plans):
+    texts = [phrases(random.Random(seed), 20) for seed in range(9)] + [None, "", " "]
+    rows = [*enumerate(texts), (0, texts[0]), (0, "red of the sky"), (None, None)]
+    docs = frame(spark, rows, "doc_id long, text string")
+    scored = score_texts(docs, fit_suffix_tree(docs, block_tokens=400)).collect()
+    plain = PlainTree([text for _, text in rows])
+    assert_same_rows(scored, [(name, *plain.row(text)) for name, text in rows])
+
+    inputs = re.findall(r"\) Exchange\nInput .*", "".join(written_plans))
+    without_replicas = "".join(line for line in inputs if "replica#" not in line)
+    shuffled = set(re.findall(r"(\w+)#", without_replicas))
+    assert {"grams", "chances"} <= shuffled
+    assert not shuffled & {"known", "contexts", "entries", "layout"}
+
+
+def test_each_request_meets_its_whole_shard_and_a_crowded_shard_is_shared_out(spark):
+    def answer(asked, held):
+        sizes = {"together": [len(asked)] * len(asked), "held": [len(held)] * len(asked)}
+        return pa.table({"block": asked["block"], "shard": asked["shard"], **sizes})
+
+    rows = [(block, 0, 1) for block in range(80)] + [(0, 1, 1), (0, 3, 1)]
+    requests = frame(spark, rows, "block long, shard int, size long")
+    held = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (2, "d")], "shard int, value string")
+    table = materialize_in_buckets(held, None, Buckets("shard", 4))
+    columns = "block long, shard int, together long, held long"
+    replies = with_shards(requests, table, 10, answer, columns).collect()
+    expected = [(block, shard, {0: 2, 1: 1, 3: 0}[shard]) for block, shard, _ in rows]
+    assert_same_rows([(row.block, row.shard, row.held) for row in replies], expected)
+    assert max(row.together for row in replies) <= 20
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
 def test_packed_branches_keep_rare_symbols_and_large_counts():
     symbols, counts = [[7, -8, 9], [-8, 2**62]], [[1, 254, 255], [256, 2**40]]
     totals = list(map(sum, counts))
