@@ -1,13 +1,13 @@
 """Checking a stored enriched layer against its sources, record by record."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grandstand.functions.columns import let, settled, total
 from grandstand.functions.json_leaves import PLAIN_SCALAR, PLAIN_STRING, canonical
 from grandstand.functions.json_text import STRING
 from grandstand.operators.joins import lookup_join
-from grandstand.operators.skew import in_bounded_tasks
+from grandstand.operators.skew import in_bounded_tasks, is_hot
 from grandstand.plans import layers
 from grandstand.plans.events import EVENT_LAYOUT, as_text, with_event_fields
 from grandstand.schemas import EVENT_COLUMNS, LOCATION_KEY
@@ -35,12 +35,15 @@ def audit_layer(lines: DataFrame, countries: DataFrame, enriched_dir: str) -> Da
     both = true.select("members", F.lit(False).alias("is_stored")).union(
         stored.select("members", F.lit(True))
     )
-    events = materialize(_events_and_locations(both))
+    parsed = Observation()
+    events = materialize(_events_and_locations(both).observe(parsed, F.count("*").alias("rows")))
     # Locations have few spellings, so each of them is taken apart only once.
     meaning = F.unhex(F.sha2(canonical(F.col("location")), 256))
     meanings = materialize(events.select("location").distinct().withColumn("meaning", meaning))
     located = lookup_join(events, meanings, ["location"]).drop("location")
-    faults = in_bounded_tasks(located, ["event"], _faults)
+    # The join neither adds nor drops rows, so it need not run to count them or find hot events.
+    hot = is_hot(events, ["event"])
+    faults = in_bounded_tasks(located, ["event"], _faults, hot, parsed.get["rows"])
 
     examples = with_event_fields(faults.withColumn("members", F.split("spelling", "\t")))
     counted = examples.withColumn("key_count", EVENT_LAYOUT.key_count(F.col("members")))

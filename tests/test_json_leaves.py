@@ -12,6 +12,7 @@ from grandstand.plans.audit import audit_layer
 from grandstand.plans.undeclared import flatten_undeclared_fields
 from grandstand.schemas import EVENT_KEYS
 from grandstand.sources.tables import read_tables
+from grandstand.sources.workspace import materialize
 from tests import plain, samples
 from tests.comparing import assert_same_rows, duckdb_over, evaluate, plan_of
 
@@ -137,3 +138,42 @@ def test_an_audit_parses_once_and_equates_plain_and_odd_spellings(spark, tmp_pat
     audit = audit_layer(lines, layers.country_rows(countries), str(tmp_path))
     assert sum("Scan text" in plan for plan in [*written_plans, plan_of(audit)]) == 1
     assert sorted(row[-3:] for row in audit.collect()) == [(0, 1, 0)] * 3 + [(1, 0, 0)] * 3
+
+
+def test_an_audit_joins_its_parsed_events_once(spark, tmp_path, written_plans, monkeypatch):
+    kind, tables = type(spark.range(0)), []
+
+    def keeping(df):
+        tables.append(materialize(df))
+        return tables[-1]
+
+    def recorded(action):
+        def run(df):
+            written_plans.append(plan_of(df))
+            return action(df)
+
+        return run
+
+    monkeypatch.setattr("grandstand.plans.audit.materialize", keeping)
+    for name in ("count", "collect"):
+        monkeypatch.setattr(kind, name, recorded(getattr(kind, name)))
+
+    # Made up for the test: a much repeated event without a fan, and blank and cut-off lines.
+    hot = '{"FanID":null,"RaceID":null,"LocationData":null}'
+    lines = samples.numbered("f", [*[hot] * 40, "{}", "", '{"FanID":'], samples.EVENINGS[0])
+    data_dir = samples.write_tables(tmp_path, fan_lines=lines)
+    stored = [*[hot] * 38, '{"FanID":null,"RaceID":null}', ""]
+    (tmp_path / f"{layers.ENRICHED_EVENTS.prefix}-00000.jsonl").write_text("\n".join(stored))
+
+    lines, countries = read_tables(spark, data_dir, "fan_lines", "country_lines")
+    rows = audit_layer(lines, layers.country_rows(countries), str(tmp_path)).collect()
+    assert sorted(row[-3:] for row in rows) == [(1, 0, 0), (40, 39, 1)]
+    events = tables[0].inputFiles()[0].split("/")[-3]
+    passes = [plan for plan in written_plans if events in plan]
+    assert ["Join" in plan for plan in passes] == [False, False, True]
+
+
+def test_an_audit_of_nothing_finds_nothing(spark, empty_dir, tmp_path):
+    lines, countries = read_tables(spark, empty_dir, "fan_lines", "country_lines")
+    for none in (lines, lines.limit(0)):
+        assert audit_layer(none, layers.country_rows(countries), str(tmp_path / "absent")).isEmpty()
