@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from grandstand import cli
 from grandstand.operators.counters import BAD_CSV_WIDTH, INVALID_JSON, OTHER_DEVICE
+from grandstand.operators.records import parse_json_lines
 from grandstand.plans import layer_contents, layers
 from grandstand.sources import files
 from grandstand.sources.lines import read_lines
@@ -251,6 +252,37 @@ def test_totals_describe_the_written_files(spark, written):
     assert sum(row.located for row in races.collect()) == len(located)
 
 
+def test_counting_other_devices_parses_only_lines_that_may_name_one(spark, tmp_path, monkeypatch):
+    # Made up for the test: odd spellings, near misses and damaged lines.
+    devices = ['"Other"', '"Other"', r'"\tOther "', r'"\u004fther"', '"\N{EM SPACE}Other"']
+    others = [f'{{"DeviceType":{device}}}' for device in devices]
+    near_misses = [
+        '{"DeviceType":"Others"}',
+        '{"DeviceType":["Other"]}',
+        '{"DeviceType":"Other","DeviceType":"TV"}',
+        '{"More":{"DeviceType":"Other"}}',
+        '{"DeviceType":"Other"',
+    ]
+    rest = ['{"DeviceType":"other"}', '{"DeviceType":null}', "{}", "{}", "", "null"]
+    shard = tmp_path / f"{layers.RAW_EVENTS.prefix}-00000.jsonl"
+    shard.write_text("\n".join(others + near_misses + rest), encoding="utf-8")
+    folders, parsed = dict.fromkeys([layers.RAW_EVENTS, layers.CLEANED_EVENTS], str(tmp_path)), []
+
+    def recording(lines, *arguments):
+        parsed.extend(row.record for row in lines.collect() if row.record)
+        return parse_json_lines(lines, *arguments)
+
+    every_total = layer_contents.dataset_totals(spark, folders)
+    monkeypatch.setattr(layer_contents, "parse_json_lines", recording)
+    totals = layer_contents.dataset_totals(spark, folders, "records", "other_devices")
+    assert sorted(parsed) == sorted(others + near_misses)
+    for result in (totals, every_total):
+        assert_same_rows(
+            result.select("dataset", "written", "records", "other_devices").collect(),
+            [("raw_events", True, 16, 5), ("cleaned_events", False, 0, 0)],
+        )
+
+
 def test_the_command_line_takes_both_spellings(spark, inputs, tmp_path, capsys):
     events, countries = inputs
     arguments = ["--json_glob", events, "--countries", countries, "--out_tratado", str(tmp_path)]
